@@ -1,0 +1,58 @@
+"""Low-latency streams whose state a watermark bounds.
+
+Their cost per batch does not depend on stored history, so they suit short triggers. The price
+is that a row more than ``delay`` behind the newest one seen may be dropped.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from streamtable.functions.times import HOUR, MINUTE, micros, shifted
+from streamtable.operators.events import purchase_amount, timed
+from streamtable.sources.tables import KeyedTable, Table
+from streamtable.streaming.kpis import WINDOW_SLIDE, WINDOW_WIDTH, window_kpis
+from streamtable.streaming.runner import start_stateful_stream
+
+# How far a client's clock may be ahead of ours before it is kept from moving the watermark.
+MAX_CLOCK_LEAD = 5 * MINUTE
+
+
+def drop_repeats(rows: DataFrame, key: str, time: str, delay: timedelta) -> DataFrame:
+    """The first row of each ``key``, which is remembered until ``delay`` after its ``time``."""
+    watermarked = rows.withWatermark(time, f"{micros(delay)} microseconds")
+    return watermarked.dropDuplicatesWithinWatermark([key])
+
+
+def start_event_dedupe(
+    source: DataFrame,
+    table: Table,
+    checkpoint: str,
+    trigger: str | None = None,
+    delay: timedelta = HOUR,
+) -> StreamingQuery:
+    """Append each event once. Deliveries without an arrival time pass through unchecked."""
+    has_time = F.isnotnull("created_at")
+    checked = drop_repeats(source.where(has_time), "event_id", "created_at", delay)
+    events = checked.unionByName(source.where(~has_time))
+    return start_stateful_stream(events, table, checkpoint, trigger)
+
+
+def start_window_kpis(
+    source: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    trigger: str | None = None,
+    delay: timedelta = HOUR,
+    width: timedelta = WINDOW_WIDTH,
+    slide: timedelta = WINDOW_SLIDE,
+) -> StreamingQuery:
+    """Upsert the KPIs of every window that a batch changes, counting each event once."""
+    plausible = timed(source).where(F.col("event_time") <= shifted("created_at", MAX_CLOCK_LEAD))
+    events = plausible.select(
+        "event_id", "event_type", "event_time", purchase_amount().alias("amount")
+    )
+    kpis = window_kpis(drop_repeats(events, "event_id", "event_time", delay), width, slide)
+    return start_stateful_stream(kpis, table, checkpoint, trigger)
