@@ -96,7 +96,7 @@ def publish_invented_users(attempts: DataFrame, topic: Topic, seed: int) -> Data
 def flatten_replies(replies: DataFrame) -> DataFrame:
     """Add each reply's ``outcome`` and, if it is ``published``, its first profile as flat columns.
 
-    A field of the wrong shape becomes null and spoils no other.
+    A bad field spoils no other. Text fields take other values as JSON text with sorted keys.
     """
     results = F.col("payload.results").try_cast("array<variant>")
     outcome = (

@@ -6,7 +6,7 @@ WITH judged AS (
         ELSE 'no_results' END AS outcome
     FROM profile_responses
 ), entries AS (
-    SELECT *, if(outcome = 'published', try(json_extract(body, '$.results[0]')), NULL) AS entry
+    SELECT *, if(outcome = 'published', try(json_normalize(body -> '$.results[0]')), NULL) AS entry
     FROM judged
 )
 SELECT response_id, outcome,

@@ -1,6 +1,8 @@
 """Compare Spark results with DuckDB's or with plain Python rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -29,6 +31,11 @@ def read_dataset(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def data_files(location: str) -> set[Path]:
+    """The Parquet files that exist under a local table or topic."""
+    return set(Path(location.removeprefix("file:")).rglob("*.parquet"))
+
+
 def dicts(frame: DataFrame) -> list[dict]:
     """A result as Python rows with times in UTC."""
     return [dict(zip(frame.columns, row)) for row in tuples(frame)]
@@ -74,6 +81,14 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(got, tuples(wanted))
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """Run a DataFrame and describe the plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
