@@ -1,4 +1,4 @@
-"""Exact integer arithmetic, money amounts and searches in sorted arrays."""
+"""Exact integer arithmetic and money amounts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,13 +21,3 @@ def parse_amount(text: Column) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0 when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
-
-
-def count_below(ascending: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array are less than ``value``, found by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, found + stride - 1) < value, found + stride).otherwise(found)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -30,4 +30,4 @@ class BulkInsert:
         has_key = all_present(_USERS.key)
         rejected = self.rejected.append(rows.where(~has_key))
         self.users.append(self.users.clustered(rows.where(has_key)))
-        return rejected
+        return rejected.read()

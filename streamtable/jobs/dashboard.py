@@ -53,8 +53,7 @@ class DailyActivity:
         load = Batch(self._WRITER, load_no)
         events = once_each(timed(deliveries), *_GROUP, "user_id")
         counts = events.groupBy(*_GROUP, "user_id").agg(F.count("*").alias("n_events"))
-        added = self._per_user.append(self._per_user.clustered(counts), load)
-        days = self._per_user.partitions_of(added)
+        days = self._per_user.append(self._per_user.clustered(counts), load).partitions
         totals = (
             self._per_user.read(days)
             .groupBy(*_GROUP)

@@ -34,8 +34,8 @@ def segment_users(
         .agg(F.count("*").alias("n_events"), array_to_vector(F.array(*shares)).alias("mix"))
         .where(F.col("n_events") >= min_events)
     )
-    n_users = users.count()
-    if n_users == 0:
+    n_users, mixes_differ = users.agg(F.count("*"), F.min("mix") != F.max("mix")).first()
+    if not mixes_differ:
         return users.select("user_id", "n_events", F.lit(0).alias("segment"))
 
     n_tasks = 1 + n_users // _USERS_PER_TASK

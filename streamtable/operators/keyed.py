@@ -1,38 +1,35 @@
 """One row per key. Every task reduces its own rows first, so a hot key reaches the shuffle thin."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **measures: Column
-) -> DataFrame:
-    """The whole row that comes last in ``order`` for each key, with aggregates over the key.
-
-    All columns of ``rows`` are shuffled, so select the needed ones first.
-    """
-    return _pick(F.max_by, rows, key, order, measures)
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The whole row that comes last in ``order`` for each key."""
+    return earliest_per_key(rows, key, [F.desc(column) for column in order])
 
 
 def earliest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **measures: Column
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Like ``latest_per_key``, for the row that comes first."""
-    return _pick(F.min_by, rows, key, order, measures)
+    """The whole row that comes first in ``order`` for each key.
+
+    Spark runs this as a group limit before the shuffle as well as after it, so each task sends
+    one row per key. Columns that the caller goes on to ignore are not read.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[Column | str],
-    measures: dict[str, Column],
+def latest_with_totals(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
+    """The last row of each key with aggregates over all its rows. Works on streams too."""
     values = [name for name in rows.columns if name not in key]
     picked = rows.groupBy(*key).agg(
-        choose(F.struct(*values), F.struct(*order)).alias("_row"),
-        *[measure.alias(name) for name, measure in measures.items()],
+        F.max_by(F.struct(*values), F.struct(*order)).alias("_row"),
+        *[aggregate.alias(name) for name, aggregate in totals.items()],
     )
-    return picked.select(*[n if n in key else f"_row.{n}" for n in rows.columns], *measures)
+    return picked.select(*[n if n in key else f"_row.{n}" for n in rows.columns], *totals)

@@ -15,8 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streamtable.functions.numbers import count_below
 from streamtable.operators.joins import lookup
+from streamtable.operators.search import with_rank_in
 from streamtable.session import materialize
 
 # A group with fewer rows than this is not worth cutting.
@@ -50,6 +50,12 @@ def previous(value: Column | str) -> Scan:
     )
 
 
+def differs_from_previous(column: str) -> Scan:
+    """Whether a column has another value than in the row just before; false for a copy."""
+    scan = previous(column)
+    return replace(scan, combine=lambda *found: ~scan.combine(*found).eqNullSafe(F.col(column)))
+
+
 def sum_before(value: Column) -> Scan:
     """The sum of ``value`` over all earlier rows; 0 if there are none."""
     return _fold(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
@@ -65,6 +71,13 @@ def min_after(value: Column) -> Scan:
     return replace(_fold(value, F.min, F.least), backwards=True)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    per_group: DataFrame
+    most: int
+    has_ties: bool
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``. Chained scans share one shuffle."""
@@ -72,7 +85,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None
+    cuts: _Cuts | None
 
     @classmethod
     def of(
@@ -90,18 +103,32 @@ class OrderedGroups:
         cuts = _find_cuts(rows if like is None else like, keys, order)
         return cls(rows, keys, order, cuts).with_rows(rows)
 
+    @classmethod
+    def of_copies(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> "OrderedGroups":
+        """Like ``of``, for rows that may repeat exactly and a caller that tolerates the repeats.
+
+        Copies end up next to each other, so they need no shuffle of their own. They are removed
+        beforehand only if the copies of one row would fill a slice.
+        """
+        groups = cls.of(rows, keys, order)
+        return groups.with_rows(rows.distinct()) if groups.cuts and groups.cuts.has_ties else groups
+
     def with_rows(self, rows: DataFrame) -> "OrderedGroups":
         """Other rows of the same groups, sliced at the cuts that were found already."""
         if self.cuts is not None:
-            slice_no = count_below(F.col("_cuts"), F.struct(*self.order), _MAX_SLICES)
-            rows = lookup(rows, F.broadcast(self.cuts), self.keys)
-            rows = rows.withColumn("_slice", F.when(F.isnotnull("_cuts"), slice_no)).drop("_cuts")
+            located = lookup(rows, F.broadcast(self.cuts.per_group), self.keys).withColumns(
+                {"_is_cut": F.isnotnull("_cuts"), "_position": F.struct(*self.order)}
+            )
+            ranked = with_rank_in(located, "_cuts", "_position", self.cuts.most, "_slice")
+            rows = ranked.drop("_cuts", "_position")
         return replace(self, sliced=rows)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column scanned so far."""
-        return self.sliced.drop("_slice")
+        return self.sliced.drop("_is_cut", "_slice")
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan. A later call may use the columns of an earlier one."""
@@ -120,7 +147,7 @@ class OrderedGroups:
         """One row per slice, with what the group's other slices contribute to each scan."""
         position = F.struct(*self.order)
         summaries = (
-            self.sliced.where(F.col("_slice").isNotNull())
+            self.sliced.where("_is_cut")
             .groupBy(*self.keys, "_slice")
             .agg(*[scan.summarise(scan.value, position).alias(n) for n, scan in scans.items()])
         )
@@ -154,7 +181,7 @@ def _window(keys: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec
     return Window.partitionBy(*keys).orderBy(*map(F.desc if scan.backwards else F.asc, order))
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """The sorted cut positions of each large group, or None if no group is large."""
     settings = rows.sparkSession.conf
     n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
@@ -174,4 +201,6 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    return None if cuts.isEmpty() else cuts
+    n_cuts, n_different = F.size("_cuts"), F.size(F.array_distinct("_cuts"))
+    most, has_ties = cuts.coalesce(1).agg(F.max(n_cuts), F.bool_or(n_different < n_cuts)).first()
+    return _Cuts(cuts, most, has_ties) if most else None

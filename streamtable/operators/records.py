@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def conform(rows: DataFrame, shape: Shape) -> DataFrame:
 
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the named columns is null."""
-    return reduce(lambda left, right: left & right, [F.isnotnull(name) for name in names])
+    return reduce(and_, map(F.isnotnull, names))
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

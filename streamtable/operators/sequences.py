@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtable.functions.times import micros, micros_between, period_no, shifted
-from streamtable.operators.ordered import OrderedGroups, max_before, min_after, previous, sum_before
+from streamtable.operators.ordered import (
+    OrderedGroups,
+    differs_from_previous,
+    max_before,
+    min_after,
+    previous,
+    sum_before,
+)
 from streamtable.operators.records import stack
 from streamtable.session import materialize
 
@@ -25,7 +32,8 @@ def join_as_of(
 ) -> DataFrame:
     """Add to each row the columns of its key's latest version at or before the row's time.
 
-    ``versions`` has at most one row per key and time. Null keys and times match nothing.
+    ``versions`` has at most one row per key and time. Null keys and times match nothing. Rows
+    with one ``row_id`` are taken to be copies and give one result.
     """
     values = [version_time, *[n for n in versions.columns if n not in (key, version_time)]]
     changes = versions.dropna(subset=[key, version_time]).select(
@@ -35,10 +43,10 @@ def join_as_of(
         F.struct(*values).alias("_version"),
     )
     timeline = materialize(stack([rows.withColumn("_is_row", F.lit(True)), changes]))
-    swept = OrderedGroups.of(timeline, [key], [row_time, "_is_row", row_id]).scan(
-        _current=max_before(F.col("_version"))
+    swept = OrderedGroups.of_copies(timeline, [key], [row_time, "_is_row", row_id]).scan(
+        _current=max_before(F.col("_version")), _is_first=differs_from_previous(row_id)
     )
-    return swept.rows.where("_is_row").select(*rows.columns, "_current.*")
+    return swept.rows.where("_is_row AND _is_first").select(*rows.columns, "_current.*")
 
 
 def count_following(
@@ -86,18 +94,21 @@ def find_gaps(
     and ``last`` position, ``n_present`` positions at which there is a row that does not fill
     them, and ``is_enclosed`` if it has a filled position on both sides.
     """
-    marks = rows.select(*keys, position.alias("_at"), is_filled.alias("_filled"))
-    slots = marks.groupBy(*keys, "_at").agg((F.count_if("_filled") > 0).alias("_filled"))
-    filled_at = F.when(F.col("_filled"), F.col("_at"))
-    swept = OrderedGroups.of(slots, keys, ["_at"], like=marks).scan(_after=max_before(filled_at))
+    marks = rows.select(*keys, position.alias("_at"), (~is_filled.eqNullSafe(True)).alias("_open"))
+    filled_at = F.when(~F.col("_open"), F.col("_at"))
+    # A filling row sorts first, so the first row of a position stands for all of them.
+    swept = OrderedGroups.of_copies(marks, keys, ["_at", "_open"]).scan(
+        _after=max_before(filled_at), _is_first=differs_from_previous("_at")
+    )
     after, before = F.col("_after"), F.max(filled_at)
+    follows_directly = (filled_at == after + 1).eqNullSafe(True)
     return (
-        swept.rows.where(~(filled_at - 1).eqNullSafe(after) | after.isNull())
+        swept.rows.where(F.col("_is_first") & ~follows_directly)
         .groupBy(*keys, "_after")
         .agg(
             F.coalesce(after + 1, F.min("_at")).alias("first"),
             F.coalesce(before - 1, F.max("_at")).alias("last"),
-            F.count_if(~F.col("_filled")).alias("n_present"),
+            F.count_if("_open").alias("n_present"),
             (after.isNotNull() & before.isNotNull()).alias("is_enclosed"),
         )
         .where(F.col("first") <= F.col("last"))

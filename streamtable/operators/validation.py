@@ -1,15 +1,19 @@
 """Rules about single values, and the check of user messages against their schema."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtable.functions.payloads import json_type
+from streamtable.functions.payloads import is_string, json_type
 from streamtable.functions.text import matches, non_empty
 from streamtable.operators.records import with_payload
 
+NOT_TEXT = ("number", "boolean", "array", "object")
+
 
 class Rule(NamedTuple):
     """A test that the values of one column must pass. Null passes every rule."""
@@ -62,31 +66,27 @@ def violations(
     return listed.where(F.isnotnull("bad_value"))
 
 
-def with_field_types(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``payload`` with ``fields`` as variants, and ``types`` with the JSON type of each.
+def with_odd_fields(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``payload`` with ``fields`` as variants, and ``odd_fields``: those that hold no string.
 
-    The type is null for a key that is absent.
+    Each has its ``name`` and its JSON ``type``, or the type ``absent`` if the key is missing. The
+    list is null if there are none, which is the usual case and the quickest to tell.
     """
-    parsed = with_payload(messages, dict.fromkeys(fields, "variant"))
-    types = [json_type(F.col("payload")[name]).alias(name) for name in fields]
-    return parsed.withColumn("types", F.struct(*types))
-
-
-def fields_typed(fields: Sequence[str], json_types: Sequence[str]) -> Column:
-    """The ``fields`` that have one of ``json_types``, sorted and joined by commas, or null.
-
-    Reads the result of ``with_field_types``. The type ``absent`` stands for a missing key.
-    """
-    found = [
-        F.when(F.coalesce(F.col("types")[name], F.lit("absent")).isin(*json_types), name)
-        for name in sorted(fields)
+    values = {name: F.col("payload")[name] for name in sorted(fields)}
+    all_strings = reduce(and_, [is_string(value).eqNullSafe(True) for value in values.values()])
+    described = [
+        F.struct(F.lit(name).alias("name"), F.ifnull(json_type(v), F.lit("absent")).alias("type"))
+        for name, v in values.items()
     ]
-    return non_empty(F.concat_ws(",", *found))
+    odd = F.filter(F.array(*described), lambda field: field["type"] != "string")
+    parsed = with_payload(messages, dict.fromkeys(fields, "variant"))
+    return parsed.withColumn("odd_fields", F.when(~all_strings, odd))
 
 
-def non_string_fields(fields: Sequence[str]) -> Column:
-    """The ``fields`` that hold something other than a string or JSON null."""
-    return fields_typed(fields, ["number", "boolean", "array", "object"])
+def fields_of_type(*json_types: str) -> Column:
+    """The ``odd_fields`` of these types, in alphabetical order and joined by commas, or null."""
+    found = F.filter("odd_fields", lambda field: field["type"].isin(*json_types))
+    return non_empty(F.array_join(found["name"], ","))
 
 
 def check_schema(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -95,8 +95,8 @@ def check_schema(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     The status is the first that applies of ``malformed``, ``missing_field``, ``wrong_type`` and
     ``ok``. Extra keys and JSON nulls are fine.
     """
-    faults = with_field_types(messages, fields).withColumns(
-        {"missing": fields_typed(fields, ["absent"]), "mistyped": non_string_fields(fields)}
+    faults = with_odd_fields(messages, fields).withColumns(
+        {"missing": fields_of_type("absent"), "mistyped": fields_of_type(*NOT_TEXT)}
     )
     status = (
         F.when(F.isnull("payload"), "malformed")

@@ -51,7 +51,7 @@ def user_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_G
     """Build the session table, splitting each user's events wherever more than ``gap`` passes."""
     sessions = journeys.sessions(load(spark, data_dir, "user_events"), gap)
     spec = TableSpec(dict(sessions.dtypes), key=("user_id", "session_no"))
-    return Namespace.fresh(spark, "sessions").table("user_sessions", spec).append(sessions)
+    return Namespace.fresh(spark, "sessions").table("user_sessions", spec).append(sessions).read()
 
 
 def session_kpis(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:

@@ -187,9 +187,9 @@ def load_unique_accounts(spark: SparkSession, data_dir: str, now: datetime = NOW
 def shape_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store flat events with a UUID, a text map and epoch time; list them by map entry."""
     table = Namespace.fresh(spark, "shape_events").table("events", SHAPED_EVENTS)
-    stored = table.append(shape_events(load(spark, data_dir, "events")))
+    table.append(shape_events(load(spark, data_dir, "events")))
     entries = F.explode_outer("event_data").alias("data_key", "data_value")
-    return stored.select("*", entries).drop("event_data")
+    return table.read().select("*", entries).drop("event_data")
 
 
 def _user_table_from(writes: DataFrame, purpose: str) -> Table:

@@ -84,8 +84,9 @@ def outages(samples: DataFrame, hold: timedelta = MINUTE) -> DataFrame:
 
 
 def _series(samples: DataFrame) -> OrderedGroups:
-    once = samples.select(*_SERIES, "sampled_at", "reading").distinct()
-    return OrderedGroups.of(once, _SERIES, ["sampled_at"], like=samples)
+    # A repeated sample adds no time and no increase, so it changes no rule's result.
+    readings = samples.select(*_SERIES, "sampled_at", "reading")
+    return OrderedGroups.of_copies(readings, _SERIES, ["sampled_at"])
 
 
 def _runs(

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtable.functions.numbers import count_below, total
+from streamtable.functions.numbers import total
 from streamtable.functions.times import (
     DAY,
     HOUR,
@@ -22,8 +22,9 @@ from streamtable.functions.times import (
 from streamtable.operators.calendars import clamped, each_period, periods
 from streamtable.operators.events import once_each, timed
 from streamtable.operators.joins import broadcast_if_small, lookup
-from streamtable.operators.ordered import OrderedGroups, max_before
+from streamtable.operators.ordered import OrderedGroups, differs_from_previous, max_before
 from streamtable.operators.records import stack, with_payload
+from streamtable.operators.search import with_rank_in
 from streamtable.operators.sequences import find_gaps
 from streamtable.schemas import POSITION
 
@@ -105,13 +106,13 @@ def lag_history(
     """
     hours = periods(first, last, HOUR)
     progress = broadcast_if_small(_hourly_stored_offsets(messages, writes, hours))
-    n_behind = count_below(F.col("stored_offsets"), F.col("msg_offset"), len(hours))
+    located = lookup(messages, progress, ["msg_partition"])
     pending = (
-        lookup(messages, progress, ["msg_partition"])
+        with_rank_in(located, "stored_offsets", "msg_offset", len(hours), "hours_behind")
         .groupBy(
             "msg_partition",
             clamped(next_period_no("msg_timestamp", HOUR), hours).alias("sent"),
-            (hours.start + n_behind).cast("bigint").alias("passed"),
+            (hours.start + F.col("hours_behind")).cast("bigint").alias("passed"),
         )
         .agg(F.count("*").alias("n_pending"), F.min("msg_timestamp").alias("oldest"))
         .withColumn("hour_no", each_period(F.col("sent"), F.col("passed")))
@@ -151,14 +152,14 @@ def disorder(deliveries: DataFrame) -> DataFrame:
     """Per day of arrival: events that came late, early, or after a later event of their user."""
     # Among equal arrival times the earlier event comes first, so it cannot overtake the others.
     order = ["created_at", "event_time", "event_id"]
-    arrived = timed(deliveries, "created_at")
-    events = once_each(arrived, "user_id", "created_at", "event_time")
-    swept = OrderedGroups.of(events, ["user_id"], order, like=arrived).scan(
-        newest_seen=max_before(F.col("event_time"))
+    arrived = timed(deliveries, "created_at").select("user_id", *order)
+    swept = OrderedGroups.of_copies(arrived, ["user_id"], order).scan(
+        newest_seen=max_before(F.col("event_time")), is_first=differs_from_previous("event_id")
     )
     latency = micros_between("event_time", "created_at")
     is_overtaken = F.isnotnull("user_id") & (F.col("newest_seen") > F.col("event_time"))
-    return swept.rows.groupBy(utc_date("created_at").alias("arrival_date")).agg(
+    events = swept.rows.where("is_first")
+    return events.groupBy(utc_date("created_at").alias("arrival_date")).agg(
         F.count("*").alias("n_events"),
         F.count_if(latency > micros(MINUTE)).alias("n_over_minute"),
         F.count_if(latency > micros(HOUR)).alias("n_over_hour"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streamtable.functions.text import folded, joined, non_empty
 from streamtable.operators.components import connected_components
-from streamtable.operators.events import once_each, with_event_time
+from streamtable.operators.events import with_event_time
 from streamtable.operators.joins import lookup
 from streamtable.operators.keyed import latest_per_key
 from streamtable.operators.ordered import OrderedGroups, min_after, previous, sum_before
@@ -50,7 +50,7 @@ def events_with_place(
     deliveries: DataFrame, accounts: DataFrame, writes: DataFrame, post_codes: DataFrame
 ) -> DataFrame:
     """Each event with the post code and region on record for its user when it happened."""
-    events = once_each(with_event_time(deliveries), "user_id", "event_time")
+    events = with_event_time(deliveries).select("event_id", "user_id", "event_time")
     profiles = latest_per_key(
         writes.where(F.col("email") != "").select("email", "written_at", "post_code", *POSITION),
         ["email", "written_at"],

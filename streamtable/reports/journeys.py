@@ -68,15 +68,17 @@ def session_summary(deliveries: DataFrame, gap: timedelta = SESSION_GAP) -> Data
 
 def transitions(deliveries: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """How often, how likely and how soon one event type follows another within a session."""
-    typed = timed(deliveries, "user_id", "event_type")
-    events = once_each(typed, "user_id", "event_time", F.col("event_type").alias("to_type"))
-    swept = OrderedGroups.of(events, ["user_id"], ["event_time", "event_id"], like=typed).scan(
-        from_type=previous("to_type"), from_time=previous("event_time")
+    order = ["event_time", "event_id"]
+    typed = timed(deliveries, "user_id", "event_type").select("user_id", *order, "event_type")
+    swept = OrderedGroups.of_copies(typed, ["user_id"], order).scan(
+        before=previous(F.struct(*order, "event_type"))
     )
-    distance = micros_between("from_time", "event_time")
+    is_first_copy = F.col("before.event_id") != F.col("event_id")
+    distance = micros_between("before.event_time", "event_time")
+    pair = F.col("before.event_type").alias("from_type"), F.col("event_type").alias("to_type")
     counts = (
-        swept.rows.where(distance <= micros(gap))
-        .groupBy("from_type", "to_type")
+        swept.rows.where(is_first_copy & (distance <= micros(gap)))
+        .groupBy(*pair)
         .agg(F.count("*").alias("n_transitions"), (F.avg(distance) / 1e6).alias("mean_gap_seconds"))
     )
     return with_share(counts, "n_transitions", ["from_type"], "probability").select(

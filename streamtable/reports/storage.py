@@ -9,7 +9,7 @@ from streamtable.functions.numbers import total
 from streamtable.functions.times import HOUR, next_period_no, period_start
 from streamtable.operators.calendars import clamped, periods, totals_per_period
 from streamtable.operators.joins import lookup
-from streamtable.operators.keyed import latest_per_key
+from streamtable.operators.keyed import latest_per_key, latest_with_totals
 from streamtable.operators.records import stack
 from streamtable.operators.writes import ROW_LIFETIME, with_expiry
 from streamtable.schemas import DATE_PARTS, POSITION, USER_KEY
@@ -18,7 +18,7 @@ from streamtable.session import materialize
 
 def versioned_rows(writes: DataFrame) -> DataFrame:
     """The current row of each key, with the number of different writes it has had."""
-    return latest_per_key(writes.distinct(), USER_KEY, ["written_at"], n_versions=F.count("*"))
+    return latest_with_totals(writes.distinct(), USER_KEY, ["written_at"], n_versions=F.count("*"))
 
 
 def narrow_key_survivors(writes: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def narrow_key_survivors(writes: DataFrame) -> DataFrame:
     All messages of a batch share their ingest time, so under that key they overwrite each other.
     """
     needed = writes.select(*USER_KEY, "username", "email", "written_at")
-    return latest_per_key(
+    return latest_with_totals(
         latest_per_key(needed, USER_KEY, ["written_at"]),
         [*DATE_PARTS, "created_at"],
         ["written_at", *POSITION],

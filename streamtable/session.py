@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtable.sources.files import Folder
+
 # Applied to any session that the library works in, unless its owner chose another value.
 _RUNTIME_DEFAULTS = {
     # A key repeated in a nested JSON object is legal; the last one counts.
@@ -55,13 +57,12 @@ def shared_folder(spark: SparkSession) -> str:
     It comes from ``spark.checkpoint.dir``. Only a local session may go without that setting,
     and then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="streamtable-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="streamtable-"))
+    return Folder(spark, named).path if named else context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

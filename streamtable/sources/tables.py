@@ -49,6 +49,14 @@ class Batch(NamedTuple):
     number: int
 
 
+@dataclass(frozen=True)
+class Added:
+    """What one write added to a table. Reading it back also cuts the lineage of its rows."""
+
+    partitions: set[Partition]
+    read: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class _Manifest:
     layout: str
@@ -123,19 +131,19 @@ class Table:
         rows: DataFrame,
         batch: Batch | None = None,
         properties: Mapping[str, int] | None = None,
-    ) -> DataFrame:
-        """Add ``rows`` without a shuffle and return them, read back from the table.
+    ) -> Added:
+        """Add ``rows`` without a shuffle.
 
-        For a ``batch`` that the table holds, nothing is written and its earlier rows come back.
+        When a writer repeats its last ``batch``, nothing is written and the result is as before.
         """
         if self.holds(batch):
             folders = self._manifest.batches[batch.writer]["folders"]
         else:
             folders = self._write(rows)
             self._publish(folders, batch=batch, properties=properties)
-        return self._scan(folders).drop("load")
+        return Added(set(map(_partition_of, folders)), lambda: self._scan(folders).drop("load"))
 
-    def append_new(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def append_new(self, rows: DataFrame, batch: Batch | None = None) -> Added:
         """Like ``append``, for input with copies: adds one row per key that the table lacks."""
         new = self.lacking(rows.dropDuplicates(list(self.spec.key)), self.partitions_of(rows))
         return self.append(self.clustered(new), batch)

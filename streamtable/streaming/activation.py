@@ -70,7 +70,7 @@ class SignupActivation:
         return self._activations.read().drop("signup_date")
 
     def _write(self, deliveries: DataFrame, batch: Batch) -> None:
-        new = self._events.append_new(deliveries, batch)
+        new = self._events.append_new(deliveries, batch).read()
         if self._activations.holds(batch):
             return
         reach = math.ceil(self._within / DAY)

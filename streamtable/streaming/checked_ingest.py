@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtable.jobs.user_table import USERS, as_written
 from streamtable.operators.joins import lookup
 from streamtable.operators.validation import (
+    NOT_TEXT,
     breaks_any,
-    fields_typed,
+    fields_of_type,
     fits,
-    non_string_fields,
-    with_field_types,
+    with_odd_fields,
 )
 from streamtable.operators.writes import ROW_LIFETIME
 from streamtable.schemas import MESSAGE, POSITION, USER_FIELDS
@@ -31,14 +31,14 @@ def gate(messages: DataFrame) -> DataFrame:
     """Add the user fields and a ``status``: ``accepted``, or the first reason against that."""
     status = (
         F.when(F.isnull("payload"), "malformed")
-        .when(fields_typed(USER_FIELDS, ["absent", "null"]).isNotNull(), "incomplete")
-        .when(non_string_fields(USER_FIELDS).isNotNull(), "wrong_type")
+        .when(fields_of_type("absent", "null").isNotNull(), "incomplete")
+        .when(fields_of_type(*NOT_TEXT).isNotNull(), "wrong_type")
         .when(breaks_any(_FORMATS), "bad_format")
         .otherwise("accepted")
     )
     texts = {name: F.col("payload")[name].cast("string") for name in USER_FIELDS}
-    judged = with_field_types(messages, USER_FIELDS).withColumns(texts).withColumn("status", status)
-    return judged.drop("payload", "types")
+    judged = with_odd_fields(messages, USER_FIELDS).withColumns(texts).withColumn("status", status)
+    return judged.drop("payload", "odd_fields")
 
 
 class CheckedIngest:

@@ -21,7 +21,6 @@ _WINDOW = {"window_start": "timestamp", "window_end": "timestamp"}
 _MEASURES = {"n_events": "bigint", "n_errors": "bigint", "n_purchases": "bigint", "revenue": MONEY}
 KPIS = TableSpec({**_WINDOW, **_MEASURES}, key=("window_start",))
 
-_SET_ASIDE = TableSpec(USER_EVENT, key=("event_id",))
 _COUNTED = TableSpec(
     {
         "event_id": "string",
@@ -51,7 +50,7 @@ class LiveKpis:
     """Keeps ``kpis`` current after every batch, open windows included, counting each event once.
 
     An event counts if its own time and its arrival are at most ``tolerance`` apart; the others
-    go to ``set_aside``. Unlike a watermark, that rule gives the same answer on every replay.
+    are set aside. Unlike a watermark, that rule gives the same answer on every replay.
     """
 
     def __init__(
@@ -62,7 +61,7 @@ class LiveKpis:
         tolerance: timedelta = HOUR,
     ):
         self.kpis = namespace.keyed_table("kpis", KPIS)
-        self.set_aside = namespace.keyed_table("kpis_set_aside", _SET_ASIDE)
+        self._set_aside = namespace.table("kpis_set_aside", TableSpec(USER_EVENT))
         self._counted = namespace.table("kpis_events", _COUNTED)
         self._checkpoint = namespace.checkpoint("kpis")
         self._width, self._slide, self._tolerance = width, slide, tolerance
@@ -80,11 +79,14 @@ class LiveKpis:
         )
         return start_stream(rows, self._write, self._checkpoint, trigger)
 
+    def set_aside(self) -> DataFrame:
+        """The events that were not on time, each once."""
+        return self._set_aside.read().dropDuplicates(["event_id"])
+
     def _write(self, deliveries: DataFrame, batch: Batch) -> None:
-        with cached(deliveries):
-            self.set_aside.upsert(deliveries.where("NOT on_time"), batch)
-            on_time = deliveries.where("on_time").select(*_COUNTED.columns)
-            new = self._counted.append_new(on_time, batch)
+        self._set_aside.append(deliveries.where("NOT on_time"), batch)
+        on_time = deliveries.where("on_time").select(*_COUNTED.columns)
+        new = self._counted.append_new(on_time, batch).read()
         with cached(window_kpis(new, self._width, self._slide)) as increase:
             both = self.kpis.read_matching(increase.select("window_start")).unionByName(increase)
             sums = [F.sum(name).alias(name) for name in _MEASURES]

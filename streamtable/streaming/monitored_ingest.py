@@ -52,7 +52,7 @@ class MonitoredIngest:
         with cached(messages):
             stored = self.users.append(user_rows(messages, F.col("created_at")), batch)
             elapsed = datetime.now(timezone.utc) - started_at
-            written = stored.select("msg_partition", F.lit(1).alias("written"))
+            written = stored.read().select("msg_partition", F.lit(1).alias("written"))
             measured = (
                 stack([messages, written])
                 .groupBy("msg_partition")

@@ -54,7 +54,7 @@ class OutageAlerts:
         return self._outages.read().where(F.isnotnull("fired_at"))
 
     def _write(self, samples: DataFrame, batch: Batch) -> None:
-        new = self._samples.append(samples, batch)
+        new = self._samples.append(samples, batch).read()
         if self._outages.holds(batch):
             return
         stored = self._outages.read_matching(new.select("target"))

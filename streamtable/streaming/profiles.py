@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtable.functions.payloads import string_value
 from streamtable.functions.text import folded
-from streamtable.operators.keyed import latest_per_key
+from streamtable.operators.keyed import latest_with_totals
 from streamtable.operators.records import with_payload
 from streamtable.schemas import POSITION, text_columns
 from streamtable.sources.tables import KeyedTable, TableSpec
@@ -33,7 +33,7 @@ def latest_profiles(messages: DataFrame) -> DataFrame:
         F.col("msg_timestamp").alias("updated_at"),
         *POSITION,
     )
-    return latest_per_key(
+    return latest_with_totals(
         profiles.where(F.isnotnull("email")),
         ["email"],
         ["updated_at", *POSITION],

@@ -114,7 +114,7 @@ class LiveSessions:
         return self._sessions.table.read().drop("start_day")
 
     def _write(self, deliveries: DataFrame, batch: Batch) -> None:
-        new = as_spans(self._counted.append_new(deliveries, batch), "event_time")
+        new = as_spans(self._counted.append_new(deliveries, batch).read(), "event_time")
         counts = {"n_events": F.lit(1), "n_errors": is_type("error").cast("int")}
         self._sessions.merge(new.withColumns(counts), batch)
 

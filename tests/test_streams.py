@@ -187,7 +187,7 @@ def test_untimely_events_are_set_aside_whole(after, namespace):
     after(live.live_kpis_stream, "user_events", late, event("on time", 1, "view", NOON))
     kpis = after(live.live_kpis_stream, "user_events", late)
     assert_rows(kpis.select("n_events", "revenue"), [(1, 0), (1, 0)])
-    set_aside = LiveKpis(namespace).set_aside.read()
+    set_aside = LiveKpis(namespace).set_aside()
     assert_rows(set_aside.select("event_id", "event_data.amount"), [("late", "5")])
 
 

@@ -38,7 +38,7 @@ def test_a_table_of_another_layout_is_refused(namespace):
 def test_a_batch_is_taken_once_per_writer(namespace, rows):
     namespace.table("t", SPEC).append(rows((1, "first", "01")), Batch("a", 0))
     table = namespace.table("t", SPEC)
-    assert_rows(table.append(rows((1, "again", "01")), Batch("a", 0)), [(1, "first", "01")])
+    assert_rows(table.append(rows((1, "again", "01")), Batch("a", 0)).read(), [(1, "first", "01")])
     table.append(rows((2, "other", "01")), Batch("b", 0))
     assert_rows(table.read().select("note"), [("first",), ("other",)])
 
@@ -93,7 +93,7 @@ def test_reclaiming_removes_own_files_and_only_lists_those_of_other_runs(namespa
 def test_append_new_adds_each_key_once(namespace, rows):
     table = namespace.table("t", SPEC)
     table.append_new(rows((1, "a", "01"), (1, "a", "01"), (2, "b", None)))
-    assert_rows(table.append_new(rows((2, "b", None), (3, "c", None))), [(3, "c", None)])
+    assert_rows(table.append_new(rows((2, "b", None), (3, "c", None))).read(), [(3, "c", None)])
     assert_rows(table.read().select("id"), [(1,), (2,), (3,)])
 
 
