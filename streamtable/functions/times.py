@@ -38,6 +38,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """``span`` in the form that Spark's time windows and watermarks take."""
+    return f"{micros(span)} microseconds"
+
+
 def shifted(time: Column | str, span: timedelta) -> Column:
     """``time`` plus ``span`` of elapsed time, which daylight saving cannot stretch."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))

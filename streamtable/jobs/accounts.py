@@ -10,6 +10,7 @@ from streamtable.operators.keyed import earliest_per_key
 from streamtable.operators.records import stack
 from streamtable.operators.validation import at_most, breaks_any
 from streamtable.schemas import ACCOUNT, MAX_LENGTHS
+from streamtable.session import materialize
 from streamtable.sources.namespaces import Namespace
 from streamtable.sources.tables import Table, TableSpec
 
@@ -41,7 +42,7 @@ class AccountLoader:
         )
 
         holders = self.loaded.read().select("email", F.col("user_id").alias("holder_id")).dropna()
-        refused = lookup(_not_in(offered, self.loaded, "user_id"), holders, ["email"])
+        refused = lookup(materialize(_not_in(offered, self.loaded, "user_id")), holders, ["email"])
         reason = {
             "outcome": F.when(too_long, "too_long").otherwise("duplicate_email"),
             "holder_id": F.when(~too_long, F.col("holder_id")),

@@ -27,11 +27,9 @@ def forecast_week(deliveries: DataFrame, week_start: datetime, history_weeks: in
     observed = F.when(F.col("hour_no") < start, F.col("n_events"))
     usual = F.median(observed).over(Window.partitionBy(hour % HOURS_PER_WEEK))
     low, high = F.floor(F.col("usual") / _MAX_DEVIATION), (F.col("usual") + 1) * _MAX_DEVIATION
-    history = (
-        hourly_events(deliveries, hours)
-        .withColumn("usual", usual)
-        .withColumn("learned", F.when(observed.isNotNull(), F.least(F.greatest(observed, low), high)))
-    )
+    clipped = F.when(observed.isNotNull(), F.least(F.greatest(observed, low), high))
+    history = hourly_events(deliveries, hours).withColumn("usual", usual)
+    history = history.withColumn("learned", clipped)
 
     def mean(value: Column, *by: Column) -> Column:
         return F.avg(value).over(Window.partitionBy(*by))

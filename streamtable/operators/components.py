@@ -1,5 +1,7 @@
 """Connected components by repeated contraction."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         step = len(steps) + 1
         names = _saved(_adopted_names(edges, step), f"{folder}/names_{step}")
         steps.append(names)
-        contracted = _renamed(_renamed(edges, "a", names), "b", names)
-        edges = _saved(_simplified(contracted), f"{folder}/edges_{step}")
+        edges = _saved(_simplified(_renamed(edges, ["a", "b"], names)), f"{folder}/edges_{step}")
     components = steps.pop() if steps else edges.toDF("node", "component")
-    for names in reversed(steps):
-        components = _renamed(names, "component", components)
+    while steps:
+        expanded = _renamed(steps.pop(), ["component"], components)
+        components = _saved(expanded, f"{folder}/components_{len(steps)}")
     return components
 
 
@@ -40,10 +42,12 @@ def _adopted_names(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    new_names = names.select(F.col("node").alias(column), F.col("component").alias("_new"))
-    named = lookup(rows, new_names, [column])
-    return named.withColumn(column, F.coalesce("_new", column)).drop("_new")
+def _renamed(rows: DataFrame, columns: Sequence[str], names: DataFrame) -> DataFrame:
+    for column in columns:
+        new_names = names.select(F.col("node").alias(column), F.col("component").alias("_new"))
+        rows = lookup(rows, new_names, [column])
+        rows = rows.withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return rows
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -5,38 +5,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtable.operators.skew import find_hot_keys
 from streamtable.session import materialize
 
-_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# The greatest size, measured as JSON text, at which a lookup table is broadcast.
+MAX_BROADCAST_BYTES_SETTING = "spark.streamtable.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of ``table``, which has at most one row per key. Null equals null.
+    """Join ``rows`` to ``table``, which has at most one row per key. Null equals null.
 
-    Spark broadcasts ``table`` if it measures it as small. Otherwise both sides are shuffled and
-    adaptive execution splits the partitions of hot keys. It can only do so where the join has
-    shuffles of its own; the null-safe condition ensures that, because it hashes differently from
-    an aggregation on the same key before or after the join.
+    ``table`` is measured first, so materialize it if it is costly. A small one is broadcast and
+    ``rows`` stay where they are. Otherwise both are shuffled and hot keys are salted: their rows
+    are dealt out by a hash of their content, and their row of ``table`` is repeated to match.
+    """
+    if _fits_broadcast(table):
+        return join_on(rows, F.broadcast(table), on, how)
+    hot = find_hot_keys(rows, on)
+    if hot is None:
+        return join_on(rows, table, on, how)
+    slices = F.coalesce("_slices", F.lit(1))
+    rows, table = (join_on(side, F.broadcast(hot), on) for side in (rows, table))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), slices))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_on(rows, table.drop("_slices"), [*on, "_salt"], how).drop("_slices", "_salt")
+
+
+def join_on(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A plain join on like-named columns in which null equals null.
+
+    Such a join hashes differently from an aggregation on the same key, so it always has shuffles
+    of its own. Adaptive execution needs those to split what salting cannot: identical rows.
     """
     theirs = {name: f"_their_{name}" for name in on}
-    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
-
+    equal = [F.col(name).eqNullSafe(F.col(their_name)) for name, their_name in theirs.items()]
+    return rows.join(other.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
-def broadcast_if_small(summary: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute an aggregate, and mark it for broadcast only if its measured size allows.
 
-    Spark takes the aggregate of a large table to be large, and would shuffle the other side of
-    a join before learning better.
-    """
-    summary = materialize(summary)
-    size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(summary) if (size or 0) <= max_bytes else summary
+def with_total(counts: DataFrame, count: str, within: Sequence[str]) -> DataFrame:
+    """Add ``total``, the sum of ``count`` in each row's group. A group may have any size."""
+    counts = materialize(counts)
+    return lookup(counts, counts.groupBy(*within).agg(F.sum(count).alias("total")), within)
 
 
-def with_share(counts: DataFrame, count: str, within: Sequence[str], name: str) -> DataFrame:
-    """Add each row's ``count`` as a fraction of its group's. A group may have any size."""
-    counts = materialize(counts)
-    totals = counts.groupBy(*within).agg(F.sum(count).alias("_total"))
-    shares = lookup(counts, totals, within).withColumn(name, F.col(count) / F.col("_total"))
-    return shares.drop("_total")
+def _fits_broadcast(table: DataFrame) -> bool:
+    settings = table.sparkSession.conf
+    limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= limit

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtable.functions.numbers import floor_div
 from streamtable.operators.joins import lookup
+from streamtable.session import materialize
 
 _BAND_WIDTH = 4096
 
@@ -23,7 +24,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     size, below = F.col("count"), F.col("_below")
     holds_middle = (2 * below <= F.col("_total")) & (F.col("_total") <= 2 * (below + size))
 
-    middle_bands = (
+    middle_bands = materialize(
         banded.groupBy(*keys, "_band")
         .count()
         .withColumn("_total", F.sum(size).over(group))

@@ -5,29 +5,21 @@ for that is cut into consecutive slices of its order. The window runs inside eac
 one-row summary of every slice carries the result across the cuts.
 
 The cuts are estimated from a sample. They only decide how work is spread: any cuts give the same
-result. Input without a large group gets a plain window.
+result. Their number is bounded, so they and the summaries are safe to broadcast. Input without
+a large group gets a plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streamtable.operators.joins import lookup
+from streamtable.operators.joins import join_on
 from streamtable.operators.search import with_rank_in
+from streamtable.operators.skew import sample_slices
 from streamtable.session import materialize
 
-# A group with fewer rows than this is not worth cutting.
-MIN_SLICE_ROWS_SETTING = "spark.streamtable.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 100_000
-
-# Bounds the sample, the cuts and the slice summaries, whatever the size of the input.
-_MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 20
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -118,7 +110,7 @@ class OrderedGroups:
     def with_rows(self, rows: DataFrame) -> "OrderedGroups":
         """Other rows of the same groups, sliced at the cuts that were found already."""
         if self.cuts is not None:
-            located = lookup(rows, F.broadcast(self.cuts.per_group), self.keys).withColumns(
+            located = join_on(rows, F.broadcast(self.cuts.per_group), self.keys).withColumns(
                 {"_is_cut": F.isnotnull("_cuts"), "_position": F.struct(*self.order)}
             )
             ranked = with_rank_in(located, "_cuts", "_position", self.cuts.most, "_slice")
@@ -138,7 +130,7 @@ class OrderedGroups:
         )
         carried = dict.fromkeys(scans, F.lit(None))
         if self.cuts is not None:
-            rows = lookup(rows, F.broadcast(self._carried(scans)), unit)
+            rows = join_on(rows, F.broadcast(self._carried(scans)), unit)
             carried = {name: F.col("_carried")[name] for name in scans}
         combined = {n: scan.combine(F.col(n), carried[n]) for n, scan in scans.items()}
         return replace(self, sliced=rows.withColumns(combined).drop("_carried"))
@@ -183,21 +175,13 @@ def _window(keys: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """The sorted cut positions of each large group, or None if no group is large."""
-    settings = rows.sparkSession.conf
-    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    n_rows = rows.count()
-    slice_rows = max(
-        int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
-        math.ceil(n_rows / min(_SLICES_PER_PARTITION * n_partitions, _MAX_SLICES)),
-    )
-    if n_rows < 2 * slice_rows:
+    sample = sample_slices(rows.select(*keys, F.struct(*order).alias("_cut")))
+    if sample is None:
         return None
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
     cuts = materialize(
-        rows.select(*keys, F.struct(*order).alias("_cut"))
-        .sample(fraction=stride / slice_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_rank") % stride == 0)
+        sample.rows.withColumn("_ends_slice", rank % sample.per_slice == 0)
+        .where("_ends_slice")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_rank_in(rows: DataFrame, ascending: str, value: str, max_size: int, name: str) -> DataFrame:
+def with_rank_in(
+    rows: DataFrame, ascending: str, value: str, max_size: int, name: str
+) -> DataFrame:
     """Add how many elements of the sorted array are less than ``value``; 0 without an array.
 
     Each halving is a projection of its own. Unlike a loop in a higher-order function, these

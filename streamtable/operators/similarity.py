@@ -7,6 +7,8 @@ is left after deleting up to two characters (Bocek, Hunt and Stiller, "Fast Simi
 Large Dictionaries", 2007). That costs more per text, but brings only near neighbours together.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,15 @@ _PROBES = [
 ]
 
 
-def similar_pairs(items: DataFrame, scope: str, text: str, crowd: int = 64) -> DataFrame:
-    """Every pair of items in one ``scope`` whose texts are one or two edits apart.
+def similar_pairs(items: DataFrame, crowd: int = 64) -> DataFrame:
+    """Every pair of items in one ``scope`` whose ``text`` is one or two edits apart.
 
     ``items`` has one row per scope and text. The result has the whole rows as structs ``a`` and
     ``b``, with the lesser text first, and their ``distance``. ``crowd`` is the number of texts
     above which a segment counts as common; it changes the cost and never the result.
     """
-    shared = items.groupBy(scope).count().where(F.col("count") > 1).select(scope)
-    texts = materialize(
-        lookup(items, shared, [scope], "inner").select(
-            F.col(scope).alias("scope"),
-            F.col(text).alias("text"),
-            F.struct(*items.columns).alias("item"),
-        )
-    )
+    shared = items.groupBy("scope").count().where(F.col("count") > 1).select("scope")
+    texts = materialize(lookup(items, materialize(shared), ["scope"], "left_semi"))
     probes = _segment_keys(texts)
     # A text of length n has about n * n / 2 remainders, so long texts are compared for longer.
     common = materialize(
@@ -51,13 +47,13 @@ def similar_pairs(items: DataFrame, scope: str, text: str, crowd: int = 64) -> D
         .where(F.col("n") > F.greatest(F.lit(crowd), crowd * F.pow(F.col("length") / 24, 2)))
         .select("key")
     )
+    if common.isEmpty():
+        return _close_pairs(probes, probes.where("is_own"), texts.columns).distinct()
     rare = lookup(probes, common, ["key"], "left_anti")
-    pairs = _close_pairs(rare, rare.where("is_own"))
-    if not common.isEmpty():
-        crowded = lookup(probes, common, ["key"], "left_semi").select(*texts.columns).distinct()
-        remainders = _remainder_keys(crowded)
-        pairs = pairs.unionByName(_close_pairs(remainders, remainders))
-    return pairs.distinct()
+    crowded = lookup(probes, common, ["key"], "left_semi").select(*texts.columns).distinct()
+    remainders = _remainder_keys(crowded)
+    by_segment = _close_pairs(rare, rare.where("is_own"), texts.columns)
+    return by_segment.unionByName(_close_pairs(remainders, remainders, texts.columns)).distinct()
 
 
 def _segment_keys(texts: DataFrame) -> DataFrame:
@@ -94,13 +90,15 @@ def _remainder_keys(texts: DataFrame) -> DataFrame:
     )
 
 
-def _close_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def _close_pairs(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Measure the texts that share a key. Keys are hashes, so scopes are compared as well."""
     one, other = F.col("one.text"), F.col("other.text")
-    items = F.col("one.item"), F.col("other.item")
+    one_is_longer = F.struct(F.length(one), one) > F.struct(F.length(other), other)
+    items = [F.struct(*[f"{side}.{name}" for name in columns]) for side in ("one", "other")]
     return (
         left.alias("one")
         .join(right.alias("other"), ["key", "scope"])
+        .where(one_is_longer)
         .select(
             F.when(one < other, items[0]).otherwise(items[1]).alias("a"),
             F.when(one < other, items[1]).otherwise(items[0]).alias("b"),

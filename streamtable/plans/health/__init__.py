@@ -15,6 +15,11 @@ def find_missing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.missing_messages(*_topic_and_writes(spark, data_dir))
 
 
+def find_changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored values that differ from their message, which a backfill would undo."""
+    return delivery.changed_fields(*_topic_and_writes(spark, data_dir))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Show per topic partition how many messages are not yet stored and how old the oldest is."""
     return delivery.lag(*_topic_and_writes(spark, data_dir), as_of)
@@ -68,5 +73,10 @@ def failure_rate_alerts(
     return alerts.failing_fast(load(spark, data_dir, "metric_samples"), hold=hold)
 
 
+def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per service and day how much of the time it was up, and whether that reached 99 %."""
+    return alerts.availability(load(spark, data_dir, "metric_samples"))
+
+
 def _topic_and_writes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "user_messages"), load(spark, data_dir, "user_writes")

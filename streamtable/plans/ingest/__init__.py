@@ -1,15 +1,16 @@
 """From topics and event streams into tables.
 
-These plans replay stored history, so they date each message by when it was sent.
+Plans that replay stored history date each message by when it was sent.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.functions.times import utc
-from streamtable.jobs.user_table import USERS
+from streamtable.jobs.producers import publish_forms
+from streamtable.jobs.user_table import USERS, query_live_rows
 from streamtable.operators.records import stack
 from streamtable.schemas import DATE_PARTS, POSITION
 from streamtable.sources.datasets import load, load_stream
@@ -22,6 +23,14 @@ from streamtable.streaming.recovery import restart_drill
 
 _DRILL_STOP = utc(2024, 3, 1)
 
+LIVE_USERS_PER_DAY = """
+    SELECT to_date(split_part(registered_date, 'T', 1)) AS registered_on,
+           count(*) AS n_users,
+           count(DISTINCT email) AS n_emails
+    FROM live_users
+    GROUP BY ALL
+"""
+
 
 def ingest_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the user topic into the day-partitioned table whose rows live one day."""
@@ -40,6 +49,16 @@ def daily_signups_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.groupBy(*DATE_PARTS, "gender").agg(F.count("*").alias("n_users"))
 
 
+def publish_and_ingest_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take sign-up forms all the way: publish them, ingest the topic now, and query it by SQL."""
+    namespace = Namespace.fresh(spark, "end_to_end")
+    topic, table = namespace.topic("signups"), namespace.table("users", USERS)
+    publish_forms(load(spark, data_dir, "signup_forms"), topic)
+    checkpoint = namespace.checkpoint("users")
+    ingest.start_user_ingest(topic.read_stream(), table, checkpoint).awaitTermination()
+    return query_live_rows(table.read(), LIVE_USERS_PER_DAY, as_of=datetime.now(timezone.utc))
+
+
 def resume_ingest_after_stop(
     spark: SparkSession, data_dir: str, stop_at: datetime = _DRILL_STOP
 ) -> DataFrame:

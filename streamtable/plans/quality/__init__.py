@@ -1,7 +1,6 @@
 """Data quality checks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamtable.jobs.message_audit import AUDIT, audit_messages
 from streamtable.operators.records import stack_sources

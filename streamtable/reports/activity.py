@@ -16,8 +16,7 @@ from streamtable.operators.events import (
     timed,
     with_event_time,
 )
-from streamtable.operators.joins import lookup
-from streamtable.session import materialize
+from streamtable.operators.joins import with_total
 
 HOURS_PER_WEEK = WEEK // HOUR
 
@@ -131,21 +130,19 @@ def attribute_profile(deliveries: DataFrame) -> DataFrame:
         .groupBy("event_type", F.col("entry.key").alias("data_key"), "entry.value")
         .agg(F.count("*").alias("n"), F.count_if(F.zeroifnull("position") == 0).alias("n_first"))
     )
-    keys = materialize(
-        values.groupBy("event_type", "data_key").agg(
-            F.sum("n").alias("n_events"),
-            F.sum("n_first").alias("n_first"),
-            F.count("*").alias("n_values"),
-            F.min_by("value", F.struct(-F.col("n"), "value")).alias("top_value"),
-            F.max("n").alias("top_count"),
-        )
+    keys = values.groupBy("event_type", "data_key").agg(
+        F.sum("n").alias("n_events"),
+        F.sum("n_first").alias("n_first"),
+        F.count("*").alias("n_values"),
+        F.min_by("value", F.struct(-F.col("n"), "value")).alias("top_value"),
+        F.max("n").alias("top_count"),
     )
-    totals = keys.groupBy("event_type").agg(F.sum("n_first").alias("n_of_type"))
-    return lookup(keys.where(F.isnotnull("data_key")), totals, ["event_type"]).select(
+    carried = with_total(keys, "n_first", ["event_type"]).where(F.isnotnull("data_key"))
+    return carried.select(
         "event_type",
         "data_key",
         "n_events",
-        (F.col("n_events") / F.col("n_of_type")).alias("coverage"),
+        (F.col("n_events") / F.col("total")).alias("coverage"),
         "n_values",
         "top_value",
         "top_count",

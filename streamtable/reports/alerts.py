@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtable.functions.times import MINUTE, micros, micros_between
+from streamtable.functions.times import MINUTE, micros, micros_between, utc_date
 from streamtable.operators.ordered import OrderedGroups, min_after, previous
 from streamtable.operators.sequences import label_runs, with_trailing_sum
 
@@ -29,6 +29,7 @@ LIMITS = {
 MAX_FAILURES_PER_SECOND = 0.1
 RATE_WINDOW = 5 * MINUTE
 HOLD = 5 * MINUTE
+AVAILABILITY_TARGET = 0.99
 
 # Samples come about every 15 seconds. A longer silence means that one was missed.
 MAX_SAMPLE_GAP = timedelta(seconds=20)
@@ -83,6 +84,20 @@ def outages(samples: DataFrame, hold: timedelta = MINUTE) -> DataFrame:
     return runs.drop("metric")
 
 
+def availability(samples: DataFrame, target_share: float = AVAILABILITY_TARGET) -> DataFrame:
+    """Per service and day, the share of its ``up`` readings of 0 or 1 that were 1."""
+    readings = samples.where(F.col("metric") == "up").distinct()
+    n_up, n_down = (F.count_if(F.col("reading") == value) for value in (1, 0))
+    up_share = F.try_divide(n_up, n_up + n_down)
+    return readings.groupBy("target", utc_date("sampled_at").alias("sample_date")).agg(
+        n_up.alias("n_up"),
+        n_down.alias("n_down"),
+        (F.count("*") - n_up - n_down).alias("n_unknown"),
+        up_share.alias("up_share"),
+        (up_share >= target_share).alias("sla_met"),
+    )
+
+
 def _series(samples: DataFrame) -> OrderedGroups:
     # A repeated sample adds no time and no increase, so it changes no rule's result.
     readings = samples.select(*_SERIES, "sampled_at", "reading")

@@ -21,12 +21,14 @@ from streamtable.functions.times import (
 )
 from streamtable.operators.calendars import clamped, each_period, periods
 from streamtable.operators.events import once_each, timed
-from streamtable.operators.joins import broadcast_if_small, lookup
+from streamtable.operators.joins import lookup
 from streamtable.operators.ordered import OrderedGroups, differs_from_previous, max_before
-from streamtable.operators.records import stack, with_payload
+from streamtable.operators.records import decode_text, stack, with_payload
 from streamtable.operators.search import with_rank_in
 from streamtable.operators.sequences import find_gaps
-from streamtable.schemas import POSITION
+from streamtable.operators.writes import last_written
+from streamtable.schemas import POSITION, USER_FIELDS
+from streamtable.session import materialize
 
 # A consumer that is further behind than this needs more capacity.
 MAX_LAG = timedelta(seconds=30)
@@ -75,6 +77,23 @@ def missing_messages(messages: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
+def changed_fields(messages: DataFrame, writes: DataFrame) -> DataFrame:
+    """The fields whose latest stored value is not what the topic's message says.
+
+    These are corrections, or damage. Rebuilding their days from the topic would undo them.
+    """
+    stored = last_written(writes, *USER_FIELDS)
+    stored = stored.select(*POSITION, F.struct(*USER_FIELDS).alias("stored"))
+    both = decode_text(messages.join(stored, list(POSITION)), USER_FIELDS)
+    pairs = [F.struct(F.lit(name), F.col(name), F.col("stored")[name]) for name in USER_FIELDS]
+    shape = "struct<field_name string, sent_value string, stored_value string>"
+    return (
+        both.where(F.struct(*USER_FIELDS) != F.col("stored"))
+        .select(*POSITION, F.inline(F.array(*[pair.cast(shape) for pair in pairs])))
+        .where(~F.col("sent_value").eqNullSafe(F.col("stored_value")))
+    )
+
+
 def lag(
     messages: DataFrame, writes: DataFrame, as_of: datetime, max_lag: timedelta = MAX_LAG
 ) -> DataFrame:
@@ -105,7 +124,7 @@ def lag_history(
     spread over hours, so the messages themselves are neither multiplied nor shuffled.
     """
     hours = periods(first, last, HOUR)
-    progress = broadcast_if_small(_hourly_stored_offsets(messages, writes, hours))
+    progress = materialize(_hourly_stored_offsets(messages, writes, hours))
     located = lookup(messages, progress, ["msg_partition"])
     pending = (
         with_rank_in(located, "stored_offsets", "msg_offset", len(hours), "hours_behind")
@@ -212,7 +231,7 @@ def _is_pending() -> Column:
 
 def _with_stored_offset(messages: DataFrame, writes: DataFrame) -> DataFrame:
     stored = writes.groupBy("msg_partition").agg(F.max("msg_offset").alias("stored_offset"))
-    return lookup(messages, broadcast_if_small(stored), ["msg_partition"])
+    return lookup(messages, materialize(stored), ["msg_partition"])
 
 
 def _hourly_stored_offsets(messages: DataFrame, writes: DataFrame, hours: range) -> DataFrame:

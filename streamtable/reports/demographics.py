@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from streamtable.functions.payloads import int_value, string_value
 from streamtable.functions.text import after_last, folded, non_empty
 from streamtable.functions.times import utc_date
-from streamtable.operators.joins import lookup, with_share
+from streamtable.operators.joins import with_total
+from streamtable.operators.places import with_place
 from streamtable.operators.records import with_payload
 from streamtable.operators.writes import first_written, last_written
 
@@ -14,12 +15,6 @@ MAX_AGE = 120
 AGE_BAND_YEARS = 10
 
 
-def with_place(users: DataFrame, post_codes: DataFrame) -> DataFrame:
-    """Add the city, region and population of each user's post code, and whether it is listed."""
-    places = post_codes.select(F.lit(True).alias("matched"), "*")
-    return lookup(users, places, ["post_code"]).withColumn("matched", F.isnotnull("matched"))
-
-
 def shares(writes: DataFrame) -> DataFrame:
     """Stored users and their share by gender, by city and by mail domain, ignoring case."""
     dimensions = {
@@ -34,7 +29,9 @@ def shares(writes: DataFrame) -> DataFrame:
         .groupBy("dimension", "dim_value")
         .agg(F.count("*").alias("n_users"))
     )
-    return with_share(counts, "n_users", ["dimension"], "share")
+    return with_total(counts, "n_users", ["dimension"]).select(
+        *counts.columns, (F.col("n_users") / F.col("total")).alias("share")
+    )
 
 
 def cube(writes: DataFrame, post_codes: DataFrame) -> DataFrame:
@@ -78,8 +75,9 @@ def age_pyramids(messages: DataFrame) -> DataFrame:
     counts = profiles.groupBy("nationality", "gender", band).agg(
         F.count("*").alias("n_profiles"), F.avg("age").alias("mean_age")
     )
-    return with_share(counts, "n_profiles", ["nationality"], "share").select(
-        "nationality", "gender", "age_band", "n_profiles", "share", "mean_age"
+    share = (F.col("n_profiles") / F.col("total")).alias("share")
+    return with_total(counts, "n_profiles", ["nationality"]).select(
+        "nationality", "gender", "age_band", "n_profiles", share, "mean_age"
     )
 
 

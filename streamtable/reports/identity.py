@@ -9,6 +9,7 @@ from streamtable.operators.events import with_event_time
 from streamtable.operators.joins import lookup
 from streamtable.operators.keyed import latest_per_key
 from streamtable.operators.ordered import OrderedGroups, min_after, previous, sum_before
+from streamtable.operators.places import with_place
 from streamtable.operators.sequences import join_as_of
 from streamtable.operators.similarity import similar_pairs
 from streamtable.operators.writes import last_written
@@ -64,8 +65,9 @@ def events_with_place(
         row_time="event_time",
         version_time="profile_written_at",
     )
-    regions = post_codes.select("post_code", "region_name")
-    return lookup(located.drop("email"), regions, ["post_code"])
+    return with_place(located, post_codes).select(
+        *events.columns, "profile_written_at", "post_code", "region_name"
+    )
 
 
 def similar_names(writes: DataFrame) -> DataFrame:
@@ -73,13 +75,13 @@ def similar_names(writes: DataFrame) -> DataFrame:
     name = joined(folded("first_name"), " ", folded("last_name"))
     names = (
         last_written(writes, "first_name", "last_name", "address")
-        .groupBy(folded("address").alias("address"), name.alias("name"))
+        .groupBy(folded("address").alias("scope"), name.alias("text"))
         .count()
     )
-    return similar_pairs(materialize(names).dropna(), "address", "name").select(
-        "a.address",
-        F.col("a.name").alias("name_a"),
-        F.col("b.name").alias("name_b"),
+    return similar_pairs(materialize(names).dropna()).select(
+        F.col("a.scope").alias("address"),
+        F.col("a.text").alias("name_a"),
+        F.col("b.text").alias("name_b"),
         "distance",
         F.col("a.count").alias("n_a"),
         F.col("b.count").alias("n_b"),
@@ -104,19 +106,19 @@ def people(writes: DataFrame) -> DataFrame:
             *POSITION, node.alias("node"), phone.alias("phone")
         )
     )
-    shared_phones = (
+    shared_phones = materialize(
         records.where(F.isnotnull("phone"))
         .groupBy("phone")
         .agg(F.min("node").alias("b"), F.max("node").alias("greatest"))
         .where(F.col("b") != F.col("greatest"))
     )
-    edges = lookup(records, shared_phones, ["phone"], "inner").select(F.col("node").alias("a"), "b")
+    edges = lookup(records, shared_phones, ["phone"], "inner").selectExpr("node AS a", "b")
     assigned = materialize(
         lookup(records, connected_components(edges), ["node"]).select(
             *POSITION, F.coalesce("component", "node").alias("person")
         )
     )
-    with_several = (
+    with_several = materialize(
         assigned.groupBy("person")
         .agg(F.min(F.struct(*POSITION)).alias("first"), F.count("*").alias("n_records"))
         .where(F.col("n_records") > 1)

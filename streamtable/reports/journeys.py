@@ -14,7 +14,7 @@ from streamtable.functions.times import (
     week_start,
 )
 from streamtable.operators.events import SESSION_GAP, is_type, once_each, timed
-from streamtable.operators.joins import lookup, with_share
+from streamtable.operators.joins import join_on, lookup, with_total
 from streamtable.operators.medians import exact_median
 from streamtable.operators.ordered import OrderedGroups, previous
 from streamtable.operators.records import stack
@@ -63,7 +63,7 @@ def session_summary(deliveries: DataFrame, gap: timedelta = SESSION_GAP) -> Data
     medians = exact_median(visits, group, "length_ms").select(
         *group, (F.col("median") / 1000).alias("median_seconds")
     )
-    return lookup(rates, medians, group)
+    return join_on(rates, medians, group)
 
 
 def transitions(deliveries: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -81,8 +81,9 @@ def transitions(deliveries: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
         .groupBy(*pair)
         .agg(F.count("*").alias("n_transitions"), (F.avg(distance) / 1e6).alias("mean_gap_seconds"))
     )
-    return with_share(counts, "n_transitions", ["from_type"], "probability").select(
-        "from_type", "to_type", "n_transitions", "probability", "mean_gap_seconds"
+    probability = (F.col("n_transitions") / F.col("total")).alias("probability")
+    return with_total(counts, "n_transitions", ["from_type"]).select(
+        "from_type", "to_type", "n_transitions", probability, "mean_gap_seconds"
     )
 
 
@@ -99,11 +100,11 @@ def funnel(deliveries: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFr
 
     earliest = F.min("event_time").alias("reached_at")
     entered = times_of(steps[0]).groupBy("user_id").agg(earliest)
-    stages = [entered.withColumn("entered_at", F.col("reached_at"))]
+    stages = [materialize(entered.withColumn("entered_at", F.col("reached_at")))]
     for step in steps[1:]:
         candidates = lookup(times_of(step), stages[-1], ["user_id"], "inner")
         later = candidates.where(F.col("event_time") > F.col("reached_at"))
-        stages.append(later.groupBy("user_id", "entered_at").agg(earliest))
+        stages.append(materialize(later.groupBy("user_id", "entered_at").agg(earliest)))
 
     reached = stack([users.withColumn("step", F.lit(step)) for step, users in zip(steps, stages)])
     seconds = F.when(F.col("step") == steps[-1], seconds_between("entered_at", "reached_at"))

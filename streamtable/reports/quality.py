@@ -10,12 +10,11 @@ from streamtable.functions.numbers import total
 from streamtable.functions.payloads import json_type, last_per_key, string_value
 from streamtable.functions.text import non_empty
 from streamtable.functions.times import micros, micros_between, parse_utc_time, utc_date
-from streamtable.operators.joins import lookup
+from streamtable.operators.joins import with_total
 from streamtable.operators.records import all_present, stack_sources, with_payload
 from streamtable.operators.validation import Rule, at_most, fits, number_between, one_of, violations
 from streamtable.operators.writes import first_written, last_written
 from streamtable.schemas import MAX_LENGTHS, POSITION
-from streamtable.session import materialize
 
 FRESH_WITHIN = timedelta(seconds=30)
 FRESHNESS_TARGET = 0.95
@@ -150,21 +149,19 @@ def schema_drift(topics: Mapping[str, DataFrame]) -> DataFrame:
         "msg_timestamp",
         F.posexplode_outer(last_per_key(F.col("payload"))).alias("position", "key_name", "value"),
     ).withColumn("json_type", json_type(F.col("value")))
-    seen = materialize(
-        entries.groupBy("source_table", "key_name", "json_type").agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(F.zeroifnull("position") == 0).alias("n_objects"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
-        )
+    seen = entries.groupBy("source_table", "key_name", "json_type").agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(F.zeroifnull("position") == 0).alias("n_objects"),
+        F.min("msg_timestamp").alias("first_seen"),
+        F.max("msg_timestamp").alias("last_seen"),
     )
-    totals = seen.groupBy("source_table").agg(F.sum("n_objects").alias("n_total"))
-    return lookup(seen.where(F.isnotnull("key_name")), totals, ["source_table"]).select(
+    keys = with_total(seen, "n_objects", ["source_table"]).where(F.isnotnull("key_name"))
+    return keys.select(
         "source_table",
         "key_name",
         "json_type",
         "n_messages",
-        (F.col("n_messages") / F.col("n_total")).alias("share"),
+        (F.col("n_messages") / F.col("total")).alias("share"),
         "first_seen",
         "last_seen",
     )

@@ -92,8 +92,8 @@ def duplicate_causes(writes: DataFrame) -> DataFrame:
     """
     signup, row = ["username", "registered_date"], ["created_at", *POSITION]
     stored = latest_per_key(writes.select(*row, *signup, "written_at"), row, ["written_at"])
-    stored = stored.where((F.col("username") != "") & (F.col("registered_date") != ""))
-    repeated = (
+    stored = materialize(stored.where((F.col("username") != "") & (F.col("registered_date") != "")))
+    repeated = materialize(
         stored.groupBy(*signup)
         .agg(F.min(F.struct(*row)).alias("original"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
@@ -102,7 +102,8 @@ def duplicate_causes(writes: DataFrame) -> DataFrame:
     message = [*signup, *POSITION]
     first_stored = rows.groupBy(*message).agg(F.min("created_at").alias("first_stored_at"))
     is_replay = F.col("created_at") > F.col("first_stored_at")
-    return lookup(rows.where(F.struct(*row) != F.col("original")), first_stored, message).select(
+    repeats = rows.where(F.struct(*row) != F.col("original"))
+    return lookup(repeats, materialize(first_stored), message).select(
         *POSITION,
         "created_at",
         "username",

@@ -39,9 +39,14 @@ class FolderTopic:
         return self._log.read().select(*MESSAGE)
 
     def read_stream(self) -> DataFrame:
-        """The retained messages and all that follow, as a stream."""
+        """The retained messages and all that follow, as a stream.
+
+        As with a broker, it may deliver messages whose producer died before learning that they
+        were written, and which that producer then sends again.
+        """
         log = self._log
-        messages = stream_files(log.spark, log.path, {**_LOG.columns, "load": "string"})
+        shape = {**MESSAGE, "load": "string", "msg_date": "date"}
+        messages = stream_files(log.spark, log.path, shape)
         folder = F.format_string("load=%s/msg_date=%s", "load", F.col("msg_date").cast("string"))
         return messages.where(~folder.isin(log.retired_folders())).select(*MESSAGE)
 

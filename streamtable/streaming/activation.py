@@ -11,6 +11,7 @@ from streamtable.functions.times import DAY, utc_date
 from streamtable.operators.events import is_type, timed
 from streamtable.operators.joins import lookup
 from streamtable.operators.sequences import count_following
+from streamtable.session import materialize
 from streamtable.sources.namespaces import Namespace
 from streamtable.sources.tables import Batch, TableSpec
 from streamtable.streaming.runner import start_stream
@@ -98,4 +99,4 @@ class SignupActivation:
 
 def _days_around(events: DataFrame, before: int, after: int) -> DataFrame:
     days = F.array(*[F.date_add("event_date", shift) for shift in range(-before, after + 1)])
-    return events.select("user_id", F.explode(days).alias("event_date")).distinct()
+    return materialize(events.select("user_id", F.explode(days).alias("event_date")).distinct())

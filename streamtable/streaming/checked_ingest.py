@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtable.jobs.user_table import USERS, as_written
-from streamtable.operators.joins import lookup
+from streamtable.operators.places import with_place
 from streamtable.operators.validation import (
     NOT_TEXT,
     breaks_any,
@@ -50,7 +50,7 @@ class CheckedIngest:
     def __init__(self, namespace: Namespace, post_codes: DataFrame):
         self.accepted = namespace.table("accepted_users", _ACCEPTED)
         self.quarantine = namespace.table("quarantined_messages", QUARANTINE)
-        self._regions = post_codes.select("post_code", "region_name")
+        self._post_codes = post_codes
         self._checkpoint = namespace.checkpoint("accepted_users")
 
     def start(
@@ -68,6 +68,5 @@ class CheckedIngest:
     def _write(self, rows: DataFrame, batch: Batch) -> None:
         is_accepted = F.col("status") == "accepted"
         with cached(rows):
-            enriched = lookup(rows.where(is_accepted), self._regions, ["post_code"])
-            self.accepted.append(enriched, batch)
+            self.accepted.append(with_place(rows.where(is_accepted), self._post_codes), batch)
             self.quarantine.append(rows.where(~is_accepted), batch)

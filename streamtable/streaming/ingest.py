@@ -131,8 +131,8 @@ def enrich_events(deliveries: DataFrame, accounts: DataFrame) -> DataFrame:
         "matched": F.isnotnull("matched"),
         "account_age_days": floor_div(micros_between("opened_at", "event_time"), micros(DAY)),
     }
-    enriched = lookup(with_event_time(deliveries), attributes, ["user_id"]).withColumns(columns)
-    return enriched.select(*ENRICHED_EVENTS.columns)
+    enriched = lookup(deliveries.drop("event_data"), attributes, ["user_id"])
+    return with_event_time(enriched).withColumns(columns).select(*ENRICHED_EVENTS.columns)
 
 
 def start_event_enrichment(
@@ -142,7 +142,7 @@ def start_event_enrichment(
     checkpoint: str,
     trigger: str | None = None,
 ) -> StreamingQuery:
-    """Append enriched deliveries. The join runs per batch, where Spark can split a hot user."""
+    """Append enriched deliveries. The join runs per batch, where hot users can be found."""
 
     def write(deliveries: DataFrame, batch: Batch) -> None:
         table.append(enrich_events(deliveries, accounts), batch)

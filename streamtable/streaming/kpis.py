@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtable.functions.numbers import MONEY, total
-from streamtable.functions.times import HOUR, MINUTE, micros, micros_between
+from streamtable.functions.times import HOUR, MINUTE, interval_text, micros, micros_between
 from streamtable.operators.events import is_type, purchase_amount, with_event_time
 from streamtable.schemas import USER_EVENT
 from streamtable.sources.namespaces import Namespace
@@ -36,8 +36,7 @@ _COUNTED = TableSpec(
 
 def window_kpis(events: DataFrame, width: timedelta, slide: timedelta) -> DataFrame:
     """The KPIs of each window, from events with an ``event_time`` and a purchase ``amount``."""
-    lengths = [f"{micros(span)} microseconds" for span in (width, slide)]
-    kpis = events.groupBy(F.window("event_time", *lengths)).agg(
+    kpis = events.groupBy(F.window("event_time", interval_text(width), interval_text(slide))).agg(
         F.count("*").alias("n_events"),
         F.count_if(is_type("error")).alias("n_errors"),
         F.count_if(is_type("purchase")).alias("n_purchases"),

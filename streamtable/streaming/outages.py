@@ -69,7 +69,7 @@ class OutageAlerts:
 def _horizons(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Per target: its earliest new sample, or the start of an outage not over by then."""
     earliest = new.groupBy("target").agg(F.min("sampled_at").alias("horizon"))
-    unsettled = lookup(stored, earliest, ["target"], "inner").where(
+    unsettled = stored.join(earliest, "target").where(
         F.isnull("recovered_at") | (F.col("recovered_at") >= F.col("horizon"))
     )
     starts = unsettled.select("target", F.col("started_at").alias("horizon"))

@@ -4,13 +4,16 @@ Their cost per batch does not depend on stored history, so they suit short trigg
 is that a row more than ``delay`` behind the newest one seen may be dropped.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtable.functions.times import HOUR, MINUTE, micros, shifted
+from streamtable.functions.times import HOUR, MINUTE, interval_text, shifted
 from streamtable.operators.events import purchase_amount, timed
 from streamtable.sources.tables import KeyedTable, Table
 from streamtable.streaming.kpis import WINDOW_SLIDE, WINDOW_WIDTH, window_kpis
@@ -21,8 +24,16 @@ MAX_CLOCK_LEAD = 5 * MINUTE
 
 
 def drop_repeats(rows: DataFrame, key: str, time: str, delay: timedelta) -> DataFrame:
-    """The first row of each ``key``, which is remembered until ``delay`` after its ``time``."""
-    watermarked = rows.withWatermark(time, f"{micros(delay)} microseconds")
+    """The first row of each ``key``, which is remembered until ``delay`` after its ``time``.
+
+    Spark would send every copy of a key to one task, so each task thins out its own copies first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    watermarked = rows.mapInArrow(thinned, rows.schema).withWatermark(time, interval_text(delay))
     return watermarked.dropDuplicatesWithinWatermark([key])
 
 

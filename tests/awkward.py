@@ -29,7 +29,10 @@ _PHONES = [
     *["+3360000000٠", "+33600000000\n", "0" * 21, "", None],
 ]
 _POST_CODES = ["10000", "12345", "99999", "09999", "54321", " 12345", "1234", "12345\n", "", None]
-_ADDRESSES = [*["1 Elm Row, Lyth"] * 5, " 1 ELM ROW, LYTH ", "2 Oak,\nWay, Ürn", "3 Ash,", "x", None]
+_ADDRESSES = [
+    *["1 Elm Row, Lyth"] * 5,
+    *[" 1 ELM ROW, LYTH ", "2 Oak,\nWay, Ürn", "3 Ash,", "x", None],
+]
 _GENDERS = ["male", "female", "Male", " female", "", None]
 _BAD_TIMES = [
     *["2024-02-30T00:00:00Z", "2024-02-26T24:00:00Z", "2024-02-26T23:59:60Z"],
@@ -245,7 +248,8 @@ def _response(rng, response_id):
         **{"email": rng.choice(_EMAILS), "phone": "(000) 1", "cell": "(000) 2", "nat": "XA"},
     }
     entry = _spoiled(rng, entry, rate=0.04)
-    results = rng.choice([*[[entry]] * 9, [entry, {"nat": "XB"}], [], None, entry, [None], [5], "x"])
+    odd_results = [[entry, {"nat": "XB"}], [], None, entry, [None], [5], "x"]
+    results = rng.choice([[entry]] * 9 + odd_results)
     body = json.dumps({"results": results, "info": {}})
     return {
         "response_id": response_id,
@@ -256,9 +260,10 @@ def _response(rng, response_id):
 
 
 def _attempts(rng):
+    usual_states = [*["success"] * 4, "failed", "Success", None]
     rows = []
     for workflow, minutes in [("hot", 200), ("Hot", 30), ("broken", 5), ("lone", 1)]:
-        states = ["failed"] if workflow == "broken" else [*["success"] * 4, "failed", "Success", None]
+        states = ["failed"] if workflow == "broken" else usual_states
         for minute in rng.sample(range(minutes + minutes // 3), minutes):
             due = utc(2024, 3, 2, 23) + minute * MINUTE + rng.choice([0, 0, 59]) * _SECOND
             for try_number in rng.choice([[1], [1], [1, 2], [2]]):

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from streamtable.operators.ordered import MIN_SLICE_ROWS_SETTING
+from streamtable.operators.joins import MAX_BROADCAST_BYTES_SETTING
+from streamtable.operators.skew import MIN_SLICE_ROWS_SETTING
 from streamtable.session import build_session
 from streamtable.sources.datasets import BATCH_BYTES_SETTING, DATASETS
 from streamtable.sources.namespaces import Namespace
@@ -50,9 +51,10 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small input take the paths of large input: sliced groups, a batch per file."""
+    """Makes small input take the paths of large input: slices, salted joins, many batches."""
     configure(MIN_SLICE_ROWS_SETTING, 2)
     configure(BATCH_BYTES_SETTING, 1)
+    configure(MAX_BROADCAST_BYTES_SETTING, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 

@@ -99,7 +99,8 @@ def test_merging_a_backlog_twice_adds_it_once_and_keeps_corrections(spark, users
 
 def test_accounts_loaded_earlier_keep_their_email(spark, namespace):
     def accounts(*rows):
-        return frame(spark, ACCOUNT, [dict(zip(["user_id", "email", "phone"], row)) for row in rows])
+        names = ["user_id", "email", "phone"]
+        return frame(spark, ACCOUNT, [dict(zip(names, row)) for row in rows])
 
     first = accounts((4, "a", "0" * 21), (5, "a"), (6, "a"), (7, None))
     with crash_before_write(2), pytest.raises(Crash):

@@ -1,6 +1,5 @@
 """Sketches against exact counts, and models against what really happened."""
 
-import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -176,7 +175,7 @@ def hourly_counts(data_dir):
 
 def test_forecast_covers_every_hour_of_the_week(spark, data_dir):
     forecast = estimates.forecast_hourly_traffic(spark, data_dir)
-    actual = [(WEEK_AGO + n * HOUR, count) for n, count in enumerate(hourly_counts(data_dir)[-168:])]
+    actual = [(WEEK_AGO + i * HOUR, n) for i, n in enumerate(hourly_counts(data_dir)[-168:])]
     assert_rows(forecast.drop("forecast_events"), actual)
     assert all(0 <= row["forecast_events"] < float("inf") for row in dicts(forecast))
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -10,17 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamtable.operators.components import connected_components
-from streamtable.operators.joins import broadcast_if_small, lookup
+from streamtable.operators.joins import MAX_BROADCAST_BYTES_SETTING, join_on, lookup
 from streamtable.operators.medians import exact_median
-from streamtable.operators.ordered import (
-    MIN_SLICE_ROWS_SETTING,
-    OrderedGroups,
-    max_before,
-    min_after,
-    previous,
-    sum_before,
-)
+from streamtable.operators.ordered import OrderedGroups, max_before, min_after, previous, sum_before
 from streamtable.operators.similarity import similar_pairs
+from streamtable.operators.skew import MIN_SLICE_ROWS_SETTING
 from streamtable.plans import people
 from streamtable.reports.identity import PLACEHOLDER_PHONE
 from tests.building import frame
@@ -59,21 +54,37 @@ def test_a_hot_group_is_cut_evenly_even_if_its_times_tie(spark, as_if_large):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 16
 
 
-def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, as_if_large, configure):
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_hot_keys_of_a_lookup_are_spread_over_tasks(spark, as_if_large, configure, how):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 32)
+    key = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN -1 WHEN 2 THEN 0 WHEN 3 THEN 0 ELSE id END"
+    rows = spark.range(0, 12_000, 1, 8).selectExpr(f"{key} AS key", "id")
+    table = spark.range(0, 12_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = lookup(rows, table, ["key"], how)
+    assert_rows(joined, tuples(rows.join(table, "key", how)))
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 12_000 / 8
+
+
+def test_spark_can_split_a_hot_key_joined_between_two_aggregations(spark, as_if_large, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
     configure("spark.sql.shuffle.partitions", 32)
     rows = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "id")
     first = rows.groupBy("key").agg(F.min("id").alias("first"))
-    result = lookup(rows, first, ["key"]).groupBy("key").agg(F.sum(F.col("id") - F.col("first")))
+    result = join_on(rows, first, ["key"]).groupBy("key").agg(F.sum(F.col("id") - F.col("first")))
     assert "skew=true" in executed_plan(result)
 
 
 @pytest.mark.parametrize("max_bytes, is_broadcast", [(10**6, True), (10, False)])
-def test_a_summary_is_broadcast_only_if_it_is_small(spark, as_if_large, max_bytes, is_broadcast):
+def test_only_a_small_table_is_broadcast(spark, as_if_large, configure, max_bytes, is_broadcast):
+    configure(MAX_BROADCAST_BYTES_SETTING, max_bytes)
     rows = spark.range(100).selectExpr("id % 10 AS key", "id")
-    joined = lookup(rows, broadcast_if_small(rows.groupBy("key").count(), max_bytes), ["key"])
-    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    # The outermost join is the one with the table; those below it attach the hot keys.
+    join = re.search(r"\w+Join", executed_plan(joined)).group()
+    assert join == ("BroadcastHashJoin" if is_broadcast else "SortMergeJoin")
     assert_rows(joined, [(n % 10, n, 10) for n in range(100)])
 
 
@@ -153,12 +164,12 @@ def test_similar_pairs_are_all_found_by_either_method(spark, crowd):
             letters[at : at + rng.randrange(2)] = rng.choice(["", "é"])
         long.add("".join(letters))
     groups = {"hot": short, "long": long, "other": {"ab", "abb"}, "lone": {"ab"}}
-    items = frame(spark, "place string, name string", [(g, t) for g in groups for t in groups[g]])
+    items = frame(spark, "scope string, text string", [(g, t) for g in groups for t in groups[g]])
     expected = [
         (group, one, other, distance)
         for group, texts in groups.items()
         for one, other in itertools.combinations(sorted(texts), 2)
         if (distance := edit_distance(one, other)) <= 2
     ]
-    pairs = similar_pairs(items, "place", "name", crowd)
-    assert_rows(pairs.select("a.place", "a.name", F.col("b.name").alias("b"), "distance"), expected)
+    pairs = similar_pairs(items, crowd)
+    assert_rows(pairs.select("a.scope", "a.text", F.col("b.text").alias("b"), "distance"), expected)

@@ -36,10 +36,8 @@ def test_only_one_whole_object_is_decoded(spark):
     for shape in [{}, {"a": "string", "b": "string"}, {"a": "variant", "b": "variant"}, "variant"]:
         parsed = with_payload(messages, shape)
         assert_rows(parsed.select("msg_value", F.isnotnull("payload")), is_object)
-    assert_rows(
-        decode_text(messages, ["a", "b"]).drop("payload"),
-        [(p, *[as_text((fields or {}).get(name)) for name in "ab"]) for p, fields in objects.items()],
-    )
+    texts = [(p, *[as_text((obj or {}).get(key)) for key in "ab"]) for p, obj in objects.items()]
+    assert_rows(decode_text(messages, ["a", "b"]).drop("payload"), texts)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)

@@ -2,8 +2,10 @@
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from streamtable.plans import activity, health, people, quality, storage
 from streamtable.session import shared_folder
@@ -14,7 +16,20 @@ from tests.comparing import executed_plan
 def plan_of(spark, sample_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
     configure("spark.sql.debug.maxToStringFields", 1_000)
-    return lambda plan: executed_plan(plan(spark, sample_dir))
+
+    def describe(plan):
+        """What a plan executes, including the parts that it checkpoints on the way."""
+        parts, checkpoint = [], DataFrame.checkpoint
+
+        def described_checkpoint(rows):
+            parts.append(executed_plan(rows))
+            return checkpoint(rows)
+
+        with mock.patch.object(DataFrame, "checkpoint", described_checkpoint):
+            result = plan(spark, sample_dir)
+        return "\n".join([*parts, executed_plan(result)])
+
+    return describe
 
 
 @pytest.mark.parametrize(
@@ -24,7 +39,6 @@ def plan_of(spark, sample_dir, configure):
         (storage.query_live_users, "GreaterThan(written_at"),
         (activity.traffic_anomalies, "LessThanOrEqual(event_ms"),
         (activity.active_users_rolling, "LessThanOrEqual(event_ms"),
-        (activity.conversion_funnel, "EqualTo(event_type,cart)"),
         (health.failure_rate_alerts, "EqualTo(metric,failure_count)"),
     ],
 )
@@ -56,11 +70,39 @@ def test_a_message_is_parsed_once(plan_of, plan):
 
 
 def test_the_funnel_scans_each_step_once(plan_of):
-    assert plan_of(activity.conversion_funnel).count("FileScan") == 4
+    steps = re.findall(r"EqualTo\(event_type,(\w+)", plan_of(activity.conversion_funnel))
+    assert steps == ["signup", "view", "cart", "purchase"]
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        people.top_mail_domains_per_city,
+        people.enrich_events_as_of,
+        people.profile_change_history,
+        storage.explain_duplicate_rows,
+        storage.query_live_users,
+        quality.check_ranges,
+    ],
+)
+def test_every_ranking_is_cut_before_it_is_shuffled(plan_of, plan):
+    text = plan_of(plan)
+    assert 0 < text.count("Window [row_number()") == len(re.findall("GroupLimit.*Partial", text))
 
 
-def test_a_top_list_is_cut_before_it_is_shuffled(plan_of):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(people.top_mail_domains_per_city))
+@pytest.mark.parametrize(
+    "plan",
+    [
+        activity.event_transitions,
+        health.consumer_lag_history,
+        health.stored_offset_gaps,
+        people.enrich_events_as_of,
+        people.match_similar_users,
+        storage.read_day_in_order,
+    ],
+)
+def test_large_input_brings_no_nested_loops_and_no_python(plan_of, as_if_large, plan):
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan_of(plan))
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

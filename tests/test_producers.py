@@ -13,7 +13,9 @@ from streamtable.functions.times import EPOCH
 from streamtable.jobs import producers
 from streamtable.plans import ingest, publishing, storage
 from streamtable.schemas import PROFILE, USER_FIELDS
-from streamtable.sources.datasets import load
+from streamtable.sources.datasets import load, load_stream
+from streamtable.sources.tables import TableSpec
+from streamtable.streaming.runner import start_stream
 from tests.building import NOON
 from tests.comparing import assert_rows, dicts, read_dataset, tuples
 from tests.decoding import as_text, json_object
@@ -106,6 +108,16 @@ def test_invented_users_depend_on_the_seed_and_not_on_partitioning(spark, sample
     assert runs[0] == runs[1]
 
 
+def test_users_are_invented_alike_on_a_stream(spark, awkward_dir, namespace):
+    in_batch, in_stream = (
+        producers.invent_users(read(spark, awkward_dir, "task_runs"), "attempt_id", "ended_at", 5)
+        for read in (load, load_stream)
+    )
+    table = namespace.table("invented", TableSpec(dict(in_batch.dtypes)))
+    start_stream(in_stream, table.append, namespace.checkpoint("invented")).awaitTermination()
+    assert_rows(table.read(), tuples(in_batch))
+
+
 def test_invented_fields_are_uniform_and_independent(spark):
     rows = spark.range(200_000).select(F.col("id").alias("n"), F.lit(NOON).alias("at"))
     users = producers.invent_users(rows, "n", "at", seed=0)

@@ -51,7 +51,8 @@ def test_publishing_continues_a_restored_topic_beyond_32_bits(spark, namespace):
 @pytest.mark.parametrize("whole_days, left", [(False, [2, 3]), (True, [1, 2, 3])])
 def test_retention_at_its_limit(spark, namespace, whole_days, left):
     topic = namespace.topic("t")
-    topic.restore(sent_at(spark, NOON - DAY, NOON, NOON + timedelta(microseconds=1), NOON + 9 * DAY))
+    just_after = NOON + timedelta(microseconds=1)
+    topic.restore(sent_at(spark, NOON - DAY, NOON, just_after, NOON + 9 * DAY))
     topic.trim(NOON + 48 * HOUR, whole_days=whole_days)
     files = data_files(namespace.location("t"))
     assert offsets(topic.read()) == offsets(spark.read.parquet(*map(str, files))) == left
@@ -83,8 +84,8 @@ def test_a_running_stream_picks_up_a_topic_that_was_empty(spark, namespace):
 
 def test_the_archive_restores_every_byte_however_often_it_is_filled(spark, awkward_dir, namespace):
     messages, archive = load(spark, awkward_dir, "user_messages"), namespace.table("a", ARCHIVE)
-    for part in (messages.where("msg_partition = 0"), messages, messages.where("msg_partition = 1")):
-        archive_topic(archive, "users", part)
+    for part in ("msg_partition = 0", "true", "msg_partition = 1"):
+        archive_topic(archive, "users", messages.where(part))
     archive_topic(archive, "others", sent_at(spark, NOON))
     topic = namespace.topic("restored")
     restore_topic(archive, "users", topic)
@@ -93,8 +94,8 @@ def test_the_archive_restores_every_byte_however_often_it_is_filled(spark, awkwa
 
 def test_kafka_rows_take_the_message_shape(spark):
     shape = "key binary, value binary, topic string, partition int, offset bigint"
-    row = (None, b"{}", "signups", 2, 7, NOON, 0)
-    messages = from_kafka_rows(frame(spark, f"{shape}, timestamp timestamp, timestampType int", [row]))
+    shape += ", timestamp timestamp, timestampType int"
+    messages = from_kafka_rows(frame(spark, shape, [(None, b"{}", "signups", 2, 7, NOON, 0)]))
     assert messages.dtypes == list(MESSAGE.items())
     assert_rows(messages, [(7, 2, "signups", None, b"{}", NOON, 0)])
 
