@@ -127,11 +127,18 @@ def flatten_replies(replies: DataFrame) -> DataFrame:
     return entries.withColumns(fields).select(*replies.columns, "outcome", *PROFILE)
 
 
-def publish_profiles(replies: DataFrame, topic: Topic, failed: Table) -> DataFrame:
-    """Publish the profile of each good reply, keep the others in ``failed``, and report on all."""
+def publish_profiles(replies: DataFrame, topic: Topic, failed: Table | None = None) -> DataFrame:
+    """Publish the profile of each good reply, keep the others in ``failed``, and report on all.
+
+    Without a table for them, a reply that has no profile is an error and nothing is published.
+    """
     is_published = F.col("outcome") == "published"
-    flat = flatten_replies(replies).withColumn("body", F.when(~is_published, F.col("body")))
-    flat = materialize(flat)
-    failed.append(failed.lacking(flat.where(~is_published)))
+    flat = materialize(
+        flatten_replies(replies).withColumn("body", F.when(~is_published, F.col("body")))
+    )
+    if failed:
+        failed.append(failed.lacking(flat.where(~is_published)))
+    elif bad := flat.where(~is_published).first():
+        raise ValueError(f"reply {bad.response_id} has no profile: {bad.outcome}")
     topic.publish(flat.where(is_published), list(PROFILE), order_by="response_id")
     return flat.select("response_id", "outcome", *PROFILE)

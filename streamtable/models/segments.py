@@ -13,6 +13,7 @@ from streamtable.session import materialize
 MIX_TYPES = ("view", "search", "click", "cart", "purchase", "error")
 
 _USERS_PER_TASK = 250_000
+_MIN_TASKS = 8
 
 
 def segment_users(
@@ -38,7 +39,7 @@ def segment_users(
     if not mixes_differ:
         return users.select("user_id", "n_events", F.lit(0).alias("segment"))
 
-    n_tasks = 1 + n_users // _USERS_PER_TASK
+    n_tasks = max(_MIN_TASKS, n_users // _USERS_PER_TASK)
     mixes = materialize(users.repartition(n_tasks, "user_id").sortWithinPartitions("user_id"))
     kmeans = KMeans(k=n_segments, featuresCol="mix", predictionCol="segment", maxIter=100, tol=1e-3)
     models = [kmeans.setSeed(seed).fit(mixes) for seed in seeds]

@@ -13,9 +13,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` a ``component``, named by a member.
 
     In each step every node adopts the name of its lowest-ranked neighbour, itself included, and
-    nodes of one name become one node. Ranks are hashed anew for every step, so the graph shrinks
-    by a constant factor on average, and even a long chain needs only a logarithmic number of
-    steps. Each step is written to the shared folder and survives the loss of executors.
+    nodes of one name become one node. The first step ranks by name, which collapses every star
+    around its least node. Later ranks are hashed anew for each step, so the graph shrinks by a
+    constant factor on average and even a long chain needs only a logarithmic number of steps.
+    Each step is written to the shared folder and survives the loss of executors.
     """
     folder = fresh_folder(edges.sparkSession, "components")
     edges = _saved(_simplified(edges), f"{folder}/edges_0")
@@ -34,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _adopted_names(edges: DataFrame, step: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("name"))
+        rank = F.lit(0) if step == 1 else F.xxhash64(F.lit(step), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
 
     offers = edges.select(
         F.least(ranked("a"), ranked("b")).alias("offer"), F.explode(F.array("a", "b")).alias("node")

@@ -12,14 +12,13 @@ def reliability(attempts: DataFrame) -> DataFrame:
     seconds = seconds_between("started_at", "ended_at")
     duration = F.when(seconds >= 0, seconds)
     runs = attempts.groupBy("workflow", "scheduled_at").agg(
-        F.max_by(F.col("run_state") == "success", "try_number").alias("succeeded"),
-        F.max_by(F.col("run_state") == "failed", "try_number").alias("failed"),
+        F.max_by("run_state", F.struct("try_number", "attempt_id")).alias("outcome"),
         F.count("*").alias("n_attempts"),
         F.count(duration).alias("n_timed"),
         F.sum(duration).alias("total_seconds"),
         F.max(duration).alias("max_seconds"),
     )
-    n_success, n_failed = F.count_if("succeeded"), F.count_if("failed")
+    n_success, n_failed = (F.count_if(F.col("outcome") == state) for state in ("success", "failed"))
     return runs.groupBy("workflow", utc_date("scheduled_at").alias("run_date")).agg(
         F.count("*").alias("n_runs"),
         n_success.alias("n_success"),

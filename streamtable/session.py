@@ -59,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not named and context.master.partition("[")[0] != "local":
+        if not named and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="streamtable-"))
     return Folder(spark, named).path if named else context.getCheckpointDir()

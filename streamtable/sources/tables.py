@@ -30,6 +30,9 @@ from streamtable.sources.files import Folder
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 
+# Tables that a stream reads in every batch are compacted after this many writes to a partition.
+COMPACT_AFTER = 24
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -145,8 +148,11 @@ class Table:
 
     def append_new(self, rows: DataFrame, batch: Batch | None = None) -> Added:
         """Like ``append``, for input with copies: adds one row per key that the table lacks."""
-        new = self.lacking(rows.dropDuplicates(list(self.spec.key)), self.partitions_of(rows))
-        return self.append(self.clustered(new), batch)
+        if not self.holds(batch):
+            self.compact(COMPACT_AFTER)
+            once_each = rows.dropDuplicates(list(self.spec.key))
+            rows = self.clustered(self.lacking(once_each, self.partitions_of(rows)))
+        return self.append(rows, batch)
 
     def lacking(
         self, rows: DataFrame, partitions: Collection[Partition] | None = None
@@ -296,7 +302,9 @@ class KeyedTable(Table):
     versions of a key, and a partition is compacted once it has collected ``compact_after`` writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, compact_after: int = 24):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, compact_after: int = COMPACT_AFTER
+    ):
         super().__init__(spark, path, spec)
         self._compact_after = compact_after
 

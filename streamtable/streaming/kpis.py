@@ -24,8 +24,9 @@ KPIS = TableSpec({**_WINDOW, **_MEASURES}, key=("window_start",))
 _COUNTED = TableSpec(
     {
         "event_id": "string",
-        "event_type": "string",
         "event_time": "timestamp",
+        "is_error": "boolean",
+        "is_purchase": "boolean",
         "amount": "decimal(14,2)",
         "arrival_date": "date",
     },
@@ -34,12 +35,18 @@ _COUNTED = TableSpec(
 )
 
 
+def with_kpi_facts(deliveries: DataFrame) -> DataFrame:
+    """Add what the KPIs need of each event: ``is_error``, ``is_purchase`` and ``amount``."""
+    flags = {f"is_{name}": is_type(name) for name in ("error", "purchase")}
+    return deliveries.withColumns({**flags, "amount": purchase_amount()})
+
+
 def window_kpis(events: DataFrame, width: timedelta, slide: timedelta) -> DataFrame:
-    """The KPIs of each window, from events with an ``event_time`` and a purchase ``amount``."""
+    """The KPIs of each window, from distinct events with their time and KPI facts."""
     kpis = events.groupBy(F.window("event_time", interval_text(width), interval_text(slide))).agg(
         F.count("*").alias("n_events"),
-        F.count_if(is_type("error")).alias("n_errors"),
-        F.count_if(is_type("purchase")).alias("n_purchases"),
+        F.count_if("is_error").alias("n_errors"),
+        F.count_if("is_purchase").alias("n_purchases"),
         total("amount").cast(MONEY).alias("revenue"),
     )
     return kpis.selectExpr("window.start AS window_start", "window.end AS window_end", *_MEASURES)
@@ -69,12 +76,8 @@ class LiveKpis:
         """Follow a stream of user events."""
         distance = F.abs(micros_between("event_time", "created_at"))
         on_time = F.coalesce(distance <= micros(self._tolerance), F.lit(False))
-        rows = with_event_time(deliveries).withColumns(
-            {
-                "on_time": on_time,
-                "amount": purchase_amount(),
-                "event_data": F.when(~on_time, F.col("event_data")),
-            }
+        rows = with_kpi_facts(with_event_time(deliveries)).withColumns(
+            {"on_time": on_time, "event_data": F.when(~on_time, F.col("event_data"))}
         )
         return start_stream(rows, self._write, self._checkpoint, trigger)
 

@@ -13,7 +13,7 @@ from streamtable.reports.alerts import outages
 from streamtable.schemas import METRIC_SAMPLE
 from streamtable.session import materialize
 from streamtable.sources.namespaces import Namespace
-from streamtable.sources.tables import Batch, TableSpec
+from streamtable.sources.tables import COMPACT_AFTER, Batch, TableSpec
 from streamtable.streaming.runner import start_stream
 
 _SAMPLES = TableSpec({**METRIC_SAMPLE, "sample_date": "date"}, partition_by=("sample_date",))
@@ -64,6 +64,7 @@ class OutageAlerts:
         recent = _from_horizon(self._samples.read(days), horizons, "sampled_at")
         outdated = _from_horizon(stored, horizons, "started_at")
         self._outages.upsert(outages(recent, self._hold), batch, replacing=outdated)
+        self._samples.compact(COMPACT_AFTER)
 
 
 def _horizons(new: DataFrame, stored: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ _COUNTED_EVENTS = TableSpec(
     {
         "event_id": "string",
         "user_id": "bigint",
-        "event_type": "string",
+        "n_errors": "int",
         "event_time": "timestamp",
         "arrival_date": "date",
     },
@@ -106,7 +106,8 @@ class LiveSessions:
 
     def start(self, deliveries: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Follow a stream of user events."""
-        rows = timed(deliveries, "user_id").select(*_COUNTED_EVENTS.columns)
+        events = timed(deliveries, "user_id").withColumn("n_errors", is_type("error").cast("int"))
+        rows = events.select(*_COUNTED_EVENTS.columns)
         return start_stream(rows, self._write, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:
@@ -115,8 +116,7 @@ class LiveSessions:
 
     def _write(self, deliveries: DataFrame, batch: Batch) -> None:
         new = as_spans(self._counted.append_new(deliveries, batch).read(), "event_time")
-        counts = {"n_events": F.lit(1), "n_errors": is_type("error").cast("int")}
-        self._sessions.merge(new.withColumns(counts), batch)
+        self._sessions.merge(new.withColumn("n_events", F.lit(1)), batch)
 
 
 class ResendFilter:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtable.functions.times import HOUR, MINUTE, interval_text, shifted
-from streamtable.operators.events import purchase_amount, timed
+from streamtable.operators.events import timed
 from streamtable.sources.tables import KeyedTable, Table
-from streamtable.streaming.kpis import WINDOW_SLIDE, WINDOW_WIDTH, window_kpis
+from streamtable.streaming.kpis import WINDOW_SLIDE, WINDOW_WIDTH, window_kpis, with_kpi_facts
 from streamtable.streaming.runner import start_stateful_stream
 
 # How far a client's clock may be ahead of ours before it is kept from moving the watermark.
@@ -62,8 +62,8 @@ def start_window_kpis(
 ) -> StreamingQuery:
     """Upsert the KPIs of every window that a batch changes, counting each event once."""
     plausible = timed(source).where(F.col("event_time") <= shifted("created_at", MAX_CLOCK_LEAD))
-    events = plausible.select(
-        "event_id", "event_type", "event_time", purchase_amount().alias("amount")
+    events = with_kpi_facts(plausible).select(
+        "event_id", "event_time", "is_error", "is_purchase", "amount"
     )
     kpis = window_kpis(drop_repeats(events, "event_id", "event_time", delay), width, slide)
     return start_stateful_stream(kpis, table, checkpoint, trigger)

@@ -105,7 +105,7 @@ def test_large_input_brings_no_nested_loops_and_no_python(plan_of, as_if_large,
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan_of(plan))
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host:443"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

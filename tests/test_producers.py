@@ -171,6 +171,8 @@ def test_flat_events_are_shaped_once_per_distinct_row(spark, data_dir):
 def test_replies_are_either_published_or_kept_with_their_body(spark, awkward_dir, namespace):
     topic, failed = namespace.topic("profiles"), namespace.table("failed", producers.FAILED_REPLIES)
     replies = load(spark, awkward_dir, "profile_responses")
+    with pytest.raises(ValueError, match="has no profile"):
+        producers.publish_profiles(replies, topic)
     report = producers.publish_profiles(replies, topic, failed)
     sent = [json.loads(row["msg_value"]).values() for row in dicts(topic.read())]
     assert_rows(report.where("outcome = 'published'").select(*PROFILE), sent)

@@ -97,6 +97,16 @@ def test_append_new_adds_each_key_once(namespace, rows):
     assert_rows(table.read().select("id"), [(1,), (2,), (3,)])
 
 
+def test_many_small_batches_do_not_pile_up_as_files(namespace, rows, monkeypatch):
+    monkeypatch.setattr("streamtable.sources.tables.COMPACT_AFTER", 3)
+    table = namespace.table("t", SPEC)
+    for number in range(10):
+        table.append_new(rows((0, "", "01"), (number, "", "01")), Batch("stream", number))
+    assert_rows(table.read().select("id"), zip(range(10)))
+    assert len(table.read().inputFiles()) <= 3
+    assert len(data_files(table.path)) <= 6
+
+
 @pytest.mark.parametrize("compact_after", [2, 100])
 def test_upserts_and_deletions_read_the_same_with_and_without_compaction(
     spark, namespace, rows, compact_after
