@@ -11,7 +11,7 @@ from streamtable.jobs import archive, producers, user_table
 from streamtable.operators.writes import ROW_LIFETIME
 from streamtable.plans.index import all_plans
 from streamtable.session import build_session
-from streamtable.sources.connectors import KafkaTopic
+from streamtable.sources.connectors import KafkaTopic, cassandra_table
 from streamtable.sources.datasets import load
 from streamtable.sources.namespaces import Namespace
 from streamtable.sources.tables import Table
@@ -38,10 +38,15 @@ def _publish(spark: SparkSession, options: Options) -> None:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Stream the topic into the user table, continuing where the last run stopped."""
+    if options.cassandra:
+        table = cassandra_table(spark, options.cassandra, user_table.USERS, options.lifetime)
+    else:
+        table = _users(spark, options)
+    stream_name = f"{options.topic}_to_{options.cassandra or 'users'}"
     start_user_ingest(
         _topic(spark, options).read_stream(),
-        _users(spark, options),
-        Namespace(spark, options.namespace).checkpoint(f"users_from_{options.topic}"),
+        table,
+        Namespace(spark, options.namespace).checkpoint(stream_name),
         options.trigger,
         F.col("msg_timestamp") if options.send_time else None,
         options.lifetime,
@@ -137,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         "last_day": dict(**day, help="last UTC day to rebuild"),
         "--topic": dict(default="signups", help="name of the topic (default: signups)"),
         "--kafka": dict(metavar="SERVERS", help="use these brokers instead of a topic folder"),
+        "--cassandra": dict(metavar="KEYSPACE.TABLE", help="store the users in Cassandra"),
         "--partitions": dict(type=int, help=f"partitions to publish to (default: {PARTITIONS})"),
         "--catalog": dict(**flag, help="keep the user table registered in Spark's catalog"),
         "--trigger": dict(help="keep running at this interval, such as '30 seconds'"),
@@ -159,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command, partitions=PARTITIONS, as_of=datetime.now(timezone.utc))
 
     add(_publish, "namespace data_dir --topic --kafka --partitions")
-    add(_ingest, "namespace --topic --kafka --catalog --trigger --send-time --lifetime")
+    add(_ingest, "namespace --topic --kafka --cassandra --catalog --trigger --send-time --lifetime")
     add(_merge, "namespace --topic --kafka --catalog")
     add(_backfill, "namespace first_day last_day --topic --kafka --catalog")
     add(_purge, "namespace --catalog --as-of")

@@ -69,6 +69,8 @@ def _users_as_of(activity: DataFrame, today: int, recent_days: int, horizon_days
 
 def _learn(users: DataFrame) -> Column:
     """The fitted probability, as an expression over the feature columns."""
+    # 28 days allow a few hundred thousand feature combinations at most. Keeping them in one
+    # sorted partition fixes the order of the floating-point sums, and so the model.
     examples = materialize(
         users.groupBy(*_FEATURES, F.col("went_inactive").cast("double").alias("label"))
         .count()

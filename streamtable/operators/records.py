@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from streamtable.functions.payloads import parse_object
 from streamtable.functions.times import date_parts
 from streamtable.schemas import Shape, text_columns
-from streamtable.session import apply_defaults
 
 
 def with_payload(rows: DataFrame, shape: Shape | str, source: str = "msg_value") -> DataFrame:
@@ -19,7 +18,8 @@ def with_payload(rows: DataFrame, shape: Shape | str, source: str = "msg_value")
     ``shape`` is as for ``parse_object``. The column comes from a generator, which filters are not
     pushed through, so each row is parsed once however often later steps use it.
     """
-    apply_defaults(rows.sparkSession)
+    # A key repeated in a nested object is legal JSON, and only the session can say so.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return rows.withColumn("payload", F.explode_outer(F.array(parse_object(F.col(source), shape))))
 
 

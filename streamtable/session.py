@@ -2,25 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtable.sources.files import Folder
 
-# Applied to any session that the library works in, unless its owner chose another value.
-_RUNTIME_DEFAULTS = {
-    # A key repeated in a nested JSON object is legal; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Unlike INT96, this encoding has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keeps streaming state off the heap and uploads only its changes after a batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -39,16 +27,20 @@ def build_session(
     builder = SparkSession.builder.appName("streamtable")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**_LAUNCH_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark)
-    return spark
-
-
-def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the runtime settings that the library relies on, where they are unset."""
-    for name, value in _RUNTIME_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    return builder.config(map={**_LAUNCH_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` for the time being, except where the session's owner chose otherwise."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

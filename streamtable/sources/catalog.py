@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtable.schemas import Shape, ddl
+from streamtable.sources.files import Folder
 
 
 def ensure_namespace(spark: SparkSession, table_name: str, table_path: str) -> None:
@@ -19,8 +20,10 @@ def ensure_namespace(spark: SparkSession, table_name: str, table_path: str) -> N
 def create_table_as(spark: SparkSession, name: str, sql: str, path: str) -> DataFrame:
     """Save the whole result of ``sql`` as a new table at ``path`` and return it, read by name.
 
-    Raises if the name is taken or the folder holds files.
+    Raises if the name or the path is taken.
     """
+    if Folder(spark, path).exists():
+        raise FileExistsError(path)
     ensure_namespace(spark, name, path)
     spark.sql(sql).write.format("parquet").option("path", path).saveAsTable(_quoted(name))
     return spark.table(_quoted(name))

@@ -1,5 +1,6 @@
 """Topics in Kafka and tables in Cassandra. Each needs its Spark connector on the class path."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.functions.payloads import encode_object
-from streamtable.schemas import MESSAGE
-from streamtable.sources.tables import Batch
+from streamtable.schemas import MESSAGE, ddl
+from streamtable.session import preferring
+from streamtable.sources.tables import Batch, TableSpec
 
 # The message columns under the names that Spark's Kafka source gives them.
 _KAFKA_COLUMNS = {
@@ -22,6 +24,10 @@ _KAFKA_COLUMNS = {
     "timestamp_type": "timestampType",
 }
 
+_CASSANDRA_CATALOG = {
+    "spark.sql.catalog.cassandra": "com.datastax.spark.connector.datasource.CassandraCatalog"
+}
+
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the library's message shape."""
@@ -82,8 +88,26 @@ class ConnectorTable:
 
 
 def cassandra_table(
-    keyspace: str, table: str, columns: Sequence[str], lifetime: timedelta
+    spark: SparkSession, name: str, spec: TableSpec, lifetime: timedelta, replicas: int = 1
 ) -> ConnectorTable:
-    """A Cassandra table whose rows the store itself expires after ``lifetime``."""
+    """The Cassandra table ``keyspace.table``, created with its keyspace if absent.
+
+    The store itself expires each row after ``lifetime``. The session names the hosts in
+    ``spark.cassandra.connection.host``.
+    """
+    if not re.fullmatch(r"\w+\.\w+", name):
+        raise ValueError(f"{name!r} is not of the form keyspace.table")
+    keyspace, table = name.split(".")
+    clustering = ",".join(f"{column}.asc" for column in spec.key if column not in spec.partition_by)
+    with preferring(spark, _CASSANDRA_CATALOG):
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS cassandra.{keyspace} "
+            f"WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{replicas}')"
+        )
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS cassandra.{name} ({ddl(spec.columns)}) USING cassandra "
+            f"PARTITIONED BY ({', '.join(spec.partition_by)}) "
+            f"TBLPROPERTIES (clustering_key = '{clustering}')"
+        )
     options = {"keyspace": keyspace, "table": table, "ttl": str(int(lifetime.total_seconds()))}
-    return ConnectorTable("org.apache.spark.sql.cassandra", columns, options)
+    return ConnectorTable("org.apache.spark.sql.cassandra", list(spec.columns), options)

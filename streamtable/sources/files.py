@@ -49,10 +49,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        created = not self._fs.exists(target) and self._fs.rename(draft, target)
-        if not created:
-            self._fs.delete(draft, False)
-        return created
+        if not self._fs.exists(target) and self._fs.rename(draft, target):
+            return True
+        self._fs.delete(draft, False)
+        if not self._fs.exists(target):
+            raise OSError(f"could not create {self.path}/{name}")
+        return False
 
     def new_subfolder(self, prefix: str) -> str:
         """Name a subfolder that starts with ``prefix`` and belongs to this object alone."""

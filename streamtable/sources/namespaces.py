@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from streamtable.session import fresh_folder
-from streamtable.sources.tables import KeyedTable, Table, TableSpec
+from streamtable.sources.keyed_tables import KeyedTable
+from streamtable.sources.tables import Table, TableSpec
 from streamtable.sources.topics import PARTITIONS, FolderTopic
 
 

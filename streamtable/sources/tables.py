@@ -11,21 +11,20 @@ A job that dies before publishing has changed nothing, and a reader keeps the fo
 started with.
 """
 
-import json
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtable.operators.keyed import latest_per_key
 from streamtable.schemas import Shape, ddl
-from streamtable.session import apply_defaults
+from streamtable.session import preferring
 from streamtable.sources.catalog import CatalogEntry
 from streamtable.sources.files import Folder
+from streamtable.sources.manifests import Manifest, Manifests
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
@@ -33,6 +32,9 @@ Partition = tuple[str | None, ...]
 # Tables that a stream reads in every batch are compacted after this many writes to a partition.
 COMPACT_AFTER = 24
 
+# Unlike Spark's default encoding of times, this one has statistics, so filters skip row groups.
+_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -60,28 +62,18 @@ class Added:
     read: Callable[[], DataFrame]
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    layout: str
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    retired: list[str] = field(default_factory=list)
-    batches: dict[str, dict] = field(default_factory=dict)
-    properties: dict[str, int] = field(default_factory=dict)
-
-
 class Table:
     """The table at ``path``, created if absent. With ``sql_name`` it is also in the catalog."""
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, sql_name: str | None = None
     ):
-        apply_defaults(spark)
         self.spark = spark
         self.spec = spec
         self._root = Folder(spark, path)
         self.path = self._root.path
-        self._manifest = self._open()
+        layout = f"({ddl(self._stored_columns)}) by ({', '.join(spec.partition_by)})"
+        self._manifests = Manifests(self._root, layout)
         self._catalog_entry = None
         if sql_name:
             self._catalog_entry = CatalogEntry(
@@ -92,16 +84,16 @@ class Table:
     @property
     def version(self) -> int:
         """The number of writes published so far."""
-        return self._latest().version
+        return self._manifests.latest().version
 
     @property
     def properties(self) -> Mapping[str, int]:
         """Values that writers published together with their rows."""
-        return self._latest().properties
+        return self._manifests.latest().properties
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch that ``writer`` published, if any."""
-        return self._latest().batches.get(writer, {}).get("number")
+        return self._manifests.latest().batches.get(writer, {}).get("number")
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been published already."""
@@ -110,7 +102,7 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold files."""
-        return {_partition_of(folder) for folder in self._latest().folders}
+        return {_partition_of(folder) for folder in self._manifests.latest().folders}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The existing partitions into which any of ``rows`` fall."""
@@ -140,7 +132,7 @@ class Table:
         When a writer repeats its last ``batch``, nothing is written and the result is as before.
         """
         if self.holds(batch):
-            folders = self._manifest.batches[batch.writer]["folders"]
+            folders = self._manifests.latest().batches[batch.writer]["folders"]
         else:
             folders = self._write(rows)
             self._publish(folders, batch=batch, properties=properties)
@@ -198,14 +190,14 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Folders under ``path`` that a rewrite took out of the table and that still exist."""
-        return [folder for folder in self._latest().retired if self._root.exists(folder)]
+        return [folder for folder in self._manifests.latest().retired if self._root.exists(folder)]
 
     def reclaim(self) -> list[str]:
         """Remove the retired folders that this object wrote, and return the paths of the others.
 
         Files from other runs are never removed here. That is left to whoever owns the storage.
         """
-        for folder in self._latest().retired:
+        for folder in self._manifests.latest().retired:
             self._root.remove_if_own(folder)
         return [f"{self.path}/{folder}" for folder in self.retired_folders()]
 
@@ -223,7 +215,7 @@ class Table:
     def _folders(self, partitions: Collection[Partition] | None) -> list[str]:
         return [
             folder
-            for folder in self._latest().folders
+            for folder in self._manifests.latest().folders
             if partitions is None or _partition_of(folder) in partitions
         ]
 
@@ -239,7 +231,8 @@ class Table:
         load = self._root.new_subfolder(f"load={self.version + 1:010d}-")
         typed = [f"CAST(`{n}` AS {kind}) AS `{n}`" for n, kind in self._stored_columns.items()]
         writer = rows.selectExpr(*typed).write.partitionBy(*self.spec.partition_by)
-        writer.parquet(f"{self.path}/{load}")
+        with preferring(rows.sparkSession, _PARQUET_SETTINGS):
+            writer.parquet(f"{self.path}/{load}")
         return self._root.glob("/".join([load, *[f"{name}=*" for name in self.spec.partition_by]]))
 
     def _publish(
@@ -249,98 +242,25 @@ class Table:
         batch: Batch | None = None,
         properties: Mapping[str, int] | None = None,
     ) -> None:
-        """Write the next manifest, building on another writer's if that one came first."""
         done = {batch.writer: {"number": batch.number, "folders": added}} if batch else {}
-        while True:
-            old = self._latest()
-            if not set(retired) <= set(old.folders):
-                raise RuntimeError(f"another job rewrote the same partitions of {self.path}")
-            new = replace(
+
+        def change(old: Manifest) -> Manifest:
+            if self.holds(batch) or not set(retired) <= set(old.folders):
+                raise RuntimeError(f"another job made a conflicting change to {self.path}")
+            return replace(
                 old,
-                version=old.version + 1,
                 folders=sorted({*old.folders, *added} - set(retired)),
                 retired=[*self.retired_folders(), *retired] if retired else old.retired,
                 batches={**old.batches, **done},
                 properties={**old.properties, **(properties or {})},
             )
-            if self._save(new):
-                self._manifest = new
-                self._update_catalog()
-                return
+
+        self._manifests.advance(change)
+        self._update_catalog()
 
     def _update_catalog(self) -> None:
         if self._catalog_entry:
-            self._catalog_entry.set_folders(self._manifest.folders)
-
-    def _open(self) -> _Manifest:
-        layout = f"({ddl(self._stored_columns)}) by ({', '.join(self.spec.partition_by)})"
-        name = self._root.last_match("_manifest/*.json")
-        if name is None:
-            self._save(_Manifest(layout))
-        manifest = self._load(name or _manifest_name(0))
-        if manifest.layout != layout:
-            raise ValueError(f"{self.path} holds a table of another layout: {manifest.layout}")
-        return manifest
-
-    def _latest(self) -> _Manifest:
-        while self._root.exists(name := _manifest_name(self._manifest.version + 1)):
-            self._manifest = self._load(name)
-        return self._manifest
-
-    def _load(self, name: str) -> _Manifest:
-        return _Manifest(**json.loads(self._root.read_text(name)))
-
-    def _save(self, manifest: _Manifest) -> bool:
-        text = json.dumps(asdict(manifest))
-        return self._root.create_text(_manifest_name(manifest.version), text)
-
-
-class KeyedTable(Table):
-    """A table that shows the last row written for each key.
-
-    An upsert only appends, so its cost follows the size of the change. Readers resolve the
-    versions of a key, and a partition is compacted once it has collected ``compact_after`` writes.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, compact_after: int = COMPACT_AFTER
-    ):
-        super().__init__(spark, path, spec)
-        self._compact_after = compact_after
-
-    def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, replacing: DataFrame | None = None
-    ) -> None:
-        """Set one row per key. Rows of ``replacing`` disappear unless their key is set again."""
-        changes = rows.select(*self.spec.columns).withColumn("deleted", F.lit(False))
-        if replacing is not None:
-            changes = changes.unionByName(replacing.withColumn("deleted", F.lit(True)))
-        self.append(self.clustered(changes) if self.spec.partition_by else changes, batch)
-        self.compact(self._compact_after)
-
-    def read_matching(
-        self, wanted: DataFrame, partitions: Collection[Partition] | None = None
-    ) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns never change for a key."""
-        stored = self._scan(self._folders(partitions))
-        return self._visible(stored.join(wanted.distinct(), wanted.columns, "left_semi"))
-
-    @property
-    def _stored_columns(self) -> Shape:
-        return {**self.spec.columns, "deleted": "boolean"}
-
-    def _visible(self, stored: DataFrame) -> DataFrame:
-        # Within one write a row beats the deletion of its key.
-        latest = latest_per_key(stored, self.spec.key, ["load", ~F.col("deleted")])
-        return latest.where(~F.col("deleted")).select(*self.spec.columns)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        marked = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
-        return super()._write(marked)
-
-
-def _manifest_name(version: int) -> str:
-    return f"_manifest/{version:010d}.json"
+            self._catalog_entry.set_folders(self._folders(None))
 
 
 def _partition_of(folder: str) -> Partition:

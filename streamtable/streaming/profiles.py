@@ -9,7 +9,8 @@ from streamtable.functions.text import folded
 from streamtable.operators.keyed import latest_with_totals
 from streamtable.operators.records import with_payload
 from streamtable.schemas import POSITION, text_columns
-from streamtable.sources.tables import KeyedTable, TableSpec
+from streamtable.sources.keyed_tables import KeyedTable
+from streamtable.sources.tables import TableSpec
 from streamtable.streaming.runner import start_stateful_stream
 
 _FIELDS = ("first_name", "last_name", "address", "post_code", "phone")

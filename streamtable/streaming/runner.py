@@ -6,8 +6,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtable.session import apply_defaults
-from streamtable.sources.tables import Batch, KeyedTable, Table
+from streamtable.session import preferring
+from streamtable.sources.keyed_tables import KeyedTable
+from streamtable.sources.tables import Batch, Table
+
+# Keeps state off the heap, and uploads only its changes after a batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(
@@ -26,7 +35,6 @@ def start_stream(
     tables recognise it. The writer is the query's id rather than its checkpoint path, so a stream
     that starts afresh is not mistaken for one that replays.
     """
-    apply_defaults(rows.sparkSession)
 
     def write_batch(batch_rows: DataFrame, number: int) -> None:
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -52,7 +60,8 @@ def start_stateful_stream(
         else:
             table.append(batch_rows, batch)
 
-    return start_stream(rows, write, checkpoint, trigger, "update" if is_keyed else "append")
+    with preferring(rows.sparkSession, _STATE_SETTINGS):
+        return start_stream(rows, write, checkpoint, trigger, "update" if is_keyed else "append")
 
 
 @contextmanager

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtable.functions.times import HOUR, MINUTE, interval_text, shifted
 from streamtable.operators.events import timed
-from streamtable.sources.tables import KeyedTable, Table
+from streamtable.sources.keyed_tables import KeyedTable
+from streamtable.sources.tables import Table
 from streamtable.streaming.kpis import WINDOW_SLIDE, WINDOW_WIDTH, window_kpis, with_kpi_facts
 from streamtable.streaming.runner import start_stateful_stream
 

@@ -15,6 +15,7 @@ from streamtable.sources.datasets import BATCH_BYTES_SETTING, load_stream
 from streamtable.sources.namespaces import Namespace
 from streamtable.streaming.ingest import UnifiedIngest, start_user_ingest
 from streamtable.streaming.kpis import LiveKpis
+from streamtable.streaming.profiles import LATEST_PROFILES, start_latest_profiles
 from streamtable.streaming.sessions import LiveSessions
 from tests.building import NOON, event, message, user, write_dataset
 from tests.comparing import assert_matches_sql, assert_rows, dicts, read_dataset
@@ -191,6 +192,16 @@ def test_untimely_events_are_set_aside_whole(after, namespace):
     assert_rows(set_aside.select("event_id", "event_data.amount"), [("late", "5")])
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, awkward_dir, namespace):
+    table = namespace.keyed_table("profiles", LATEST_PROFILES)
+    source = load_stream(spark, awkward_dir, "user_messages")
+    query = start_latest_profiles(source, table, namespace.checkpoint("profiles"))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
 def test_watermarked_dedupe_remembers_across_restarts_and_drops_what_is_too_late(after):
     def kept(*events):
         return after(live.dedupe_events_watermarked, "user_events", *events).select("event_id")

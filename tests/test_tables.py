@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from streamtable.sources.catalog import create_table_as
-from streamtable.sources.tables import Batch, KeyedTable, Table, TableSpec
+from streamtable.sources.keyed_tables import KeyedTable
+from streamtable.sources.tables import Batch, Table, TableSpec
 from tests.building import frame
 from tests.comparing import assert_rows, data_files
 
@@ -140,6 +141,6 @@ def test_a_catalog_name_that_belongs_to_another_table_is_refused(spark, namespac
         Table(spark, namespace.location("t"), SPEC, sql_name=name)
     with pytest.raises(AnalysisException):
         create_table_as(spark, name, "SELECT 2 AS id", namespace.location("elsewhere"))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         create_table_as(spark, f"{name}_2", "SELECT 2 AS id", namespace.location("taken"))
     assert_rows(spark.table(name), [(1,)])

@@ -1,4 +1,4 @@
-"""Topic folders, their archive, and the mapping to external stores."""
+"""Topic folders and their archive."""
 
 from datetime import timedelta
 
@@ -9,8 +9,7 @@ from streamtable.functions.times import DAY, HOUR, utc
 from streamtable.jobs.archive import ARCHIVE, archive_topic, restore_topic
 from streamtable.jobs.user_table import USERS
 from streamtable.schemas import MESSAGE
-from streamtable.sources.connectors import ConnectorTable, cassandra_table, from_kafka_rows
-from streamtable.sources.datasets import load, load_stream
+from streamtable.sources.datasets import load
 from streamtable.streaming.ingest import start_user_ingest
 from tests.building import NOON, frame, message
 from tests.comparing import assert_rows, data_files, tuples
@@ -90,21 +89,3 @@ def test_the_archive_restores_every_byte_however_often_it_is_filled(spark, awkwa
     topic = namespace.topic("restored")
     restore_topic(archive, "users", topic)
     assert_rows(topic.read(), tuples(messages))
-
-
-def test_kafka_rows_take_the_message_shape(spark):
-    shape = "key binary, value binary, topic string, partition int, offset bigint"
-    shape += ", timestamp timestamp, timestampType int"
-    messages = from_kafka_rows(frame(spark, shape, [(None, b"{}", "signups", 2, 7, NOON, 0)]))
-    assert messages.dtypes == list(MESSAGE.items())
-    assert_rows(messages, [(7, 2, "signups", None, b"{}", NOON, 0)])
-
-
-def test_the_ingest_writes_through_any_connector(spark, awkward_dir, namespace):
-    sink = ConnectorTable("orc", ["msg_offset", "email"], {"path": namespace.location("store")})
-    source = load_stream(spark, awkward_dir, "user_messages")
-    start_user_ingest(source, sink, namespace.checkpoint("c")).awaitTermination()
-    stored = spark.read.orc(namespace.location("store"))
-    assert stored.columns == ["msg_offset", "email"]
-    assert offsets(stored) == offsets(load(spark, awkward_dir, "user_messages"))
-    assert cassandra_table("app", "users", ["email"], DAY).options["ttl"] == "86400"
