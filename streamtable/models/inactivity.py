@@ -33,7 +33,7 @@ def predict_inactivity(
     """Score the users active in the ``recent_days`` before the UTC day of ``cutoff``.
 
     ``p_inactive`` is the probability of no event in the next ``horizon_days``, and uses nothing
-    from the cut-off on. ``went_inactive`` is what then happened, for judging the model.
+    from the cut-off on. ``went_inactive`` is what then happened, for evaluating the model.
     """
     today = period_no_of(cutoff, DAY)
     days = range(today - horizon_days - recent_days, today + horizon_days)

@@ -53,6 +53,11 @@ def sum_before(value: Column) -> Scan:
     return _fold(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
+def sum_after(value: Column) -> Scan:
+    """The sum of ``value`` over all later rows; 0 if there are none."""
+    return replace(sum_before(value), backwards=True)
+
+
 def max_before(value: Column) -> Scan:
     """The greatest ``value`` in any earlier row; null if there is none."""
     return _fold(value, F.max, F.greatest)

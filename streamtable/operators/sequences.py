@@ -6,7 +6,7 @@ None of them pairs up the rows of a key. Each is one sweep through the key's row
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtable.functions.times import micros, micros_between, period_no, shifted
@@ -16,6 +16,7 @@ from streamtable.operators.ordered import (
     max_before,
     min_after,
     previous,
+    sum_after,
     sum_before,
 )
 from streamtable.operators.records import stack
@@ -138,18 +139,19 @@ def with_trailing_sum(
 ) -> DataFrame:
     """Add the sum of ``value`` over the ``width`` of time that ends with each row, start excluded.
 
-    A series is cut into blocks of a few widths, and rows near the end of a block are lent to the
-    next, so no task needs more than one block of a series.
+    Time is cut into blocks of one width, so that span is the head of the row's own block and the
+    tail of the block before, whose rows are lent to it. Two running sums give both. Unlike a
+    sliding frame this stays linear for a dense series, and it needs no subtraction.
     """
-    block = 12 * width
-    own_block = period_no(time, block)
-    lent = rows.withColumn(
-        "_block", F.explode(F.sequence(own_block, period_no(shifted(time, width), block)))
+    is_own, amount = F.col("_is_own"), F.col(value)
+    timeline = materialize(
+        rows.withColumn("_is_own", F.explode(F.lit([False, True])))
+        .where(is_own | (amount != 0))
+        .withColumn("_at", F.when(is_own, F.col(time)).otherwise(shifted(time, width)))
+        .withColumn("_block", period_no("_at", width))
     )
-    trailing = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(F.unix_micros(time))
-        .rangeBetween(1 - micros(width), Window.currentRow)
+    swept = OrderedGroups.of(timeline, [*keys, "_block"], ["_at", "_is_own"]).scan(
+        _head=sum_before(F.when(is_own, amount)), _tail=sum_after(F.when(~is_own, amount))
     )
-    summed = lent.withColumn(name, F.sum(value).over(trailing))
-    return summed.where(F.col("_block") == own_block).drop("_block")
+    trailing = F.col("_tail") + F.col("_head") + amount
+    return swept.rows.where(is_own).select(*rows.columns, trailing.alias(name))

@@ -1,5 +1,6 @@
 """The health of producers, topics, the consumer and the services around them."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +61,13 @@ def missed_schedule_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_alerts(
-    spark: SparkSession, data_dir: str, hold: timedelta = alerts.HOLD
+    spark: SparkSession,
+    data_dir: str,
+    limits: Mapping[str, alerts.Limit] = alerts.LIMITS,
+    hold: timedelta = alerts.HOLD,
 ) -> DataFrame:
     """List the times when lag, task queue, connections or disk use stayed over their limit."""
-    return alerts.over_limit(load(spark, data_dir, "metric_samples"), alerts.LIMITS, hold)
+    return alerts.over_limit(load(spark, data_dir, "metric_samples"), limits, hold)
 
 
 def failure_rate_alerts(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH labelled AS (
     SELECT DISTINCT *, coalesce(NOT isnan(reading) AND CASE
         WHEN metric = 'lag_seconds' THEN reading > 30
         WHEN metric = 'queued_tasks' THEN reading >= 1000
@@ -7,7 +7,7 @@ WITH judged AS (
 ), linked AS (
     SELECT *, lag(breaches) OVER series
         AND sampled_at - lag(sampled_at) OVER series <= INTERVAL 20 SECOND AS continues
-    FROM judged
+    FROM labelled
     WINDOW series AS (PARTITION BY target, metric ORDER BY sampled_at)
 ), runs AS (
     SELECT *, max(sampled_at) FILTER (continues IS NOT TRUE)

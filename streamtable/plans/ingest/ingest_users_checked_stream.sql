@@ -4,7 +4,7 @@ WITH typed AS (
         'registered_date', 'phone', 'picture']] AS required
     FROM parsed_messages
     WHERE source_table = 'user_messages'
-), judged AS (
+), labelled AS (
     SELECT *, CASE
         WHEN NOT is_object THEN 'malformed'
         WHEN list_contains(required, 'NULL') THEN 'incomplete'
@@ -19,4 +19,4 @@ SELECT msg_partition, msg_offset, status,
        if(status = 'accepted', texts['post_code'], NULL) AS post_code,
        if(status = 'accepted', p.region_name, NULL) AS region_name,
        if(status = 'accepted', NULL, coalesce(octet_length(msg_value), 0)) AS raw_bytes
-FROM judged LEFT JOIN post_codes p ON p.post_code = texts['post_code']
+FROM labelled LEFT JOIN post_codes p ON p.post_code = texts['post_code']

@@ -2,7 +2,7 @@ WITH signups AS (
     SELECT created_at::DATE AS ingest_date, nullif(lower(trim(email, ' ')), '') AS person
     FROM user_writes
     QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY written_at) = 1
-), judged AS (
+), labelled AS (
     SELECT *, EXISTS (FROM signups e WHERE e.person = s.person AND e.ingest_date < s.ingest_date)
         AS is_known
     FROM signups s
@@ -14,5 +14,5 @@ SELECT ingest_date, count(*) AS n_signups,
            AS total_people,
        (SELECT count(*) FROM signups e WHERE j.ingest_date - e.ingest_date BETWEEN 0 AND 6) / 7
            AS avg_signups_7d
-FROM judged j
+FROM labelled j
 GROUP BY ingest_date

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH labelled AS (
     SELECT *, CASE
         WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
         WHEN try(json_type(body)) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
@@ -7,7 +7,7 @@ WITH judged AS (
     FROM profile_responses
 ), entries AS (
     SELECT *, if(outcome = 'published', try(json_normalize(body -> '$.results[0]')), NULL) AS entry
-    FROM judged
+    FROM labelled
 )
 SELECT response_id, outcome,
        entry ->> '$.name.first' AS first_name, entry ->> '$.name.last' AS last_name,

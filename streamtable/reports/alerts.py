@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtable.functions.times import MINUTE, micros, micros_between, utc_date
-from streamtable.operators.ordered import OrderedGroups, min_after, previous
+from streamtable.operators.ordered import OrderedGroups, differs_from_previous, min_after, previous
 from streamtable.operators.sequences import label_runs, with_trailing_sum
 
 
@@ -63,9 +63,12 @@ def failing_fast(
     """
     reading, before = F.col("reading"), F.col("before")
     counters = samples.where((F.col("metric") == "failure_count") & (F.abs(reading) < float("inf")))
-    series = _series(counters).scan(before=previous("reading"))
+    series = _series(counters).scan(
+        before=previous("reading"), is_first=differs_from_previous("sampled_at")
+    )
     increase = F.zeroifnull(F.when(reading < before, reading).otherwise(reading - before))
-    increases = series.rows.select(*_SERIES, "sampled_at", increase.alias("increase"))
+    once_each = series.rows.where("is_first")
+    increases = once_each.select(*_SERIES, "sampled_at", increase.alias("increase"))
     summed = with_trailing_sum(increases, _SERIES, "sampled_at", "increase", window, "failures")
     rate = F.col("failures") / window.total_seconds()
     runs = _runs(series.with_rows(summed), rate > max_rate, hold, peak_rate=F.max(rate))
@@ -99,7 +102,7 @@ def availability(samples: DataFrame, target_share: float = AVAILABILITY_TARGET)
 
 
 def _series(samples: DataFrame) -> OrderedGroups:
-    # A repeated sample adds no time and no increase, so it changes no rule's result.
+    # A repeated sample neither lengthens nor breaks a run.
     readings = samples.select(*_SERIES, "sampled_at", "reading")
     return OrderedGroups.of_copies(readings, _SERIES, ["sampled_at"])
 

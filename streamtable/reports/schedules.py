@@ -1,4 +1,4 @@
-"""How the scheduled producers did, judged from their attempts."""
+"""How the scheduled producers did, as seen from their attempts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""What the user table holds, judged from its write log."""
+"""What the user table holds, as seen from its write log."""
 
 from datetime import datetime, timedelta
 
@@ -11,14 +11,15 @@ from streamtable.operators.calendars import clamped, periods, totals_per_period
 from streamtable.operators.joins import lookup
 from streamtable.operators.keyed import latest_per_key, latest_with_totals
 from streamtable.operators.records import stack
-from streamtable.operators.writes import ROW_LIFETIME, with_expiry
+from streamtable.operators.writes import ROW_LIFETIME, current_rows, with_expiry
 from streamtable.schemas import DATE_PARTS, POSITION, USER_KEY
 from streamtable.session import materialize
 
 
 def versioned_rows(writes: DataFrame) -> DataFrame:
     """The current row of each key, with the number of different writes it has had."""
-    return latest_with_totals(writes.distinct(), USER_KEY, ["written_at"], n_versions=F.count("*"))
+    versions = writes.groupBy(*USER_KEY).agg(F.count_distinct("written_at").alias("n_versions"))
+    return current_rows(writes).join(versions, list(USER_KEY))
 
 
 def narrow_key_survivors(writes: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet input, as a batch or as a stream, always with a declared schema."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtable import schemas
@@ -31,8 +32,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset as a stream, from its first row."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", DATASETS[name])
+    """Read a dataset as a stream, from its first row.
+
+    Raises if its files lack a column, which the stream would otherwise consume as nulls.
+    """
+    path, shape = f"{data_dir}/{name}.parquet", DATASETS[name]
+    stream = stream_files(spark, path, shape)
+    if missing := set(shape) - set(_columns_in(spark, path) or shape):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return stream
 
 
 def stream_files(spark: SparkSession, path: str, shape: Shape) -> DataFrame:
@@ -47,3 +55,13 @@ def stream_files(spark: SparkSession, path: str, shape: Shape) -> DataFrame:
         parent, _, name = source.path.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
     return reader.parquet(source.path)
+
+
+def _columns_in(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of the files at ``path``, or None if there are no files yet."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None

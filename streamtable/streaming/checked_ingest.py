@@ -21,7 +21,7 @@ from streamtable.sources.namespaces import Namespace
 from streamtable.sources.tables import Batch, TableSpec
 from streamtable.streaming.runner import cached, start_stream
 
-QUARANTINE = TableSpec({**MESSAGE, "status": "string"}, key=POSITION)
+_QUARANTINE = TableSpec({**MESSAGE, "status": "string"}, key=POSITION)
 _ACCEPTED = TableSpec({**USERS.columns, "region_name": "string"}, USERS.key, USERS.partition_by)
 
 _FORMATS = [fits("email", "[^@]+@[^@]+"), fits("post_code", r"\d{5}")]
@@ -37,8 +37,8 @@ def gate(messages: DataFrame) -> DataFrame:
         .otherwise("accepted")
     )
     texts = {name: F.col("payload")[name].cast("string") for name in USER_FIELDS}
-    judged = with_odd_fields(messages, USER_FIELDS).withColumns(texts).withColumn("status", status)
-    return judged.drop("payload", "odd_fields")
+    decoded = with_odd_fields(messages, USER_FIELDS).withColumns(texts)
+    return decoded.withColumn("status", status).drop("payload", "odd_fields")
 
 
 class CheckedIngest:
@@ -49,7 +49,7 @@ class CheckedIngest:
 
     def __init__(self, namespace: Namespace, post_codes: DataFrame):
         self.accepted = namespace.table("accepted_users", _ACCEPTED)
-        self.quarantine = namespace.table("quarantined_messages", QUARANTINE)
+        self.quarantine = namespace.table("quarantined_messages", _QUARANTINE)
         self._post_codes = post_codes
         self._checkpoint = namespace.checkpoint("accepted_users")
 

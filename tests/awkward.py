@@ -165,7 +165,7 @@ def _events(rng):
     types = [*["signup", "view", "cart", "purchase", "error"] * 3, "search", "VIEW", "cart ", None]
     amounts = ["12.50", "12", "-0.5", "999999999999.99", "1e3", "12,50", "1.234", "5\n", "", None]
     odd_times = [None, 0, -1, 1_708_000_000, 253_402_300_800_000, -62_135_596_800_001, 2**63 - 1]
-    odd_times += [-50_000_000_000_000, 250_000_000_000_000]
+    odd_times += [-62_135_596_800_000, -50_000_000_000_000, 253_402_300_799_999]
     delays = [0 * HOUR, 0 * HOUR, MINUTE, HOUR, HOUR + _TICK, DAY, 30 * DAY, -HOUR, -2 * HOUR]
     rows = []
     for number in range(600):

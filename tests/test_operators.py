@@ -5,6 +5,7 @@ import random
 import re
 import statistics
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -14,11 +15,12 @@ from streamtable.operators.components import connected_components
 from streamtable.operators.joins import MAX_BROADCAST_BYTES_SETTING, join_on, lookup
 from streamtable.operators.medians import exact_median
 from streamtable.operators.ordered import OrderedGroups, max_before, min_after, previous, sum_before
+from streamtable.operators.sequences import with_trailing_sum
 from streamtable.operators.similarity import similar_pairs
 from streamtable.operators.skew import MIN_SLICE_ROWS_SETTING
 from streamtable.plans import people
 from streamtable.reports.identity import PLACEHOLDER_PHONE
-from tests.building import frame
+from tests.building import NOON, frame
 from tests.comparing import assert_rows, executed_plan, read_dataset, tuples
 
 
@@ -88,6 +90,17 @@ def test_only_a_small_table_is_broadcast(spark, as_if_large, configure, max_byte
     assert_rows(joined, [(n % 10, n, 10) for n in range(100)])
 
 
+def test_trailing_sums_of_a_dense_series_recover_from_a_huge_value(spark, as_if_large):
+    rng = random.Random(6)
+    seconds = sorted({*rng.sample(range(40_000), 300), *range(5000, 5600)})
+    values = {second: float(rng.choice([0, 1, 2.5])) for second in seconds} | {seconds[9]: 1e300}
+    rows = [("hot", NOON + timedelta(seconds=second), value) for second, value in values.items()]
+    series = frame(spark, "key string, at timestamp, value double", rows)
+    summed = with_trailing_sum(series, ["key"], "at", "value", timedelta(seconds=300), "sum")
+    sums = [sum(v for at, v in values.items() if end - 300 < at <= end) for end in values]
+    assert_rows(summed, [(*row, expected) for row, expected in zip(rows, sums)])
+
+
 def test_exact_median(spark):
     rng = random.Random(3)
     groups = {

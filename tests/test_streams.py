@@ -103,12 +103,19 @@ def test_rows_without_a_clock_reading_are_not_stored(spark, tmp_path, namespace)
     assert_rows(table.read().select("msg_offset"), [(1,)])
 
 
-def test_an_unusable_source_raises(spark, tmp_path):
+def test_an_unusable_source_raises(spark, tmp_path, namespace):
     with pytest.raises(FileNotFoundError):
-        ingest.ingest_users_stream(spark, str(tmp_path))
-    (tmp_path / "user_messages.parquet").write_text("not a Parquet file")
+        load_stream(spark, tmp_path, "user_messages")
+
+    spark.range(1).write.parquet(f"{tmp_path}/profile_messages.parquet")
+    with pytest.raises(ValueError, match="lacks the columns"):
+        load_stream(spark, tmp_path, "profile_messages")
+
+    (tmp_path / "user_messages.parquet").mkdir()
+    table, source = namespace.table("users", USERS), load_stream(spark, tmp_path, "user_messages")
+    (tmp_path / "user_messages.parquet" / "part-0.parquet").write_text("not a Parquet file")
     with pytest.raises(StreamingQueryException):
-        ingest.ingest_users_stream(spark, str(tmp_path))
+        start_user_ingest(source, table, namespace.checkpoint("users")).awaitTermination()
 
 
 def test_progress_accounts_for_every_message(spark, data_dir):
