@@ -43,7 +43,7 @@ def similar_pairs(items: DataFrame, crowd: int = 64) -> DataFrame:
     common = materialize(
         probes.where("is_own")
         .groupBy("key")
-        .agg(F.count("*").alias("n"), F.max(F.length("text")).cast("bigint").alias("length"))
+        .agg(F.count("*").alias("n"), F.max(F.length("text")).alias("length"))
         .where(F.col("n") > F.greatest(F.lit(crowd), crowd * F.pow(F.col("length") / 24, 2)))
         .select("key")
     )
@@ -95,9 +95,10 @@ def _close_pairs(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> D
     one, other = F.col("one.text"), F.col("other.text")
     one_is_longer = F.struct(F.length(one), one) > F.struct(F.length(other), other)
     items = [F.struct(*[f"{side}.{name}" for name in columns]) for side in ("one", "other")]
+    # Spark's size estimates ignore that a text has many keys, and would allow a huge broadcast.
     return (
         left.alias("one")
-        .join(right.alias("other"), ["key", "scope"])
+        .join(right.hint("merge").alias("other"), ["key", "scope"])
         .where(one_is_longer)
         .select(
             F.when(one < other, items[0]).otherwise(items[1]).alias("a"),

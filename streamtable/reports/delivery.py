@@ -84,7 +84,7 @@ def changed_fields(messages: DataFrame, writes: DataFrame) -> DataFrame:
     """
     stored = last_written(writes, *USER_FIELDS)
     stored = stored.select(*POSITION, F.struct(*USER_FIELDS).alias("stored"))
-    both = decode_text(messages.join(stored, list(POSITION)), USER_FIELDS)
+    both = decode_text(messages.join(stored.hint("merge"), list(POSITION)), USER_FIELDS)
     pairs = [F.struct(F.lit(name), F.col(name), F.col("stored")[name]) for name in USER_FIELDS]
     shape = "struct<field_name string, sent_value string, stored_value string>"
     return (

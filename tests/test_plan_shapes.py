@@ -105,6 +105,10 @@ def test_large_input_brings_no_nested_loops_and_no_python(plan_of, as_if_large,
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan_of(plan))
 
 
+def test_the_many_keys_of_similar_names_are_never_broadcast(plan_of):
+    assert re.search(r"SortMergeJoin \[key#\d+L, scope", plan_of(people.match_similar_users))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host:443"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
