@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """
     if _fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how)
-    hot = find_hot_keys(rows, on)
+    hot = None if rows.isStreaming else find_hot_keys(rows, on)
     if hot is None:
         return join_on(rows, table, on, how)
     slices = F.coalesce("_slices", F.lit(1))

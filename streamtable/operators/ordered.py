@@ -63,9 +63,14 @@ def max_before(value: Column) -> Scan:
     return _fold(value, F.max, F.greatest)
 
 
+def min_before(value: Column) -> Scan:
+    """The least ``value`` in any earlier row; null if there is none."""
+    return _fold(value, F.min, F.least)
+
+
 def min_after(value: Column) -> Scan:
     """The least ``value`` in any later row; null if there is none."""
-    return replace(_fold(value, F.min, F.least), backwards=True)
+    return replace(min_before(value), backwards=True)
 
 
 @dataclass(frozen=True)

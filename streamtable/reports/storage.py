@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from streamtable.functions.numbers import total
 from streamtable.functions.times import HOUR, next_period_no, period_start
 from streamtable.operators.calendars import clamped, periods, totals_per_period
-from streamtable.operators.joins import lookup
 from streamtable.operators.keyed import latest_per_key, latest_with_totals
+from streamtable.operators.ordered import OrderedGroups, min_after, min_before, previous
 from streamtable.operators.records import stack
 from streamtable.operators.writes import ROW_LIFETIME, current_rows, with_expiry
 from streamtable.schemas import DATE_PARTS, POSITION, USER_KEY
-from streamtable.session import materialize
 
 
 def versioned_rows(writes: DataFrame) -> DataFrame:
@@ -93,18 +92,15 @@ def duplicate_causes(writes: DataFrame) -> DataFrame:
     """
     signup, row = ["username", "registered_date"], ["created_at", *POSITION]
     stored = latest_per_key(writes.select(*row, *signup, "written_at"), row, ["written_at"])
-    stored = materialize(stored.where((F.col("username") != "") & (F.col("registered_date") != "")))
-    repeated = materialize(
-        stored.groupBy(*signup)
-        .agg(F.min(F.struct(*row)).alias("original"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
+    stored = stored.where((F.col("username") != "") & (F.col("registered_date") != ""))
+    message, place = F.struct(*POSITION), F.struct(*row)
+    # Sorted by message, a replay directly follows the row that it repeats.
+    swept = OrderedGroups.of(stored, signup, [*POSITION, "created_at"], like=writes).scan(
+        message_before=previous(message), above=min_before(place), below=min_after(place)
     )
-    rows = materialize(lookup(stored, repeated, signup, "inner"))
-    message = [*signup, *POSITION]
-    first_stored = rows.groupBy(*message).agg(F.min("created_at").alias("first_stored_at"))
-    is_replay = F.col("created_at") > F.col("first_stored_at")
-    repeats = rows.where(F.struct(*row) != F.col("original"))
-    return lookup(repeats, materialize(first_stored), message).select(
+    rows = swept.rows.withColumn("original", F.least("above", "below"))
+    is_replay = F.col("message_before") == message
+    return rows.where(F.col("original") < place).select(
         *POSITION,
         "created_at",
         "username",

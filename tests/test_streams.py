@@ -11,11 +11,17 @@ from streamtable.functions.times import DAY, HOUR, MINUTE
 from streamtable.jobs.user_table import USERS
 from streamtable.plans import ingest, live
 from streamtable.plans.index import equivalent_sql
-from streamtable.sources.datasets import BATCH_BYTES_SETTING, load_stream
+from streamtable.sources.datasets import BATCH_BYTES_SETTING, load, load_stream
 from streamtable.sources.namespaces import Namespace
-from streamtable.streaming.ingest import UnifiedIngest, start_user_ingest
+from streamtable.streaming.ingest import (
+    ENRICHED_EVENTS,
+    UnifiedIngest,
+    enrich_events,
+    start_user_ingest,
+)
 from streamtable.streaming.kpis import LiveKpis
 from streamtable.streaming.profiles import LATEST_PROFILES, start_latest_profiles
+from streamtable.streaming.runner import start_stream
 from streamtable.streaming.sessions import LiveSessions
 from tests.building import NOON, event, message, user, write_dataset
 from tests.comparing import assert_matches_sql, assert_rows, dicts, read_dataset
@@ -118,6 +124,14 @@ def test_an_unusable_source_raises(spark, tmp_path, namespace):
         start_user_ingest(source, table, namespace.checkpoint("users")).awaitTermination()
 
 
+def test_a_lookup_also_works_directly_on_a_stream(spark, awkward_dir, namespace, as_if_large):
+    table = namespace.table("enriched", ENRICHED_EVENTS)
+    accounts = load(spark, awkward_dir, "user_accounts")
+    enriched = enrich_events(load_stream(spark, awkward_dir, "user_events"), accounts)
+    start_stream(enriched, table.append, namespace.checkpoint("enriched")).awaitTermination()
+    assert_matches_sql(table.read(), equivalent_sql(ingest.enrich_events_stream), awkward_dir)
+
+
 def test_progress_accounts_for_every_message(spark, data_dir):
     messages = read_dataset(data_dir, "user_messages")
     progress = dicts(ingest.ingest_progress_metrics(spark, data_dir))
