@@ -20,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     ``rows`` stay where they are. Otherwise both are shuffled and hot keys are salted: their rows
     are dealt out by a hash of their content, and their row of ``table`` is repeated to match.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how)
     hot = None if rows.isStreaming else find_hot_keys(rows, on)
     if hot is None:
@@ -49,7 +49,8 @@ def with_total(counts: DataFrame, count: str, within: Sequence[str]) -> DataFram
     return lookup(counts, counts.groupBy(*within).agg(F.sum(count).alias("total")), within)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether ``table`` is small enough to send to every executor."""
     settings = table.sparkSession.conf
     limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -20,6 +20,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtable.operators.joins import fits_broadcast
 from streamtable.schemas import Shape, ddl
 from streamtable.session import preferring
 from streamtable.sources.catalog import CatalogEntry
@@ -33,7 +34,16 @@ Partition = tuple[str | None, ...]
 COMPACT_AFTER = 24
 
 # Unlike Spark's default encoding of times, this one has statistics, so filters skip row groups.
-_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Few rows can still mean many files, so they should not be left to one task.
+_PARTITIONED_WRITE_SETTINGS = {
+    **_WRITE_SETTINGS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
+# Spark would otherwise start a task for each folder that it lists.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -142,20 +152,14 @@ class Table:
         """Like ``append``, for input with copies: adds one row per key that the table lacks."""
         if not self.holds(batch):
             self.compact(COMPACT_AFTER)
-            once_each = rows.dropDuplicates(list(self.spec.key))
-            rows = self.clustered(self.lacking(once_each, self.partitions_of(rows)))
+            key = list(self.spec.key)
+            new = rows.dropDuplicates(key).join(self._keys_near(rows), key, "left_anti")
+            rows = self.clustered(new)
         return self.append(rows, batch)
 
-    def lacking(
-        self, rows: DataFrame, partitions: Collection[Partition] | None = None
-    ) -> DataFrame:
-        """The ``rows`` whose key is not in ``partitions``, by default those they fall into.
-
-        A copy falls into the partition of its original, so no others need to be read.
-        """
-        key = list(self.spec.key)
-        known = self.read(self.partitions_of(rows) if partitions is None else partitions)
-        return rows.join(known.select(*key), key, "left_anti")
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key the table does not have."""
+        return rows.join(self._keys_near(rows), list(self.spec.key), "left_anti")
 
     def rewrite(
         self,
@@ -212,6 +216,18 @@ class Table:
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.drop("load")
 
+    def _keys_near(self, rows: DataFrame) -> DataFrame:
+        """Stored keys that include every key of ``rows`` that the table has.
+
+        A copy falls into the partition of its original, so no other partitions are read. For few
+        rows the stored keys are filtered as they are read, so they need not be shuffled.
+        """
+        key, partitions = list(self.spec.key), self.partitions_of(rows)
+        stored, wanted = self.read(partitions).select(*key), rows.select(*key)
+        if partitions and fits_broadcast(wanted):
+            return stored.join(F.broadcast(wanted), key, "left_semi")
+        return stored
+
     def _folders(self, partitions: Collection[Partition] | None) -> list[str]:
         return [
             folder
@@ -225,13 +241,16 @@ class Table:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
             return self.spark.range(0).where("false").selectExpr(*nulls)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*columns)
+        n_cores = self.spark.sparkContext.defaultParallelism
+        with preferring(self.spark, {_LISTING_TASKS_SETTING: str(n_cores)}):
+            return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*columns)
 
     def _write(self, rows: DataFrame) -> list[str]:
         load = self._root.new_subfolder(f"load={self.version + 1:010d}-")
         typed = [f"CAST(`{n}` AS {kind}) AS `{n}`" for n, kind in self._stored_columns.items()]
         writer = rows.selectExpr(*typed).write.partitionBy(*self.spec.partition_by)
-        with preferring(rows.sparkSession, _PARQUET_SETTINGS):
+        settings = _PARTITIONED_WRITE_SETTINGS if self.spec.partition_by else _WRITE_SETTINGS
+        with preferring(rows.sparkSession, settings):
             writer.parquet(f"{self.path}/{load}")
         return self._root.glob("/".join([load, *[f"{name}=*" for name in self.spec.partition_by]]))
 
