@@ -3,13 +3,15 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from types import UnionType
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.jobs import archive, producers, user_table
 from streamtable.operators.writes import ROW_LIFETIME
-from streamtable.plans.index import all_plans
+from streamtable.plans.index import Plan, all_plans
 from streamtable.session import build_session
 from streamtable.sources.connectors import KafkaTopic, cassandra_table
 from streamtable.sources.datasets import load
@@ -95,7 +97,20 @@ def _sql(spark: SparkSession, options: Options) -> None:
 
 def _run(spark: SparkSession, options: Options) -> None:
     """Run a plan on the datasets in DATA_DIR."""
-    _deliver(all_plans()[options.plan](spark, options.data_dir), options)
+    plan = all_plans()[options.plan]
+    arguments = dict(_plan_argument(plan, assignment) for assignment in options.set)
+    _deliver(plan(spark, options.data_dir, **arguments), options)
+
+
+def _plan_argument(plan: Plan, assignment: str) -> tuple[str, object]:
+    """Read ``name=value`` as the type that the plan declares for that keyword argument."""
+    readers = {datetime: _instant, date: date.fromisoformat, timedelta: _duration}
+    name, _, text = assignment.partition("=")
+    declared = get_type_hints(plan).get(name)
+    kind = get_args(declared)[0] if isinstance(declared, UnionType) else declared
+    if kind not in (*readers, int, float, str):
+        raise ValueError(f"{plan.__name__} has no argument {name!r} that can be set as text")
+    return name, readers.get(kind, kind)(text)
 
 
 def _topic(spark: SparkSession, options: Options) -> producers.Topic:
@@ -125,13 +140,16 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
+def _duration(text: str) -> timedelta:
+    units = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+    if text[-1:] not in units:
+        raise ValueError(f"{text!r} is not a duration such as 90s, 30m, 24h or 7d")
+    return timedelta(**{units[text[-1]]: float(text[:-1])})
 
 
 def _parser() -> argparse.ArgumentParser:
     flag, day = {"action": "store_true"}, {"type": date.fromisoformat}
-    hours = {"type": _hours, "metavar": "HOURS"}
+    span = {"type": _duration, "metavar": "DURATION"}
     arguments = {
         "namespace": dict(help="folder that holds the tables, topics and stream progress"),
         "data_dir": dict(help="folder of input datasets"),
@@ -147,10 +165,11 @@ def _parser() -> argparse.ArgumentParser:
         "--catalog": dict(**flag, help="keep the user table registered in Spark's catalog"),
         "--trigger": dict(help="keep running at this interval, such as '30 seconds'"),
         "--send-time": dict(**flag, help="date rows by their send time, not processing time"),
-        "--lifetime": dict(**hours, default=ROW_LIFETIME, help="life of a row (default: 24)"),
-        "--retention": dict(**hours, default=RETENTION, help="life of a message (default: 48)"),
+        "--lifetime": dict(**span, default=ROW_LIFETIME, help="life of a row (default: 24h)"),
+        "--retention": dict(**span, default=RETENTION, help="life of a message (default: 48h)"),
         "--whole-days": dict(**flag, help="drop only whole days; safe while the ingest runs"),
         "--as-of": dict(type=_instant, metavar="TIME", help="ISO-8601, in UTC (default: now)"),
+        "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a plan argument"),
         "--output": dict(help="write the whole result to this new Parquet folder"),
         "--show": dict(type=int, default=20, help="rows to print without --output (default: 20)"),
     }
@@ -173,6 +192,6 @@ def _parser() -> argparse.ArgumentParser:
     add(_archive, "namespace archive --topic --kafka")
     add(_restore, "namespace archive --topic")
     add(_sql, "namespace statement --catalog --as-of --output --show")
-    add(_run, "plan data_dir --output --show")
+    add(_run, "plan data_dir --set --output --show")
     commands.add_parser("plans", help="List the plans.").set_defaults(command=None)
     return parser

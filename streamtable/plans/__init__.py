@@ -1,8 +1,10 @@
 """Ready-made runs of the jobs and reports, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the input datasets as ``<name>.parquet``. A plan that writes does so in a new
-namespace under ``spark.checkpoint.dir`` and returns what it stored. Times and periods are keyword
-arguments, whose defaults suit data that ends in early March 2024.
+namespace under ``spark.checkpoint.dir`` and returns what it stored. If it takes a ``home`` and is
+given one, it writes there instead and continues from its last run.
+
+Times and periods are keyword arguments, whose defaults suit data that ends in early March 2024.
 
 Beside most plans lies a ``.sql`` file that states the same result for DuckDB.
 """

@@ -14,9 +14,9 @@ from streamtable.sources.datasets import load
 from streamtable.sources.namespaces import Namespace
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Estimate active users per day, week and month from one small stored sketch per day."""
-    job = ActiveUserSketches(Namespace.fresh(spark, "active_users"))
+    job = ActiveUserSketches(Namespace.at(spark, home, "active_users"))
     job.add(load(spark, data_dir, "user_events"))
     return job.estimates()
 

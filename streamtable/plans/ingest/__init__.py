@@ -32,9 +32,9 @@ LIVE_USERS_PER_DAY = """
 """
 
 
-def ingest_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_users_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the user topic into the day-partitioned table whose rows live one day."""
-    namespace = Namespace.fresh(spark, "ingest_users")
+    namespace = Namespace.at(spark, home, "ingest_users")
     table = namespace.table("users", USERS, in_catalog=True)
     source = load_stream(spark, data_dir, "user_messages")
     ingest.start_user_ingest(
@@ -68,9 +68,11 @@ def resume_ingest_after_stop(
     return users.select(*POSITION, "username", "email", "created_at", "resumed")
 
 
-def ingest_users_checked_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_users_checked_stream(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Store valid user messages with their region, and quarantine the rest."""
-    job = CheckedIngest(Namespace.fresh(spark, "checked"), load(spark, data_dir, "post_codes"))
+    job = CheckedIngest(Namespace.at(spark, home, "checked"), load(spark, data_dir, "post_codes"))
     source = load_stream(spark, data_dir, "user_messages")
     job.start(source, clock=F.col("msg_timestamp")).awaitTermination()
     accepted = job.accepted.read().withColumn("status", F.lit("accepted"))
@@ -91,26 +93,30 @@ def ingest_progress_metrics(spark: SparkSession, data_dir: str, batches: int = 3
     return job.progress.read()
 
 
-def ingest_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_profiles_stream(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Stream the topic of typed profiles into a table keyed by UUID."""
-    namespace = Namespace.fresh(spark, "ingest_profiles")
+    namespace = Namespace.at(spark, home, "ingest_profiles")
     table = namespace.table("profiles", ingest.PROFILES, in_catalog=True)
     source = load_stream(spark, data_dir, "profile_messages")
     ingest.start_profile_ingest(source, table, namespace.checkpoint("profiles")).awaitTermination()
     return table.read()
 
 
-def unify_user_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def unify_user_topics_stream(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Stream the current and the older user topic into one table with a common schema."""
-    job = ingest.UnifiedIngest(Namespace.fresh(spark, "unify_topics"))
+    job = ingest.UnifiedIngest(Namespace.at(spark, home, "unify_topics"))
     topics = ("user_messages", "profile_messages")
     job.start({name: load_stream(spark, data_dir, name) for name in topics}).awaitTermination()
     return job.users.read().select("source_table", *POSITION, *ingest.UNIFIED_FIELDS, "created_at")
 
 
-def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_events_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream user events into a table in which repeated deliveries leave one row."""
-    namespace = Namespace.fresh(spark, "ingest_events")
+    namespace = Namespace.at(spark, home, "ingest_events")
     table = namespace.table("events", ingest.EVENTS, in_catalog=True)
     source = load_stream(spark, data_dir, "user_events")
     ingest.start_event_ingest(source, table, namespace.checkpoint("events")).awaitTermination()
@@ -119,9 +125,9 @@ def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().withColumns(shown).drop("event_data", "arrival_date")
 
 
-def enrich_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_events_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Add account attributes to events as they stream in, keeping events without an account."""
-    namespace = Namespace.fresh(spark, "enrich_events")
+    namespace = Namespace.at(spark, home, "enrich_events")
     table = namespace.table("enriched_events", ingest.ENRICHED_EVENTS)
     ingest.start_event_enrichment(
         load_stream(spark, data_dir, "user_events"),

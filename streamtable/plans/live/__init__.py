@@ -23,26 +23,26 @@ _LOAD_CUTS = (utc(2024, 2, 1), utc(2024, 2, 26))
 
 
 def dedupe_users_stream(
-    spark: SparkSession, data_dir: str, delay: timedelta = RESEND_DELAY
+    spark: SparkSession, data_dir: str, delay: timedelta = RESEND_DELAY, home: str | None = None
 ) -> DataFrame:
     """Drop re-sent user records that follow an earlier delivery within ``delay``."""
-    job = ResendFilter(Namespace.fresh(spark, "dedupe_users"), delay)
+    job = ResendFilter(Namespace.at(spark, home, "dedupe_users"), delay)
     job.start(load_stream(spark, data_dir, "user_messages")).awaitTermination()
     return job.read().drop("msg_value")
 
 
-def latest_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_profile_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep one current profile per email; a late, older message never overwrites a newer one."""
-    namespace = Namespace.fresh(spark, "latest_profiles")
+    namespace = Namespace.at(spark, home, "latest_profiles")
     table = namespace.keyed_table("profiles", LATEST_PROFILES)
     source = load_stream(spark, data_dir, "user_messages")
     start_latest_profiles(source, table, namespace.checkpoint("profiles")).awaitTermination()
     return table.read()
 
 
-def live_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_kpis_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep events, errors and revenue current in sliding windows; set untimely events aside."""
-    job = LiveKpis(Namespace.fresh(spark, "live_kpis"))
+    job = LiveKpis(Namespace.at(spark, home, "live_kpis"))
     job.start(load_stream(spark, data_dir, "user_events")).awaitTermination()
     return job.kpis.read()
 
@@ -59,9 +59,11 @@ def user_sessions_stream(spark: SparkSession, data_dir: str, batches: int = 3) -
     return job.read()
 
 
-def signup_activation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def signup_activation_stream(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Match the streams of sign-ups and purchases to see which new users buy within a day."""
-    job = SignupActivation(Namespace.fresh(spark, "activation"))
+    job = SignupActivation(Namespace.at(spark, home, "activation"))
     job.start(
         signups=load_stream(spark, data_dir, "user_events"),
         purchases=load_stream(spark, data_dir, "user_events"),
@@ -69,9 +71,11 @@ def signup_activation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def service_down_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_down_alerts_stream(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Record an alert when a service has been down for a minute, and record its recovery."""
-    job = OutageAlerts(Namespace.fresh(spark, "outages"))
+    job = OutageAlerts(Namespace.at(spark, home, "outages"))
     job.start(load_stream(spark, data_dir, "metric_samples")).awaitTermination()
     return job.read()
 
@@ -88,19 +92,21 @@ def refresh_dashboard_incrementally(
 
 
 def dedupe_events_watermarked(
-    spark: SparkSession, data_dir: str, delay: timedelta = HOUR
+    spark: SparkSession, data_dir: str, delay: timedelta = HOUR, home: str | None = None
 ) -> DataFrame:
     """Drop repeated deliveries of events, remembering each id only for ``delay``."""
-    namespace = Namespace.fresh(spark, "dedupe_events")
+    namespace = Namespace.at(spark, home, "dedupe_events")
     table = namespace.table("events", TableSpec(USER_EVENT))
     source, checkpoint = load_stream(spark, data_dir, "user_events"), namespace.checkpoint("events")
     start_event_dedupe(source, table, checkpoint, delay=delay).awaitTermination()
     return table.read().drop("event_data")
 
 
-def live_kpis_watermarked(spark: SparkSession, data_dir: str, delay: timedelta = HOUR) -> DataFrame:
+def live_kpis_watermarked(
+    spark: SparkSession, data_dir: str, delay: timedelta = HOUR, home: str | None = None
+) -> DataFrame:
     """Keep the sliding-window KPIs current from bounded state, closing windows after ``delay``."""
-    namespace = Namespace.fresh(spark, "watermarked_kpis")
+    namespace = Namespace.at(spark, home, "watermarked_kpis")
     table = namespace.keyed_table("kpis", KPIS)
     source, checkpoint = load_stream(spark, data_dir, "user_events"), namespace.checkpoint("kpis")
     start_window_kpis(source, table, checkpoint, delay=delay).awaitTermination()

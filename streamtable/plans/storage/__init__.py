@@ -177,9 +177,11 @@ def insert_users_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.users.read().drop("username", "registered_date", "picture")
 
 
-def load_unique_accounts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def load_unique_accounts(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, home: str | None = None
+) -> DataFrame:
     """Load accounts under unique emails and bounded lengths, and report what became of each."""
-    loader = AccountLoader(Namespace.fresh(spark, "accounts"))
+    loader = AccountLoader(Namespace.at(spark, home, "accounts"))
     loader.load(load(spark, data_dir, "user_accounts"), now)
     return loader.outcomes().select("user_id", "outcome", "email", "holder_id", "created_at")
 

@@ -16,6 +16,7 @@ _LAUNCH_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skewed joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",

@@ -1,5 +1,6 @@
 """A namespace is the folder in which one deployment keeps its tables, topics and progress."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,13 +23,19 @@ class Namespace:
         """An empty namespace in the session's shared folder."""
         return cls(spark, fresh_folder(spark, purpose))
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str | None, purpose: str) -> "Namespace":
+        """The namespace at ``path``, or a fresh one if there is no path."""
+        return cls(spark, path) if path else cls.fresh(spark, purpose)
+
     def location(self, name: str) -> str:
         """The folder of ``name``."""
         return f"{self.path}/{name}"
 
     def sql_name(self, name: str) -> str:
         """The catalog name of a table: its database is called after the namespace's folder."""
-        return f"{self.path.rstrip('/').rpartition('/')[2]}.{name}"
+        database = re.sub(r"[^A-Za-z0-9]", "_", self.path.rstrip("/").rpartition("/")[2])
+        return f"{database}.{name}"
 
     def table(self, name: str, spec: TableSpec, in_catalog: bool = False) -> Table:
         """A table of appended rows. With ``in_catalog``, SQL can read it by its ``sql_name``."""

@@ -3,14 +3,16 @@
 import pytest
 
 from streamtable.cli import main
+from streamtable.functions.times import HOUR
 from streamtable.jobs.user_table import USERS
 from streamtable.plans.index import all_plans
 from streamtable.sources.namespaces import Namespace
+from tests.building import NOON, message, write_dataset
 from tests.comparing import assert_rows, read_dataset, tuples
 
 
 def test_from_forms_to_sql_to_an_empty_table(spark, awkward_dir, tmp_path, capsys):
-    home, n_forms = str(tmp_path / "cli_app"), len(read_dataset(awkward_dir, "signup_forms"))
+    home, n_forms = str(tmp_path / "cli app"), len(read_dataset(awkward_dir, "signup_forms"))
     for _ in range(2):
         main(["publish", home, awkward_dir])
         main(["ingest", home, "--catalog"])
@@ -32,7 +34,7 @@ def test_an_archive_outlives_retention(spark, awkward_dir, tmp_path):
     sent = tuples(Namespace(spark, home).topic("signups").read())
     assert {row[1] for row in sent} == set(range(5))
     main(["archive", home, backups])
-    main(["trim", home, "--retention", "0"])
+    main(["trim", home, "--retention", "0s"])
     assert Namespace(spark, home).topic("signups").read().isEmpty()
     main(["restore", spare, backups])
     assert_rows(Namespace(spark, spare).topic("signups").read(), sent)
@@ -45,3 +47,16 @@ def test_plans_are_listed_and_run_by_name(spark, sample_dir, capsys):
     assert "needs_scaling" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["run", "no_such_plan", sample_dir])
+
+
+def test_a_plan_takes_arguments_and_continues_in_its_home(spark, tmp_path):
+    command = ["run", "dedupe_users_stream", str(tmp_path), "--set", f"home={tmp_path}/home"]
+    for offset in range(2):
+        delivery = message(offset, {"id": "a"}, NOON + offset * HOUR)
+        write_dataset(tmp_path, "user_messages", [delivery])
+        main([*command, "--set", "delay=1h", "--output", f"{tmp_path}/kept_{offset}"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/kept_1").select("msg_offset"), [(0,)])
+    assert (tmp_path / "home/checkpoints/kept_messages/commits/1").exists()
+    for assignment in ("delay=1", "speed=1"):
+        with pytest.raises(ValueError):
+            main([*command, "--set", assignment])

@@ -1,7 +1,7 @@
 """Streams across late rows, restarts and crashes."""
 
 from datetime import datetime, timedelta, timezone
-from unittest import mock
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -44,19 +44,12 @@ WRITES_PER_BATCH = {
 
 
 @pytest.fixture
-def restarting(namespace):
-    """Makes every run of a plan continue in the same namespace, like a restarted job."""
-    with mock.patch.object(Namespace, "fresh", return_value=namespace):
-        yield
-
-
-@pytest.fixture
-def after(spark, tmp_path, restarting):
+def after(spark, tmp_path, namespace):
     """Adds rows to a dataset, lets a plan catch up, and returns its table."""
 
     def run(plan, dataset, *rows):
         write_dataset(tmp_path, dataset, rows)
-        return plan(spark, str(tmp_path))
+        return plan(spark, str(tmp_path), home=namespace.path)
 
     return run
 
@@ -71,9 +64,10 @@ def survive_crashes(run, writes_per_batch):
 
 
 @pytest.mark.parametrize("plan", WRITES_PER_BATCH, ids=lambda plan: plan.__name__)
-def test_crashes_lose_and_repeat_nothing(spark, awkward_dir, restarting, configure, plan):
+def test_crashes_lose_and_repeat_nothing(spark, awkward_dir, namespace, configure, plan):
     configure(BATCH_BYTES_SETTING, 1)
-    result = survive_crashes(lambda: plan(spark, awkward_dir), WRITES_PER_BATCH[plan])
+    run = partial(plan, spark, awkward_dir, home=namespace.path)
+    result = survive_crashes(run, WRITES_PER_BATCH[plan])
     assert_matches_sql(result, equivalent_sql(plan), awkward_dir)
 
 
@@ -156,9 +150,9 @@ def test_undecodable_messages_keep_their_bytes(after, tmp_path, namespace):
     )
 
 
-def test_a_late_event_joins_two_stored_sessions(after, namespace):
-    def sessions(spark, data_dir):
-        job = LiveSessions(namespace)
+def test_a_late_event_joins_two_stored_sessions(after):
+    def sessions(spark, data_dir, home):
+        job = LiveSessions(Namespace(spark, home))
         job.start(load_stream(spark, data_dir, "user_events")).awaitTermination()
         return job.read().drop("user_id")
 
