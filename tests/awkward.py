@@ -10,8 +10,19 @@ import random
 from datetime import timedelta
 
 from streamtable.functions.times import DAY, HOUR, MINUTE, utc
+from streamtable.operators.joins import MAX_BROADCAST_BYTES_SETTING
+from streamtable.operators.skew import MIN_SLICE_ROWS_SETTING
+from streamtable.sources.datasets import BATCH_BYTES_SETTING
 from tests.building import event, message, write
 
+# Makes small input take the paths of large input: slices, salted joins, a batch per file.
+AS_IF_LARGE = {
+    MIN_SLICE_ROWS_SETTING: "2",
+    MAX_BROADCAST_BYTES_SETTING: "0",
+    BATCH_BYTES_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _TICK = timedelta(microseconds=1)
 _MILLISECOND = timedelta(milliseconds=1)
 _SECOND = timedelta(seconds=1)

@@ -5,12 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from streamtable.operators.joins import MAX_BROADCAST_BYTES_SETTING
-from streamtable.operators.skew import MIN_SLICE_ROWS_SETTING
 from streamtable.session import build_session
-from streamtable.sources.datasets import BATCH_BYTES_SETTING, DATASETS
+from streamtable.sources.datasets import DATASETS
 from streamtable.sources.namespaces import Namespace
-from tests.awkward import awkward_datasets
+from tests.awkward import AS_IF_LARGE, awkward_datasets
 from tests.building import write_dataset
 
 
@@ -51,11 +49,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small input take the paths of large input: slices, salted joins, many batches."""
-    configure(MIN_SLICE_ROWS_SETTING, 2)
-    configure(BATCH_BYTES_SETTING, 1)
-    configure(MAX_BROADCAST_BYTES_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture

@@ -1,17 +1,37 @@
 """Every plan that has an equivalent SQL statement gives exactly that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from streamtable.plans.index import all_plans, equivalent_sql
+from tests.awkward import AS_IF_LARGE
 from tests.comparing import assert_matches_sql, run_sql
 
 PLANS = {name: plan for name, plan in all_plans().items() if equivalent_sql(plan)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Runs the selected comparisons side by side, since each leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(kind, name):
+        session, plan = spark.newSession(), PLANS[name]
+        for setting, value in AS_IF_LARGE.items() if kind == "awkward" else ():
+            session.conf.set(setting, value)
+        assert_matches_sql(plan(session, folders[kind]), equivalent_sql(plan), folders[kind])
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    plan = PLANS[name]
-    assert_matches_sql(plan(spark, data_dir), equivalent_sql(plan), data_dir)
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+def test_plan_matches_its_sql(request, comparisons, kind, name):
+    comparisons[request.node].result()
 
 
 @pytest.mark.parametrize("name", PLANS)
