@@ -18,6 +18,10 @@ from streamtable.session import materialize
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
 
+# Texts that differ over n characters have about n * n / 2 remainders each. Beyond this n, a crowd
+# must be that much larger before they are cheaper than comparing.
+_TYPICAL_LENGTH = 24
+
 # Where a text may hold a segment of a partner that is `shorter` by 0 to 2 characters. The shift
 # is limited by the edits that fit before the segment and by those that fit after it.
 _PROBES = [
@@ -29,7 +33,7 @@ _PROBES = [
 ]
 
 
-def similar_pairs(items: DataFrame, crowd: int = 64) -> DataFrame:
+def similar_pairs(items: DataFrame, crowd: int = 128) -> DataFrame:
     """Every pair of items in one ``scope`` whose ``text`` is one or two edits apart.
 
     ``items`` has one row per scope and text. The result has the whole rows as structs ``a`` and
@@ -39,20 +43,18 @@ def similar_pairs(items: DataFrame, crowd: int = 64) -> DataFrame:
     shared = items.groupBy("scope").count().where(F.col("count") > 1).select("scope")
     texts = materialize(lookup(items, materialize(shared), ["scope"], "left_semi"))
     probes = _segment_keys(texts)
-    # A text of length n has about n * n / 2 remainders, so long texts are compared for longer.
-    common = materialize(
-        probes.where("is_own")
-        .groupBy("key")
-        .agg(F.count("*").alias("n"), F.max(F.length("text")).alias("length"))
-        .where(F.col("n") > F.greatest(F.lit(crowd), crowd * F.pow(F.col("length") / 24, 2)))
-        .select("key")
-    )
+    common = _common_keys(probes, crowd)
     if common.isEmpty():
         return _close_pairs(probes, probes.where("is_own"), texts.columns).distinct()
     rare = lookup(probes, common, ["key"], "left_anti")
-    crowded = lookup(probes, common, ["key"], "left_semi").select(*texts.columns).distinct()
-    remainders = _remainder_keys(crowded)
-    by_segment = _close_pairs(rare, rare.where("is_own"), texts.columns)
+    crowded = (
+        lookup(probes, common, ["key"], "inner")
+        .groupBy(*texts.columns)
+        .agg(F.min("head").alias("head"), F.min("tail").alias("tail"))
+    )
+    remainders = _remainder_keys(crowded, texts.columns)
+    # Planned together with the far larger join below, this one would be given too few tasks.
+    by_segment = materialize(_close_pairs(rare, rare.where("is_own"), texts.columns))
     return by_segment.unionByName(_close_pairs(remainders, remainders, texts.columns)).distinct()
 
 
@@ -71,21 +73,49 @@ def _segment_keys(texts: DataFrame) -> DataFrame:
     )
 
 
-def _remainder_keys(texts: DataFrame) -> DataFrame:
-    """Keys of all that is left of each text after deleting up to two characters."""
+def _common_keys(probes: DataFrame, crowd: int) -> DataFrame:
+    """Keys that too many texts own, with the lengths of their shared ``head`` and ``tail``."""
+    owners = probes.where("is_own").groupBy("key").agg(F.count("*").alias("n_owners"))
+    popular = materialize(owners.where(F.col("n_owners") > crowd))
+    if popular.isEmpty():
+        return popular
+
+    def shared_start(texts: Column) -> Column:
+        # Whatever the least and the greatest text start with, all between them do too.
+        least, greatest = F.min(texts), F.max(texts)
+        lengths = F.sequence(F.lit(0), F.length(least))
+        return F.array_max(F.filter(lengths, lambda n: F.left(least, n) == F.left(greatest, n)))
+
+    head = shared_start(F.col("text"))
+    tail = F.least(shared_start(F.reverse("text")), F.min(F.length("text")) - head)
+    varying = (F.col("longest") - F.col("head") - F.col("tail")) / _TYPICAL_LENGTH
+    return materialize(
+        lookup(probes, popular, ["key"], "inner")
+        .groupBy("key", "n_owners")
+        .agg(head.alias("head"), tail.alias("tail"), F.max(F.length("text")).alias("longest"))
+        .where(F.col("n_owners") > crowd * varying**2)
+        .select("key", "head", "tail")
+    )
+
+
+def _remainder_keys(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keys of what is left after deleting up to two characters between a text's head and tail."""
 
     def without(text: str, position: str) -> Column:
-        # A position past the end deletes nothing.
-        return F.overlay(text, F.lit(""), position, F.lit(1))
+        # The last position in the range stands for deleting nothing.
+        n_deleted = (F.col(position) <= F.length(text) - F.col("tail")).cast("int")
+        return F.overlay(text, F.lit(""), position, n_deleted)
+
+    def positions(text: str, start: Column) -> Column:
+        return F.explode(F.sequence(start, F.length(text) - F.col("tail") + 1))
 
-    past_end = F.length("text") + 1
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         texts.repartition(n_tasks, "scope", "text")
-        .withColumn("first", F.explode(F.sequence(F.lit(1), past_end)))
+        .withColumn("first", positions("text", F.col("head") + 1))
         .withColumn("shortened", without("text", "first"))
-        .withColumn("second", F.explode(F.sequence("first", past_end)))
-        .select(*texts.columns, F.xxhash64("scope", without("shortened", "second")).alias("key"))
+        .withColumn("second", positions("shortened", F.col("first")))
+        .select(*columns, F.xxhash64("scope", without("shortened", "second")).alias("key"))
         .distinct()
     )
 
@@ -93,13 +123,14 @@ def _remainder_keys(texts: DataFrame) -> DataFrame:
 def _close_pairs(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Measure the texts that share a key. Keys are hashes, so scopes are compared as well."""
     one, other = F.col("one.text"), F.col("other.text")
-    one_is_longer = F.struct(F.length(one), one) > F.struct(F.length(other), other)
+    excess = F.length(one) - F.length(other)
+    one_comes_last = (excess > 0) | ((excess == 0) & (one > other))
     items = [F.struct(*[f"{side}.{name}" for name in columns]) for side in ("one", "other")]
     # Spark's size estimates ignore that a text has many keys, and would allow a huge broadcast.
     return (
         left.alias("one")
         .join(right.hint("merge").alias("other"), ["key", "scope"])
-        .where(one_is_longer)
+        .where(one_comes_last)
         .select(
             F.when(one < other, items[0]).otherwise(items[1]).alias("a"),
             F.when(one < other, items[1]).otherwise(items[0]).alias("b"),

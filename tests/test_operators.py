@@ -177,6 +177,8 @@ def test_similar_pairs_are_all_found_by_either_method(spark, crowd):
             letters[at : at + rng.randrange(2)] = rng.choice(["", "é"])
         long.add("".join(letters))
     groups = {"hot": short, "long": long, "other": {"ab", "abb"}, "lone": {"ab"}}
+    groups["numbered"] = {f"test account {number} of the probe" for number in range(0, 300, 7)}
+    groups["repetitive"] = {"ab" * n + end for n in range(4, 12) for end in ("", "a", "b", "ba")}
     items = frame(spark, "scope string, text string", [(g, t) for g in groups for t in groups[g]])
     expected = [
         (group, one, other, distance)
