@@ -89,6 +89,16 @@ def _restore(spark: SparkSession, options: Options) -> None:
     archive.restore_topic(Table(spark, options.archive, archive.ARCHIVE), options.topic, topic)
 
 
+def _day(spark: SparkSession, options: Options) -> None:
+    """Read one day of the user table in ingest order."""
+    _deliver(user_table.read_day(_users(spark, options), options.day).orderBy("row_no"), options)
+
+
+def _find(spark: SparkSession, options: Options) -> None:
+    """Find stored users by ingest time: at START, or from START until before --end."""
+    _deliver(user_table.read_created(_users(spark, options), options.start, options.end), options)
+
+
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run SQL in which live_users names the live rows of the user table."""
     writes = _users(spark, options).read()
@@ -156,6 +166,8 @@ def _parser() -> argparse.ArgumentParser:
         "archive": dict(help="folder of the archive"),
         "plan": dict(choices=all_plans(), metavar="plan", help="a name that 'plans' lists"),
         "statement": dict(help="Spark SQL text"),
+        "start": dict(type=_instant, help="ISO-8601 time, by default in UTC"),
+        "day": dict(**day, help="UTC day"),
         "first_day": dict(**day, help="first UTC day to rebuild"),
         "last_day": dict(**day, help="last UTC day to rebuild"),
         "--topic": dict(default="signups", help="name of the topic (default: signups)"),
@@ -168,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         "--lifetime": dict(**span, default=ROW_LIFETIME, help="life of a row (default: 24h)"),
         "--retention": dict(**span, default=RETENTION, help="life of a message (default: 48h)"),
         "--whole-days": dict(**flag, help="drop only whole days; safe while the ingest runs"),
+        "--end": dict(type=_instant, metavar="TIME", help="ISO-8601 time, by default in UTC"),
         "--as-of": dict(type=_instant, metavar="TIME", help="ISO-8601, in UTC (default: now)"),
         "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a plan argument"),
         "--output": dict(help="write the whole result to this new Parquet folder"),
@@ -191,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_trim, "namespace --topic --as-of --retention --whole-days")
     add(_archive, "namespace archive --topic --kafka")
     add(_restore, "namespace archive --topic")
+    add(_day, "namespace day --catalog --output --show")
+    add(_find, "namespace start --end --catalog --output --show")
     add(_sql, "namespace statement --catalog --as-of --output --show")
     add(_run, "plan data_dir --set --output --show")
     commands.add_parser("plans", help="List the plans.").set_defaults(command=None)

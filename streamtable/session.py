@@ -12,10 +12,12 @@ from streamtable.sources.files import Folder
 _LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Streams plan many small queries, so the fixed cost of each one matters.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps a long-running job from filling the shared folder with intermediate results.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skewed joins.

@@ -6,8 +6,9 @@ from streamtable.cli import main
 from streamtable.functions.times import HOUR
 from streamtable.jobs.user_table import USERS
 from streamtable.plans.index import all_plans
+from streamtable.schemas import MESSAGE
 from streamtable.sources.namespaces import Namespace
-from tests.building import NOON, message, write_dataset
+from tests.building import NOON, frame, message, write_dataset
 from tests.comparing import assert_rows, read_dataset, tuples
 
 
@@ -28,6 +29,17 @@ def test_from_forms_to_sql_to_an_empty_table(spark, awkward_dir, tmp_path, capsy
     assert Namespace(spark, home).table("users", USERS).read().count() == 2 * n_forms
 
 
+def test_users_are_read_by_day_and_by_ingest_time(spark, namespace, tmp_path):
+    sent = [message(n, {}, NOON + (20 - 10 * n) * HOUR) for n in range(3)]
+    namespace.topic("signups").restore(frame(spark, MESSAGE, sent))
+    main(["ingest", namespace.path, "--send-time"])
+    main(["day", namespace.path, "2024-02-26", "--output", f"{tmp_path}/day"])
+    main(["find", namespace.path, "2024-02-27T09:00+01:00", "--output", f"{tmp_path}/found"])
+    day, found = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("day", "found"))
+    assert_rows(day.select("row_no", "msg_offset"), [(1, 2), (2, 1)])
+    assert_rows(found.select("msg_offset"), [(0,)])
+
+
 def test_an_archive_outlives_retention(spark, awkward_dir, tmp_path):
     home, spare, backups = (str(tmp_path / name) for name in ("home", "spare", "backups"))
     main(["publish", home, awkward_dir, "--partitions", "5"])
