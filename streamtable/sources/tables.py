@@ -12,7 +12,7 @@ started with.
 """
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -30,6 +30,8 @@ from streamtable.sources.manifests import Manifest, Manifests
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 
+Properties = dict[str, int]
+
 # Tables that a stream reads in every batch are compacted after this many writes to a partition.
 COMPACT_AFTER = 24
 
@@ -97,7 +99,7 @@ class Table:
         return self._manifests.latest().version
 
     @property
-    def properties(self) -> Mapping[str, int]:
+    def properties(self) -> Properties:
         """Values that writers published together with their rows."""
         return self._manifests.latest().properties
 
@@ -135,9 +137,9 @@ class Table:
         self,
         rows: DataFrame,
         batch: Batch | None = None,
-        properties: Mapping[str, int] | None = None,
+        update_properties: Callable[[Properties], Properties] = dict,
     ) -> Added:
-        """Add ``rows`` without a shuffle.
+        """Add ``rows`` without a shuffle, and update the properties in the same step.
 
         When a writer repeats its last ``batch``, nothing is written and the result is as before.
         """
@@ -145,7 +147,7 @@ class Table:
             folders = self._manifests.latest().batches[batch.writer]["folders"]
         else:
             folders = self._write(rows)
-            self._publish(folders, batch=batch, properties=properties)
+            self._publish(folders, batch=batch, update_properties=update_properties)
         return Added(set(map(_partition_of, folders)), lambda: self._scan(folders).drop("load"))
 
     def append_new(self, rows: DataFrame, batch: Batch | None = None) -> Added:
@@ -259,7 +261,7 @@ class Table:
         added: list[str],
         retired: Sequence[str] = (),
         batch: Batch | None = None,
-        properties: Mapping[str, int] | None = None,
+        update_properties: Callable[[Properties], Properties] = dict,
     ) -> None:
         done = {batch.writer: {"number": batch.number, "folders": added}} if batch else {}
 
@@ -271,7 +273,7 @@ class Table:
                 folders=sorted({*old.folders, *added} - set(retired)),
                 retired=[*self.retired_folders(), *retired] if retired else old.retired,
                 batches={**old.batches, **done},
-                properties={**old.properties, **(properties or {})},
+                properties=update_properties(old.properties),
             )
 
         self._manifests.advance(change)

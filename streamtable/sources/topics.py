@@ -11,7 +11,7 @@ from streamtable.functions.times import utc_date, utc_day
 from streamtable.operators.ordered import number_rows
 from streamtable.schemas import MESSAGE, POSITION
 from streamtable.sources.datasets import stream_files
-from streamtable.sources.tables import Table, TableSpec
+from streamtable.sources.tables import Properties, Table, TableSpec
 
 PARTITIONS = 3
 RETENTION = timedelta(hours=48)
@@ -21,10 +21,11 @@ _PRODUCER_TIME = 0
 
 
 class FolderTopic:
-    """A log of messages in one folder per day, created if absent. One producer writes at a time.
+    """A log of messages in one folder per day, created if absent.
 
     The next offset of each partition is published together with the messages, so offsets
-    continue without a scan, even after retention has emptied the topic.
+    continue without a scan, even after retention has emptied the topic. Of two producers that
+    publish at the same time, the later one fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = PARTITIONS):
@@ -75,14 +76,14 @@ class FolderTopic:
             }
         )
         sizes = messages.groupBy("msg_partition").count().collect()
-        self._append(numbered, {number: starts[number] + size for number, size in sizes})
+        self._append(numbered, stored, {number: starts[number] + size for number, size in sizes})
 
     def restore(self, messages: DataFrame) -> None:
         """Fill a new topic with existing messages, keeping their positions and bytes."""
         if self._log.version:
             raise ValueError(f"topic {self.name} has been written to already")
         ends = messages.groupBy("msg_partition").agg(F.max("msg_offset")).collect()
-        self._append(messages, {number: last + 1 for number, last in ends})
+        self._append(messages, {}, {number: last + 1 for number, last in ends})
 
     def trim(
         self, as_of: datetime, retention: timedelta = RETENTION, whole_days: bool = False
@@ -103,8 +104,11 @@ class FolderTopic:
             self._log.rewrite(lambda messages: messages.where(keep), days)
         return self._log.reclaim()
 
-    def _append(self, messages: DataFrame, next_offsets: dict[int, int]) -> None:
-        self._log.append(
-            messages.withColumn("msg_date", utc_date("msg_timestamp")),
-            properties={str(number): offset for number, offset in next_offsets.items()},
-        )
+    def _append(self, messages: DataFrame, seen: Properties, next_offsets: dict[int, int]) -> None:
+        def advance(current: Properties) -> Properties:
+            if current != seen:
+                raise RuntimeError(f"another producer took the same offsets of topic {self.name}")
+            return {**current, **{str(number): offset for number, offset in next_offsets.items()}}
+
+        dated = messages.withColumn("msg_date", utc_date("msg_timestamp"))
+        self._log.append(dated, update_properties=advance)

@@ -1,6 +1,7 @@
 """Topic folders and their archive."""
 
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from streamtable.jobs.archive import ARCHIVE, archive_topic, restore_topic
 from streamtable.jobs.user_table import USERS
 from streamtable.schemas import MESSAGE
 from streamtable.sources.datasets import load
+from streamtable.sources.tables import Table
 from streamtable.streaming.ingest import start_user_ingest
 from tests.building import NOON, frame, message
 from tests.comparing import assert_rows, data_files, tuples
@@ -36,6 +38,22 @@ def test_offsets_follow_the_given_order_and_continue_after_retention(spark, name
     assert offsets(reopened.read()) == [100, 101]
 
 
+def test_two_producers_never_store_the_same_offset(spark, namespace):
+    write = Table._write
+
+    def write_while_another_publishes(table, rows):
+        with mock.patch.object(Table, "_write", write):
+            namespace.topic("t", partitions=1).publish(spark.range(2), ["id"], order_by="id")
+        return write(table, rows)
+
+    topic = namespace.topic("t", partitions=1)
+    with mock.patch.object(Table, "_write", write_while_another_publishes):
+        with pytest.raises(RuntimeError, match="another producer"):
+            topic.publish(spark.range(3), ["id"], order_by="id")
+    topic.publish(spark.range(3), ["id"], order_by="id")
+    assert offsets(topic.read()) == [0, 1, 2, 3, 4]
+
+
 def test_publishing_continues_a_restored_topic_beyond_32_bits(spark, namespace):
     topic = namespace.topic("t", partitions=2)
     topic.restore(frame(spark, MESSAGE, [message(2**40, "{}")]))
