@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtable.operators.joins import lookup
+from streamtable.operators.joins import fits_broadcast, join_on, lookup
 from streamtable.session import fresh_folder
 
 
@@ -45,9 +45,11 @@ def _adopted_names(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, columns: Sequence[str], names: DataFrame) -> DataFrame:
+    # Measured once for all columns; most steps are small enough to skip the search for hot nodes.
+    join, table = (join_on, F.broadcast(names)) if fits_broadcast(names) else (lookup, names)
     for column in columns:
-        new_names = names.select(F.col("node").alias(column), F.col("component").alias("_new"))
-        rows = lookup(rows, new_names, [column])
+        new_names = table.select(F.col("node").alias(column), F.col("component").alias("_new"))
+        rows = join(rows, new_names, [column])
         rows = rows.withColumn(column, F.coalesce("_new", column)).drop("_new")
     return rows
 
