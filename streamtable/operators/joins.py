@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from streamtable.operators.skew import find_hot_keys
 from streamtable.session import materialize
@@ -13,12 +14,19 @@ MAX_BROADCAST_BYTES_SETTING = "spark.streamtable.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key. Null equals null.
 
     ``table`` is measured first, so materialize it if it is costly. A small one is broadcast and
     ``rows`` stay where they are. Otherwise both are shuffled and hot keys are salted: their rows
-    are dealt out by a hash of their content, and their row of ``table`` is repeated to match.
+    are dealt out by a hash of ``spread_by``, and their row of ``table`` is repeated to match.
+    ``spread_by`` defaults to every column that Spark can hash.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how)
@@ -26,8 +34,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if hot is None:
         return join_on(rows, table, on, how)
     slices = F.coalesce("_slices", F.lit(1))
+    content = spread_by or [field.name for field in rows.schema if _is_hashable(field.dataType)]
     rows, table = (join_on(side, F.broadcast(hot), on) for side in (rows, table))
-    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), slices))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*content), slices))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return join_on(rows, table.drop("_slices"), [*on, "_salt"], how).drop("_slices", "_salt")
 
@@ -55,3 +64,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= limit
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

@@ -71,3 +71,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, as Parquet: compressed, read by column, and with a true size."""
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
