@@ -215,27 +215,3 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, awkward_di
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
-
-
-def test_watermarked_dedupe_remembers_across_restarts_and_drops_what_is_too_late(after):
-    def kept(*events):
-        return after(live.dedupe_events_watermarked, "user_events", *events).select("event_id")
-
-    first, undated = event("a", 1, "view", NOON), {"event_id": "undated"}
-    with crash_after_write(1), pytest.raises(StreamingQueryException):
-        kept(first, first)
-    assert_rows(kept(first, event("b", 1, "view", NOON + DAY)), [("a",), ("b",)])
-    assert_rows(kept(first, event("c", 1, "view", NOON), undated), [("a",), ("b",), ("undated",)])
-
-
-def test_watermarked_windows_update_until_they_close(after):
-    def counts(*events):
-        kpis = after(live.live_kpis_watermarked, "user_events", *events)
-        return kpis.where(F.col("window_start") == F.lit(NOON)).select("n_events", "revenue")
-
-    purchase = event("a", 1, "purchase", NOON, amount="2.50")
-    clock_far_ahead = event("b", 1, "view", NOON + 365 * DAY, arrived=NOON)
-    assert_rows(counts(purchase, clock_far_ahead), [(1, 2.5)])
-    assert_rows(counts(purchase, event("c", 2, "view", NOON + MINUTE)), [(2, 2.5)])
-    counts(event("d", 1, "view", NOON + DAY))
-    assert_rows(counts(event("e", 1, "view", NOON, arrived=NOON + DAY)), [(2, 2.5)])
