@@ -11,7 +11,7 @@ to several automata that scan in turn, with the same result.
 
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import ahocorasick
 import numpy as np
@@ -66,7 +66,8 @@ def find_contamination(
     part_of = F.pmod(F.xxhash64("window", "item_id"), F.lit(n_parts))
 
     def scan(rows: DataFrame, part: int, earlier: DataFrame | None) -> DataFrame:
-        search, text = _scanner(windows.where(part_of == part)), or_empty(text_column).cast("binary")
+        search = _scanner(windows.where(part_of == part))
+        text = or_empty(text_column).cast("binary")
         if earlier is None:
             nothing = F.lit(None).cast("array<string>"), F.lit(None).cast(_SPANS)
             return with_fields(rows, search(text, *nothing))
@@ -94,7 +95,7 @@ def _windows(benchmark: DataFrame, columns: Sequence[str], id_column: str, width
     return worded.select(F.explode(windows).alias("window"), "item_id").distinct()
 
 
-def _scanner(windows: DataFrame):
+def _scanner(windows: DataFrame) -> Callable[..., Column]:
     """A column function from a text and its earlier findings to its findings with ``windows``."""
     entries = windows.groupBy("window").agg(F.collect_list("item_id")).toArrow()
     automaton = ahocorasick.Automaton()

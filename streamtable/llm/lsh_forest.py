@@ -1,6 +1,6 @@
 """An LSH forest: tries of MinHash signatures, each stored as its sorted list of labels.
 
-Two texts of similarity ``s`` share a prefix of ``d`` values in one tree with probability ``s ** d``.
+Two texts of similarity s share a prefix of d values in one tree with probability s ** d.
 In sorted order a node of the trie is a run of neighbours, so Spark's range sort builds all the
 tries, and a crowded node simply spans several tasks. Each text starts at its full label and
 shortens the prefix, until a pair at the threshold would be found with the target recall. Where the
@@ -52,7 +52,7 @@ class Forest:
         return map_texts(text, self._label, "array<struct<root: long, path: int>>")
 
     def nodes(self, labelled: DataFrame) -> DataFrame:
-        """The ``node`` at which each ``text_id`` stops in each tree. Most lone ones are left out."""
+        """The ``node`` at which each ``text_id`` stops in each tree, unless it is surely alone."""
         entries = labelled.select("text_id", F.inline("labels")).orderBy("root", "path", "text_id")
         return entries.mapInArrow(self._shorten, "node long, text_id long")
 

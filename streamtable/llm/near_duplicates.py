@@ -58,10 +58,12 @@ def drop_near_duplicates(
     """Keep one row of each class of ``jaccard_classes``: that with the least id, nulls last."""
     linked = _linked_texts(docs, forest, id_column, text_column, block_bytes)
     keyed = docs.select(
-        F.struct("*").alias("row"), F.col(id_column).alias("id"), digest(text_column).alias("digest")
+        F.struct("*").alias("row"),
+        F.col(id_column).alias("id"),
+        digest(text_column).alias("digest"),
     )
     judged = lookup(keyed, linked, ["digest"], spread_by=["id"])
-    is_keeper = (F.col("keeper.digest") == F.col("digest")) & F.col("keeper.id").eqNullSafe(keyed.id)
+    is_keeper = F.expr("keeper.digest = digest AND keeper.id <=> id")
     keepers = judged.where(is_keeper).dropDuplicates(["digest"])
     return judged.where(F.isnull("keeper")).unionByName(keepers).select("row.*")
 

@@ -117,7 +117,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents it is similar to."""
-    return jaccard_classes(load(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+    classes = jaccard_classes(load(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
 
 
 def _span_report(spans: str, base_kinds: Sequence[str]) -> list[Column]:

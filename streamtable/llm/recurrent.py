@@ -33,7 +33,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def forward(weights: Weights, inputs: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, Backward]:
+def forward(
+    weights: Weights, inputs: np.ndarray, filled: np.ndarray
+) -> tuple[np.ndarray, Backward]:
     """A logit for each window of ``inputs[time, feature, window]``, and the backward pass.
 
     ``filled[time, window]`` is false for padding. Given the loss's gradient by the logits, the

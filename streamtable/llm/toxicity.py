@@ -171,7 +171,7 @@ def _descend(
     pace: float,
     random: np.random.Generator,
 ) -> None:
-    """One step: RMSprop for the network, whose mean squares are ``energy``; plain for the tables."""
+    """One step: plain for the tables, and RMSprop, with mean squares ``energy``, for the rest."""
     vectors = model.embed(windows)
     drawn = _draw_windows(windows, model.logits(windows, vectors), random)
     words = windows.words[:, drawn]

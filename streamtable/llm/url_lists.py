@@ -18,7 +18,8 @@ from streamtable.session import saved
 # In rising precedence among entries of one rule and instant.
 ACTIONS = ("allow", "block", "remove")
 
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_SCHEME_AND_LOGIN = r"(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#]*@)?"
+_URL = rf"^\s*{_SCHEME_AND_LOGIN}(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 # Each length class is 16 times as wide as the one before.
 _BITS_PER_CLASS = 4
 _END_OF_TIME = 2**59
@@ -130,7 +131,8 @@ def _active_entries(probes: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("end", F.coalesce(F.unix_micros("valid_to"), F.lit(_END_OF_TIME)))
         .withColumn("cell_bits", cell_bits)
     )
-    shelves = filed.groupBy("rule").agg(F.collect_set(F.struct("list_name", "cell_bits")).alias("on"))
+    shelf = F.struct("list_name", "cell_bits")
+    shelves = filed.groupBy("rule").agg(F.collect_set(shelf).alias("on"))
     place = ["rule", "list_name", "cell_bits", "cell"]
     cells = (
         filed.withColumn("cell", F.explode(F.sequence(cell_of(start), cell_of(end - 1))))
