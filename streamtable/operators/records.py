@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamtable.functions.payloads import parse_object
 from streamtable.functions.times import date_parts
 from streamtable.schemas import Shape, text_columns
+from streamtable.session import JSON_SETTINGS, set_defaults
 
 
 def with_payload(rows: DataFrame, shape: Shape | str, source: str = "msg_value") -> DataFrame:
@@ -18,8 +19,7 @@ def with_payload(rows: DataFrame, shape: Shape | str, source: str = "msg_value")
     ``shape`` is as for ``parse_object``. The column comes from a generator, which filters are not
     pushed through, so each row is parsed once however often later steps use it.
     """
-    # A key repeated in a nested object is legal JSON, and only the session can say so.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_defaults(rows.sparkSession, JSON_SETTINGS)
     return rows.withColumn("payload", F.explode_outer(F.array(parse_object(F.col(source), shape))))
 
 
@@ -34,8 +34,12 @@ def decode_text(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def stamp(rows: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Add ``created_at`` from ``clock``, by default processing time, and its date parts."""
-    stamped = rows.withColumn("created_at", F.current_timestamp() if clock is None else clock)
+    """Add ``created_at`` from ``clock``, by default processing time, and its date parts.
+
+    Rows that a ``Feed`` delivered bring their processing time with them, as ``received_at``.
+    """
+    now = F.col("received_at") if "received_at" in rows.columns else F.current_timestamp()
+    stamped = rows.withColumn("created_at", now if clock is None else clock)
     return stamped.withColumns(date_parts("created_at"))
 
 

@@ -1,7 +1,9 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamtable.sources.files import Folder
 
+# A key repeated in a nested object is legal JSON, and only the session can say so.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Unlike Spark's default encoding of times, this one has statistics, so filters skip row groups.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _LAUNCH_SETTINGS = {
+    **JSON_SETTINGS,
+    **WRITE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +34,10 @@ _LAUNCH_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
+# How many threads are using each setting that ``preferring`` lent to a session.
+_borrowers: Counter[tuple[str, str]] = Counter()
+_lending = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,17 +49,31 @@ def build_session(
     return builder.config(map={**_LAUNCH_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use ``settings`` for the time being, except where the session's owner chose otherwise."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that the session lacks, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, until the last thread that asked for a setting is done with it."""
+    session = spark._jsparkSession.sessionUUID()
+    with _lending:
+        new = set_defaults(spark, settings)
+        lent = [(session, n) for n in settings if n in new or (session, n) in _borrowers]
+        _borrowers.update(lent)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _lending:
+            _borrowers.subtract(lent)
+            for _, name in lent:
+                if not _borrowers[session, name]:
+                    del _borrowers[session, name]
+                    spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
