@@ -1,6 +1,7 @@
 """Strict reading and writing of JSON payloads."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,16 @@ _STRICT = {
     "columnNameOfCorruptRecord": "~error",
 }
 
+# Drawn afresh in every process and never stored, so no payload can contain it.
+_MARK = f"~{uuid.uuid4().hex}"
+
+# A number that would change on its way through a double or a long, and all the text before it.
+_INTEGER = r"(?:-?[1-9]\d*+|0)(?![.eE\d])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})'
+_MAY_HOLD_FRACTION = r"[-.eE][-+]?\d++\s*+[,\]}]"
+
 
 def encode_object(names: Iterable[str]) -> Column:
     """The named columns as the UTF-8 bytes of one JSON object, nulls included."""
@@ -23,27 +34,68 @@ def parse_object(payload: Column, shape: Shape | str) -> Column:
     """Read text or bytes as exactly one UTF-8 JSON object; null if it is anything else.
 
     A shape gives a struct of those keys, and a single type gives a map of all keys. Use the type
-    ``string`` to take any value as text, and ``variant`` to inspect its JSON type later.
+    ``string`` to take any value as text, and ``variant`` to inspect its JSON type later. Taken as
+    text, a number keeps the very characters that it was written with.
 
     ``from_json`` alone ignores whatever follows the first value and makes a row of nulls from
-    broken input. So the payload is parsed inside a frame, followed by an end mark: it is one
-    whole object only if nothing failed and the mark is the very next value.
+    broken input. So the payload is parsed inside a frame, followed by an end mark that it cannot
+    forge: it is one whole object only if nothing failed and the mark is the very next value.
     """
-    if isinstance(shape, str):
-        item_type = f"map<string,{shape}>"
-    else:
-        item_type = f"struct<{ddl({**shape, '~end': 'string'})}>"
+    is_map = isinstance(shape, str)
+    item_type = f"map<string,{shape}>" if is_map else f"struct<{ddl({**shape, '~end': 'string'})}>"
+
+    def parse(text: Column) -> Column:
+        framed = F.concat(F.lit('{"~items":['), text, F.lit(f',{{"~end":"{_MARK}"}}]}}'))
+        frame = F.from_json(framed, f"`~items` array<{item_type}>, `~error` string", _STRICT)
+        return _once(frame, _unframed)
+
+    def parse_quoted(text: Column) -> Column:
+        def restored(item: Column) -> Column:
+            return F.when(item.isNotNull() & text.contains(_MARK), _unquoted(item, shape))
+
+        return _once(parse(text), lambda item: restored(item).otherwise(item))
+
     text = F.try_validate_utf8(payload.cast("string"))
-    framed = F.concat(F.lit('{"~items":['), text, F.lit(',{"~end":"~"}]}'))
-    parsed = F.from_json(framed, f"`~items` array<{item_type}>, `~error` string", _STRICT)
+    takes_text = shape == "string" if is_map else "string" in shape.values()
+    return _once(quote_fractions(text), parse_quoted) if takes_text else parse(text)
+
+
+def quote_fractions(json_text: Column) -> Column:
+    """Wrap fractions and exponents in marked strings, in which Spark leaves their digits alone."""
+
+    def quoted(text: Column) -> Column:
+        wrapped = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+        return F.when(text.rlike(_MAY_HOLD_FRACTION), wrapped).otherwise(text)
 
-    def unframe(frame: Column) -> Column:
-        items = frame["~items"]
-        ends_there = (F.size(items) == 2) & F.get(items, 1)["~end"].isNotNull()
-        return F.when(frame["~error"].isNull() & ends_there, F.get(items, 0))
+    return _once(json_text, quoted)
 
-    # Binding the frame to a lambda's argument keeps it from being parsed once per mention.
-    return F.get(F.transform(F.array(parsed), unframe), 0)
+
+def unquote_fractions(value_text: Column) -> Column:
+    """Undo ``quote_fractions`` in the text of a parsed value."""
+    return F.regexp_replace(value_text, f'"?{_MARK}"?', "")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    # Binding a value to a lambda's argument keeps it from being computed once per mention.
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _unframed(frame: Column) -> Column:
+    items = frame["~items"]
+    ends_there = (F.size(items) == 2) & (F.get(items, 1)["~end"].cast("string") == _MARK)
+    return F.when(frame["~error"].isNull() & ends_there, F.get(items, 0))
+
+
+def _unquoted(item: Column, shape: Shape | str) -> Column:
+    def field(name: str, kind: str) -> Column:
+        if kind == "variant":
+            return F.try_parse_json(unquote_fractions(F.to_json(item[name])))
+        return unquote_fractions(item[name])
+
+    if isinstance(shape, str):
+        return F.transform_values(item, lambda _key, value: unquote_fractions(value))
+    fields = {**shape, "~end": "string"}
+    return F.struct(*[field(name, kind).alias(name) for name, kind in fields.items()])
 
 
 def last_per_key(entries: Column) -> Column:

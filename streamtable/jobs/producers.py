@@ -1,10 +1,13 @@
 """Producers: user records from sign-up forms, invented users, and profiles from a web service."""
 
+from collections.abc import Sequence
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtable.functions.identifiers import Draws, stable_uuid
-from streamtable.functions.payloads import int_value
+from streamtable.functions.payloads import int_value, quote_fractions, unquote_fractions
 from streamtable.functions.text import joined
 from streamtable.functions.times import iso_text
 from streamtable.operators.records import with_payload
@@ -48,6 +51,13 @@ _SERVICE_PROFILE = """struct<
         city string, state string, country string, postcode string>>"""
 
 
+class Publisher(Protocol):
+    """A topic, or something that stands before one."""
+
+    def publish(self, records: DataFrame, fields: Sequence[str], order_by: str) -> None:
+        """Send the ``fields`` of each record as one message."""
+
+
 def signup_records(forms: DataFrame, id_space: str = "signup") -> DataFrame:
     """The ``form_id`` and user record of each form. A field with a null ingredient is null.
 
@@ -68,7 +78,7 @@ def signup_records(forms: DataFrame, id_space: str = "signup") -> DataFrame:
     return named.withColumns(fields).select("form_id", *RECORD_FIELDS)
 
 
-def publish_forms(forms: DataFrame, topic: Topic) -> None:
+def publish_forms(forms: DataFrame, topic: Publisher) -> None:
     """Publish one user message per sign-up form."""
     topic.publish(signup_records(forms), RECORD_FIELDS, order_by="form_id")
 
@@ -85,7 +95,7 @@ def invent_users(rows: DataFrame, row_id: str, registered_at: str, seed: int) ->
     return signup_records(forms, f"invented:{seed}").withColumnRenamed("form_id", row_id)
 
 
-def publish_invented_users(attempts: DataFrame, topic: Topic, seed: int) -> DataFrame:
+def publish_invented_users(attempts: DataFrame, topic: Publisher, seed: int) -> DataFrame:
     """Publish one made-up user per successful attempt of a producer, and return the records."""
     succeeded = attempts.where(F.col("run_state") == "success")
     users = invent_users(succeeded, "attempt_id", "scheduled_at", seed)
@@ -106,28 +116,32 @@ def flatten_replies(replies: DataFrame) -> DataFrame:
         .otherwise("no_results")
     )
     first = F.try_variant_get("payload.results", "$[0]", _SERVICE_PROFILE)
+    quoted = replies.withColumn("quoted_body", quote_fractions(F.col("body")))
     entries = (
-        with_payload(replies, {"results": "variant"}, source="body")
+        with_payload(quoted, {"results": "variant"}, source="quoted_body")
         .withColumn("outcome", outcome)
         .withColumn("entry", F.when(F.col("outcome") == "published", first))
     )
     entry, place = F.col("entry"), F.col("entry.location")
     street = joined(place["street"]["number"], " ", place["street"]["name"])
-    fields = {
+    texts = {
         "first_name": entry["name"]["first"],
         "last_name": entry["name"]["last"],
         "dob": entry["dob"]["date"],
-        "age": int_value(entry["dob"]["age"]),
         "nationality": entry["nat"],
         "picture": entry["picture"]["large"],
         "address": joined(street, ", ", place.city, ", ", place.state, ", ", place.country),
         "postcode": place["postcode"],
         **{name: entry[name] for name in ("gender", "email", "phone", "cell")},
     }
+    fields = {name: unquote_fractions(text) for name, text in texts.items()}
+    fields["age"] = int_value(entry["dob"]["age"])
     return entries.withColumns(fields).select(*replies.columns, "outcome", *PROFILE)
 
 
-def publish_profiles(replies: DataFrame, topic: Topic, failed: Table | None = None) -> DataFrame:
+def publish_profiles(
+    replies: DataFrame, topic: Publisher, failed: Table | None = None
+) -> DataFrame:
     """Publish the profile of each good reply, keep the others in ``failed``, and report on all.
 
     Without a table for them, a reply that has no profile is an error and nothing is published.

@@ -1,6 +1,14 @@
 """How a payload should be read, stated with Python's own JSON parser."""
 
 import json
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Fraction:
+    """A JSON number with a fraction or an exponent, as it was written."""
+
+    text: str
 
 
 def json_object(payload: bytes | str | None) -> dict | None:
@@ -11,7 +19,7 @@ def json_object(payload: bytes | str | None) -> dict | None:
 
     try:
         text = payload.decode() if isinstance(payload, bytes) else payload
-        value = json.loads(text, parse_constant=refuse)
+        value = json.loads(text, parse_constant=refuse, parse_float=Fraction)
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, dict) else None
@@ -19,6 +27,12 @@ def json_object(payload: bytes | str | None) -> dict | None:
 
 def as_text(value) -> str | None:
     """A string or null as it is, and any other value as compact JSON."""
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else _compact(value)
+
+
+def _compact(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(v)}" for key, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return value.text if isinstance(value, Fraction) else json.dumps(value, ensure_ascii=False)

@@ -3,16 +3,20 @@
 import json
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from streamtable.functions.payloads import encode_object, int_value, json_type, last_per_key
 from streamtable.operators.records import decode_text, with_payload
-from tests.building import frame
+from streamtable.plans import ingest, live, publishing, storage
+from tests.building import NOON, frame, message, write_dataset
 from tests.comparing import assert_rows, tuples
 from tests.decoding import as_text, json_object
 
+NUMBERS = ["12345678.5", "0.1234567890123456789012", "1e999", "1e3", "1.50", "-0", "[2E+1,-0.0]"]
+
 
 def corrupted_payloads():
     """A made-up message, cut off or damaged on purpose at every position."""
@@ -71,3 +75,46 @@ def test_the_last_of_a_repeated_key_counts_in_a_map(spark):
     messages = frame(spark, "msg_value string", [('{"a": 1, "b": 2, "a": null, "b": "x"}',)])
     entries = with_payload(messages, "string").select(F.explode(last_per_key(F.col("payload"))))
     assert tuples(entries) == [("a", None), ("b", "x")]
+
+
+def test_a_payload_cannot_forge_the_end_of_its_frame(spark):
+    # Made up for the test: each closes the frame itself and hides what follows.
+    forged = [f'{{"email":"a"}},{{"~end":{mark}}}]}} junk' for mark in ('"x"', '"~"', "1.5", "{}")]
+    messages = frame(spark, "msg_value string", zip(forged))
+    for shape in [{}, {"email": "string"}, {"email": "variant"}, "string", "variant"]:
+        assert with_payload(messages, shape).where(F.isnotnull("payload")).isEmpty()
+
+
+def test_a_fraction_is_text_only_where_text_is_asked_for(spark):
+    cases = [
+        ('{"a": 1.50, "b": 2.5}', "1.50", "number"),
+        ('{"a": "\\" 1.50,", "b": [0.5 , "x"]}', '" 1.50,', "array"),
+        ('{"b": null, "a" : {"k": 1e0}}', '{"k":1e0}', "null"),
+        *[(f'{{"b": 1, "a": {bad}}}', None, None) for bad in ("01.5", "1.", "+1.5", "1, 2.5: 3")],
+    ]
+    messages = frame(spark, "msg_value string", [case[:1] for case in cases])
+    parsed = with_payload(messages, {"a": "string", "b": "variant"})
+    assert_rows(parsed.select("msg_value", "payload.a", json_type(F.col("payload.b"))), cases)
+
+
+@pytest.mark.parametrize(
+    "plan, column",
+    [
+        (ingest.ingest_users_stream, "phone"),
+        (ingest.unify_user_topics_stream, "phone"),
+        (ingest.ingest_profiles_stream, "phone"),
+        (ingest.daily_signups_by_gender, "gender"),
+        (live.latest_profile_stream, "phone"),
+        (storage.shape_user_events, "data_value"),
+        (publishing.publish_api_profiles, "phone"),
+    ],
+)
+def test_numbers_keep_their_text(spark, tmp_path, plan, column):
+    records = list(enumerate(f'{{"email":"{n}","gender":{n},"phone": {n} }}' for n in NUMBERS))
+    for topic in ("user_messages", "profile_messages"):
+        write_dataset(tmp_path, topic, [message(*record) for record in records])
+    write_dataset(tmp_path, "events", [{"props": f'{{"k": {number}}}'} for number in NUMBERS])
+    reply = {"fetched_at": NOON, "http_status": 200}
+    replies = [{**reply, "response_id": n, "body": f'{{"results":[{r}]}}'} for n, r in records]
+    write_dataset(tmp_path, "profile_responses", replies)
+    assert_rows(plan(spark, str(tmp_path)).select(column).distinct(), zip(NUMBERS))
