@@ -4,7 +4,8 @@ Cut a text into three segments: two edits leave at least one of them intact and
 place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So only texts that share a segment are
 compared. Where a segment is so common that this would be quadratic, its texts are matched by what
 is left after deleting up to two characters (Bocek, Hunt and Stiller, "Fast Similarity Search in
-Large Dictionaries", 2007). That costs more per text, but brings only near neighbours together.
+Large Dictionaries", 2007). That costs more per text, but brings only near neighbours together. A
+crowd of texts too long for that is compared after all, in tiles that spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,9 @@ _SEGMENTS = MAX_EDITS + 1
 # must be that much larger before they are cheaper than comparing.
 _TYPICAL_LENGTH = 24
 
+# The side of a tile, in crowds.
+_CROWDS_PER_TILE = 4
+
 # Where a text may hold a segment of a partner that is `shorter` by 0 to 2 characters. The shift
 # is limited by the edits that fit before the segment and by those that fit after it.
 _PROBES = [
@@ -43,10 +47,12 @@ def similar_pairs(items: DataFrame, crowd: int = 128) -> DataFrame:
     shared = items.groupBy("scope").count().where(F.col("count") > 1).select("scope")
     texts = materialize(lookup(items, materialize(shared), ["scope"], "left_semi"))
     probes = _segment_keys(texts)
-    common = _common_keys(probes, crowd)
-    if common.isEmpty():
+    owners = probes.where("is_own").groupBy("key").agg(F.count("*").alias("n_owners"))
+    popular = materialize(owners.where(F.col("n_owners") > crowd))
+    if popular.isEmpty():
         return _close_pairs(probes, probes.where("is_own"), texts.columns).distinct()
-    rare = lookup(probes, common, ["key"], "left_anti")
+    common = _common_keys(probes, popular, crowd)
+    rest = lookup(lookup(probes, common, ["key"], "left_anti"), popular, ["key"])
     crowded = (
         lookup(probes, common, ["key"], "inner")
         .groupBy(*texts.columns)
@@ -54,7 +60,7 @@ def similar_pairs(items: DataFrame, crowd: int = 128) -> DataFrame:
     )
     remainders = _remainder_keys(crowded, texts.columns)
     # Planned together with the far larger join below, this one would be given too few tasks.
-    by_segment = materialize(_close_pairs(rare, rare.where("is_own"), texts.columns))
+    by_segment = materialize(_close_pairs(*_tiled(rest, _CROWDS_PER_TILE * crowd), texts.columns))
     return by_segment.unionByName(_close_pairs(remainders, remainders, texts.columns)).distinct()
 
 
@@ -73,12 +79,19 @@ def _segment_keys(texts: DataFrame) -> DataFrame:
     )
 
 
-def _common_keys(probes: DataFrame, crowd: int) -> DataFrame:
-    """Keys that too many texts own, with the lengths of their shared ``head`` and ``tail``."""
-    owners = probes.where("is_own").groupBy("key").agg(F.count("*").alias("n_owners"))
-    popular = materialize(owners.where(F.col("n_owners") > crowd))
-    if popular.isEmpty():
-        return popular
+def _tiled(probes: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
+    """The probes and the owners, under keys that cut a key's comparisons into square tiles."""
+    n_strips = F.coalesce(F.ceil(F.col("n_owners") / max(side, 1)), F.lit(1))
+    own, other = F.pmod(F.xxhash64("text"), n_strips), F.col("strip")
+    spread = probes.withColumn("strip", F.explode(F.sequence(F.lit(0), n_strips - 1)))
+    return (
+        spread.withColumn("key", F.xxhash64("key", own, other)),
+        spread.where("is_own").withColumn("key", F.xxhash64("key", other, own)),
+    )
+
+
+def _common_keys(probes: DataFrame, popular: DataFrame, crowd: int) -> DataFrame:
+    """Popular keys to match by remainders, with the lengths of their ``head`` and ``tail``."""
 
     def shared_start(texts: Column) -> Column:
         # Whatever the least and the greatest text start with, all between them do too.
