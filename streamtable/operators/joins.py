@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from streamtable.operators.sizes import whole_file_bytes
 from streamtable.operators.skew import find_hot_keys
 from streamtable.session import materialize
 
@@ -59,9 +60,14 @@ def with_total(counts: DataFrame, count: str, within: Sequence[str]) -> DataFram
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether ``table`` is small enough to send to every executor."""
+    """Whether ``table`` is small enough to send to every executor.
+
+    File sizes can say no without a scan. A yes is always measured.
+    """
     settings = table.sparkSession.conf
     limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    if whole_file_bytes(table) > limit:
+        return False
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= limit
 

@@ -6,7 +6,7 @@ one-row summary of every slice carries the result across the cuts.
 
 The cuts are estimated from a sample. They only decide how work is spread: any cuts give the same
 result. Their number is bounded, so they and the summaries are safe to broadcast. Input without
-a large group gets a plain window.
+a large group gets a plain window. The input is read twice at most: for the sample and for the work.
 """
 
 from collections.abc import Callable, Sequence
@@ -124,7 +124,7 @@ class OrderedGroups:
                 {"_is_cut": F.isnotnull("_cuts"), "_position": F.struct(*self.order)}
             )
             ranked = with_rank_in(located, "_cuts", "_position", self.cuts.most, "_slice")
-            rows = ranked.drop("_cuts", "_position")
+            rows = _shuffled_once(ranked.drop("_cuts", "_position"), self._unit)
         return replace(self, sliced=rows)
 
     @property
@@ -134,17 +134,21 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan. A later call may use the columns of an earlier one."""
-        unit = self.keys if self.cuts is None else [*self.keys, "_slice"]
+        unit = self._unit
         rows = self.sliced.withColumns(
             {n: scan.over(scan.value, _window(unit, self.order, scan)) for n, scan in scans.items()}
         )
         carried = dict.fromkeys(scans, F.lit(None))
         if self.cuts is not None:
-            rows = join_on(rows, F.broadcast(self._carried(scans)), unit)
+            rows = join_on(rows, F.broadcast(self._carried(scans)), [*self.keys, "_slice"])
             carried = {name: F.col("_carried")[name] for name in scans}
         combined = {n: scan.combine(F.col(n), carried[n]) for n, scan in scans.items()}
         return replace(self, sliced=rows.withColumns(combined).drop("_carried"))
 
+    @property
+    def _unit(self) -> Sequence[str]:
+        return self.keys if self.cuts is None else [*self.keys, "_is_cut", "_slice"]
+
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice, with what the group's other slices contribute to each scan."""
         position = F.struct(*self.order)
@@ -183,6 +187,17 @@ def _window(keys: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec
     return Window.partitionBy(*keys).orderBy(*map(F.desc if scan.backwards else F.asc, order))
 
 
+def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` so that the summaries and the windows all read that one shuffle.
+
+    Spark reuses a shuffle only if it is identical in each branch, but pushes each branch's filters
+    and choice of columns below it. It pushes nothing past a condition that it takes to be
+    nondeterministic, and this one is always true and names every column.
+    """
+    task = F.spark_partition_id()
+    return rows.repartition(*keys).where((task >= 0) | F.get(F.array(F.struct("*")), task).isNull())
+
+
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """The sorted cut positions of each large group, or None if no group is large."""
     sample = sample_slices(rows.select(*keys, F.struct(*order).alias("_cut")))

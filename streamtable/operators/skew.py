@@ -11,12 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtable.operators.sizes import input_bytes
 from streamtable.session import materialize
 
 # A group with fewer rows than this is not worth splitting.
 MIN_SLICE_ROWS_SETTING = "spark.streamtable.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 100_000
 
+# What a row takes in a file, roughly. Files too small for two slices are not even sampled.
+_STORED_ROW_BYTES = 32
+
 # Bounds the sample and all that is derived from it, whatever the size of the input.
 _MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 4
@@ -31,18 +35,25 @@ class SliceSample(NamedTuple):
 
 
 def sample_slices(rows: DataFrame) -> SliceSample | None:
-    """A sample of ``rows``, or None if they are too few for any group to matter."""
+    """A sample of ``rows``, or None if they are too few for any group to matter.
+
+    ``rows`` are read once, at the rate that the smallest slices call for. That sample also tells
+    how many they are, and is then thinned to its bounded size.
+    """
     settings = rows.sparkSession.conf
-    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    n_rows = rows.count()
-    slice_rows = max(
-        int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
-        math.ceil(n_rows / min(_SLICES_PER_PARTITION * n_partitions, _MAX_SLICES)),
-    )
-    if n_rows < 2 * slice_rows:
+    least_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    if input_bytes(rows) < 2 * least_rows * _STORED_ROW_BYTES:
+        return None
+    dense = min(_SAMPLES_PER_SLICE, least_rows)
+    drawn = materialize(rows.sample(fraction=dense / least_rows, seed=0))
+    n_drawn = drawn.count()
+    if n_drawn < 2 * dense:
         return None
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    return SliceSample(rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice)
+    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    n_slices = min(_SLICES_PER_PARTITION * n_partitions, _MAX_SLICES)
+    drawn_per_slice = max(dense, math.ceil(n_drawn / n_slices))
+    per_slice = min(_SAMPLES_PER_SLICE, drawn_per_slice)
+    return SliceSample(drawn.sample(fraction=per_slice / drawn_per_slice, seed=1), per_slice)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

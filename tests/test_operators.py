@@ -4,15 +4,18 @@ import itertools
 import random
 import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
+from contextlib import ExitStack
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from streamtable.operators import similarity
 from streamtable.operators.components import connected_components
-from streamtable.operators.joins import MAX_BROADCAST_BYTES_SETTING, join_on, lookup
+from streamtable.operators.joins import MAX_BROADCAST_BYTES_SETTING, fits_broadcast, join_on, lookup
 from streamtable.operators.medians import exact_median
 from streamtable.operators.ordered import OrderedGroups, max_before, min_after, previous, sum_before
 from streamtable.operators.sequences import with_trailing_sum
@@ -20,6 +23,8 @@ from streamtable.operators.similarity import similar_pairs
 from streamtable.operators.skew import MIN_SLICE_ROWS_SETTING
 from streamtable.plans import people
 from streamtable.reports.identity import PLACEHOLDER_PHONE
+from streamtable.session import preferring
+from streamtable.sources.datasets import load
 from tests.building import NOON, frame
 from tests.comparing import assert_rows, executed_plan, read_dataset, tuples
 
@@ -188,3 +193,52 @@ def test_similar_pairs_are_all_found_by_either_method(spark, crowd):
     ]
     pairs = similar_pairs(items, crowd)
     assert_rows(pairs.select("a.scope", "a.text", F.col("b.text").alias("b"), "distance"), expected)
+
+
+def test_a_crowd_of_long_names_is_compared_by_many_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    name = F.concat(F.repeat(F.lit("x"), 200), F.repeat(F.md5(F.col("id").cast("string")), 9))
+    items = spark.range(2000).select(F.lit("one address").alias("scope"), name.alias("text"))
+    comparisons, close_pairs = Counter(), similarity._close_pairs
+
+    def counting(left, right, columns):
+        sides = [side.groupBy("key").count() for side in (left, right)]
+        tasks = sides[0].join(sides[1].toDF("key", "others"), "key")
+        for task, n in tasks.selectExpr("pmod(hash(key), 32)", "count * others").collect():
+            comparisons[task] += n
+        return close_pairs(left.limit(0), right, columns)
+
+    with mock.patch.object(similarity, "_close_pairs", counting):
+        similar_pairs(items)
+    assert comparisons.total() >= 2000**2
+    assert max(comparisons.values()) < comparisons.total() / 3
+
+
+def test_rows_with_a_map_are_looked_up_alike_when_salted(spark, sample_dir, request):
+    events = load(spark, sample_dir, "user_events")
+    accounts = load(spark, sample_dir, "user_accounts").select("user_id", "email")
+
+    def joined():
+        found = lookup(events, accounts, ["user_id"])
+        return found.withColumn("event_data", F.to_json("event_data"))
+
+    broadcast = tuples(joined())
+    request.getfixturevalue("as_if_large")
+    assert "_salt" in executed_plan(joined())
+    assert_rows(joined(), broadcast)
+
+
+def test_large_files_are_refused_for_broadcast_without_a_scan(spark, sample_dir, configure):
+    configure(MAX_BROADCAST_BYTES_SETTING, 1000)
+    accounts = load(spark, sample_dir, "user_accounts")
+    assert not fits_broadcast(accounts.withColumn("unreadable", F.raise_error(F.lit("scanned"))))
+    assert fits_broadcast(accounts.select("nationality").distinct().limit(3))
+
+
+def test_a_lent_setting_lasts_until_its_last_user_is_done(spark):
+    first, second = (preferring(spark, {"spark.streamtable.lent": "1"}) for _ in range(2))
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("spark.streamtable.lent", None) == "1"
+    assert spark.conf.get("spark.streamtable.lent", None) is None
