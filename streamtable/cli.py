@@ -3,22 +3,25 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 from types import UnionType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtable.jobs import archive, producers, user_table
+from streamtable.functions.times import utc_day
+from streamtable.jobs import archive, feeds, producers, snapshots, user_table
+from streamtable.jobs.activity_store import ActivityStore
 from streamtable.operators.writes import ROW_LIFETIME
 from streamtable.plans.index import Plan, all_plans
 from streamtable.session import build_session
-from streamtable.sources.connectors import KafkaTopic, cassandra_table
+from streamtable.sources import connectors
 from streamtable.sources.datasets import load
 from streamtable.sources.namespaces import Namespace
 from streamtable.sources.tables import Table
 from streamtable.sources.topics import PARTITIONS, RETENTION
-from streamtable.streaming.ingest import start_user_ingest
+from streamtable.streaming.ingest import PROFILES, start_user_ingest
 
 Options = argparse.Namespace
 
@@ -38,16 +41,37 @@ def _publish(spark: SparkSession, options: Options) -> None:
     producers.publish_forms(load(spark, options.data_dir, "signup_forms"), _topic(spark, options))
 
 
+def _invent(spark: SparkSession, options: Options) -> None:
+    """Publish an invented user for each new successful attempt in DATA_DIR/task_runs.parquet."""
+    outbox = feeds.Outbox(Namespace(spark, options.namespace), _topic(spark, options))
+    attempts = load(spark, options.data_dir, "task_runs")
+    producers.publish_invented_users(attempts, outbox, options.seed)
+
+
+def _profiles(spark: SparkSession, options: Options) -> None:
+    """Publish the new replies in DATA_DIR/profile_responses.parquet, and ingest their topic."""
+    namespace, store = Namespace(spark, options.namespace), _store(options)
+    open_table = partial(store.table, spark) if store else namespace.table
+    replies = load(spark, options.data_dir, "profile_responses")
+    topic = _topic(spark, Options(**vars(options), topic="profiles"))
+    feeds.feed_profiles(replies, topic, open_table("typed_profiles", PROFILES), namespace)
+
+
+def _activity(spark: SparkSession, options: Options) -> None:
+    """Store DATA_DIR/user_events.parquet, continue the sessions, and show the daily dashboard."""
+    namespace = Namespace(spark, options.namespace)
+    store = _store(options) or connectors.FolderStore(namespace.location("store"))
+    job = ActivityStore(namespace, store)
+    job.run(load(spark, options.data_dir, "user_events"))
+    _deliver(job.dashboard.read(), options)
+
+
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Stream the topic into the user table, continuing where the last run stopped."""
-    if options.cassandra:
-        table = cassandra_table(spark, options.cassandra, user_table.USERS, options.lifetime)
-    else:
-        table = _users(spark, options)
-    stream_name = f"{options.topic}_to_{options.cassandra or 'users'}"
+    stream_name = f"{options.topic}_to_{'store' if _store(options) else 'users'}"
     start_user_ingest(
         _topic(spark, options).read_stream(),
-        table,
+        _stored_users(spark, options),
         Namespace(spark, options.namespace).checkpoint(stream_name),
         options.trigger,
         F.col("msg_timestamp") if options.send_time else None,
@@ -67,7 +91,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 
 def _purge(spark: SparkSession, options: Options) -> None:
-    """Rewrite the user table without its superseded and expired rows."""
+    """Take the superseded and expired rows out of the user table."""
     _list_retired(user_table.purge(_users(spark, options), options.as_of))
 
 
@@ -89,19 +113,34 @@ def _restore(spark: SparkSession, options: Options) -> None:
     archive.restore_topic(Table(spark, options.archive, archive.ARCHIVE), options.topic, topic)
 
 
+def _snapshot(spark: SparkSession, options: Options) -> None:
+    """Back up the user table's live rows of each past midnight that the archive lacks."""
+    backup = Table(spark, options.archive, snapshots.SNAPSHOTS)
+    writes = _stored_users(spark, options).read()
+    snapshots.take_snapshots(backup, writes, utc_day(options.as_of), options.lifetime)
+
+
+def _recover(spark: SparkSession, options: Options) -> None:
+    """Fill a new user table from the snapshot of one day."""
+    backup = Table(spark, options.archive, snapshots.SNAPSHOTS)
+    snapshots.restore_snapshot(backup, options.day, _users(spark, options))
+
+
 def _day(spark: SparkSession, options: Options) -> None:
     """Read one day of the user table in ingest order."""
-    _deliver(user_table.read_day(_users(spark, options), options.day).orderBy("row_no"), options)
+    users = _stored_users(spark, options)
+    _deliver(user_table.read_day(users, options.day).orderBy("row_no"), options)
 
 
 def _find(spark: SparkSession, options: Options) -> None:
     """Find stored users by ingest time: at START, or from START until before --end."""
-    _deliver(user_table.read_created(_users(spark, options), options.start, options.end), options)
+    users = _stored_users(spark, options)
+    _deliver(user_table.read_created(users, options.start, options.end), options)
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run SQL in which live_users names the live rows of the user table."""
-    writes = _users(spark, options).read()
+    writes = _stored_users(spark, options).read()
     _deliver(user_table.query_live_rows(writes, options.statement, options.as_of), options)
 
 
@@ -125,10 +164,22 @@ def _plan_argument(plan: Plan, assignment: str) -> tuple[str, object]:
 
 def _topic(spark: SparkSession, options: Options) -> producers.Topic:
     if options.kafka:
-        return KafkaTopic(spark, options.kafka, options.topic)
+        return connectors.KafkaTopic(spark, options.kafka, options.topic)
     return Namespace(spark, options.namespace).topic(options.topic, options.partitions)
 
 
+def _store(options: Options) -> connectors.Store | None:
+    if options.cassandra:
+        return connectors.CassandraStore(options.cassandra)
+    return connectors.FolderStore(options.store) if options.store else None
+
+
+def _stored_users(spark: SparkSession, options: Options) -> Table | connectors.ConnectorTable:
+    if store := _store(options):
+        return store.table(spark, "users", user_table.USERS, options.lifetime)
+    return _users(spark, options)
+
+
 def _users(spark: SparkSession, options: Options) -> Table:
     return Namespace(spark, options.namespace).table("users", user_table.USERS, options.catalog)
 
@@ -172,14 +223,16 @@ def _parser() -> argparse.ArgumentParser:
         "last_day": dict(**day, help="last UTC day to rebuild"),
         "--topic": dict(default="signups", help="name of the topic (default: signups)"),
         "--kafka": dict(metavar="SERVERS", help="use these brokers instead of a topic folder"),
-        "--cassandra": dict(metavar="KEYSPACE.TABLE", help="store the users in Cassandra"),
+        "--cassandra": dict(metavar="KEYSPACE", help="keep the table in this Cassandra keyspace"),
+        "--store": dict(metavar="FOLDER", help="keep the table in this stand-in for Cassandra"),
+        "--seed": dict(type=int, default=0, help="decides which users are invented (default: 0)"),
         "--partitions": dict(type=int, help=f"partitions to publish to (default: {PARTITIONS})"),
         "--catalog": dict(**flag, help="keep the user table registered in Spark's catalog"),
         "--trigger": dict(help="keep running at this interval, such as '30 seconds'"),
         "--send-time": dict(**flag, help="date rows by their send time, not processing time"),
-        "--lifetime": dict(**span, default=ROW_LIFETIME, help="life of a row (default: 24h)"),
+        "--lifetime": dict(**span, help="life of a row (default: 24h)"),
         "--retention": dict(**span, default=RETENTION, help="life of a message (default: 48h)"),
-        "--whole-days": dict(**flag, help="drop only whole days; safe while the ingest runs"),
+        "--whole-days": dict(**flag, help="drop only whole days, so that nothing is rewritten"),
         "--end": dict(type=_instant, metavar="TIME", help="ISO-8601 time, by default in UTC"),
         "--as-of": dict(type=_instant, metavar="TIME", help="ISO-8601, in UTC (default: now)"),
         "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a plan argument"),
@@ -194,19 +247,26 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__.lstrip("_"), help=summary, description=summary)
         for name in names.split():
             sub.add_argument(name, **arguments[name])
-        sub.set_defaults(command=command, partitions=PARTITIONS, as_of=datetime.now(timezone.utc))
+        now = datetime.now(timezone.utc)
+        sub.set_defaults(command=command, partitions=PARTITIONS, lifetime=ROW_LIFETIME, as_of=now)
 
+    stores = "--cassandra --store"
     add(_publish, "namespace data_dir --topic --kafka --partitions")
-    add(_ingest, "namespace --topic --kafka --cassandra --catalog --trigger --send-time --lifetime")
+    add(_invent, "namespace data_dir --topic --kafka --partitions --seed")
+    add(_profiles, f"namespace data_dir --kafka --partitions {stores}")
+    add(_activity, f"namespace data_dir {stores} --output --show")
+    add(_ingest, f"namespace --topic --kafka {stores} --catalog --trigger --send-time --lifetime")
     add(_merge, "namespace --topic --kafka --catalog")
     add(_backfill, "namespace first_day last_day --topic --kafka --catalog")
     add(_purge, "namespace --catalog --as-of")
     add(_trim, "namespace --topic --as-of --retention --whole-days")
     add(_archive, "namespace archive --topic --kafka")
     add(_restore, "namespace archive --topic")
-    add(_day, "namespace day --catalog --output --show")
-    add(_find, "namespace start --end --catalog --output --show")
-    add(_sql, "namespace statement --catalog --as-of --output --show")
+    add(_snapshot, f"namespace archive {stores} --catalog --as-of --lifetime")
+    add(_recover, "namespace archive day --catalog")
+    add(_day, f"namespace day {stores} --catalog --output --show")
+    add(_find, f"namespace start --end {stores} --catalog --output --show")
+    add(_sql, f"namespace statement {stores} --catalog --as-of --output --show")
     add(_run, "plan data_dir --set --output --show")
     commands.add_parser("plans", help="List the plans.").set_defaults(command=None)
     return parser

@@ -60,7 +60,7 @@ class DailyActivity:
             .agg(F.sum("n_events").alias("n_events"), F.count_distinct("user_id").alias("n_users"))
             .withColumn("refreshed_by", F.lit(load_no))
         )
-        self.summary.rewrite(lambda _outdated: self.summary.clustered(totals), days, load)
+        self.summary.rewrite(lambda _outdated: totals, days, load)
 
 
 class ActiveUserSketches:

@@ -16,6 +16,7 @@ from streamtable.operators.writes import (
     with_expiry,
 )
 from streamtable.schemas import DATE_PARTS, POSITION, USER_FIELDS, USER_KEY, USER_WRITE
+from streamtable.sources.connectors import ConnectorTable
 from streamtable.sources.tables import Partition, Table, TableSpec
 
 USERS = TableSpec({**USER_WRITE, "expires_at": "timestamp"}, USER_KEY, DATE_PARTS)
@@ -57,34 +58,43 @@ def backfill(table: Table, messages: DataFrame, first_day: date, last_day: date)
     start, last_start = (utc(day.year, day.month, day.day) for day in (first_day, last_day))
     replayed = messages.where(in_period("msg_timestamp", start, last_start + DAY))
     rows = user_rows(replayed, F.col("msg_timestamp"))
-    table.rewrite(lambda _discarded: rows, _days_between(table, first_day, last_day))
+    days = table.partitions_between(*_partitions(first_day, last_day))
+    table.rewrite(lambda _discarded: rows, days)
     return table.reclaim()
 
 
 def purge(table: Table, as_of: datetime, lifetime: timedelta | None = None) -> list[str]:
-    """Rewrite the table with its live rows only, which drops the days that have none.
+    """Leave only the live rows in the table. ``lifetime`` is as for ``live_rows``.
 
-    ``lifetime`` is as for ``live_rows``. The new files replace the old ones in one step, so an
-    interrupted purge changes nothing. Returns ``Table.reclaim()``.
+    Keys and times alone tell what has to be done. A day without a live row is dropped unread, one
+    with nothing to remove keeps its files, and only the others are rewritten. All of it takes
+    effect in one step, so an interrupted purge changes nothing. Returns ``Table.reclaim()``.
     """
-
-    def survivors(writes: DataFrame) -> DataFrame:
-        return table.clustered(live_rows(writes, as_of, lifetime)).sortWithinPartitions(*USER_KEY)
-
-    table.rewrite(survivors)
+    writes = with_expiry(table.read(), lifetime) if lifetime is not None else table.read()
+    is_unexpired = F.col("expires_at") > F.lit(as_of)
+    days = writes.groupBy(*DATE_PARTS).agg(F.count("*").alias("n"), F.bool_or(is_unexpired))
+    n_stored = {tuple(day): n for *day, n, may_live in days.collect() if may_live}
+    live = live_rows(table.read(n_stored), as_of, lifetime)
+    n_live = {tuple(day): n for *day, n in live.groupBy(*DATE_PARTS).count().collect()}
+    clean = {day for day, n in n_live.items() if n == n_stored[day]}
+    if changed := table.partitions() - clean:
+        survivors = table.clustered(live_rows(table.read(n_live.keys() - clean), as_of, lifetime))
+        table.rewrite(lambda _outdated: survivors.sortWithinPartitions(*USER_KEY), changed)
     return table.reclaim()
 
 
-def read_day(table: Table, day: date) -> DataFrame:
+def read_day(table: Table | ConnectorTable, day: date) -> DataFrame:
     """The current rows of one day's partition, numbered by ``row_no`` in ingest order."""
-    writes = table.read(_days_between(table, day, day))
+    writes = table.read_between(*_partitions(day, day))
     return number_rows(current_rows(writes), DATE_PARTS, ["created_at", *POSITION], like=writes)
 
 
-def read_created(table: Table, start: datetime, end: datetime | None = None) -> DataFrame:
+def read_created(
+    table: Table | ConnectorTable, start: datetime, end: datetime | None = None
+) -> DataFrame:
     """``rows_created`` on the stored table, reading only the days that the bounds imply."""
-    days = _days_between(table, utc_day(start), utc_day(end or start))
-    return rows_created(table.read(days), start, end)
+    writes = table.read_between(*_partitions(utc_day(start), utc_day(end or start)))
+    return rows_created(writes, start, end)
 
 
 def query_live_rows(
@@ -99,6 +109,5 @@ def query_live_rows(
     return writes.sparkSession.sql(sql)
 
 
-def _days_between(table: Table, first: date, last: date) -> set[Partition]:
-    low, high = (tuple(day.isoformat().split("-")) for day in (first, last))
-    return {partition for partition in table.partitions() if low <= partition <= high}
+def _partitions(*days: date) -> list[Partition]:
+    return [tuple(day.isoformat().split("-")) for day in days]

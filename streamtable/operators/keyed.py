@@ -26,10 +26,10 @@ def earliest_per_key(
 def latest_with_totals(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
-    """The last row of each key with aggregates over all its rows. Works on streams too."""
-    values = [name for name in rows.columns if name not in key]
+    """The last row of each key with aggregates over all its rows, which may replace columns."""
+    kept = [name for name in rows.columns if name not in totals]
     picked = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_row"),
+        F.max_by(F.struct(*[n for n in kept if n not in key]), F.struct(*order)).alias("_row"),
         *[aggregate.alias(name) for name, aggregate in totals.items()],
     )
-    return picked.select(*[n if n in key else f"_row.{n}" for n in rows.columns], *totals)
+    return picked.select(*[n if n in key else f"_row.{n}" for n in kept], *totals)

@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.functions.times import utc
+from streamtable.jobs.feeds import feed_invented_users, feed_profiles
 from streamtable.jobs.producers import publish_forms
 from streamtable.jobs.user_table import USERS, query_live_rows
 from streamtable.operators.records import stack
-from streamtable.schemas import DATE_PARTS, POSITION
+from streamtable.schemas import DATE_PARTS, POSITION, PROFILE, USER_FIELDS
+from streamtable.sources.connectors import FolderStore
 from streamtable.sources.datasets import load, load_stream
 from streamtable.sources.namespaces import Namespace
-from streamtable.sources.replay import deliver, even_cuts, split_by_arrival
 from streamtable.streaming import ingest
 from streamtable.streaming.checked_ingest import CheckedIngest
 from streamtable.streaming.monitored_ingest import MonitoredIngest
 from streamtable.streaming.recovery import restart_drill
 
 _DRILL_STOP = utc(2024, 3, 1)
+_FIRST_ATTEMPTS_END = utc(2024, 3, 3, 23)
+_FIRST_REPLIES_END = utc(2024, 2, 1)
 
 LIVE_USERS_PER_DAY = """
     SELECT to_date(split_part(registered_date, 'T', 1)) AS registered_on,
@@ -59,6 +62,40 @@ def publish_and_ingest_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_live_rows(table.read(), LIVE_USERS_PER_DAY, as_of=datetime.now(timezone.utc))
 
 
+def feed_and_query_external_store(
+    spark: SparkSession, data_dir: str, cut: datetime = _FIRST_ATTEMPTS_END, seed: int = 0
+) -> DataFrame:
+    """Feed invented users through a topic to a store in two runs, and query its live rows.
+
+    The first run sees the attempts before ``cut``, and the second all.
+    """
+    namespace = Namespace.fresh(spark, "feed_store")
+    store, attempts = FolderStore(namespace.location("store")), load(spark, data_dir, "task_runs")
+    earlier = attempts.where(F.col("scheduled_at") < F.lit(cut))
+    feed_invented_users(earlier, seed, namespace.topic("signups"), store, namespace)
+    between_runs = F.lit(datetime.now(timezone.utc))
+    users = feed_invented_users(attempts, seed, namespace.topic("signups"), store, namespace)
+    live = query_live_rows(users.read(), "SELECT * FROM live_users", datetime.now(timezone.utc))
+    run_no = F.when(F.col("created_at") > between_runs, 2).otherwise(1)
+    return live.select(*POSITION, run_no.alias("run_no"), *USER_FIELDS)
+
+
+def publish_and_ingest_profiles(
+    spark: SparkSession, data_dir: str, cut: datetime = _FIRST_REPLIES_END
+) -> DataFrame:
+    """Take profile replies through a topic to the typed table in two runs, each reply once.
+
+    The first run sees the replies before ``cut``, and the second all.
+    """
+    namespace = Namespace.fresh(spark, "feed_profiles")
+    topic, table = namespace.topic("profiles"), namespace.table("typed_profiles", ingest.PROFILES)
+    replies = load(spark, data_dir, "profile_responses")
+    feed_profiles(replies.where(F.col("fetched_at") < F.lit(cut)), topic, table, namespace)
+    run_no = F.when(F.col("version") > table.version, 2).otherwise(1)
+    feed_profiles(replies, topic, table, namespace)
+    return table.read_with_version().select("id", run_no.alias("run_no"), *PROFILE)
+
+
 def resume_ingest_after_stop(
     spark: SparkSession, data_dir: str, stop_at: datetime = _DRILL_STOP
 ) -> DataFrame:
@@ -81,15 +118,13 @@ def ingest_users_checked_stream(
     return both.select(*POSITION, "status", "email", "post_code", "region_name", "raw_bytes")
 
 
-def ingest_progress_metrics(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Ingest the user topic in several batches and record the offsets, rows and time of each."""
-    namespace = Namespace.fresh(spark, "ingest_progress")
-    job = MonitoredIngest(namespace)
-    messages = load(spark, data_dir, "user_messages")
-    cuts = even_cuts(messages, "msg_timestamp", batches)
-    pieces = split_by_arrival(messages, "msg_timestamp", cuts)
-    for source in deliver(pieces, namespace.location("topic")):
-        job.start(source, clock=F.col("msg_timestamp")).awaitTermination()
+def ingest_progress_metrics(
+    spark: SparkSession, data_dir: str, batches: int = 3, home: str | None = None
+) -> DataFrame:
+    """Ingest the user topic's files in batches, and record the offsets, rows and time of each."""
+    job = MonitoredIngest(Namespace.at(spark, home, "ingest_progress"))
+    source = load_stream(spark, data_dir, "user_messages", batches)
+    job.start(source, clock=F.col("msg_timestamp")).awaitTermination()
     return job.progress.read()
 
 

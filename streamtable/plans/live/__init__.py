@@ -1,19 +1,26 @@
 """Tables that are kept current batch by batch."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamtable.functions.times import utc
+from streamtable.functions.times import DAY, utc
+from streamtable.jobs.activity_store import ActivityStore
 from streamtable.jobs.dashboard import DailyActivity
+from streamtable.operators.records import stack
+from streamtable.schemas import POSITION
+from streamtable.sources.connectors import FolderStore
 from streamtable.sources.datasets import load, load_stream
+from streamtable.sources.files import Folder
 from streamtable.sources.namespaces import Namespace
-from streamtable.sources.replay import deliver, even_cuts, split_by_arrival
+from streamtable.sources.replay import split_by_arrival, stream_in_batches
 from streamtable.streaming.activation import SignupActivation
 from streamtable.streaming.kpis import LiveKpis
 from streamtable.streaming.outages import OutageAlerts
-from streamtable.streaming.profiles import LATEST_PROFILES, start_latest_profiles
+from streamtable.streaming.profiles import LatestProfiles
 from streamtable.streaming.sessions import RESEND_DELAY, LiveSessions, ResendFilter
 
 _LOAD_CUTS = (utc(2024, 2, 1), utc(2024, 2, 26))
@@ -31,10 +38,10 @@ def dedupe_users_stream(
 def latest_profile_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep one current profile per email; a late, older message never overwrites a newer one."""
     namespace = Namespace.at(spark, home, "latest_profiles")
-    table = namespace.keyed_table("profiles", LATEST_PROFILES)
+    profiles = LatestProfiles(spark, namespace.location("latest_profiles"))
     source = load_stream(spark, data_dir, "user_messages")
-    start_latest_profiles(source, table, namespace.checkpoint("profiles")).awaitTermination()
-    return table.read()
+    profiles.start(source, namespace.checkpoint("latest_profiles")).awaitTermination()
+    return profiles.read().drop(*POSITION)
 
 
 def live_kpis_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -44,15 +51,20 @@ def live_kpis_stream(spark: SparkSession, data_dir: str, home: str | None = None
     return job.kpis.read()
 
 
-def user_sessions_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def user_sessions_stream(
+    spark: SparkSession, data_dir: str, batches: int = 3, home: str | None = None
+) -> DataFrame:
     """Keep the session table current over several batches, repairing it for late events."""
-    namespace = Namespace.fresh(spark, "live_sessions")
+    namespace = Namespace.at(spark, home, "live_sessions")
+    dataset = Folder(spark, f"{data_dir}/user_events.parquet")
+    if dataset.is_file():
+        deliveries = load(spark, data_dir, "user_events").drop("event_data")
+        landing = namespace.location(f"deliveries/{uuid.uuid5(uuid.NAMESPACE_URL, dataset.path)}")
+        source = stream_in_batches(deliveries, "created_at", batches, landing)
+    else:
+        source = load_stream(spark, data_dir, "user_events", batches)
     job = LiveSessions(namespace)
-    deliveries = load(spark, data_dir, "user_events").drop("event_data")
-    cuts = even_cuts(deliveries, "created_at", batches)
-    pieces = split_by_arrival(deliveries, "created_at", cuts)
-    for source in deliver(pieces, namespace.location("deliveries")):
-        job.start(source).awaitTermination()
+    job.start(source).awaitTermination()
     return job.read()
 
 
@@ -78,11 +90,33 @@ def service_down_alerts_stream(
 
 
 def refresh_dashboard_incrementally(
-    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = _LOAD_CUTS
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = _LOAD_CUTS,
+    home: str | None = None,
+    first_load: int = 1,
 ) -> DataFrame:
-    """Refresh the daily activity summary load by load; ``cuts`` divide loads by arrival time."""
-    job = DailyActivity(Namespace.fresh(spark, "dashboard"))
+    """Refresh the daily activity summary load by load; ``cuts`` divide loads by arrival time.
+
+    Loads that ``home`` holds are skipped, so number those of later data on from ``first_load``.
+    """
+    job = DailyActivity(Namespace.at(spark, home, "dashboard"))
     loads = split_by_arrival(load(spark, data_dir, "user_events"), "created_at", cuts)
-    for load_no, deliveries in enumerate(loads, start=1):
+    for load_no, deliveries in enumerate(loads, start=first_load):
         job.refresh(load_no, deliveries)
     return job.summary.read()
+
+
+def maintain_activity_store(
+    spark: SparkSession, data_dir: str, cut: datetime = _LOAD_CUTS[-1], overlap: timedelta = DAY
+) -> DataFrame:
+    """Keep events, sessions and dashboard over two overlapping runs; show it after each."""
+    namespace = Namespace.fresh(spark, "activity_store")
+    deliveries, states = load(spark, data_dir, "user_events"), []
+    earlier, _ = split_by_arrival(deliveries, "created_at", [cut])
+    _, later = split_by_arrival(deliveries, "created_at", [cut - overlap])
+    for run_no, received in enumerate([earlier, later], start=1):
+        job = ActivityStore(namespace, FolderStore(namespace.location("store")))
+        job.run(received)
+        states.append(job.dashboard.read().select(F.lit(run_no).alias("run_no"), "*"))
+    return stack(states)

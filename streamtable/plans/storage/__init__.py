@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.functions.times import utc
-from streamtable.jobs import user_table
+from streamtable.jobs import snapshots, user_table
 from streamtable.jobs.accounts import AccountLoader
 from streamtable.jobs.bulk_insert import BulkInsert
 from streamtable.jobs.event_shaping import SHAPED_EVENTS, shape_events
 from streamtable.operators.keyed import latest_per_key
+from streamtable.operators.records import stack
 from streamtable.operators.writes import ROW_LIFETIME, current_rows, rows_created
 from streamtable.plans.periods import LOG_END, NOW
 from streamtable.reports import storage
@@ -128,6 +129,19 @@ def purge_expired_users(
     return table.read().select(*USER_KEY, *USER_FIELDS, "written_at")
 
 
+def snapshot_and_restore_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the live rows of every night, restore each to a new table, and list them all."""
+    namespace = Namespace.fresh(spark, "snapshots")
+    backup = namespace.table("snapshots", snapshots.SNAPSHOTS)
+    snapshots.take_snapshots(backup, load(spark, data_dir, "user_writes"))
+    restored = [backup.read([])]
+    for night in snapshots.snapshot_dates(backup):
+        table = namespace.table(f"users_{night}", user_table.USERS)
+        snapshots.restore_snapshot(backup, night, table)
+        restored.append(table.read().withColumn("snapshot_date", F.lit(night)))
+    return stack(restored).select("snapshot_date", *USER_KEY, *USER_FIELDS, "written_at")
+
+
 def merge_backlog_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's lost and pending messages into the user table, keeping its corrections."""
     existing = latest_per_key(load(spark, data_dir, "user_writes"), POSITION, ["written_at"])

@@ -52,11 +52,15 @@ class CatalogEntry:
     def set_folders(self, folders: Collection[str]) -> None:
         """Make the table consist of exactly these ``column=value/...`` folders."""
         listed = {row[0] for row in self._spark.sql(f"SHOW PARTITIONS {self._name}").collect()}
-        if missing := set(folders) - listed:
-            clauses = " ".join(map(_partition_clause, missing))
+        self.change_folders(set(folders) - listed, listed - set(folders))
+
+    def change_folders(self, added: Collection[str], retired: Collection[str]) -> None:
+        """Add some folders and take others out, without listing the rest."""
+        if added:
+            clauses = " ".join(map(_partition_clause, added))
             self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {clauses}")
-        if stale := listed - set(folders):
-            clauses = ", ".join(map(_partition_clause, stale))
+        if retired:
+            clauses = ", ".join(map(_partition_clause, retired))
             self._spark.sql(f"ALTER TABLE {self._name} DROP IF EXISTS {clauses}")
 
 

@@ -1,17 +1,24 @@
-"""Topics in Kafka and tables in Cassandra. Each needs its Spark connector on the class path."""
+"""Topics in Kafka, and tables in Cassandra or in a folder that stands in for it.
+
+Kafka and Cassandra need their Spark connectors on the class path.
+"""
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.functions.payloads import encode_object
+from streamtable.operators.keyed import latest_per_key
+from streamtable.operators.records import conform
 from streamtable.schemas import MESSAGE, ddl
 from streamtable.session import preferring
-from streamtable.sources.tables import Batch, TableSpec
+from streamtable.sources.files import Folder
+from streamtable.sources.tables import Batch, Partition, TableSpec
 
 # The message columns under the names that Spark's Kafka source gives them.
 _KAFKA_COLUMNS = {
@@ -56,8 +63,13 @@ class KafkaTopic:
         """A stream that starts at the earliest offset, unless its checkpoint says otherwise."""
         return from_kafka_rows(self.spark.readStream.load(format="kafka", **self._read_options()))
 
-    def publish(self, records: DataFrame, fields: Sequence[str], order_by: str) -> None:
-        """Send each record as one unkeyed JSON message; raise unless all are acknowledged."""
+    def publish(
+        self, records: DataFrame, fields: Sequence[str], order_by: str, batch: Batch | None = None
+    ) -> None:
+        """Send each record as one unkeyed JSON message; raise unless all are acknowledged.
+
+        The broker cannot recognise a repeated ``batch``, which is therefore sent again.
+        """
         values = records.sortWithinPartitions(order_by).select(encode_object(fields).alias("value"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         values.write.save(format="kafka", mode="append", **options)
@@ -75,39 +87,119 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class ConnectorTable:
-    """An existing table in a store that upserts by key, so that a replayed batch is harmless."""
+    """An existing table in a store that upserts by key, so that a replayed batch is harmless.
+
+    With ``buckets``, the store also has a ``bucket`` column that spreads each partition over that
+    many of its own.
+    """
 
+    spark: SparkSession
     data_source: str
-    columns: Sequence[str]
+    spec: TableSpec
     options: Mapping[str, str]
+    buckets: int = 0
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Write the table's columns of ``rows``."""
-        writer = rows.select(*self.columns).write
-        writer.save(format=self.data_source, mode="append", **self.options)
+        """Upsert the table's columns of ``rows``."""
+        rows = conform(rows, self.spec.columns)
+        if self.buckets:
+            rows = rows.withColumn("bucket", F.pmod(F.hash(*self.spec.key), F.lit(self.buckets)))
+        self._save(rows)
+
+    def append_new(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Like ``append``: to this store, a copy of a row changes nothing."""
+        self.append(rows.dropDuplicates(list(self.spec.key)), batch)
 
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        rows = self._load()
+        if self.buckets:
+            # A store can go straight to a partition only if a filter names all parts of its key.
+            rows = rows.where(F.col("bucket").isin(list(range(self.buckets))))
+        return rows.select(*self.spec.columns)
+
+    def read_between(self, low: Partition, high: Partition) -> DataFrame:
+        """The rows of the partitions from ``low`` through ``high``."""
+        rows, names = self.read(), self.spec.partition_by
+        for name, value, _ in takewhile(lambda part: part[1] == part[2], zip(names, low, high)):
+            rows = rows.where(F.col(name) == value)
+        values = F.array(*[F.col(name).cast("string") for name in names])
+        return rows.where(values.between(F.lit(list(low)), F.lit(list(high))))
+
+    def _save(self, rows: DataFrame) -> None:
+        rows.write.save(format=self.data_source, mode="append", **self.options)
 
-def cassandra_table(
-    spark: SparkSession, name: str, spec: TableSpec, lifetime: timedelta, replicas: int = 1
-) -> ConnectorTable:
-    """The Cassandra table ``keyspace.table``, created with its keyspace if absent.
+    def _load(self) -> DataFrame:
+        return self.spark.read.load(format=self.data_source, **self.options)
+
+
+@dataclass(frozen=True)
+class CassandraStore:
+    """A keyspace on the hosts that the session names in ``spark.cassandra.connection.host``.
 
-    The store itself expires each row after ``lifetime``. The session names the hosts in
-    ``spark.cassandra.connection.host``.
+    Where a key starts with the day, a day is spread over ``buckets`` partitions. That number must
+    not change for a table.
     """
-    if not re.fullmatch(r"\w+\.\w+", name):
-        raise ValueError(f"{name!r} is not of the form keyspace.table")
-    keyspace, table = name.split(".")
-    clustering = ",".join(f"{column}.asc" for column in spec.key if column not in spec.partition_by)
-    with preferring(spark, _CASSANDRA_CATALOG):
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS cassandra.{keyspace} "
-            f"WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{replicas}')"
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS cassandra.{name} ({ddl(spec.columns)}) USING cassandra "
-            f"PARTITIONED BY ({', '.join(spec.partition_by)}) "
-            f"TBLPROPERTIES (clustering_key = '{clustering}')"
-        )
-    options = {"keyspace": keyspace, "table": table, "ttl": str(int(lifetime.total_seconds()))}
-    return ConnectorTable("org.apache.spark.sql.cassandra", list(spec.columns), options)
+
+    keyspace: str
+    replicas: int = 1
+    buckets: int = 256
+
+    def table(
+        self, spark: SparkSession, name: str, spec: TableSpec, lifetime: timedelta | None = None
+    ) -> ConnectorTable:
+        """The table, created with its keyspace if absent. Rows expire after ``lifetime``."""
+        full_name = f"{self.keyspace}.{name}"
+        if not re.fullmatch(r"\w+\.\w+", full_name):
+            raise ValueError(f"{full_name!r} is not of the form keyspace.table")
+        definition = f"({ddl(spec.columns)}) USING cassandra PARTITIONED BY ({', '.join(spec.key)})"
+        buckets = self.buckets if set() < set(spec.partition_by) < set(spec.key) else 0
+        if buckets:
+            clustering = ",".join(f"{n}.asc" for n in spec.key if n not in spec.partition_by)
+            definition = (
+                f"({ddl(spec.columns)}, bucket int) USING cassandra "
+                f"PARTITIONED BY ({', '.join(spec.partition_by)}, bucket) "
+                f"TBLPROPERTIES (clustering_key = '{clustering}')"
+            )
+        with preferring(spark, _CASSANDRA_CATALOG):
+            spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS cassandra.{self.keyspace} WITH DBPROPERTIES "
+                f"(class = 'SimpleStrategy', replication_factor = '{self.replicas}')"
+            )
+            spark.sql(f"CREATE TABLE IF NOT EXISTS cassandra.{full_name} {definition}")
+        options = {"keyspace": self.keyspace, "table": name}
+        if lifetime:
+            options["ttl"] = str(int(lifetime.total_seconds()))
+        return ConnectorTable(spark, "org.apache.spark.sql.cassandra", spec, options, buckets)
+
+
+@dataclass(frozen=True)
+class FolderStore:
+    """Parquet folders that stand in for an external store where there is none."""
+
+    path: str
+
+    def table(
+        self, spark: SparkSession, name: str, spec: TableSpec, lifetime: timedelta | None = None
+    ) -> ConnectorTable:
+        """The table, created if absent. Expired rows stay, and are for readers to skip."""
+        folder, layout = Folder(spark, f"{self.path}/{name}"), ddl(spec.columns)
+        if not folder.create_text("_layout", layout) and folder.read_text("_layout") != layout:
+            raise ValueError(f"{folder.path} holds a table of another layout")
+        return _FolderTable(spark, "parquet", spec, {"path": folder.path})
+
+
+class _FolderTable(ConnectorTable):
+    """Files can only be added to, so the last write of each key is chosen when they are read."""
+
+    def _save(self, rows: DataFrame) -> None:
+        writer = rows.withColumn("stored_at", F.current_timestamp()).write.mode("append")
+        writer.partitionBy(*self.spec.partition_by).save(format=self.data_source, **self.options)
+
+    def _load(self) -> DataFrame:
+        schema = ddl({**self.spec.columns, "stored_at": "timestamp"})
+        writes = self.spark.read.load(format=self.data_source, schema=schema, **self.options)
+        return latest_per_key(writes, self.spec.key, ["stored_at"])
+
+
+Store = CassandraStore | FolderStore

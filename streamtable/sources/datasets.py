@@ -31,24 +31,29 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(DATASETS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset as a stream, from its first row.
+def load_stream(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
+    """Read a dataset as a stream, from its first row. ``batches`` is as for ``stream_files``.
 
     Raises if its files lack a column, which the stream would otherwise consume as nulls.
     """
     path, shape = f"{data_dir}/{name}.parquet", DATASETS[name]
-    stream = stream_files(spark, path, shape)
+    stream = stream_files(spark, path, shape, batches)
     if missing := set(shape) - set(_columns_in(spark, path) or shape):
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     return stream
 
 
-def stream_files(spark: SparkSession, path: str, shape: Shape) -> DataFrame:
-    """Stream a Parquet file, or a folder and every file that later appears in it."""
+def stream_files(spark: SparkSession, path: str, shape: Shape, batches: int = 1) -> DataFrame:
+    """Stream a Parquet file, or a folder and every file that later appears in it.
+
+    The files that are there now come in ``batches`` or more, if they are that many.
+    """
     source = Folder(spark, path)
     if not source.exists():
         raise FileNotFoundError(f"nothing to stream at {path}")
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+    if batches > 1:
+        batch_bytes = min(batch_bytes, source.size() // batches + 1)
     reader = spark.readStream.schema(ddl(shape)).option("maxBytesPerTrigger", batch_bytes)
     if source.is_file():
         # The file source refuses the path of a single file, but takes a glob that matches it.

@@ -24,6 +24,10 @@ class Folder:
         """Whether the location turns out to be a single file."""
         return self._fs.getFileStatus(self._child("")).isFile()
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, in ascending order."""
         return [self._name(status) for status in self._fs.globStatus(self._child(pattern)) or []]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtable.operators.keyed import latest_per_key
 from streamtable.schemas import Shape
-from streamtable.sources.tables import COMPACT_AFTER, Batch, Partition, Table, TableSpec
+from streamtable.sources.tables import COMPACT_AFTER, Added, Batch, Partition, Table, TableSpec
 
 
 class KeyedTable(Table):
@@ -20,8 +20,7 @@ class KeyedTable(Table):
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, compact_after: int = COMPACT_AFTER
     ):
-        super().__init__(spark, path, spec)
-        self._compact_after = compact_after
+        super().__init__(spark, path, spec, compact_after=compact_after)
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, replacing: DataFrame | None = None
@@ -30,9 +29,13 @@ class KeyedTable(Table):
         changes = rows.select(*self.spec.columns).withColumn("deleted", F.lit(False))
         if replacing is not None:
             changes = changes.unionByName(replacing.withColumn("deleted", F.lit(True)))
-        self.append(self.clustered(changes) if self.spec.partition_by else changes, batch)
+        self.apply(changes, batch)
         self.compact(self._compact_after)
 
+    def apply(self, changes: DataFrame, batch: Batch | None = None) -> Added:
+        """Like ``upsert``, for rows that say themselves whether they are ``deleted``."""
+        return self.append(self.clustered(changes) if self.spec.partition_by else changes, batch)
+
     def read_matching(
         self, wanted: DataFrame, partitions: Collection[Partition] | None = None
     ) -> DataFrame:
@@ -44,10 +47,12 @@ class KeyedTable(Table):
     def _stored_columns(self) -> Shape:
         return {**self.spec.columns, "deleted": "boolean"}
 
-    def _visible(self, stored: DataFrame) -> DataFrame:
+    def _merged(self, stored: DataFrame) -> DataFrame:
         # Within one write a row beats the deletion of its key.
-        latest = latest_per_key(stored, self.spec.key, ["load", ~F.col("deleted")])
-        return latest.where(~F.col("deleted")).select(*self.spec.columns)
+        return latest_per_key(stored, self.spec.key, ["load", ~F.col("deleted")])
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return self._merged(stored).where(~F.col("deleted")).select(*self.spec.columns)
 
     def _write(self, rows: DataFrame) -> list[str]:
         marked = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))

@@ -1,7 +1,6 @@
 """The small numbered files that say which Parquet folders make up a table."""
 
 import json
-from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
 from streamtable.sources.files import Folder
@@ -37,12 +36,10 @@ class Manifests:
             self._known = self._load(name)
         return self._known
 
-    def advance(self, change: Callable[[Manifest], Manifest]) -> None:
-        """Add ``change(latest)`` as the next version, again if another job gets in first."""
-        while True:
-            old = self.latest()
-            if self._save(replace(change(old), version=old.version + 1)):
-                return
+    def advance(self, changed: Manifest) -> None:
+        """Add ``changed`` as the version after its own. Raises if that version exists."""
+        if not self._save(replace(changed, version=changed.version + 1)):
+            raise RuntimeError(f"another job wrote to {self._root.path} meanwhile")
 
     def _load(self, name: str) -> Manifest:
         return Manifest(**json.loads(self._root.read_text(name)))

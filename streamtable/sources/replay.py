@@ -1,20 +1,21 @@
 """Replay stored history piece by piece, to run an incremental job as it would have run live."""
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtable.functions.times import EPOCH
 from streamtable.sources.datasets import stream_files
+from streamtable.sources.files import Folder
 
 
-def even_cuts(rows: DataFrame, arrival: str, pieces: int) -> list[datetime]:
-    """Arrival times that divide ``rows`` into ``pieces`` of about equal size."""
-    times = rows.select(F.unix_seconds(arrival).alias("second"))
-    seconds = times.approxQuantile("second", [i / pieces for i in range(1, pieces)], 0.01)
-    return [EPOCH + timedelta(seconds=second) for second in sorted(set(seconds))]
+def stream_in_batches(rows: DataFrame, arrival: str, batches: int, landing: str) -> DataFrame:
+    """Stream ``rows`` in ``batches`` by arrival, from a copy written once to ``landing``."""
+    spark = rows.sparkSession
+    if not Folder(spark, landing).exists("_SUCCESS"):
+        rows.repartitionByRange(batches, arrival).write.mode("append").parquet(landing)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(landing)
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, cuts: Sequence[datetime]) -> list[DataFrame]:

@@ -8,10 +8,10 @@ is then published by one small manifest file that lists the table's current fold
     users/_manifest/0000000001.json
 
 A job that dies before publishing has changed nothing, and a reader keeps the folders it
-started with.
+started with. A table has one writer at a time: a write fails if the table changed under it.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from streamtable.operators.joins import fits_broadcast
 from streamtable.schemas import Shape, ddl
-from streamtable.session import preferring
+from streamtable.session import WRITE_SETTINGS, preferring
 from streamtable.sources.catalog import CatalogEntry
 from streamtable.sources.files import Folder
 from streamtable.sources.manifests import Manifest, Manifests
@@ -32,21 +32,24 @@ Partition = tuple[str | None, ...]
 
 Properties = dict[str, int]
 
-# Tables that a stream reads in every batch are compacted after this many writes to a partition.
+# A partition is compacted when it is spread over this many writes.
 COMPACT_AFTER = 24
 
-# Unlike Spark's default encoding of times, this one has statistics, so filters skip row groups.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A folder is left out of a compaction while it is this many times as large as all later ones.
+_SETTLED_RATIO = 2
 
 # Few rows can still mean many files, so they should not be left to one task.
 _PARTITIONED_WRITE_SETTINGS = {
-    **_WRITE_SETTINGS,
+    **WRITE_SETTINGS,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 # Spark would otherwise start a task for each folder that it lists.
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A long backlog is worked off in batches of this many writes.
+_VERSIONS_PER_BATCH = 1000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -75,13 +78,22 @@ class Added:
 
 
 class Table:
-    """The table at ``path``, created if absent. With ``sql_name`` it is also in the catalog."""
+    """The table at ``path``, created if absent. With ``sql_name`` it is also in the catalog.
+
+    Appending keeps each partition within about ``compact_after`` folders, unless that is None.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, sql_name: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        sql_name: str | None = None,
+        compact_after: int | None = COMPACT_AFTER,
     ):
         self.spark = spark
         self.spec = spec
+        self._compact_after = compact_after
         self._root = Folder(spark, path)
         self.path = self._root.path
         layout = f"({ddl(self._stored_columns)}) by ({', '.join(spec.partition_by)})"
@@ -91,7 +103,7 @@ class Table:
             self._catalog_entry = CatalogEntry(
                 spark, sql_name, self.path, self._scanned_columns, ("load", *spec.partition_by)
             )
-            self._update_catalog()
+            self._catalog_entry.set_folders(self._folders(None))
 
     @property
     def version(self) -> int:
@@ -116,6 +128,10 @@ class Table:
         """The partitions that hold files."""
         return {_partition_of(folder) for folder in self._manifests.latest().folders}
 
+    def partitions_between(self, low: Partition, high: Partition) -> set[Partition]:
+        """The existing partitions from ``low`` through ``high``."""
+        return {partition for partition in self.partitions() if low <= partition <= high}
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The existing partitions into which any of ``rows`` fall."""
         existing = self.partitions()
@@ -128,35 +144,56 @@ class Table:
         """The table's rows. With ``partitions``, other folders are not even listed."""
         return self._visible(self._scan(self._folders(partitions)))
 
+    def read_between(self, low: Partition, high: Partition) -> DataFrame:
+        """The rows of the partitions from ``low`` through ``high``."""
+        return self.read(self.partitions_between(low, high))
+
     def read_with_version(self) -> DataFrame:
-        """Every stored row with the ``version`` of the table that added it."""
+        """Every stored row with the ``version`` of the table that added or last rewrote it."""
         version = F.substring_index("load", "-", 1).cast("bigint")
         return self._scan(self._folders(None)).withColumn("version", version).drop("load")
 
+    def read_since(self, version: int) -> DataFrame:
+        """The stored rows that ``version`` or a later one added or rewrote."""
+        folders = [name for name in self._folders(None) if name >= _load_prefix(version)]
+        return self._scan(folders).drop("load")
+
+    def stream_versions(self) -> DataFrame:
+        """A stream with one row for each ``version``, from the moment that it is published."""
+        options = {"pathGlobFilter": "*.json", "maxFilesPerTrigger": _VERSIONS_PER_BATCH}
+        reader = self.spark.readStream.schema("version bigint").options(**options)
+        return reader.json(f"{self.path}/_manifest")
+
+    def last_added(self, writer: str) -> Added:
+        """What the last batch of ``writer`` added."""
+        return self._added(self._manifests.latest().batches[writer]["folders"])
+
     def append(
         self,
         rows: DataFrame,
         batch: Batch | None = None,
-        update_properties: Callable[[Properties], Properties] = dict,
+        properties_of: Callable[[Added], Properties] | None = None,
     ) -> Added:
-        """Add ``rows`` without a shuffle, and update the properties in the same step.
+        """Add ``rows`` without a shuffle, and set the properties they imply in the same step.
 
         When a writer repeats its last ``batch``, nothing is written and the result is as before.
         """
         if self.holds(batch):
-            folders = self._manifests.latest().batches[batch.writer]["folders"]
-        else:
-            folders = self._write(rows)
-            self._publish(folders, batch=batch, update_properties=update_properties)
-        return Added(set(map(_partition_of, folders)), lambda: self._scan(folders).drop("load"))
+            return self.last_added(batch.writer)
+        if self._compact_after:
+            self.compact(self._compact_after)
+        base = self._manifests.latest()
+        folders = self._write(rows)
+        added = self._added(folders)
+        self._publish(base, folders, batch=batch, properties=properties_of and properties_of(added))
+        return added
 
     def append_new(self, rows: DataFrame, batch: Batch | None = None) -> Added:
         """Like ``append``, for input with copies: adds one row per key that the table lacks."""
         if not self.holds(batch):
-            self.compact(COMPACT_AFTER)
             key = list(self.spec.key)
             new = rows.dropDuplicates(key).join(self._keys_near(rows), key, "left_anti")
-            rows = self.clustered(new)
+            rows = self.clustered(new) if self.spec.partition_by else new
         return self.append(rows, batch)
 
     def lacking(self, rows: DataFrame) -> DataFrame:
@@ -171,24 +208,28 @@ class Table:
     ) -> None:
         """Swap the rows of ``partitions``, by default all, for ``change(rows)`` in one step.
 
-        Other partitions keep their files, and so do rows that are appended meanwhile.
+        Other partitions keep their files.
         """
         if not self.holds(batch):
-            old = self._folders(partitions)
+            base, old = self._manifests.latest(), self._folders(partitions)
             new = self._write(change(self._visible(self._scan(old))))
-            self._publish(new, retired=old, batch=batch)
+            self._publish(base, new, retired=old, batch=batch)
 
     def compact(self, min_loads: int = 2) -> None:
-        """Rewrite each partition that is spread over ``min_loads`` or more writes into few files.
+        """Merge the recent folders of each partition that has ``min_loads`` or more.
 
-        Folders retired by an earlier compaction are reclaimed first; those retired now stay
-        for readers that are still using them.
+        Large, older folders wait until the newer ones have caught up with them. So a row is
+        rewritten a logarithmic number of times, however long a stream runs. Folders retired by an
+        earlier compaction are reclaimed first; those retired now stay for readers still using them.
         """
-        loads = Counter(_partition_of(folder) for folder in self._folders(None))
-        scattered = {partition for partition, n in loads.items() if n >= min_loads}
-        if scattered:
+        base, loads = self._manifests.latest(), defaultdict(list)
+        for folder in base.folders:
+            loads[_partition_of(folder)].append(folder)
+        scattered = [folders for folders in loads.values() if len(folders) >= min_loads]
+        if old := [folder for folders in scattered for folder in self._unsettled(folders)]:
             self.reclaim()
-            self.rewrite(self.clustered, scattered)
+            resolve = self._visible if len(old) == sum(map(len, scattered)) else self._merged
+            self._publish(base, self._write(self.clustered(resolve(self._scan(old)))), retired=old)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather shuffled rows into few files per partition; Spark splits a hot partition."""
@@ -215,9 +256,24 @@ class Table:
     def _scanned_columns(self) -> Shape:
         return {**self._stored_columns, "load": "string"}
 
-    def _visible(self, stored: DataFrame) -> DataFrame:
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        """Stored rows that can stand in for the latest writes of a partition."""
         return stored.drop("load")
 
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        """What readers see of all writes of a partition."""
+        return self._merged(stored)
+
+    def _unsettled(self, oldest_first: list[str]) -> list[str]:
+        sizes = [self._root.size(folder) for folder in oldest_first]
+        for start, size in enumerate(sizes):
+            if size <= _SETTLED_RATIO * sum(sizes[start + 1 :]):
+                return oldest_first[start:]
+        return []
+
+    def _added(self, folders: Sequence[str]) -> Added:
+        return Added(set(map(_partition_of, folders)), lambda: self._scan(folders).drop("load"))
+
     def _keys_near(self, rows: DataFrame) -> DataFrame:
         """Stored keys that include every key of ``rows`` that the table has.
 
@@ -248,40 +304,37 @@ class Table:
             return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*columns)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        load = self._root.new_subfolder(f"load={self.version + 1:010d}-")
+        load = self._root.new_subfolder(_load_prefix(self.version + 1))
         typed = [f"CAST(`{n}` AS {kind}) AS `{n}`" for n, kind in self._stored_columns.items()]
         writer = rows.selectExpr(*typed).write.partitionBy(*self.spec.partition_by)
-        settings = _PARTITIONED_WRITE_SETTINGS if self.spec.partition_by else _WRITE_SETTINGS
+        settings = _PARTITIONED_WRITE_SETTINGS if self.spec.partition_by else WRITE_SETTINGS
         with preferring(rows.sparkSession, settings):
             writer.parquet(f"{self.path}/{load}")
         return self._root.glob("/".join([load, *[f"{name}=*" for name in self.spec.partition_by]]))
 
     def _publish(
         self,
+        base: Manifest,
         added: list[str],
         retired: Sequence[str] = (),
         batch: Batch | None = None,
-        update_properties: Callable[[Properties], Properties] = dict,
+        properties: Properties | None = None,
     ) -> None:
         done = {batch.writer: {"number": batch.number, "folders": added}} if batch else {}
+        changed = replace(
+            base,
+            folders=sorted({*base.folders, *added} - set(retired)),
+            retired=[*self.retired_folders(), *retired] if retired else base.retired,
+            batches={**base.batches, **done},
+            properties={**base.properties, **(properties or {})},
+        )
+        self._manifests.advance(changed)
+        if self._catalog_entry:
+            self._catalog_entry.change_folders(added, retired)
 
-        def change(old: Manifest) -> Manifest:
-            if self.holds(batch) or not set(retired) <= set(old.folders):
-                raise RuntimeError(f"another job made a conflicting change to {self.path}")
-            return replace(
-                old,
-                folders=sorted({*old.folders, *added} - set(retired)),
-                retired=[*self.retired_folders(), *retired] if retired else old.retired,
-                batches={**old.batches, **done},
-                properties=update_properties(old.properties),
-            )
-
-        self._manifests.advance(change)
-        self._update_catalog()
 
-    def _update_catalog(self) -> None:
-        if self._catalog_entry:
-            self._catalog_entry.set_folders(self._folders(None))
+def _load_prefix(version: int) -> str:
+    return f"load={version:010d}-"
 
 
 def _partition_of(folder: str) -> Partition:

@@ -10,13 +10,15 @@ from streamtable.functions.payloads import encode_object
 from streamtable.functions.times import utc_date, utc_day
 from streamtable.operators.ordered import number_rows
 from streamtable.schemas import MESSAGE, POSITION
-from streamtable.sources.datasets import stream_files
-from streamtable.sources.tables import Properties, Table, TableSpec
+from streamtable.sources.feeds import Feed
+from streamtable.sources.tables import COMPACT_AFTER, Added, Batch, Properties, Table, TableSpec
 
 PARTITIONS = 3
 RETENTION = timedelta(hours=48)
 
-_LOG = TableSpec({**MESSAGE, "msg_date": "date"}, key=POSITION, partition_by=("msg_date",))
+_LOG = TableSpec(
+    {**MESSAGE, "publication": "bigint", "msg_date": "date"}, POSITION, partition_by=("msg_date",)
+)
 _PRODUCER_TIME = 0
 
 
@@ -24,14 +26,14 @@ class FolderTopic:
     """A log of messages in one folder per day, created if absent.
 
     The next offset of each partition is published together with the messages, so offsets
-    continue without a scan, even after retention has emptied the topic. Of two producers that
-    publish at the same time, the later one fails.
+    continue without a scan, even after retention has emptied the topic. Of two jobs that change
+    the topic at the same time, the later one fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = PARTITIONS):
         if partitions < 1:
             raise ValueError("a topic needs at least one partition")
-        self._log = Table(spark, path, _LOG)
+        self._log = Table(spark, path, _LOG, compact_after=None)
         self._partitions = partitions
         self.name = self._log.path.rpartition("/")[2]
 
@@ -39,31 +41,45 @@ class FolderTopic:
         """All retained messages."""
         return self._log.read().select(*MESSAGE)
 
-    def read_stream(self) -> DataFrame:
-        """The retained messages and all that follow, as a stream.
+    def read_stream(self) -> Feed:
+        """The retained messages and all that follow, each once.
 
-        As with a broker, it may deliver messages whose producer died before learning that they
-        were written, and which that producer then sends again.
+        It follows the versions of the topic rather than its files, and every message knows the
+        version that published it. So it neither sees what a failed producer left behind, nor takes
+        messages for new because retention or compaction moved them.
         """
-        log = self._log
-        shape = {**MESSAGE, "load": "string", "msg_date": "date"}
-        messages = stream_files(log.spark, log.path, shape)
-        folder = F.format_string("load=%s/msg_date=%s", "load", F.col("msg_date").cast("string"))
-        return messages.where(~folder.isin(log.retired_folders())).select(*MESSAGE)
 
-    def publish(self, records: DataFrame, fields: Sequence[str], order_by: str) -> None:
+        def fetch(notices: DataFrame) -> DataFrame:
+            announced = notices.collect()
+            versions = [notice.version for notice in announced]
+            now = F.timestamp_micros(F.lit(max((notice.now for notice in announced), default=0)))
+            stored = self._log.read_since(min(versions, default=0))
+            messages = stored.where(F.col("publication").isin(versions))
+            return messages.select(*MESSAGE, now.alias("received_at"))
+
+        # Read here, the clock is saved with the batch, so a replay is stamped alike.
+        clock = F.unix_micros(F.current_timestamp())
+        return Feed(self._log.stream_versions().withColumn("now", clock), fetch)
+
+    def publish(
+        self, records: DataFrame, fields: Sequence[str], order_by: str, batch: Batch | None = None
+    ) -> None:
         """Append the ``fields`` of each record as one unkeyed JSON message, sent now.
 
         The unique column ``order_by`` spreads records over the partitions and orders them
         within each. Many tasks number one partition, so few partitions are no bottleneck.
+        A repeated ``batch`` is not sent again.
         """
+        if self._log.holds(batch):
+            return
+        self._log.compact(COMPACT_AFTER)
         partition = F.pmod(F.xxhash64(order_by), F.lit(self._partitions))
         messages = records.select(
             partition.alias("msg_partition"),
             F.col(order_by).alias("sequence"),
             encode_object(fields).alias("msg_value"),
         )
-        stored = self._log.properties
+        version, stored = self._log.version, self._log.properties
         starts = [stored.get(str(number), 0) for number in range(self._partitions)]
         start = F.get(F.lit(starts).cast("array<bigint>"), F.col("msg_partition").cast("int"))
         numbered = number_rows(messages, ["msg_partition"], ["sequence"]).withColumns(
@@ -75,15 +91,13 @@ class FolderTopic:
                 "timestamp_type": F.lit(_PRODUCER_TIME),
             }
         )
-        sizes = messages.groupBy("msg_partition").count().collect()
-        self._append(numbered, stored, {number: starts[number] + size for number, size in sizes})
+        self._append(numbered, version, batch)
 
     def restore(self, messages: DataFrame) -> None:
         """Fill a new topic with existing messages, keeping their positions and bytes."""
         if self._log.version:
             raise ValueError(f"topic {self.name} has been written to already")
-        ends = messages.groupBy("msg_partition").agg(F.max("msg_offset")).collect()
-        self._append(messages, {}, {number: last + 1 for number, last in ends})
+        self._append(messages, after_version=0)
 
     def trim(
         self, as_of: datetime, retention: timedelta = RETENTION, whole_days: bool = False
@@ -91,8 +105,8 @@ class FolderTopic:
         """Drop the messages that are ``retention`` or more older than ``as_of``.
 
         Expired days go unread. The day that straddles the limit is rewritten if it holds an
-        expired message, which makes a running stream see that day's other messages again;
-        ``whole_days`` leaves it until all of it has expired. Returns ``Table.reclaim()``.
+        expired message; ``whole_days`` saves that, and leaves it until all of it has expired.
+        Returns ``Table.reclaim()``.
         """
         limit = as_of - retention
         last_day = utc_day(limit).isoformat()
@@ -104,11 +118,12 @@ class FolderTopic:
             self._log.rewrite(lambda messages: messages.where(keep), days)
         return self._log.reclaim()
 
-    def _append(self, messages: DataFrame, seen: Properties, next_offsets: dict[int, int]) -> None:
-        def advance(current: Properties) -> Properties:
-            if current != seen:
+    def _append(self, messages: DataFrame, after_version: int, batch: Batch | None = None) -> None:
+        def next_offsets(added: Added) -> Properties:
+            if self._log.version != after_version:
                 raise RuntimeError(f"another producer took the same offsets of topic {self.name}")
-            return {**current, **{str(number): offset for number, offset in next_offsets.items()}}
+            ends = added.read().groupBy("msg_partition").agg(F.max("msg_offset")).collect()
+            return {str(number): last + 1 for number, last in ends}
 
-        dated = messages.withColumn("msg_date", utc_date("msg_timestamp"))
-        self._log.append(dated, update_properties=advance)
+        placed = {"publication": F.lit(after_version + 1), "msg_date": utc_date("msg_timestamp")}
+        self._log.append(messages.withColumns(placed), batch, next_offsets)

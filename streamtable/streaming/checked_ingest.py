@@ -17,6 +17,7 @@ from streamtable.operators.validation import (
 )
 from streamtable.operators.writes import ROW_LIFETIME
 from streamtable.schemas import MESSAGE, POSITION, USER_FIELDS
+from streamtable.sources.feeds import Source
 from streamtable.sources.namespaces import Namespace
 from streamtable.sources.tables import Batch, TableSpec
 from streamtable.streaming.runner import cached, start_stream
@@ -55,14 +56,15 @@ class CheckedIngest:
 
     def start(
         self,
-        messages: DataFrame,
+        messages: Source,
         trigger: str | None = None,
         clock: Column | None = None,
         lifetime: timedelta = ROW_LIFETIME,
     ) -> StreamingQuery:
         """Check and store a stream of user messages."""
         raw_if_refused = F.when(F.col("status") != "accepted", F.col("msg_value"))
-        rows = as_written(gate(messages), clock, lifetime).withColumn("msg_value", raw_if_refused)
+        stamped = messages.transform(gate).transform(as_written, clock, lifetime)
+        rows = stamped.transform(lambda checked: checked.withColumn("msg_value", raw_if_refused))
         return start_stream(rows, self._write, self._checkpoint, trigger)
 
     def _write(self, rows: DataFrame, batch: Batch) -> None:

@@ -27,6 +27,7 @@ from streamtable.schemas import (
     text_columns,
 )
 from streamtable.sources.connectors import ConnectorTable
+from streamtable.sources.feeds import Source
 from streamtable.sources.namespaces import Namespace
 from streamtable.sources.tables import Batch, Table, TableSpec
 from streamtable.streaming.runner import cached, start_stream
@@ -70,7 +71,7 @@ _UNDECODABLE = TableSpec({"source_table": "string", **MESSAGE}, key=_SOURCED_KEY
 
 
 def start_user_ingest(
-    source: DataFrame,
+    source: Source,
     table: Table | ConnectorTable,
     checkpoint: str,
     trigger: str | None = None,
@@ -82,7 +83,8 @@ def start_user_ingest(
     The default ``clock`` is processing time. It is read in the streaming plan, where the
     checkpoint fixes it, so a replayed batch produces the same keys.
     """
-    return start_stream(user_rows(source, clock, lifetime), table.append, checkpoint, trigger)
+    rows = source.transform(user_rows, clock, lifetime)
+    return start_stream(rows, table.append, checkpoint, trigger)
 
 
 def profile_rows(messages: DataFrame) -> DataFrame:
@@ -101,14 +103,14 @@ def profile_rows(messages: DataFrame) -> DataFrame:
 
 
 def start_profile_ingest(
-    source: DataFrame, table: Table | ConnectorTable, checkpoint: str, trigger: str | None = None
+    source: Source, table: Table | ConnectorTable, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Store every message of a stream of typed profiles."""
-    return start_stream(profile_rows(source), table.append, checkpoint, trigger)
+    return start_stream(source.transform(profile_rows), table.append, checkpoint, trigger)
 
 
 def start_event_ingest(
-    source: DataFrame, table: Table, checkpoint: str, trigger: str | None = None
+    source: DataFrame, table: Table | ConnectorTable, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Upsert deliveries by ``event_id``, however far apart the copies of an event come.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtable.functions.numbers import total
 from streamtable.jobs.user_table import USERS, user_rows
 from streamtable.operators.records import stack, stamp
+from streamtable.sources.feeds import Source
 from streamtable.sources.namespaces import Namespace
 from streamtable.sources.tables import Batch, TableSpec
 from streamtable.streaming.runner import cached, start_stream
@@ -42,10 +43,11 @@ class MonitoredIngest:
         self._checkpoint = namespace.checkpoint("users")
 
     def start(
-        self, messages: DataFrame, trigger: str | None = None, clock: Column | None = None
+        self, messages: Source, trigger: str | None = None, clock: Column | None = None
     ) -> StreamingQuery:
         """Store a stream of user messages and record how it goes."""
-        return start_stream(stamp(messages, clock), self._write, self._checkpoint, trigger)
+        stamped = messages.transform(stamp, clock)
+        return start_stream(stamped, self._write, self._checkpoint, trigger)
 
     def _write(self, messages: DataFrame, batch: Batch) -> None:
         started_at = datetime.now(timezone.utc)

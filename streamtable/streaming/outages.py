@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtable.functions.times import MINUTE, utc_date
+from streamtable.functions.times import MINUTE, shifted, utc_date
 from streamtable.operators.joins import lookup
 from streamtable.operators.records import stack
-from streamtable.reports.alerts import outages
+from streamtable.reports.alerts import MAX_SAMPLE_GAP, outages
 from streamtable.schemas import METRIC_SAMPLE
 from streamtable.session import materialize
 from streamtable.sources.namespaces import Namespace
-from streamtable.sources.tables import COMPACT_AFTER, Batch, TableSpec
+from streamtable.sources.tables import Batch, TableSpec
 from streamtable.streaming.runner import start_stream
 
 _SAMPLES = TableSpec({**METRIC_SAMPLE, "sample_date": "date"}, partition_by=("sample_date",))
@@ -34,7 +34,8 @@ class OutageAlerts:
     """Keeps every outage in a table; one becomes an alert when it has lasted ``hold``.
 
     A late sample can extend, join, split or end outages. So samples are stored by day, and each
-    target in a batch is evaluated again from the earliest moment that the batch can change.
+    target in a batch is evaluated again from a horizon shortly before its earliest new sample. An
+    outage that began before the horizon is carried on from its stored row, however old it is.
     """
 
     def __init__(self, namespace: Namespace, hold: timedelta = MINUTE):
@@ -57,26 +58,42 @@ class OutageAlerts:
         new = self._samples.append(samples, batch).read()
         if self._outages.holds(batch):
             return
-        stored = self._outages.read_matching(new.select("target"))
-        horizons = materialize(_horizons(new, stored))
+        horizons = materialize(self._horizons(new))
         first_day = horizons.agg(utc_date(F.min("horizon")).cast("string")).first()[0]
         days = {day for day in self._samples.partitions() if first_day and day >= (first_day,)}
-        recent = _from_horizon(self._samples.read(days), horizons, "sampled_at")
-        outdated = _from_horizon(stored, horizons, "started_at")
-        self._outages.upsert(outages(recent, self._hold), batch, replacing=outdated)
-        self._samples.compact(COMPACT_AFTER)
-
-
-def _horizons(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per target: its earliest new sample, or the start of an outage not over by then."""
-    earliest = new.groupBy("target").agg(F.min("sampled_at").alias("horizon"))
-    unsettled = stored.join(earliest, "target").where(
-        F.isnull("recovered_at") | (F.col("recovered_at") >= F.col("horizon"))
+        recent = lookup(self._samples.read(days), horizons, ["target"], "inner")
+        found = outages(recent.where("sampled_at >= horizon"), self._hold)
+        of_targets = self._outages.read_matching(horizons.select("target"))
+        stored = lookup(of_targets, horizons, ["target"])
+        unsettled = materialize(stored.where("recovered_at IS NULL OR recovered_at >= horizon"))
+        carried = unsettled.where("started_at < horizon")
+        outdated = unsettled.where("started_at >= horizon").select(*_OUTAGES.columns)
+        changed = stack([_continuing(found, carried), _recovered(carried)])
+        self._outages.upsert(changed, batch, replacing=outdated)
+
+    def _horizons(self, new: DataFrame) -> DataFrame:
+        # An outage that began this long before a new sample had fired or ended without it.
+        lead = self._hold + MAX_SAMPLE_GAP
+        return new.groupBy("target").agg(
+            shifted(F.min("sampled_at"), -lead).alias("horizon"),
+            F.min(F.when(F.col("reading") == 1, F.col("sampled_at"))).alias("new_up_at"),
+        )
+
+
+def _continuing(found: DataFrame, carried: DataFrame) -> DataFrame:
+    """Give an outage that crosses the horizon the beginning of its stored row."""
+    beginning = ("started_at", "fired_at")
+    crossing = carried.where("last_at >= horizon")
+    stored = crossing.select("target", F.struct(*beginning, "last_at").alias("stored"))
+    continues = F.col("started_at") <= F.col("stored.last_at")
+    return lookup(found, stored, ["target"]).withColumns(
+        {n: F.when(continues, F.col("stored")[n]).otherwise(F.col(n)) for n in beginning}
     )
-    starts = unsettled.select("target", F.col("started_at").alias("horizon"))
-    return stack([earliest, starts]).groupBy("target").agg(F.min("horizon").alias("horizon"))
 
 
-def _from_horizon(rows: DataFrame, horizons: DataFrame, time: str) -> DataFrame:
-    matched = lookup(rows, horizons, ["target"], "inner")
-    return matched.where(F.col(time) >= F.col("horizon")).drop("horizon")
+def _recovered(carried: DataFrame) -> DataFrame:
+    """The outages that ended before the horizon and get their recovery from a new sample."""
+    recovered_at = F.least("recovered_at", "new_up_at")
+    ended = carried.where("last_at < horizon")
+    sooner = ended.where(~recovered_at.eqNullSafe(F.col("recovered_at")))
+    return sooner.withColumn("recovered_at", recovered_at)

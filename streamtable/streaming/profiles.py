@@ -1,6 +1,6 @@
 """One current profile per email address."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,17 +8,18 @@ from streamtable.functions.payloads import string_value
 from streamtable.functions.text import folded
 from streamtable.operators.keyed import latest_with_totals
 from streamtable.operators.records import with_payload
-from streamtable.schemas import POSITION, text_columns
-from streamtable.sources.keyed_tables import KeyedTable
-from streamtable.sources.tables import TableSpec
-from streamtable.streaming.runner import start_stateful_stream
+from streamtable.schemas import POSITION, POSITION_COLUMNS, text_columns
+from streamtable.sources.feeds import Source
+from streamtable.sources.tables import Batch, Table, TableSpec
+from streamtable.streaming.runner import start_stream
 
 _FIELDS = ("first_name", "last_name", "address", "post_code", "phone")
 
-LATEST_PROFILES = TableSpec(
+_PROFILES = TableSpec(
     {
         **text_columns(["email", *_FIELDS]),
         "updated_at": "timestamp",
+        **POSITION_COLUMNS,
         "first_seen_at": "timestamp",
         "n_messages": "bigint",
     },
@@ -26,29 +27,39 @@ LATEST_PROFILES = TableSpec(
 )
 
 
-def latest_profiles(messages: DataFrame) -> DataFrame:
-    """The profile that was sent last for each email, ignoring the email's case and padding."""
+class LatestProfiles(Table):
+    """The profile that was sent last for each email, ignoring the email's case and padding.
+
+    Summaries of an email combine in any order. So a batch stores only the summaries of its own
+    messages, without reading the table or keeping state; readers and compaction combine them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _PROFILES)
+
+    def start(
+        self, messages: Source, checkpoint: str, trigger: str | None = None
+    ) -> StreamingQuery:
+        """Follow a stream of user messages. A late message never beats a newer one."""
+
+        def write(profiles: DataFrame, batch: Batch) -> None:
+            self.append(self._merged(profiles), batch)
+
+        return start_stream(messages.transform(_profiles), write, checkpoint, trigger)
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        totals = {"first_seen_at": F.min("first_seen_at"), "n_messages": F.sum("n_messages")}
+        order = ["updated_at", *POSITION]
+        return latest_with_totals(stored.drop("load"), ["email"], order, **totals)
+
+
+def _profiles(messages: DataFrame) -> DataFrame:
     profiles = with_payload(messages, {"email": "variant", **text_columns(_FIELDS)}).select(
         folded(string_value(F.col("payload.email"))).alias("email"),
         *[f"payload.{name}" for name in _FIELDS],
         F.col("msg_timestamp").alias("updated_at"),
         *POSITION,
+        F.col("msg_timestamp").alias("first_seen_at"),
+        F.lit(1).alias("n_messages"),
     )
-    return latest_with_totals(
-        profiles.where(F.isnotnull("email")),
-        ["email"],
-        ["updated_at", *POSITION],
-        first_seen_at=F.min("updated_at"),
-        n_messages=F.count("*"),
-    ).drop(*POSITION)
-
-
-def start_latest_profiles(
-    source: DataFrame, table: KeyedTable, checkpoint: str, trigger: str | None = None
-) -> StreamingQuery:
-    """Upsert the profile of every email in a batch. A late message never beats a newer one.
-
-    Profiles do not expire, so the state has one entry per email. It lives in RocksDB, and a batch
-    looks up only its own emails, each once.
-    """
-    return start_stateful_stream(latest_profiles(source), table, checkpoint, trigger)
+    return profiles.where(F.isnotnull("email"))

@@ -24,8 +24,9 @@ def restart_drill(namespace: Namespace, messages: DataFrame, stop_at: datetime)
     The first run sees what was sent before ``stop_at`` and stops cleanly. The second sees the
     rest and crashes, and the third finishes. ``resumed`` marks the rows of the later two.
     """
-    table, checkpoint = namespace.table("users", USERS), namespace.checkpoint("users")
-    clock = F.col("msg_timestamp")
+    # Compaction would blur which run wrote a row.
+    table = Table(namespace.spark, namespace.location("users"), USERS, compact_after=None)
+    checkpoint, clock = namespace.checkpoint("users"), F.col("msg_timestamp")
     pieces = split_by_arrival(messages, "msg_timestamp", [stop_at])
     arrivals = deliver(pieces, namespace.location("topic"))
 

@@ -6,25 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtable.session import preferring
-from streamtable.sources.keyed_tables import KeyedTable
-from streamtable.sources.tables import Batch, Table
-
-# Keeps state off the heap, and uploads only its changes after a batch.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from streamtable.sources.feeds import Feed, Source
+from streamtable.sources.tables import Batch
 
 
 def start_stream(
-    rows: DataFrame,
+    rows: Source,
     write: Callable[[DataFrame, Batch], object],
     checkpoint: str,
     trigger: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch of ``rows`` to ``write``, continuing from the progress in ``checkpoint``.
 
@@ -35,35 +25,17 @@ def start_stream(
     tables recognise it. The writer is the query's id rather than its checkpoint path, so a stream
     that starts afresh is not mistaken for one that replays.
     """
+    feed = rows if isinstance(rows, Feed) else Feed(rows, lambda batch_rows: batch_rows)
 
     def write_batch(batch_rows: DataFrame, number: int) -> None:
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch_rows, Batch(query_id, number))
+        write(feed.fetch(batch_rows), Batch(query_id, number))
 
-    writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode)
+    writer = feed.notices.writeStream.foreachBatch(write_batch)
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
     return writer.trigger(**timing).option("checkpointLocation", str(checkpoint)).start()
 
 
-def start_stateful_stream(
-    rows: DataFrame, table: Table, checkpoint: str, trigger: str | None = None
-) -> StreamingQuery:
-    """Store a stream that has Spark state: its updates in a keyed table, or else its new rows."""
-    is_keyed = isinstance(table, KeyedTable)
-
-    def write(batch_rows: DataFrame, batch: Batch) -> None:
-        if table.holds(batch):
-            # Spark saves the state of a batch only if the batch is computed.
-            batch_rows.write.format("noop").mode("append").save()
-        elif is_keyed:
-            table.upsert(batch_rows, batch)
-        else:
-            table.append(batch_rows, batch)
-
-    with preferring(rows.sparkSession, _STATE_SETTINGS):
-        return start_stream(rows, write, checkpoint, trigger, "update" if is_keyed else "append")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch that is read several times. Lost blocks are computed again from the source."""

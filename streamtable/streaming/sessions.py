@@ -18,8 +18,9 @@ from streamtable.operators.events import SESSION_GAP, is_type, timed
 from streamtable.operators.records import stack, with_payload
 from streamtable.operators.sessions import Measures, as_spans, merge_spans
 from streamtable.schemas import POSITION, Shape, ddl
+from streamtable.sources.feeds import Source
 from streamtable.sources.namespaces import Namespace
-from streamtable.sources.tables import Batch, Partition, TableSpec
+from streamtable.sources.tables import Added, Batch, Partition, TableSpec
 from streamtable.streaming.runner import cached, start_stream
 
 RESEND_DELAY = timedelta(minutes=10)
@@ -69,15 +70,30 @@ class SessionTable:
         self._measures = measures
         self._gap = gap
 
-    def merge(self, spans: DataFrame, batch: Batch) -> None:
-        """Merge new spans into the stored sessions, which they may extend or join."""
+    def merge(self, spans: DataFrame, batch: Batch) -> Added:
+        """Merge new spans into the stored sessions, which they may extend or join.
+
+        Only sessions with a new span are written, and only those that they absorb are deleted.
+        """
         if self.table.holds(batch):
-            return
+            return self.table.last_added(batch.writer)
         stored = self.table.read_matching(spans.select(*self._key), self._days_near(spans))
-        merged = merge_spans(stack([stored, spans]), self._key, self._gap, self._measures)
+        place = F.struct("session_start", "start_day")
+        both = [
+            stored.withColumn("absorbed", F.array(place)),
+            spans.withColumn("is_new", F.lit(True)),
+        ]
+        traces = {"is_new": F.bool_or, "absorbed": lambda name: F.flatten(F.collect_list(name))}
+        merged = merge_spans(stack(both), self._key, self._gap, {**self._measures, **traces})
         is_short = micros_between("session_start", "session_end") <= micros(DAY)
-        sessions = merged.withColumn("start_day", F.when(is_short, utc_date("session_start")))
-        self.table.upsert(sessions, batch, replacing=stored)
+        changes = (
+            merged.where("is_new")
+            .withColumn("start_day", F.when(is_short, utc_date("session_start")))
+            .withColumn("places", F.array_union(F.array(place), "absorbed"))
+            .select("*", F.posexplode("places").alias("n", "place"))
+            .withColumns({name: F.col("place")[name] for name in ("session_start", "start_day")})
+        )
+        return self.table.apply(changes.withColumn("deleted", F.col("n") > 0), batch)
 
     def _days_near(self, spans: DataFrame) -> set[Partition]:
         margin = math.ceil(self._gap / DAY)
@@ -88,19 +104,24 @@ class SessionTable:
         return self.table.partitions_of(days) | {(None,)}
 
 
+class UserSessions(SessionTable):
+    """Each user's sessions with their numbers of events and errors, the open one included."""
+
+    def __init__(self, namespace: Namespace, name: str, gap: timedelta = SESSION_GAP):
+        counts = {"n_events": "bigint", "n_errors": "bigint"}
+        sums = dict.fromkeys(counts, F.sum)
+        super().__init__(namespace, name, {"user_id": "bigint"}, counts, sums, gap)
+
+    def add_events(self, events: DataFrame, batch: Batch) -> Added:
+        """Merge events that were not added before: ``user_id``, ``event_time`` and ``n_errors``."""
+        return self.merge(as_spans(events, "event_time").withColumn("n_events", F.lit(1)), batch)
+
+
 class LiveSessions:
-    """Keeps each user's sessions current, the open one included, counting every event once."""
+    """Keeps each user's sessions current from a stream, counting every event once."""
 
     def __init__(self, namespace: Namespace, gap: timedelta = SESSION_GAP):
-        counts = {"n_events": "bigint", "n_errors": "bigint"}
-        self._sessions = SessionTable(
-            namespace,
-            "user_sessions",
-            key={"user_id": "bigint"},
-            values=counts,
-            measures=dict.fromkeys(counts, F.sum),
-            gap=gap,
-        )
+        self._sessions = UserSessions(namespace, "user_sessions", gap)
         self._counted = namespace.table("user_sessions_events", _COUNTED_EVENTS)
         self._checkpoint = namespace.checkpoint("user_sessions")
 
@@ -115,8 +136,7 @@ class LiveSessions:
         return self._sessions.table.read().drop("start_day")
 
     def _write(self, deliveries: DataFrame, batch: Batch) -> None:
-        new = as_spans(self._counted.append_new(deliveries, batch).read(), "event_time")
-        self._sessions.merge(new.withColumn("n_events", F.lit(1)), batch)
+        self._sessions.add_events(self._counted.append_new(deliveries, batch).read(), batch)
 
 
 class ResendFilter:
@@ -139,10 +159,11 @@ class ResendFilter:
         self._without_id = namespace.table("kept_messages_without_id", TableSpec(_DELIVERY))
         self._checkpoint = namespace.checkpoint("kept_messages")
 
-    def start(self, messages: DataFrame, trigger: str | None = None) -> StreamingQuery:
+    def start(self, messages: Source, trigger: str | None = None) -> StreamingQuery:
         """Follow a stream of user messages."""
         record_id = non_empty(string_value(F.col("payload.id"))).alias("record_id")
-        rows = with_payload(messages, {"id": "variant"}).select(record_id, *_DELIVERY)
+        parsed = messages.transform(with_payload, {"id": "variant"})
+        rows = parsed.transform(lambda deliveries: deliveries.select(record_id, *_DELIVERY))
         return start_stream(rows, self._write, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:

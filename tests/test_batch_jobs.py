@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from streamtable.functions.times import DAY, HOUR
-from streamtable.jobs import user_table
+from streamtable.jobs import snapshots, user_table
 from streamtable.jobs.accounts import AccountLoader
 from streamtable.jobs.bulk_insert import BulkInsert
 from streamtable.jobs.dashboard import DailyActivity
@@ -53,6 +53,19 @@ def test_purge_leaves_only_live_rows_on_disk_even_after_an_interruption(spark, u
     assert not files_of_day(table, "21")
 
 
+def test_a_purge_rewrites_only_mixed_days_and_a_second_one_writes_nothing(users_with):
+    table = users_with(
+        write(0, NOON - 5 * DAY), write(1, NOON - DAY), write(2, NOON - DAY + HOUR), write(3, NOON)
+    )
+    clean_day = files_of_day(table, "26")
+    user_table.purge(table, NOON)
+    assert files_of_day(table, "26") == clean_day
+    assert_rows(table.read().select("msg_offset"), [(2,), (3,)])
+    purged = table.version, data_files(table.path)
+    user_table.purge(table, NOON)
+    assert (table.version, data_files(table.path)) == purged
+
+
 def test_an_expired_rewrite_hides_an_older_write_with_a_longer_life(users_with):
     users_with(write(0, phone="old"), write(1), lifetime=9 * DAY)
     table = users_with(write(0, written_at=NOON + HOUR, phone="new"), lifetime=HOUR)
@@ -97,6 +110,28 @@ def test_merging_a_backlog_twice_adds_it_once_and_keeps_corrections(spark, users
     assert files_of_day(table, "25") == untouched
 
 
+def test_snapshots_are_added_night_by_night_and_restored_alone(namespace, users_with):
+    backup, night = namespace.table("backup", snapshots.SNAPSHOTS), date(2024, 2, 27)
+    midnight = NOON + 12 * HOUR
+    table = users_with(write(0, phone="first"), write(1, midnight - DAY), write(2, midnight))
+    snapshots.take_snapshots(backup, table.read(), through=night)
+    earlier = data_files(backup.path)
+    table = users_with(write(0, written_at=midnight + TICK, phone="second"))
+    for _ in range(2):
+        snapshots.take_snapshots(backup, table.read())
+    assert {path.parent.name for path in data_files(backup.path) ^ earlier} == {
+        "snapshot_date=2024-02-28"
+    }
+    restored = namespace.table("restored", user_table.USERS)
+    with pytest.raises(ValueError, match="no snapshot"):
+        snapshots.restore_snapshot(backup, date(2024, 1, 1), restored)
+    snapshots.restore_snapshot(backup, night, restored)
+    rows = restored.read().select("msg_offset", "phone", "written_at")
+    assert_rows(rows, [(0, "first", NOON), (2, None, midnight)])
+    with pytest.raises(ValueError, match="already"):
+        snapshots.restore_snapshot(backup, night, restored)
+
+
 def test_accounts_loaded_earlier_keep_their_email(spark, namespace):
     def accounts(*rows):
         names = ["user_id", "email", "phone"]

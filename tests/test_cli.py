@@ -8,7 +8,8 @@ from streamtable.jobs.user_table import USERS
 from streamtable.plans.index import all_plans
 from streamtable.schemas import MESSAGE
 from streamtable.sources.namespaces import Namespace
-from tests.building import NOON, frame, message, write_dataset
+from streamtable.streaming.ingest import PROFILES
+from tests.building import NOON, event, frame, message, write_dataset
 from tests.comparing import assert_rows, read_dataset, tuples
 
 
@@ -29,12 +30,42 @@ def test_from_forms_to_sql_to_an_empty_table(spark, awkward_dir, tmp_path, capsy
     assert Namespace(spark, home).table("users", USERS).read().count() == 2 * n_forms
 
 
-def test_users_are_read_by_day_and_by_ingest_time(spark, namespace, tmp_path):
+def test_from_invented_users_through_a_store_to_sql(spark, awkward_dir, namespace, tmp_path):
+    store = ["--store", f"{tmp_path}/store"]
+    for _ in range(2):
+        main(["invent", namespace.path, awkward_dir, "--seed", "4"])
+        main(["ingest", namespace.path, *store])
+    statement = "SELECT count(email) AS n FROM live_users"
+    main(["sql", namespace.path, statement, *store, "--output", f"{tmp_path}/count"])
+    states = [attempt["run_state"] for attempt in read_dataset(awkward_dir, "task_runs")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/count"), [(states.count("success"),)])
+
+
+def test_profiles_activity_and_snapshots_have_commands(spark, awkward_dir, namespace, tmp_path):
+    main(["profiles", namespace.path, awkward_dir])
+    stored = namespace.table("typed_profiles", PROFILES).read()
+    assert stored.count() == namespace.topic("profiles").read().count() > 0
+
+    write_dataset(tmp_path, "user_events", [event("a", 1, "view", NOON)])
+    main(["activity", namespace.path, str(tmp_path), "--output", f"{tmp_path}/days"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/days"), [(NOON.date(), 1, 1, 1, 0)])
+
+    namespace.topic("signups").restore(frame(spark, MESSAGE, [message(7, {})]))
+    main(["ingest", namespace.path, "--send-time"])
+    main(["snapshot", namespace.path, f"{tmp_path}/backup"])
+    main(["recover", f"{tmp_path}/spare", f"{tmp_path}/backup", "2024-02-27"])
+    recovered = Namespace(spark, f"{tmp_path}/spare").table("users", USERS)
+    assert_rows(recovered.read().select("msg_offset"), [(7,)])
+
+
+@pytest.mark.parametrize("is_external", [False, True])
+def test_users_are_read_by_day_and_by_ingest_time(spark, namespace, tmp_path, is_external):
+    home = [namespace.path, f"--store={tmp_path}/store"] if is_external else [namespace.path]
     sent = [message(n, {}, NOON + (20 - 10 * n) * HOUR) for n in range(3)]
     namespace.topic("signups").restore(frame(spark, MESSAGE, sent))
-    main(["ingest", namespace.path, "--send-time"])
-    main(["day", namespace.path, "2024-02-26", "--output", f"{tmp_path}/day"])
-    main(["find", namespace.path, "2024-02-27T09:00+01:00", "--output", f"{tmp_path}/found"])
+    main(["ingest", *home, "--send-time"])
+    main(["day", *home, "2024-02-26", "--output", f"{tmp_path}/day"])
+    main(["find", *home, "2024-02-27T09:00+01:00", "--output", f"{tmp_path}/found"])
     day, found = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("day", "found"))
     assert_rows(day.select("row_no", "msg_offset"), [(1, 2), (2, 1)])
     assert_rows(found.select("msg_offset"), [(0,)])

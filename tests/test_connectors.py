@@ -4,13 +4,14 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from streamtable.functions.times import DAY
 from streamtable.jobs.user_table import USERS
 from streamtable.schemas import MESSAGE
-from streamtable.sources.connectors import ConnectorTable, KafkaTopic, cassandra_table
+from streamtable.sources.connectors import CassandraStore, ConnectorTable, FolderStore, KafkaTopic
 from streamtable.sources.datasets import load, load_stream
-from streamtable.streaming.ingest import start_user_ingest
+from streamtable.streaming.ingest import EVENTS, start_event_ingest, start_user_ingest
 from tests.building import NOON, frame
 from tests.comparing import assert_rows, tuples
 
@@ -40,23 +41,38 @@ def test_records_go_to_kafka_as_unkeyed_json(spark, namespace):
     assert_rows(spark.read.parquet(namespace.location("sent")), [(b'{"id":0}',)])
 
 
-def test_the_ingest_writes_through_any_connector(spark, awkward_dir, namespace):
-    sink = ConnectorTable("orc", ["msg_offset", "email"], {"path": namespace.location("store")})
+def test_the_ingest_writes_through_any_connector_in_buckets(spark, awkward_dir, namespace):
+    sink = ConnectorTable(spark, "orc", USERS, {"path": namespace.location("store")}, buckets=4)
     source = load_stream(spark, awkward_dir, "user_messages")
     start_user_ingest(source, sink, namespace.checkpoint("c")).awaitTermination()
     stored = spark.read.orc(namespace.location("store"))
-    assert stored.columns == ["msg_offset", "email"]
+    assert_rows(stored.select("bucket").distinct(), zip(range(4)))
+    assert sink.read().columns == list(USERS.columns)
     sent = load(spark, awkward_dir, "user_messages").select("msg_offset")
-    assert_rows(stored.select("msg_offset"), tuples(sent))
+    assert_rows(sink.read().select("msg_offset"), tuples(sent))
+
+
+def test_events_are_upserted_into_a_store(spark, awkward_dir, namespace, as_if_large):
+    store = FolderStore(namespace.location("store"))
+    events, source = store.table(spark, "e", EVENTS), load_stream(spark, awkward_dir, "user_events")
+    assert events.read().isEmpty()
+    start_event_ingest(source, events, namespace.checkpoint("c")).awaitTermination()
+    shown = ["event_id", F.to_json("event_data")]
+    delivered = load(spark, awkward_dir, "user_events").select(*shown)
+    assert_rows(events.read().select(*shown), tuples(delivered.distinct()))
+    with pytest.raises(ValueError, match="another layout"):
+        store.table(spark, "e", USERS)
 
 
 def test_a_cassandra_table_gets_the_whole_key_and_a_lifetime(spark):
     parse = spark._jsparkSession.sessionState().sqlParser().parsePlan
     with mock.patch.object(spark, "sql", side_effect=parse) as sql:
-        table = cassandra_table(spark, "app.users", USERS, DAY)
+        CassandraStore("app").table(spark, "events", EVENTS)
+        assert "PARTITIONED BY (event_id)" in sql.call_args.args[0]
+        table = CassandraStore("app").table(spark, "users", USERS, DAY)
     definition = sql.call_args.args[0]
-    assert "PARTITIONED BY (year, month, day)" in definition
+    assert "PARTITIONED BY (year, month, day, bucket)" in definition
     assert "created_at.asc,msg_partition.asc,msg_offset.asc" in definition
     assert table.options == {"keyspace": "app", "table": "users", "ttl": "86400"}
     with pytest.raises(ValueError, match="keyspace.table"):
-        cassandra_table(spark, "users", USERS, DAY)
+        CassandraStore("").table(spark, "users", USERS, DAY)

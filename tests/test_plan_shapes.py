@@ -1,14 +1,17 @@
 """Properties of the physical plans that matter only on large input."""
 
 import re
+import sys
 from types import SimpleNamespace
 from unittest import mock
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from streamtable.plans import activity, health, people, quality, storage
+from streamtable.operators.skew import MIN_SLICE_ROWS_SETTING
+from streamtable.plans import activity, health, ingest, people, publishing, quality, storage
 from streamtable.session import shared_folder
+from streamtable.sources.datasets import load, load_stream
 from tests.comparing import executed_plan
 
 
@@ -105,6 +108,39 @@ def test_large_input_brings_no_nested_loops_and_no_python(plan_of, as_if_large,
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan_of(plan))
 
 
+@pytest.mark.parametrize(
+    "plan, dataset",
+    [
+        (activity.event_transitions, "user_events"),
+        (health.event_disorder_report, "user_events"),
+        (health.stored_offset_gaps, "user_messages"),
+        (health.missed_schedule_slots, "task_runs"),
+        (health.failure_rate_alerts, "metric_samples"),
+        (ingest.enrich_events_stream, "user_events"),
+        (publishing.publish_signups, "signup_forms"),
+    ],
+)
+def test_large_input_is_read_only_twice(spark, sample_dir, as_if_large, configure, plan, dataset):
+    configure(MIN_SLICE_ROWS_SETTING, 50)
+    rows_read, reader = spark.sparkContext.accumulator(0), sys.modules[plan.__module__]
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(read):
+        def counted(session, data_dir, name):
+            rows = read(session, data_dir, name)
+            return rows.mapInArrow(count, rows.schema) if name == dataset else rows
+
+        return mock.patch.object(reader, read.__name__, counted, create=True)
+
+    with counting(load), counting(load_stream):
+        plan(spark, sample_dir).collect()
+    assert 1 < rows_read.value / load(spark, sample_dir, dataset).count() <= 2
+
+
 def test_the_many_keys_of_similar_names_are_never_broadcast(plan_of):
     assert re.search(r"SortMergeJoin \[key#\d+L, scope", plan_of(people.match_similar_users))
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from streamtable.jobs.user_table import USERS
 from streamtable.plans import ingest, live
 from streamtable.plans.index import equivalent_sql
 from streamtable.sources.datasets import BATCH_BYTES_SETTING, load, load_stream
-from streamtable.sources.namespaces import Namespace
+from streamtable.sources.tables import Table
 from streamtable.streaming.ingest import (
     ENRICHED_EVENTS,
     UnifiedIngest,
@@ -20,9 +21,9 @@ from streamtable.streaming.ingest import (
     start_user_ingest,
 )
 from streamtable.streaming.kpis import LiveKpis
-from streamtable.streaming.profiles import LATEST_PROFILES, start_latest_profiles
+from streamtable.streaming.profiles import LatestProfiles
 from streamtable.streaming.runner import start_stream
-from streamtable.streaming.sessions import LiveSessions
+from streamtable.streaming.sessions import UserSessions
 from tests.building import NOON, event, message, user, write_dataset
 from tests.comparing import assert_matches_sql, assert_rows, dicts, read_dataset
 from tests.crashing import crash_after_write, crash_before_write
@@ -38,6 +39,7 @@ WRITES_PER_BATCH = {
     live.dedupe_users_stream: 2,
     live.latest_profile_stream: 1,
     live.live_kpis_stream: 3,
+    live.user_sessions_stream: 2,
     live.signup_activation_stream: 2,
     live.service_down_alerts_stream: 2,
 }
@@ -71,18 +73,6 @@ def test_crashes_lose_and_repeat_nothing(spark, awkward_dir, namespace, configur
     assert_matches_sql(result, equivalent_sql(plan), awkward_dir)
 
 
-def test_sessions_survive_crashes(spark, awkward_dir, namespace, configure):
-    configure(BATCH_BYTES_SETTING, 1)
-
-    def run():
-        job = LiveSessions(namespace)
-        job.start(load_stream(spark, awkward_dir, "user_events")).awaitTermination()
-        return job.read()
-
-    sql = equivalent_sql(live.user_sessions_stream)
-    assert_matches_sql(survive_crashes(run, writes_per_batch=2), sql, awkward_dir)
-
-
 def test_a_batch_stamped_with_processing_time_keeps_all_its_rows(spark, tmp_path, namespace):
     write_dataset(tmp_path, "user_messages", [message(n, user()) for n in range(5)])
     table, started_at = namespace.table("users", USERS), datetime.now(timezone.utc)
@@ -129,7 +119,8 @@ def test_a_lookup_also_works_directly_on_a_stream(spark, awkward_dir, namespace,
 def test_progress_accounts_for_every_message(spark, data_dir):
     messages = read_dataset(data_dir, "user_messages")
     progress = dicts(ingest.ingest_progress_metrics(spark, data_dir))
-    assert len({row["batch_id"] for row in progress}) >= (3 if messages else 0)
+    n_files = len(load(spark, data_dir, "user_messages").inputFiles())
+    assert len({row["batch_id"] for row in progress}) == (n_files if messages else 0)
     assert all(row["rows_read"] == row["rows_written"] for row in progress)
     assert all(row["batch_seconds"] > 0 for row in progress)
     for partition in {row["msg_partition"] for row in [*messages, *progress]}:
@@ -152,9 +143,7 @@ def test_undecodable_messages_keep_their_bytes(after, tmp_path, namespace):
 
 def test_a_late_event_joins_two_stored_sessions(after):
     def sessions(spark, data_dir, home):
-        job = LiveSessions(Namespace(spark, home))
-        job.start(load_stream(spark, data_dir, "user_events")).awaitTermination()
-        return job.read().drop("user_id")
+        return live.user_sessions_stream(spark, data_dir, home=home).drop("user_id")
 
     start, end = NOON + 11.5 * HOUR, NOON + 12.5 * HOUR
     apart = [event("a", 1, "view", start), event("b", 1, "error", end)]
@@ -207,11 +196,66 @@ def test_untimely_events_are_set_aside_whole(after, namespace):
     assert_rows(set_aside.select("event_id", "event_data.amount"), [("late", "5")])
 
 
-def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, awkward_dir, namespace):
-    table = namespace.keyed_table("profiles", LATEST_PROFILES)
-    source = load_stream(spark, awkward_dir, "user_messages")
-    query = start_latest_profiles(source, table, namespace.checkpoint("profiles"))
-    query.awaitTermination()
-    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
-    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+def test_a_batch_writes_only_the_sessions_that_it_changes(after, namespace):
+    events = [event(n, 1, "view", NOON + n * HOUR) for n in range(5)]
+    after(live.user_sessions_stream, "user_events", *events)
+    late = [event("a", 1, "view", NOON + MINUTE), event("b", 1, "view", NOON + 3 * HOUR - MINUTE)]
+    assert after(live.user_sessions_stream, "user_events", *late).count() == 5
+    table = UserSessions(namespace, "user_sessions").table
+    written = table.read_with_version().where("version > 1")
+    assert_rows(
+        written.select("session_start", "deleted"),
+        [(NOON, False), (NOON + 3 * HOUR - MINUTE, False), (NOON + 3 * HOUR, True)],
+    )
+
+
+@pytest.fixture
+def folders_read():
+    """Runs a function and returns the table folders that it opened."""
+
+    def watch(run):
+        with mock.patch.object(Table, "_scan", autospec=True, side_effect=Table._scan) as scan:
+            run()
+        return [folder for call in scan.call_args_list for folder in call.args[1]]
+
+    return watch
+
+
+def test_a_target_that_stays_down_does_not_keep_old_days_in_use(after, folders_read):
+    def alerts(*samples):
+        rows = [("db", "up", NOON + second * SECOND, reading) for second, reading in samples]
+        return after(live.service_down_alerts_stream, "metric_samples", *rows).drop("target")
+
+    end = 3 * 86_400
+    alerts(*[(second, 0) for second in range(0, end, 20)])
+    opened = folders_read(lambda: alerts((end, 0)))
+    assert {name.partition("sample_date=")[2] for name in opened} == {"", "2024-02-29"}
+    last_at = NOON + 3 * DAY
+    assert_rows(alerts((end + 15, 1)), [(NOON, NOON + MINUTE, last_at, last_at + 15 * SECOND)])
+
+
+def test_a_batch_of_profiles_reads_nothing_stored(spark, after, tmp_path, namespace, folders_read):
+    after(live.latest_profile_stream, "user_messages", message(0, user(phone="newer")))
+    write_dataset(tmp_path, "user_messages", [message(1, user(phone="older"), NOON - DAY)])
+    profiles = LatestProfiles(spark, namespace.location("latest_profiles"))
+    source = load_stream(spark, tmp_path, "user_messages")
+    checkpoint = namespace.checkpoint("latest_profiles")
+    assert not folders_read(lambda: profiles.start(source, checkpoint).awaitTermination())
+    for _ in range(2):
+        totals = profiles.read().select("phone", "first_seen_at", "n_messages")
+        assert_rows(totals, [("newer", NOON - DAY, 2)])
+        profiles.compact()
+
+
+def test_progress_continues_in_its_home(after):
+    after(ingest.ingest_progress_metrics, "user_messages", message(0, {}), message(1, {}))
+    progress = after(ingest.ingest_progress_metrics, "user_messages", message(2, {}))
+    assert_rows(progress.select("batch_id", "rows_written"), [(0, 2), (1, 1)])
+
+
+def test_the_dashboard_continues_in_its_home(spark, tmp_path_factory, namespace):
+    for load_no in (1, 2, 2):
+        data_dir = tmp_path_factory.mktemp("load")
+        write_dataset(data_dir, "user_events", [event(load_no, load_no, "view", NOON)])
+        summary = live.refresh_dashboard_incrementally(spark, data_dir, [], namespace.path, load_no)
+    assert_rows(summary.select("n_events", "n_users", "refreshed_by"), [(2, 2, 2)])

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from streamtable.sources.catalog import create_table_as
 from streamtable.sources.keyed_tables import KeyedTable
-from streamtable.sources.tables import Batch, Table, TableSpec
+from streamtable.sources.tables import COMPACT_AFTER, Batch, Table, TableSpec
 from tests.building import frame
 from tests.comparing import assert_rows, data_files
 
@@ -53,16 +54,17 @@ def test_a_failed_rewrite_changes_nothing(namespace, rows):
     assert_rows(namespace.table("t", SPEC).read(), [(1, "a", "01"), (2, "b", "02")])
 
 
-def test_rows_appended_during_a_rewrite_survive_it(namespace, rows):
-    table, other_job = namespace.table("t", SPEC), namespace.table("t", SPEC)
-    table.append(rows((1, "old", "01")))
+def test_an_upsert_during_a_rewrite_makes_the_rewrite_fail(namespace, rows):
+    table, other_job = namespace.keyed_table("t", SPEC), namespace.keyed_table("t", SPEC)
+    table.upsert(rows((1, "old", "01")))
 
     def change(old):
-        other_job.append(rows((2, "meanwhile", "01")))
-        return old.withColumn("note", F.lit("new"))
+        other_job.upsert(rows((1, "new", "01")))
+        return old
 
-    table.rewrite(change)
-    assert_rows(table.read(), [(1, "new", "01"), (2, "meanwhile", "01")])
+    with pytest.raises(RuntimeError, match="another job"):
+        table.rewrite(change)
+    assert_rows(table.read(), [(1, "new", "01")])
 
 
 def test_the_later_of_two_overlapping_rewrites_fails(namespace, rows):
@@ -98,9 +100,28 @@ def test_append_new_adds_each_key_once(namespace, rows):
     assert_rows(table.read().select("id"), [(1,), (2,), (3,)])
 
 
-def test_many_small_batches_do_not_pile_up_as_files(namespace, rows, monkeypatch):
-    monkeypatch.setattr("streamtable.sources.tables.COMPACT_AFTER", 3)
-    table = namespace.table("t", SPEC)
+def test_an_endless_append_keeps_few_folders_and_never_lists_the_catalog(spark, namespace, rows):
+    table = namespace.table("t", SPEC, in_catalog=True)
+    with mock.patch.object(spark, "sql", wraps=spark.sql) as sql:
+        for number in range(60):
+            table.append(rows((number, "", "01")), Batch("stream", number))
+    assert not any("SHOW PARTITIONS" in call.args[0] for call in sql.call_args_list)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= COMPACT_AFTER
+    assert_rows(spark.table(namespace.sql_name("t")).select("id"), zip(range(60)))
+
+
+def test_compaction_leaves_a_large_base_alone_and_keeps_deletions_from_it(spark, namespace, rows):
+    table = KeyedTable(spark, namespace.location("t"), SPEC, compact_after=3)
+    table.upsert(rows(*[(n, str(n), "01") for n in range(5000)]))
+    base = set(table.read().inputFiles())
+    for number in range(4):
+        table.upsert(rows((9, "new", "01")), replacing=rows((number, None, "01")))
+    assert len({Path(file).parent for file in set(table.read().inputFiles()) ^ base}) == 1
+    assert_rows(table.read().where("id < 10").select("note"), zip([*"45678", "new"]))
+
+
+def test_many_small_batches_do_not_pile_up_as_files(spark, namespace, rows):
+    table = Table(spark, namespace.location("t"), SPEC, compact_after=3)
     for number in range(10):
         table.append_new(rows((0, "", "01"), (number, "", "01")), Batch("stream", number))
     assert_rows(table.read().select("id"), zip(range(10)))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from streamtable.functions.times import DAY, HOUR, utc
 from streamtable.jobs.archive import ARCHIVE, archive_topic, restore_topic
 from streamtable.jobs.user_table import USERS
-from streamtable.schemas import MESSAGE
+from streamtable.schemas import MESSAGE, POSITION
 from streamtable.sources.datasets import load
 from streamtable.sources.tables import Table
 from streamtable.streaming.ingest import start_user_ingest
 from tests.building import NOON, frame, message
 from tests.comparing import assert_rows, data_files, tuples
+from tests.crashing import Crash, crash_before_write
 
 
 def offsets(messages):
@@ -87,6 +88,37 @@ def test_a_stream_follows_a_topic_and_skips_what_retention_dropped(spark, namesp
         topic.publish(spark.range(2), ["id"], order_by="id")
 
 
+def ingested(namespace, topic, consumer="users"):
+    table = namespace.table(consumer, USERS)
+    start_user_ingest(topic.read_stream(), table, namespace.checkpoint(consumer)).awaitTermination()
+    return table.read()
+
+
+def test_messages_that_retention_or_compaction_moved_are_delivered_once(spark, namespace):
+    topic = namespace.topic("t", partitions=1)
+    topic.restore(sent_at(spark, NOON, NOON + HOUR, NOON + DAY))
+    ingested(namespace, topic)
+    topic.trim(NOON + 48 * HOUR)
+    assert offsets(ingested(namespace, topic)) == [0, 1, 2]
+    topic.publish(spark.range(1), ["id"], order_by="id")
+    ingested(namespace, topic)
+    with mock.patch("streamtable.sources.topics.COMPACT_AFTER", 2):
+        for _ in range(3):
+            topic.publish(spark.range(1), ["id"], order_by="id")
+    assert offsets(ingested(namespace, topic)) == [0, 1, 2, 3, 4, 5, 6]
+    assert offsets(ingested(namespace, topic, "latecomer")) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_failed_publish_is_never_delivered(spark, namespace):
+    topic = namespace.topic("t", partitions=1)
+    with crash_before_write(1), pytest.raises(Crash):
+        topic.publish(spark.range(3).withColumn("email", F.lit("lost")), ["email"], order_by="id")
+    assert ingested(namespace, topic).isEmpty()
+    topic.publish(spark.range(3).withColumn("email", F.lit("sent")), ["email"], order_by="id")
+    sent = topic.read().select(*POSITION, F.lit("sent"))
+    assert_rows(ingested(namespace, topic).select(*POSITION, "email"), tuples(sent))
+
+
 def test_a_running_stream_picks_up_a_topic_that_was_empty(spark, namespace):
     topic, table = namespace.topic("t", partitions=1), namespace.table("users", USERS)
     query = start_user_ingest(topic.read_stream(), table, namespace.checkpoint("c"), "0.2 seconds")
