@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from streamtable.operators.sizes import whole_file_bytes
-from streamtable.operators.skew import find_hot_keys
+from streamtable.operators.skew import find_hot_keys, hot_keys_among
 from streamtable.session import materialize
 
 # The greatest size, measured as JSON text, at which a lookup table is broadcast.
@@ -21,23 +21,42 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key. Null equals null.
 
     ``table`` is measured first, so materialize it if it is costly. A small one is broadcast and
-    ``rows`` stay where they are. Otherwise both are shuffled and hot keys are salted: their rows
-    are dealt out by a hash of ``spread_by``, and their row of ``table`` is repeated to match.
-    ``spread_by`` defaults to every column that Spark can hash.
+    ``rows`` stay where they are. Otherwise this is ``salted_join``.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how)
-    hot = None if rows.isStreaming else find_hot_keys(rows, on)
+    return salted_join(rows, table, on, how, spread_by, key_counts)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] | None = None,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``lookup``, but both sides are always shuffled.
+
+    The rows of a hot key are dealt out by a hash of ``spread_by``, and their row of ``table`` is
+    repeated to match. ``spread_by`` defaults to every column that Spark can hash; with none,
+    nothing is salted. Hot keys are sampled, unless ``key_counts`` has each key's ``count``.
+    """
+    if spread_by is None:
+        spread_by = [field.name for field in rows.schema if _is_hashable(field.dataType)]
+    hot = None
+    if spread_by and not rows.isStreaming:
+        hot = find_hot_keys(rows, on) if key_counts is None else hot_keys_among(key_counts, on)
     if hot is None:
         return join_on(rows, table, on, how)
     slices = F.coalesce("_slices", F.lit(1))
-    content = spread_by or [field.name for field in rows.schema if _is_hashable(field.dataType)]
     rows, table = (join_on(side, F.broadcast(hot), on) for side in (rows, table))
-    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*content), slices))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return join_on(rows, table.drop("_slices"), [*on, "_salt"], how).drop("_slices", "_salt")
 

@@ -40,8 +40,7 @@ def sample_slices(rows: DataFrame) -> SliceSample | None:
     ``rows`` are read once, at the rate that the smallest slices call for. That sample also tells
     how many they are, and is then thinned to its bounded size.
     """
-    settings = rows.sparkSession.conf
-    least_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    least_rows, n_slices = _slice_limits(rows)
     if input_bytes(rows) < 2 * least_rows * _STORED_ROW_BYTES:
         return None
     dense = min(_SAMPLES_PER_SLICE, least_rows)
@@ -49,8 +48,6 @@ def sample_slices(rows: DataFrame) -> SliceSample | None:
     n_drawn = drawn.count()
     if n_drawn < 2 * dense:
         return None
-    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    n_slices = min(_SLICES_PER_PARTITION * n_partitions, _MAX_SLICES)
     drawn_per_slice = max(dense, math.ceil(n_drawn / n_slices))
     per_slice = min(_SAMPLES_PER_SLICE, drawn_per_slice)
     return SliceSample(drawn.sample(fraction=per_slice / drawn_per_slice, seed=1), per_slice)
@@ -64,6 +61,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample = sample_slices(rows.select(*keys))
     if sample is None:
         return None
-    sizes = sample.rows.groupBy(*keys).agg(F.ceil(F.count("*") / sample.per_slice).alias("_slices"))
+    return _over_one_slice(sample.rows.groupBy(*keys).count(), keys, sample.per_slice)
+
+
+def hot_keys_among(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Like ``find_hot_keys``, where the ``count`` of each key's rows is known already."""
+    least_rows, n_slices = _slice_limits(counts)
+    n_rows = counts.agg(F.sum("count")).first()[0] or 0
+    return _over_one_slice(counts, keys, max(least_rows, n_rows / n_slices))
+
+
+def _over_one_slice(counts: DataFrame, keys: Sequence[str], per_slice: float) -> DataFrame | None:
+    sizes = counts.select(*keys, F.ceil(F.col("count") / per_slice).alias("_slices"))
     hot = materialize(sizes.where(F.col("_slices") > 1))
     return None if hot.isEmpty() else hot
+
+
+def _slice_limits(rows: DataFrame) -> tuple[int, int]:
+    """The fewest rows in a slice, and the most slices."""
+    settings = rows.sparkSession.conf
+    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    least_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    return least_rows, min(_SLICES_PER_PARTITION * n_partitions, _MAX_SLICES)
