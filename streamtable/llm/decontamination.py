@@ -72,7 +72,7 @@ def find_contamination(
             nothing = F.lit(None).cast("array<string>"), F.lit(None).cast(_SPANS)
             return with_fields(rows, search(text, *nothing))
         findings = search(text, "item_ids", "hit_spans")
-        return with_lookup(rows, {"digest": digest(text_column)}, earlier, findings, id_column)
+        return with_lookup(rows, {"digest": digest(text_column)}, earlier, findings, [id_column])
 
     hits = None
     for part in range(1, n_parts):

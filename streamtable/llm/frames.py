@@ -1,7 +1,7 @@
 """Add results to a caller's rows, whatever their other columns are called."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,21 +35,21 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_lookup(
-    rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, fields: Column, spread_by: str
+    rows: DataFrame,
+    keys: Mapping[str, Column],
+    table: DataFrame,
+    fields: Column,
+    spread_by: Sequence[str] = (),
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Find each row's match in ``table`` and add the struct ``fields`` as ``with_fields`` does.
 
     ``keys`` gives the value of each key column of ``table``. ``fields`` may use the columns of
-    ``table``, null without a match, and the caller's ``row``. A hot key is spread over tasks by
-    the caller's column ``spread_by``.
+    ``table``, null without a match, and the caller's ``row``. The rest is as for ``lookup``.
     """
-    keyed = rows.select(
-        F.struct("*").alias("row"),
-        F.xxhash64(spread_by).alias("spread"),
-        *[value.alias(name) for name, value in keys.items()],
-    )
-    holder = _unique_name()
-    joined = lookup(keyed, table, list(keys), spread_by=["spread"])
+    keyed = rows.select(F.struct("*").alias("row"), *[v.alias(name) for name, v in keys.items()])
+    spread_by, holder = [f"row.{name}" for name in spread_by], _unique_name()
+    joined = lookup(keyed, table, list(keys), spread_by=spread_by, key_counts=key_counts)
     return with_fields(joined.select("row.*", fields.alias(holder)), F.col(holder)).drop(holder)
 
 

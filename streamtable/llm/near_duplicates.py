@@ -8,6 +8,10 @@
 4. A task takes one block and a bounded shift of its visitors, and counts all their shared shingles
    exactly. It emits one row per text: a number of links, and one edge that keeps its class whole.
 5. The classes are the connected components of those edges.
+
+Counting every link in a crowd of different but similar texts takes quadratic work, spread over such
+tiles. Dropping duplicates needs only the classes. It first links each block of a crowd to a few
+common hubs, and then only the texts outside a node's largest class pay visits.
 """
 
 import numpy as np
@@ -24,6 +28,7 @@ from streamtable.session import saved
 
 _TEXTS_PER_BLOCK = 512
 _BLOCKS_PER_SHIFT = 2
+_HUBS_PER_CROWD = 8
 
 
 def jaccard_classes(
@@ -40,12 +45,14 @@ def jaccard_classes(
     id that is not null. A text shorter than a shingle is one shingle. A text that is null or has no
     words links to nothing. Repeated rows link to each other and all stay; no rows give no rows.
     """
-    linked = _linked_texts(docs, forest, id_column, text_column, block_bytes)
+    rows = _essentials(docs, id_column, text_column)
+    texts = saved(_distinct_texts(rows, forest), "texts")
+    linked = _classes(texts, _links(rows, texts, forest, block_bytes, classes_only=False))
     fields = F.struct(
         F.coalesce("keeper.id", F.col("row")[id_column]).alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
-    return with_lookup(docs, {"digest": digest(text_column)}, linked, fields, spread_by=id_column)
+    return with_lookup(docs, {"digest": digest(text_column)}, linked, fields, [id_column], texts)
 
 
 def drop_near_duplicates(
@@ -56,77 +63,114 @@ def drop_near_duplicates(
     block_bytes: int = 1024**2,
 ) -> DataFrame:
     """Keep one row of each class of ``jaccard_classes``: that with the least id, nulls last."""
-    linked = _linked_texts(docs, forest, id_column, text_column, block_bytes)
+    rows = _essentials(docs, id_column, text_column)
+    texts = saved(_distinct_texts(rows, forest), "texts")
+    linked = _classes(texts, _links(rows, texts, forest, block_bytes, classes_only=True))
     keyed = docs.select(
         F.struct("*").alias("row"),
         F.col(id_column).alias("id"),
         digest(text_column).alias("digest"),
     )
-    judged = lookup(keyed, linked, ["digest"], spread_by=["id"])
+    judged = lookup(keyed, linked, ["digest"], spread_by=["id"], key_counts=texts)
     is_keeper = F.expr("keeper.digest = digest AND keeper.id <=> id")
+    if rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        return judged.where(F.isnull("keeper") | is_keeper).select("row.*")
+    # The keeper's own row may be there several times.
     keepers = judged.where(is_keeper).dropDuplicates(["digest"])
     return judged.where(F.isnull("keeper")).unionByName(keepers).select("row.*")
 
 
-def _linked_texts(
-    docs: DataFrame, forest: Forest, id_column: str, text_column: str, block_bytes: int
-) -> DataFrame:
-    """The ``digest`` of each text with a link, its ``n_links`` and the ``keeper`` of its class."""
-    rows = docs.select(
-        F.col(id_column).alias("id"),
-        digest(text_column).alias("digest"),
-        F.col(text_column).alias("text"),
-    )
-    texts = saved(_distinct_texts(rows, forest), "texts")
-    members = saved(forest.nodes(texts), "nodes")
-    seats = saved(_seats(members, texts, block_bytes), "seats")
-    wanted = texts.join(seats, "text_id", "left_semi").select("digest", "id", "text_id", "copies")
-    bodies = (
-        lookup(rows, wanted, ["digest", "id"], "inner")
-        .dropDuplicates(["text_id"])
-        .select("text_id", "copies", F.col("text").cast("binary"))
-    )
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, forest)
-
-    tiles = join_on(seats, bodies, ["text_id"], "inner").groupBy("block", "shift")
-    links = saved(tiles.applyInArrow(verify, "text_id long, n_links long, head long"), "links")
-    return saved(_classes(texts, links), "classes")
+def _essentials(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    rows = docs.select(id_column, text_column).toDF("id", "text")
+    return rows.withColumn("digest", digest("text"))
 
 
 def _distinct_texts(rows: DataFrame, forest: Forest) -> DataFrame:
-    """One row per text with words. Its labels are smaller than the text, so they are shuffled."""
+    """One row per text. Its labels are smaller than the text, so they are what is shuffled."""
     labelled = rows.withColumns({"labels": forest.labels("text"), "bytes": F.octet_length("text")})
     texts = labelled.groupBy("digest").agg(
         F.min("id").alias("id"),
-        F.count("*").alias("copies"),
+        F.count("*").alias("count"),
         F.first("bytes").alias("bytes"),
         F.first("labels").alias("labels"),
     )
-    return texts.where(F.isnotnull("labels")).withColumn("text_id", F.monotonically_increasing_id())
+    numbered = texts.withColumn("text_id", F.monotonically_increasing_id())
+    return numbered.withColumn("has_words", F.isnotnull("labels"))
+
+
+def _links(
+    rows: DataFrame, texts: DataFrame, forest: Forest, block_bytes: int, classes_only: bool
+) -> DataFrame:
+    """Per tile, each linked text's ``n_links`` and the least text, its ``head``, that it reaches.
 
+    With ``classes_only`` the heads connect the same texts, but the numbers mean nothing.
+    """
+    members = saved(forest.nodes(texts), "nodes")
+    homes = saved(_homes(members, texts, block_bytes), "homes")
+    wanted = texts.join(homes, "text_id", "left_semi").select("digest", "id", "text_id", "count")
+    bodies = lookup(rows, wanted, ["digest", "id"], "inner", spread_by=[])
+    bodies = saved(bodies.select("text_id", "count", "text").dropDuplicates(["text_id"]), "bodies")
+
+    def verified(seats: DataFrame) -> DataFrame:
+        def verify(tile: pa.Table) -> pa.Table:
+            return _verify(tile, forest)
+
+        seated = join_on(seats, bodies, ["text_id"], "inner")
+        tiles = seated.withColumn("text", F.col("text").cast("binary")).groupBy("block", "shift")
+        return saved(tiles.applyInArrow(verify, "text_id long, n_links long, head long"), "links")
 
-def _seats(members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
-    """The ``block`` and ``shift`` of each tile in which a text sits, ``at_home`` or as visitor."""
-    heads = members.groupBy("node").agg(F.min("text_id").alias("head"), F.count("*").alias("size"))
-    shared = join_on(members, heads.where(F.col("size") > 1), ["node"], "inner")
+    placed = members.join(homes, "text_id")
+    if not classes_only:
+        return verified(_seats(homes, placed.withColumn("stays", F.lit(False)), block_bytes))
+    known = verified(_seats_with_hubs(homes.where(F.col("n_parts") > 1)))
+    return known.union(verified(_seats(homes, _largest_class_stays(placed, known), block_bytes)))
+
+
+def _homes(members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Each candidate's ``block``: one of ``n_parts`` of those whose least neighbour is the same."""
+    least = members.groupBy("node").agg(F.min("text_id").alias("least"), F.count("*").alias("size"))
+    shared = join_on(members, least.where(F.col("size") > 1), ["node"], "inner")
     weight = F.greatest("bytes", F.lit(block_bytes // _TEXTS_PER_BLOCK)).alias("weight")
-    anchored = shared.groupBy("text_id").agg(F.min("head").alias("anchor"))
+    anchored = shared.groupBy("text_id").agg(F.min("least").alias("anchor"))
     anchored = anchored.join(texts.select("text_id", weight), "text_id")
     homes = join_on(anchored, _n_parts(anchored, "anchor", block_bytes), ["anchor"])
-    homes = homes.select("text_id", "weight", F.xxhash64("anchor", _part("anchor")).alias("block"))
-    homes = saved(homes, "homes")
+    return homes.withColumn("block", F.xxhash64("anchor", _part("anchor")))
 
-    placed = members.join(homes, "text_id")
-    hosts = placed.select("node", "block").distinct()
+
+def _seats_with_hubs(crowded: DataFrame) -> DataFrame:
+    """One tile per block, visited by the same few texts in all blocks of an anchor."""
+    lot = F.pmod(F.hash("text_id"), F.lit(_HUBS_PER_CROWD))
+    hubs = crowded.groupBy("anchor", lot).agg(F.min("text_id").alias("text_id"))
+    visitors = join_on(crowded.select("anchor", "block").distinct(), hubs, ["anchor"])
+    seats = crowded.select("text_id", "block", F.lit(True).alias("at_home"))
+    seats = seats.union(visitors.select("text_id", "block", F.lit(False)))
+    return seats.withColumn("shift", F.lit(0))
+
+
+def _largest_class_stays(placed: DataFrame, known: DataFrame) -> DataFrame:
+    """In each node, the members with the most common known head need not visit each other."""
+    heads = known.groupBy("text_id").agg(F.min("head").alias("head"))
+    headed = placed.join(heads, "text_id", "left")
+    sizes = headed.where(F.isnotnull("head")).groupBy("node", "head").count()
+    largest = sizes.groupBy("node").agg(F.max(F.struct("count", "head"))["head"].alias("largest"))
+    stays = F.coalesce(F.col("head") == F.col("largest"), F.lit(False))
+    return join_on(headed, largest, ["node"]).withColumn("stays", stays)
+
+
+def _seats(homes: DataFrame, placed: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``block`` and ``shift`` of each tile in which a text sits, ``at_home`` or as visitor.
+
+    A node's member that ``stays`` visits nobody for that node, so the others come to it.
+    """
+    hosts = placed.groupBy("node", "block").agg(F.bool_or("stays").alias("must_be_visited"))
+    guests = placed.where(~F.col("stays")).withColumnRenamed("block", "home")
     visits = (
-        join_on(placed.withColumnRenamed("block", "home"), hosts, ["node"], "inner")
-        .where(F.col("block") < F.col("home"))
+        join_on(guests, hosts, ["node"], "inner")
+        .where("block < home OR (block > home AND must_be_visited)")
         .select("text_id", "weight", "block")
     )
     visits = saved(visits.distinct(), "visits")
-    seated = homes.withColumn("at_home", F.lit(True))
+    seated = homes.select(visits.columns).withColumn("at_home", F.lit(True))
     seated = seated.unionByName(visits.withColumn("at_home", F.lit(False)))
     seated = join_on(seated, _n_parts(visits, "block", _BLOCKS_PER_SHIFT * block_bytes), ["block"])
     every_shift = F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1)
@@ -151,7 +195,7 @@ def _verify(tile: pa.Table, forest: Forest) -> pa.Table:
     linked = np.tril(shared / (sizes[:, None] + sizes[:n_home] - shared) >= forest.threshold, -1)
     if tile["shift"][0].as_py():
         linked[:n_home] = False
-    ids, copies = tile["text_id"].to_numpy(), tile["copies"].to_numpy()
+    ids, copies = tile["text_id"].to_numpy(), tile["count"].to_numpy()
     n_links = linked @ copies[:n_home]
     n_links[:n_home] += copies @ linked
     found = {"text_id": ids, "n_links": n_links, "head": _least_connected(ids, *np.nonzero(linked))}
@@ -168,15 +212,17 @@ def _least_connected(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``digest`` of each text with a link, its ``n_links`` and the ``keeper`` of its class."""
     components = connected_components(links.select("text_id", "head").toDF("a", "b"))
     totals = links.groupBy("text_id").agg(F.sum("n_links").alias("to_others"))
     linked = (
         texts.join(totals, "text_id", "left")
-        .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("to_others"))
-        .where(F.col("n_links") > 0)
+        .withColumn("n_links", F.col("count") - 1 + F.zeroifnull("to_others"))
+        .where(F.col("has_words") & (F.col("n_links") > 0))
         .join(components.withColumnRenamed("node", "text_id"), "text_id", "left")
         .withColumn("component", F.coalesce("component", "text_id"))
     )
     first = F.min(F.struct(F.isnull("id").alias("lacks_id"), "id", "digest"))
     keepers = linked.groupBy("component").agg(first.alias("keeper"))
-    return join_on(linked, keepers, ["component"]).select("digest", "n_links", "keeper")
+    classes = join_on(linked, keepers, ["component"])
+    return saved(classes.select("digest", "n_links", "keeper"), "classes")

@@ -93,15 +93,16 @@ def scan_secrets(
     span = F.struct("kind", "start", "end", "verdict", "n_repositories", "n_owners")
     spans = in_text_order(F.collect_list(span), [detector.kind for detector in detectors])
     per_text = (
-        lookup(found.drop("owner", "repository").distinct(), holders, ["secret"])
+        lookup(found.drop("owner").distinct(), holders, ["secret"])
         .withColumn("verdict", verdict)
         .where(F.col("kind").isin(base_kinds) | (F.col("verdict") == LIVE))
-        .groupBy("text")
+        .groupBy("text", "repository")
         .agg(spans.alias("secrets"))
     )
     fields = F.struct(F.coalesce("secrets", F.array()).alias("secrets"))
-    keys = {"text": digest(text_column)}
-    return with_lookup(docs, keys, saved(per_text, "secrets"), fields, spread_by=repository_column)
+    # With the repository in the key, the copies of a text spread over tasks by themselves.
+    keys = {"text": digest(text_column), "repository": F.col(repository_column)}
+    return with_lookup(docs, keys, saved(per_text, "secrets"), fields)
 
 
 def redact_secrets(scanned: DataFrame, text_column: str = "text") -> DataFrame:

@@ -87,7 +87,7 @@ def judge_captures(
         "entry.rule",
         "entry.valid_from",
     )
-    return with_lookup(captures, keys, saved(verdicts, "verdicts"), fields, spread_by=id_column)
+    return with_lookup(captures, keys, saved(verdicts, "verdicts"), fields, spread_by=[id_column])
 
 
 def _host(url: Column) -> Column:

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from streamtable.llm import near_duplicates
 from streamtable.llm.lsh_forest import Forest
 from streamtable.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 from streamtable.llm.plans import near_duplicate_classes
@@ -74,6 +76,26 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(survivors.select("doc_id", "text"), kept)
 
 
+def test_skipping_visits_within_a_class_loses_no_connection(spark, as_if_large):
+    rows = list(enumerate(text for _, text in awkward_rows()))
+    survivors = drop_near_duplicates(documents(spark, rows), block_bytes=20_000)
+    assert_rows(survivors.select("doc_id"), {(class_id,) for _, class_id, _ in every_pair(rows)})
+
+
+def test_dropping_a_crowd_of_near_copies_takes_linear_work(spark):
+    variant = F.concat_ws(" ", F.lit(prose(1, 100)), "id")
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), variant.alias("text"))
+    n_seats, seats = [], near_duplicates._seats
+
+    def counted_seats(*arguments):
+        n_seats.append((found := seats(*arguments)).count())
+        return found
+
+    with mock.patch.object(near_duplicates, "_seats", counted_seats):
+        assert_rows(drop_near_duplicates(docs, block_bytes=20_000).select("doc_id"), [(0,)])
+    assert sum(n_seats) < 2 * 6000
+
+
 @pytest.mark.parametrize("recall", [0.5, 0.95])
 def test_prefixes_shorten_until_pairs_at_the_threshold_reach_the_recall(spark, recall):
     halves = [prose(n, 104).split() for n in range(400)]
