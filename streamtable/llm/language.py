@@ -85,6 +85,8 @@ def fit_language_model(
     sample = first_turns(drawn, max_rows, max_bytes)
     sample = saved(sample.withColumn("text", F.col("text").cast("binary")), "language_sample")
     languages = sorted(row.label for row in sample.select("label").distinct().collect())
+    if len(languages) > n_landmarks:
+        raise ValueError(f"{len(languages)} languages need more than {n_landmarks} landmarks")
     weights = np.zeros((1 << spectrum.bits, len(languages)), np.float32)
     if languages:
         chosen = sample.orderBy("turn", "text").limit(n_landmarks).toArrow()["text"]

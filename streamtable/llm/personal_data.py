@@ -81,9 +81,13 @@ def _is_issued_ssn(value: Column) -> Column:
     return ~value.rlike("^(000|666|9)|-00-|-0000")
 
 
+_CARD_CUES = "card|credit|debit|visa|mastercard|amex|karte|carte|tarjeta"
 _PHONE_CUES = "phone|tel|telefon|teléfono|téléphone|mobile|cell|call|fax"
 _NUMBER_CUES = "order|invoice|tracking|serial|isbn|sku|part"
 
+# A card number after its first digit: unbroken, or in four groups of four.
+_CARD_REST = r"(?:[0-9]{14,15}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])"
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -106,7 +110,7 @@ RECOGNIZERS = (
         "card",
         r"[0-9](?:[ -]?[0-9])++",
         score=0.6,
-        cues="card|credit|debit|visa|mastercard|amex|karte|carte|tarjeta",
+        cues=_CARD_CUES,
         counter_cues=_NUMBER_CUES,
         confirm=_is_card,
         base=True,
@@ -121,6 +125,23 @@ RECOGNIZERS = (
         needs="+",
         base=True,
     ),
+    # A card or phone next to another number, such as an expiry date, makes too long a base match.
+    Recognizer(
+        "adjoined_card",
+        rf"[2-6](?<![0-9]{{2}})(?:(?<=[0-9][ -].){_CARD_REST}|{_CARD_REST}(?=[ -][0-9]))",
+        score=0.5,
+        cues=_CARD_CUES,
+        counter_cues=_NUMBER_CUES,
+        confirm=_is_card,
+    ),
+    Recognizer(
+        "adjoined_phone",
+        r"\+[0-9]{1,3} ?\(?[0-9]{2,4}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?= (?:[ ().-]*+[0-9]){5})",
+        score=0.5,
+        cues=_PHONE_CUES,
+        counter_cues=_NUMBER_CUES,
+        needs="+",
+    ),
     Recognizer(
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}"

@@ -49,7 +49,9 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, sample_dir, tmp_path)
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *["".join(rng.choices(pieces, k=150)) for _ in range(900)]]
     texts += [doc["text"] for doc in read_dataset(sample_dir, "documents")]
     found = personal_data_spans(spark, write(spark, tmp_path, "documents", documents(spark, texts)))
-    assert_rows(found, [(n, *plain_report(text)) for n, text in enumerate(texts)])
+    further = r",(adjoined|local)_[\w:]+|^(adjoined|local)_[\w:]+,?"
+    base = found.withColumn("spans", F.regexp_replace("spans", further, ""))
+    assert_rows(base, [(n, *plain_report(text)) for n, text in enumerate(texts)])
     assert not re.search("Exchange|Python|Arrow", executed_plan(found))
 
 
@@ -71,6 +73,9 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
         ("(202) 555-0142 is my phone", "[LOCAL_PHONE] is my phone"),
         ("call +1 (202) 555-0142", "call [PHONE]"),
         ("invoice 202-555-0142", "invoice 202-555-0142"),
+        ("+1 (202) 555-0142 4242424242424242", "[ADJOINED_PHONE] [ADJOINED_CARD]"),
+        ("4242 4242 4242 4242 12 27", "[ADJOINED_CARD] 12 27"),
+        ("4242 4242 4242 4243 12 27", "4242 4242 4242 4243 12 27"),
         (None, None),
     ]
     docs = with_clashes(documents(spark, [text for text, _ in cases]), "personal_data", "score")
