@@ -5,6 +5,8 @@ but the last return the columns of ``documents``. Other columns are dropped, and
 rows. ``run`` writes each result to the shared folder, so a lost executor repeats part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from streamtable.llm.datasets import load
 from streamtable.llm.frames import or_empty
 from streamtable.llm.plans import RANK_FILE
 from streamtable.llm.training import is_held_out
-from streamtable.session import saved
+from streamtable.session import build_session, saved
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -77,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training tokens.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
