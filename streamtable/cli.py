@@ -68,11 +68,14 @@ def _activity(spark: SparkSession, options: Options) -> None:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Stream the topic into the user table, continuing where the last run stopped."""
-    stream_name = f"{options.topic}_to_{'store' if _store(options) else 'users'}"
+    namespace, topic = Namespace(spark, options.namespace), _topic(spark, options)
+    checkpoint = namespace.checkpoint(f"{topic.name}_to_users")
+    if store := _store(options):
+        checkpoint = feeds.store_checkpoint(namespace, topic, store)
     start_user_ingest(
-        _topic(spark, options).read_stream(),
+        topic.read_stream(),
         _stored_users(spark, options),
-        Namespace(spark, options.namespace).checkpoint(stream_name),
+        checkpoint,
         options.trigger,
         F.col("msg_timestamp") if options.send_time else None,
         options.lifetime,

@@ -1,5 +1,6 @@
 """Recurring runs from a producer, through a lasting topic, into a table."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,11 @@ class Outbox:
         process_once(self._namespace.table(f"{self._topic.name}_by_{order_by}", spec), rows, send)
 
 
+def store_checkpoint(progress: Namespace, topic: Topic, store: Store) -> str:
+    """Where the ingest of ``topic`` into ``store`` saves its progress. Each store has its own."""
+    return progress.checkpoint(f"{topic.name}_to_{uuid.uuid5(uuid.NAMESPACE_URL, store.address)}")
+
+
 def feed_invented_users(
     attempts: DataFrame, seed: int, topic: Topic, store: Store, progress: Namespace
 ) -> ConnectorTable:
@@ -41,7 +47,7 @@ def feed_invented_users(
     """
     users = store.table(progress.spark, "users", USERS, ROW_LIFETIME)
     producers.publish_invented_users(attempts, Outbox(progress, topic), seed)
-    checkpoint = progress.checkpoint(f"{topic.name}_to_store")
+    checkpoint = store_checkpoint(progress, topic, store)
     start_user_ingest(topic.read_stream(), users, checkpoint).awaitTermination()
     return users
 

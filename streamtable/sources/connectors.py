@@ -145,6 +145,11 @@ class CassandraStore:
     replicas: int = 1
     buckets: int = 256
 
+    @property
+    def address(self) -> str:
+        """What tells this store from others."""
+        return f"cassandra:{self.keyspace}"
+
     def table(
         self, spark: SparkSession, name: str, spec: TableSpec, lifetime: timedelta | None = None
     ) -> ConnectorTable:
@@ -175,15 +180,15 @@ class CassandraStore:
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Parquet folders that stand in for an external store where there is none."""
+    """Parquet folders under ``address`` that stand in for an external store."""
 
-    path: str
+    address: str
 
     def table(
         self, spark: SparkSession, name: str, spec: TableSpec, lifetime: timedelta | None = None
     ) -> ConnectorTable:
         """The table, created if absent. Expired rows stay, and are for readers to skip."""
-        folder, layout = Folder(spark, f"{self.path}/{name}"), ddl(spec.columns)
+        folder, layout = Folder(spark, f"{self.address}/{name}"), ddl(spec.columns)
         if not folder.create_text("_layout", layout) and folder.read_text("_layout") != layout:
             raise ValueError(f"{folder.path} holds a table of another layout")
         return _FolderTable(spark, "parquet", spec, {"path": folder.path})
