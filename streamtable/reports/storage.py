@@ -41,14 +41,19 @@ def row_counts(writes: DataFrame, as_of: datetime, lifetime: timedelta = ROW_LIF
         F.count("*").alias("n_writes"),
         (F.max("written_at") > F.lit(as_of - lifetime)).alias("is_live"),
     )
-    counts = [
-        total("n_writes").alias("n_writes"),
-        F.count("*").alias("n_rows"),
-        F.count_if("is_live").alias("n_live"),
-        F.count_distinct(*POSITION).alias("n_messages"),
-    ]
-    per_day = keys.groupBy(F.lit(False).alias("is_total"), *DATE_PARTS).agg(*counts)
-    return stack([per_day, keys.agg(F.lit(True).alias("is_total"), *counts)])
+    twice = keys.withColumn("is_total", F.explode(F.lit([False, True])))
+    total_even_if_empty = writes.sparkSession.range(1).select(F.lit(True).alias("is_total"))
+    day = [F.when(~F.col("is_total"), F.col(name)).alias(name) for name in DATE_PARTS]
+    return (
+        stack([twice, total_even_if_empty])
+        .groupBy("is_total", *day)
+        .agg(
+            total("n_writes").alias("n_writes"),
+            F.count("n_writes").alias("n_rows"),
+            F.count_if("is_live").alias("n_live"),
+            F.count_distinct(*POSITION).alias("n_messages"),
+        )
+    )
 
 
 def live_timeline(
