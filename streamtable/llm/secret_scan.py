@@ -60,6 +60,8 @@ DETECTORS = (
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]*PRIVATE KEY-----",
         needs=("PRIVATE KEY",),
     ),
+    # Any long token with a capital letter, which leaves lower-case hex to its own kind.
+    Detector("random", r"(?<![\w+/.-])(?=[A-Za-z0-9]{24,64}+(?![\w+/]))[a-z0-9]*+[A-Z]\w*+"),
 )
 
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|your[_-]|password|x{5}|0{8}|1234567|abcdefg"

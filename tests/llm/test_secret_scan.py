@@ -42,7 +42,9 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, sample_dir, tmp_path)
     texts += [doc["text"] for doc in read_dataset(sample_dir, "documents")]
     found = secret_spans(spark, write(spark, tmp_path, "documents", documents(spark, texts)))
     expected = [(n, *plain_report(text)) for n, text in enumerate(texts)]
-    assert_rows(found.drop("n_live", "n_example"), expected)
+    further = r",random[\d:]+|^(random[\d:]+,?)+"
+    base = found.withColumn("spans", F.regexp_replace("spans", further, ""))
+    assert_rows(base.drop("n_live", "n_example"), expected)
 
 
 def test_ownership_separates_examples_from_live_credentials(spark, as_if_large):
@@ -72,6 +74,7 @@ def test_further_kinds_are_masked_only_if_they_look_live(spark):
         (f"db://me:{RANDOM}@host.example", "db://[URL_LOGIN]@host.example"),
         (f"eyJ{RANDOM}.{RANDOM}.{RANDOM}", "[WEB_TOKEN]"),
         (f"a {armour('BEGIN')}\n{RANDOM}\n{armour('END')} b", "a [PRIVATE_KEY] b"),
+        (f"use {RANDOM}{RANDOM}, not Un{'ordinary' * 3}", f"use [RANDOM], not Un{'ordinary' * 3}"),
         (f"secret='{'0a1b2c3d' * 3}' and {'9f8e7d6c' * 3}.", "[ASSIGN]' and [HEX]."),
         *[(text, text) for text in ("db://me:password@host.example", f"npm_{'x' * 30}")],
     ]
