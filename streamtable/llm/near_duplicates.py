@@ -130,7 +130,8 @@ def _homes(members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
     """Each candidate's ``block``: one of ``n_parts`` of those whose least neighbour is the same."""
     least = members.groupBy("node").agg(F.min("text_id").alias("least"), F.count("*").alias("size"))
     shared = join_on(members, least.where(F.col("size") > 1), ["node"], "inner")
-    weight = F.greatest("bytes", F.lit(block_bytes // _TEXTS_PER_BLOCK)).alias("weight")
+    lightest = F.lit(block_bytes // _TEXTS_PER_BLOCK)
+    weight = F.least(F.greatest("bytes", lightest), F.lit(block_bytes)).alias("weight")
     anchored = shared.groupBy("text_id").agg(F.min("least").alias("anchor"))
     anchored = anchored.join(texts.select("text_id", weight), "text_id")
     homes = join_on(anchored, _n_parts(anchored, "anchor", block_bytes), ["anchor"])
