@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtable.llm.frames import bounded_slices, map_texts
+from streamtable.llm.frames import bounded_slices, map_texts, with_fields
 
 # The pre-tokenizer that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,32 +75,45 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_
 
     @F.arrow_udf("binary")
     def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists, offsets, ids in _id_chunks(batches):
-            found = tokens.take(np.minimum(ids.view(np.uint32), len(tokens) - 1))
-            parts = pa.ListArray.from_arrays(offsets, found, mask=lists.is_null())
-            yield pc.binary_join(parts, pa.scalar(b""))
+        for batch in batches:
+            for lists in bounded_slices(batch, 4 * batch.value_lengths().fill_null(0).to_numpy()):
+                yield _decoded(lists, tokens)
 
     return encoded.withColumn("decoded", join_tokens(F.col(ids_column).cast("array<int>")))
 
 
-def packed_ids(ids_column: str = "token_ids") -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the layout of training files."""
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", packed: bool = False
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two.
+
+    ``packed`` gives the ids as little-endian unsigned 32-bit integers, as in training files.
+    """
+    encoder = Encoder(vocabulary)
+
+    def there_and_back(texts: list[str]) -> pa.StructArray:
+        ids = encoder.encode(texts)
+        both = [_packed(ids) if packed else ids, _decoded(ids, encoder.tokens)]
+        return pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+    result = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    return with_fields(docs, map_texts(text_column, there_and_back, result, _CHUNK_BYTES))
+
+
+def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+    found = tokens.take(np.minimum(ids, len(tokens) - 1))
+    parts = pa.ListArray.from_arrays(_offsets(lists), found, mask=lists.is_null())
+    return pc.binary_join(parts, pa.scalar(b""))
 
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists, offsets, ids in _id_chunks(batches):
-            packed = [part.tobytes() for part in np.split(ids.astype("<u4"), offsets[1:-1])]
-            yield pc.if_else(lists.is_null(), None, pa.array(packed, pa.binary()))
 
-    return pack(F.col(ids_column).cast("array<int>"))
+def _packed(lists: pa.ListArray) -> pa.BinaryArray:
+    parts = np.split(lists.flatten().to_numpy().astype("<u4"), _offsets(lists)[1:-1])
+    return pa.array([part.tobytes() for part in parts], pa.binary())
 
 
-def _id_chunks(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Bounded slices of id lists, each with its offsets and its flat ids, -1 for null."""
-    for batch in batches:
-        for lists in bounded_slices(batch, 4 * batch.value_lengths().fill_null(0).to_numpy()):
-            offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
-            yield lists, offsets.astype(np.int32), lists.flatten().fill_null(-1).to_numpy()
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    return np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
 
 
 class RankQueue:
@@ -153,7 +166,7 @@ class Encoder:
         )
         self._pairs, self._merged = np.array([*pairs, (2**63 - 1, _NO_RANK)]).T.copy()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._tokens = vocabulary.tokens()
+        self.tokens = vocabulary.tokens()
         self._pattern = regex.compile(vocabulary.pattern)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
@@ -166,7 +179,7 @@ class Encoder:
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         # A pre-token that is a token itself needs no merges. One byte keeps its place.
-        whole = pc.index_in(pieces, self._tokens)
+        whole = pc.index_in(pieces, self.tokens)
         pieces = pc.if_else(whole.is_valid(), b"?", pieces)
         lengths = pc.binary_length(pieces).to_numpy()
         fences = np.append(0, np.cumsum(lengths + 1))
@@ -187,7 +200,7 @@ class Encoder:
         positions = np.arange(len(ids), dtype=np.int32)
         before, after = positions - 1, positions + 1
         waiting = self._rank_of(ids[:-1], ids[1:])
-        queue = RankQueue(len(self._tokens))
+        queue = RankQueue(len(self.tokens))
         queue.push(waiting, positions)
         for rank, bucket in queue.drain():
             bucket = bucket[waiting[bucket] == rank]

@@ -65,6 +65,8 @@ def map_texts(
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, text_chunks(batch, chunk_bytes))
+            # Arrow would keep what it has freed for as long as Spark keeps the worker.
+            pa.default_memory_pool().release_unused()
 
     # Keeps Spark from computing twice when a filter and the output both use the result.
     return per_text.asNondeterministic()(or_empty(text).cast("binary"))

@@ -53,12 +53,11 @@ def nearest_vectors(
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str = RANK_FILE) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes."""
-    vocabulary = bpe.Vocabulary.load(rank_file)
-    encoded = bpe.encode(load(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = load(spark, data_dir, "documents")
+    return bpe.round_trip(docs, bpe.Vocabulary.load(rank_file), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(), 256).alias("ids_sha256"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
