@@ -53,8 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's tokens, and whether they decode to its text. Null counts as the empty text."""
-    vocabulary = bpe.Vocabulary.load(RANK_FILE)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, bpe.Vocabulary.load(RANK_FILE)).select(
         "doc_id",
         "lang",
         "source",
