@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.llm import bpe, decontamination, language, personal_data, secret_scan, toxicity
-from streamtable.llm.datasets import load
+from streamtable.llm.datasets import load, spread
 from streamtable.llm.frames import digest, or_empty
 from streamtable.llm.near_duplicates import jaccard_classes
 from streamtable.llm.sharding import assign_shards
@@ -53,7 +53,7 @@ def nearest_vectors(
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str = RANK_FILE) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes."""
-    docs = load(spark, data_dir, "documents")
+    docs = spread(load(spark, data_dir, "documents"))
     return bpe.round_trip(docs, bpe.Vocabulary.load(rank_file), packed=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
@@ -66,7 +66,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from four fifths of the documents, and predict that of every one."""
     docs = load(spark, data_dir, "documents").withColumn("held_out", is_held_out("doc_id"))
     model = language.fit_language_model(docs.where(~F.col("held_out")))
-    identified = language.identify_language(docs, model)
+    identified = language.identify_language(spread(docs), model)
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from four fifths of the labels, and score every document."""
     docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
     model = toxicity.fit_toxicity_model(docs, labels.where(~is_held_out("doc_id")))
-    return toxicity.score_toxicity(docs, model).select(
+    return toxicity.score_toxicity(spread(docs), model).select(
         "doc_id",
         is_held_out("doc_id").alias("held_out"),
         "score",
@@ -96,7 +96,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document."""
-    found = personal_data.find_personal_data(load(spark, data_dir, "documents"))
+    found = personal_data.find_personal_data(spread(load(spark, data_dir, "documents")))
     base_kinds = [recognizer.kind for recognizer in personal_data.RECOGNIZERS if recognizer.base]
     return found.select("doc_id", *_span_report("personal_data", base_kinds))
 
@@ -104,7 +104,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     docs, benchmark = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
-    return decontamination.find_contamination(docs, benchmark).select(
+    return decontamination.find_contamination(spread(docs), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
