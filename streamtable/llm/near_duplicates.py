@@ -119,11 +119,13 @@ def _links(
         tiles = seated.withColumn("text", F.col("text").cast("binary")).groupBy("block", "shift")
         return saved(tiles.applyInArrow(verify, "text_id long, n_links long, head long"), "links")
 
-    placed = members.join(homes, "text_id")
     if not classes_only:
-        return verified(_seats(homes, placed.withColumn("stays", F.lit(False)), block_bytes))
+        placed = members.join(homes, "text_id").withColumn("stays", F.lit(False))
+        return verified(_seats(homes, placed, block_bytes))
     known = verified(_seats_with_hubs(homes.where(F.col("n_parts") > 1)))
-    return known.union(verified(_seats(homes, _largest_class_stays(placed, known), block_bytes)))
+    heads = known.groupBy("text_id").agg(F.min("head").alias("head"))
+    placed = _largest_class_stays(members.join(homes.join(heads, "text_id", "left"), "text_id"))
+    return known.union(verified(_seats(homes, placed, block_bytes)))
 
 
 def _homes(members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
@@ -148,10 +150,8 @@ def _seats_with_hubs(crowded: DataFrame) -> DataFrame:
     return seats.withColumn("shift", F.lit(0))
 
 
-def _largest_class_stays(placed: DataFrame, known: DataFrame) -> DataFrame:
+def _largest_class_stays(headed: DataFrame) -> DataFrame:
     """In each node, the members with the most common known head need not visit each other."""
-    heads = known.groupBy("text_id").agg(F.min("head").alias("head"))
-    headed = placed.join(heads, "text_id", "left")
     sizes = headed.where(F.isnotnull("head")).groupBy("node", "head").count()
     largest = sizes.groupBy("node").agg(F.max(F.struct("count", "head"))["head"].alias("largest"))
     stays = F.coalesce(F.col("head") == F.col("largest"), F.lit(False))
