@@ -28,7 +28,7 @@ from streamtable.llm.frames import bounded_slices, map_texts, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Each rank in use costs a fixed time per chunk, so the encoder takes large chunks.
-_CHUNK_BYTES = 4 * 1024**2
+_CHUNK_BYTES = 2 * 1024**2
 _RANKS_PER_LEAF = 256
 _NO_RANK = np.iinfo(np.int32).max
 
