@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtable.llm.frames import map_texts, or_empty, text_chunks, with_fields
-from streamtable.llm.training import balanced_draw, first_turns
+from streamtable.llm.training import TURN_ORDER, balanced_draw, first_turns
 from streamtable.llm.words import Words, is_letter
-from streamtable.session import saved
 
 UNDETERMINED = "und"
 
@@ -83,13 +82,13 @@ def fit_language_model(
     )
     drawn = balanced_draw(examples, "text", max_rows).where(_has_letter("text"))
     sample = first_turns(drawn, max_rows, max_bytes)
-    sample = saved(sample.withColumn("text", F.col("text").cast("binary")), "language_sample")
+    sample = sample.withColumn("text", F.col("text").cast("binary"))
     languages = sorted(row.label for row in sample.select("label").distinct().collect())
     if len(languages) > n_landmarks:
         raise ValueError(f"{len(languages)} languages need more than {n_landmarks} landmarks")
     weights = np.zeros((1 << spectrum.bits, len(languages)), np.float32)
     if languages:
-        chosen = sample.orderBy("turn", "text").limit(n_landmarks).toArrow()["text"]
+        chosen = sample.orderBy(*TURN_ORDER).limit(n_landmarks).toArrow()["text"]
         columns, landmarks = _landmark_features(spectrum, chosen)
         moments = _kernel_moments(sample, spectrum, columns, landmarks, languages)
         weights[columns] = landmarks @ _solve(landmarks.T @ landmarks, moments, ridge)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from streamtable.llm.frames import map_texts
 from streamtable.llm.recurrent import Weights, forward, initial_weights, sigmoid
-from streamtable.llm.training import balanced_draw, first_turns
+from streamtable.llm.training import TURN_ORDER, balanced_draw, first_turns
 from streamtable.llm.words import Words, is_letter_or_digit, ranks_within
 from streamtable.operators.joins import lookup
 from streamtable.session import saved
@@ -110,6 +110,7 @@ def fit_toxicity_model(
     texts = docs.select(id_column, text_column).toDF("id", "text")
     sample = first_turns(lookup(texts, drawn, ["id"], "inner"), max_rows, max_bytes)
     sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in TURN_ORDER])
     return train(sample["text"].to_pylist(), sample["label"].to_pylist(), steps, seed)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from streamtable.operators.joins import lookup
 from streamtable.session import saved
 
+TURN_ORDER = ("turn", "tie")
+
 _DRAWS = 2**40
 # Copies count once, so more texts are drawn than are kept.
 _SPARE = 1.25
@@ -31,13 +33,23 @@ def balanced_draw(rows: DataFrame, by: str, n_rows: int) -> DataFrame:
 
 
 def first_turns(drawn: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The distinct pairs of a whole ``text`` and a ``label``, in order of their ``turn``.
+    """The distinct pairs of a whole ``text`` and a ``label`` that come first in ``TURN_ORDER``.
 
-    There are at most ``max_rows``, and they end with the text that reaches ``max_bytes``.
+    There are at most ``max_rows``, and they end with the text that reaches ``max_bytes``. The end
+    is found from sizes alone, so long texts are never gathered in one task.
     """
-    order = ["turn", "label", "text"]
     pairs = drawn.where(F.isnotnull("text")).groupBy("text", "label")
-    first = pairs.agg(F.min("turn").alias("turn")).orderBy(*order).limit(max_rows)
-    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    used = F.zeroifnull(F.sum(F.octet_length("text")).over(earlier))
-    return first.withColumn("used", used).where(F.col("used") < max_bytes).drop("used")
+    measures = {"tie": F.xxhash64("text", "label"), "bytes": F.octet_length("text")}
+    pairs = saved(pairs.agg(F.min("turn").alias("turn")).withColumns(measures), "sample")
+    earlier = Window.orderBy(*TURN_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    (last,) = (
+        pairs.select(*TURN_ORDER, "bytes")
+        .orderBy(*TURN_ORDER)
+        .limit(max_rows)
+        .withColumn("used", F.zeroifnull(F.sum("bytes").over(earlier)))
+        .where(F.col("used") < max_bytes)
+        .agg(F.max(F.struct(*TURN_ORDER)))
+        .first()
+    )
+    turn, tie = last or (-1, 0)
+    return pairs.where((pairs.turn < turn) | ((pairs.turn == turn) & (pairs.tie <= tie)))

@@ -68,7 +68,8 @@ def test_the_sample_is_balanced_bounded_and_independent_of_partitioning(spark):
             F.expr("if(id % 3 > 0, format_string('%05d', id), 'copy!') AS text"),
             (F.col("id") % 30 == 1).alias("label"),
         )
-        return tuples(first_turns(balanced_draw(rows, "text", 200), 200, max_bytes).drop("turn"))
+        chosen = first_turns(balanced_draw(rows, "text", 200), 200, max_bytes)
+        return tuples(chosen.select("text", "label"))
 
     drawn = sample(1, 10**6)
     assert drawn == sample(7, 10**6)
