@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtable.llm import bpe, decontamination, language, near_duplicates, secret_scan
-from streamtable.llm.datasets import load
+from streamtable.llm.datasets import load, spread
 from streamtable.llm.frames import or_empty
 from streamtable.llm.plans import RANK_FILE
 from streamtable.llm.training import is_held_out
@@ -74,7 +74,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the ``documents`` of ``sf_dir``."""
-    docs = load(spark, sf_dir, "documents")
+    docs = spread(load(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
