@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtable.operators.joins import lookup
+from streamtable.operators.joins import salted_join
 from streamtable.operators.ordered import number_rows
 from streamtable.session import materialize, saved
 
@@ -43,9 +43,10 @@ def assign_shards(
         group.alias("key"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
-    groups = keyed.groupBy("key").agg(F.sum("size").alias("size"))
-    shards = saved(_schedule(groups, n_shards), "group_shards")
-    placed = lookup(keyed, shards, ["key"], spread_by=["id"])
+    groups = keyed.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("count"))
+    ordered = groups.orderBy(F.desc("size"), "key").withColumn("stretch", F.spark_partition_id())
+    shards = saved(_schedule(materialize(ordered), n_shards), "group_shards")
+    placed = salted_join(keyed, shards, ["key"], spread_by=["id"], key_counts=shards)
     others = rows.drop("shard", "slot").columns
     return number_rows(placed, ["shard"], ["id", "key"]).select(
         *[F.col("row")[name].alias(name) for name in others],
@@ -59,20 +60,18 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _schedule(groups: DataFrame, n_shards: int) -> DataFrame:
-    """The ``shard`` of each ``key``."""
-    ordered = groups.orderBy(F.desc("size"), "key").withColumn("stretch", F.spark_partition_id())
-    ordered = materialize(ordered)
-    heaps = groups.sparkSession.sparkContext.broadcast(_starting_heaps(ordered, n_shards))
+def _schedule(ordered: DataFrame, n_shards: int) -> DataFrame:
+    """Add the ``shard`` of each group. Each partition is one stretch, in order."""
+    heaps = ordered.sparkSession.sparkContext.broadcast(_starting_heaps(ordered, n_shards))
 
     def place_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heap = None
         for batch in batches:
             heap = heap or list(heaps.value[batch["stretch"][0].as_py()])
             shards = [_place(heap, size) for size in batch["size"].to_pylist()]
-            yield batch.select(["key"]).append_column("shard", pa.array(shards, pa.int32()))
+            yield batch.append_column("shard", pa.array(shards, pa.int32()))
 
-    return ordered.mapInArrow(place_stretch, groups.select("key", F.lit(0).alias("shard")).schema)
+    return ordered.mapInArrow(place_stretch, ordered.withColumn("shard", F.lit(0)).schema)
 
 
 def _starting_heaps(ordered: DataFrame, n_shards: int) -> dict[int, Heap]:
