@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtable.operators.sizes import input_bytes
-
 DATASETS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -12,18 +10,7 @@ DATASETS = {
     "pages": "page_id long, url string, html string",
 }
 
-_LEAST_TASK_BYTES = 2 * 1024**2
-_ROW_GROUP_BYTES = 128 * 1024**2
-
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the dataset ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of one small file, which a single task would otherwise work through."""
-    size = input_bytes(rows)
-    if 2 * _LEAST_TASK_BYTES <= size < _ROW_GROUP_BYTES and len(rows.inputFiles()) == 1:
-        return rows.repartition(size // _LEAST_TASK_BYTES)
-    return rows
