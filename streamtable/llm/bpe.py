@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding, with a hierarchical bitmap as the queue of merges.
 
-The bytes of a chunk's distinct pre-tokens form one linked list. Each adjacent pair that could merge
-waits in the bucket of its rank, and a two-level bitmap marks the buckets in use, so two
+The bytes of many texts' distinct pre-tokens form one linked list. Each adjacent pair that could
+merge waits in the bucket of its rank, and a two-level bitmap marks the buckets in use, so two
 find-first-set steps give the next rank. A merge touches only its neighbours: entries that it
 outdates stay in their buckets and are skipped in their turn. The time is thus near linear, even for
 a pre-token of megabytes.
@@ -11,8 +11,9 @@ Neither direction shuffles. Tasks share only the vocabulary, whose size the rank
 
 import base64
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,15 +23,18 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtable.llm.frames import bounded_slices, map_texts, with_fields
+from streamtable.llm.frames import bounded_slices, map_chunks, with_fields
 
 # The pre-tokenizer that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each rank in use costs a fixed time per chunk, so the encoder takes large chunks.
-_CHUNK_BYTES = 2 * 1024**2
+# Each rank in use costs a fixed time per pass of the queue, so chunks of text pool their distinct
+# pre-tokens. A pass takes this many bytes of them, or one longer pre-token.
+_CHUNKS_PER_POOL = 32
+_PASS_BYTES = 2 * 1024**2
 _RANKS_PER_LEAF = 256
 _NO_RANK = np.iinfo(np.int32).max
+_NO_IDS = pa.array([], pa.list_(pa.int32()))
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     There are no special tokens. Of two pairs with the same rank the left one merges first. A null
     or empty text has no tokens. Every row stays, repeated or not, whatever else is null in it.
     """
-    token_ids = map_texts(text_column, Encoder(vocabulary).encode, "array<int>", _CHUNK_BYTES)
+    token_ids = map_chunks(text_column, Encoder(vocabulary).encode, "array<int>")
     return docs.withColumn("token_ids", token_ids)
 
 
@@ -76,8 +80,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_
     @F.arrow_udf("binary")
     def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for lists in bounded_slices(batch, 4 * batch.value_lengths().fill_null(0).to_numpy()):
-                yield _decoded(lists, tokens)
+            yield from (_decoded(lists, tokens) for lists in _in_slices(batch))
 
     return encoded.withColumn("decoded", join_tokens(F.col(ids_column).cast("array<int>")))
 
@@ -91,13 +94,17 @@ def round_trip(
     """
     encoder = Encoder(vocabulary)
 
-    def there_and_back(texts: list[str]) -> pa.StructArray:
-        ids = encoder.encode(texts)
-        both = [_packed(ids) if packed else ids, _decoded(ids, encoder.tokens)]
-        return pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+    def there_and_back(chunks: Iterator[list[str]]) -> Iterator[pa.StructArray]:
+        for ids in encoder.encode(chunks):
+            both = [_packed(ids) if packed else ids, _decoded(ids, encoder.tokens)]
+            yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
 
     result = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
-    return with_fields(docs, map_texts(text_column, there_and_back, result, _CHUNK_BYTES))
+    return with_fields(docs, map_chunks(text_column, there_and_back, result))
+
+
+def _in_slices(lists: pa.ListArray) -> Iterator[pa.ListArray]:
+    return bounded_slices(lists, 4 * lists.value_lengths().fill_null(0).to_numpy())
 
 
 def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
@@ -126,17 +133,18 @@ class RankQueue:
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """Let each position wait for its rank, if it has one."""
-        order = np.flatnonzero(ranks != _NO_RANK)
+        (order,) = (ranks != _NO_RANK).nonzero()
+        if not len(order):
+            return
         order = order[ranks[order].argsort()]
         ranks, positions = ranks[order], positions[order]
-        start = 0
-        while start < len(ranks):
-            rank, end = int(ranks[start]), ranks.searchsorted(ranks[start], "right")
+        starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for start, end in pairwise([*starts, len(ranks)]):
+            rank = ranks.item(start)
             self._buckets.setdefault(rank, []).append(positions[start:end])
             leaf, bit = divmod(rank, _RANKS_PER_LEAF)
             self._leaves[leaf] |= 1 << bit
             self._root |= 1 << leaf
-            start = end
 
     def drain(self) -> Iterator[tuple[int, np.ndarray]]:
         """Take the lowest rank and its positions in order, until none is left. Pushes may go on."""
@@ -154,7 +162,7 @@ def _first_set(bits: int) -> int:
 
 
 class Encoder:
-    """Encodes a chunk of texts, merging a whole bucket of positions at a time."""
+    """Encodes chunks of texts, merging a whole bucket of positions at a time."""
 
     def __init__(self, vocabulary: Vocabulary):
         ranks = vocabulary.ranks
@@ -166,27 +174,41 @@ class Encoder:
         )
         self._pairs, self._merged = np.array([*pairs, (2**63 - 1, _NO_RANK)]).T.copy()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self.tokens = vocabulary.tokens()
+        self._byte_pair_ranks = self._rank_of(self._byte_ids[:, None], self._byte_ids)
         self._pattern = regex.compile(vocabulary.pattern)
+        self.tokens = vocabulary.tokens()
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text."""
-        split = [pa.array(self._pattern.findall(t, concurrent=False), pa.binary()) for t in texts]
-        pieces = pa.concat_arrays(split).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        offsets = ids.offsets.take(np.cumsum([0, *map(len, split)]))
-        return pa.ListArray.from_arrays(offsets, ids.values)
+    def encode(self, chunks: Iterable[list[str]]) -> Iterator[pa.ListArray]:
+        """The ids of each text, in order and in slices of bounded size."""
+        split = map(self._split, chunks)
+        while pool := list(islice(split, _CHUNKS_PER_POOL)):
+            pool = pa.concat_arrays(pool)
+            pieces = pool.values.dictionary_encode()
+            pool = pa.ListArray.from_arrays(pool.offsets, pieces.indices)
+            # The pooled text is no longer needed, and the queue can use its memory.
+            pa.default_memory_pool().release_unused()
+            sizes = pc.binary_length(pieces.dictionary).to_numpy()
+            passes = bounded_slices(pieces.dictionary, sizes, _PASS_BYTES, least_bytes=1)
+            ids = pa.concat_arrays([self._encode_pieces(some) for some in passes] or [_NO_IDS])
+            for lists in _in_slices(pool):
+                found = ids.take(lists.flatten())
+                yield pa.ListArray.from_arrays(found.offsets.take(_offsets(lists)), found.values)
+
+    def _split(self, texts: list[str]) -> pa.ListArray:
+        pieces = [self._pattern.findall(text, concurrent=False) for text in texts]
+        return pa.array(pieces, pa.list_(pa.binary()))
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         # A pre-token that is a token itself needs no merges. One byte keeps its place.
         whole = pc.index_in(pieces, self.tokens)
         pieces = pc.if_else(whole.is_valid(), b"?", pieces)
-        lengths = pc.binary_length(pieces).to_numpy()
-        fences = np.append(0, np.cumsum(lengths + 1))
-        ids = self._byte_ids[np.frombuffer(b"|".join([b"", *pieces.to_pylist(), b""]), np.uint8)]
-        ids[fences] = _NO_RANK
+        fences = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy() + 1))
+        (fenced,) = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"|")
+        octets = np.frombuffer(b"|" + fenced.as_py() + b"|", np.uint8)
+        ids, waiting = self._byte_ids[octets], self._byte_pair_ranks[octets[:-1], octets[1:]]
+        ids[fences] = waiting[fences[:-1]] = waiting[fences[1:] - 1] = _NO_RANK
         ids[fences[np.flatnonzero(whole.is_valid())] + 1] = whole.drop_null().to_numpy()
-        self._merge(ids)
+        self._merge(ids, waiting)
         kept = np.flatnonzero(ids != _NO_RANK)
         return pa.ListArray.from_arrays(kept.searchsorted(fences).astype(np.int32), ids[kept])
 
@@ -195,13 +217,14 @@ class Encoder:
         at = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[at] == pairs, self._merged[at], _NO_RANK).astype(np.int32)
 
-    def _merge(self, ids: np.ndarray) -> None:
-        """Merge in place. A token stays at its first byte, and the others are left without id."""
-        positions = np.arange(len(ids), dtype=np.int32)
-        before, after = positions - 1, positions + 1
-        waiting = self._rank_of(ids[:-1], ids[1:])
+    def _merge(self, ids: np.ndarray, waiting: np.ndarray) -> None:
+        """Merge in place. A token stays at its first byte, and the others are left without id.
+
+        ``waiting`` holds the rank of the pair that starts at each position.
+        """
         queue = RankQueue(len(self.tokens))
-        queue.push(waiting, positions)
+        queue.push(waiting, np.arange(len(ids), dtype=np.int32))
+        before, after = (np.arange(step, len(ids) + step, dtype=np.int32) for step in (-1, 1))
         for rank, bucket in queue.drain():
             bucket = bucket[waiting[bucket] == rank]
             if not len(bucket):

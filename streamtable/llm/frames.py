@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,18 +54,20 @@ def with_lookup(
     return with_fields(joined.select("row.*", fields.alias(holder)), F.col(holder)).drop(holder)
 
 
-def map_texts(
-    text: Column | str,
-    compute: Callable[[list[str]], pa.Array],
-    result: str,
-    chunk_bytes: int = _CHUNK_BYTES,
-) -> Column:
+def map_texts(text: Column | str, compute: Callable[[list[str]], pa.Array], result: str) -> Column:
     """Apply ``compute`` to the texts, a bounded chunk at a time. Null is passed as empty."""
+    return map_chunks(text, partial(map, compute), result)
+
+
+def map_chunks(
+    text: Column | str, compute: Callable[[Iterator[list[str]]], Iterator[pa.Array]], result: str
+) -> Column:
+    """Like ``map_texts``, for a ``compute`` that may read several chunks before it answers."""
 
     @F.arrow_udf(result)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, text_chunks(batch, chunk_bytes))
+            yield from compute(text_chunks(batch))
             # Arrow would keep what it has freed for as long as Spark keeps the worker.
             pa.default_memory_pool().release_unused()
 
@@ -72,17 +75,20 @@ def map_texts(
     return per_text.asNondeterministic()(or_empty(text).cast("binary"))
 
 
-def text_chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[list[str]]:
+def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
     """Decode UTF-8 values in chunks of bounded size. Invalid bytes become U+FFFD."""
-    for chunk in bounded_slices(texts, pc.binary_length(texts).to_numpy(), chunk_bytes):
+    for chunk in bounded_slices(texts, pc.binary_length(texts).to_numpy()):
         yield [text.decode(errors="replace") for text in chunk.to_pylist()]
 
 
 def bounded_slices(
-    values: pa.Array, sizes: np.ndarray, chunk_bytes: int = _CHUNK_BYTES
+    values: pa.Array,
+    sizes: np.ndarray,
+    chunk_bytes: int = _CHUNK_BYTES,
+    least_bytes: int = _LEAST_ROW_BYTES,
 ) -> Iterator[pa.Array]:
     """Cut ``values``, whose ``sizes`` are in bytes, into consecutive slices of bounded size."""
-    chunk = np.cumsum(np.maximum(sizes, _LEAST_ROW_BYTES), dtype=np.int64) // chunk_bytes
+    chunk = np.cumsum(np.maximum(sizes, least_bytes), dtype=np.int64) // chunk_bytes
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from streamtable.llm import bpe
 from streamtable.llm.plans import RANK_FILE, token_round_trip
 from tests.comparing import assert_rows, executed_plan, read_dataset
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +25,10 @@ def library_encoder(vocabulary):
     return tiktoken.Encoding("test", special_tokens={}, **options).encode_ordinary
 
 
+def ids_of(chunks, vocabulary):
+    return [ids for lists in bpe.Encoder(vocabulary).encode(chunks) for ids in lists.to_pylist()]
+
+
 @pytest.mark.parametrize("rank_file", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_and_very_long_texts_encode_and_decode(spark, rank_file):
     vocabulary, rng = bpe.Vocabulary.load(rank_file), random.Random(3)
@@ -45,7 +49,17 @@ def test_ranks_in_any_order_merge_as_the_library_does(tokens, texts):
     every_token = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     vocabulary = bpe.Vocabulary({token: 3 * rank for rank, token in enumerate(every_token)})
     expected = list(map(library_encoder(vocabulary), texts))
-    assert bpe.Encoder(vocabulary).encode(texts).to_pylist() == expected
+    assert ids_of([texts], vocabulary) == expected
+
+
+@pytest.mark.parametrize("chunks_per_pool, pass_bytes", [(1, 10**6), (4, 500), (99, 10**6)])
+def test_pools_and_passes_do_not_change_ids(monkeypatch, vocabulary, chunks_per_pool, pass_bytes):
+    monkeypatch.setattr(bpe, "_CHUNKS_PER_POOL", chunks_per_pool)
+    monkeypatch.setattr(bpe, "_PASS_BYTES", pass_bytes)
+    chunks = [[prose(n % 3, 100), "", f"a|b || {n}"] for n in range(6)]
+    chunks += [[""], [" the"], ["z" * 5000, " ba" * 100_000, "last"]]
+    expected = list(map(library_encoder(vocabulary), sum(chunks, [])))
+    assert ids_of(chunks, vocabulary) == expected
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary):
