@@ -1,12 +1,20 @@
 """Connected components by repeated contraction."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from streamtable.operators.joins import fits_broadcast, join_on, lookup
-from streamtable.session import fresh_folder
+from streamtable.operators.joins import broadcast_limit, join_on, json_bytes, salted_join
+from streamtable.session import saved
+
+
+class _Measured(NamedTuple):
+    """Saved rows, and their size as it was counted while they were written."""
+
+    rows: DataFrame
+    n_bytes: int
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,19 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor on average and even a long chain needs only a logarithmic number of steps.
     Each step is written to the shared folder and survives the loss of executors.
     """
-    folder = fresh_folder(edges.sparkSession, "components")
-    edges = _saved(_simplified(edges), f"{folder}/edges_0")
-    steps: list[DataFrame] = []
-    while not edges.isEmpty():
-        step = len(steps) + 1
-        names = _saved(_adopted_names(edges, step), f"{folder}/names_{step}")
-        steps.append(names)
-        edges = _saved(_simplified(_renamed(edges, ["a", "b"], names)), f"{folder}/edges_{step}")
-    components = steps.pop() if steps else edges.toDF("node", "component")
+    graph = _measured(_simplified(edges), "edges")
+    steps: list[_Measured] = []
+    while graph.n_bytes:
+        steps.append(_measured(_adopted_names(graph.rows, len(steps) + 1), "names"))
+        graph = _measured(_simplified(_renamed(graph.rows, ["a", "b"], steps[-1])), "edges")
+    if not steps:
+        return graph.rows.toDF("node", "component")
+    components = steps.pop()
     while steps:
-        expanded = _renamed(steps.pop(), ["component"], components)
-        components = _saved(expanded, f"{folder}/components_{len(steps)}")
-    return components
+        components = _measured(_renamed(steps.pop().rows, ["component"], components), "components")
+    return components.rows
 
 
 def _adopted_names(edges: DataFrame, step: int) -> DataFrame:
@@ -44,9 +50,9 @@ def _adopted_names(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
 
 
-def _renamed(rows: DataFrame, columns: Sequence[str], names: DataFrame) -> DataFrame:
-    # Measured once for all columns; most steps are small enough to skip the search for hot nodes.
-    join, table = (join_on, F.broadcast(names)) if fits_broadcast(names) else (lookup, names)
+def _renamed(rows: DataFrame, columns: Sequence[str], names: _Measured) -> DataFrame:
+    is_small = names.n_bytes <= broadcast_limit(rows.sparkSession)
+    join, table = (join_on, F.broadcast(names.rows)) if is_small else (salted_join, names.rows)
     for column in columns:
         new_names = table.select(F.col("node").alias(column), F.col("component").alias("_new"))
         rows = join(rows, new_names, [column])
@@ -59,7 +65,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _saved(rows: DataFrame, path: str) -> DataFrame:
-    # Unlike a checkpoint, files have a true size, so the small late steps need no shuffled joins.
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _measured(rows: DataFrame, purpose: str) -> _Measured:
+    size = Observation()
+    stored = saved(rows.observe(size, json_bytes(rows).alias("n_bytes")), purpose)
+    return _Measured(stored, size.get["n_bytes"])

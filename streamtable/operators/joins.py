@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
@@ -83,12 +83,19 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     File sizes can say no without a scan. A yes is always measured.
     """
-    settings = table.sparkSession.conf
-    limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-    if whole_file_bytes(table) > limit:
-        return False
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
+    limit = broadcast_limit(table.sparkSession)
+    return whole_file_bytes(table) <= limit and table.agg(json_bytes(table)).first()[0] <= limit
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most ``json_bytes`` that a broadcast table may have."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
+
+def json_bytes(rows: DataFrame) -> Column:
+    """An aggregate: the size of ``rows`` as JSON text."""
+    quoted = ["`{}`".format(name.replace("`", "``")) for name in rows.columns]
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*quoted)))), F.lit(0))
 
 
 def _is_hashable(kind: DataType) -> bool:

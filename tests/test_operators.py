@@ -145,6 +145,12 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark):
     assert set(map(frozenset, members.values())) == components_of(edges)
 
 
+@pytest.mark.parametrize("edges", [[], [(1, 1), (2, None)]])
+def test_a_graph_without_proper_edges_has_no_components(spark, edges):
+    found = connected_components(frame(spark, "a int, b int", edges))
+    assert found.columns == ["node", "component"] and found.isEmpty()
+
+
 def test_records_are_grouped_into_people(spark, data_dir):
     writes = sorted(read_dataset(data_dir, "user_writes"), key=lambda row: row["written_at"])
     links = []
