@@ -8,7 +8,9 @@ from streamtable.functions.times import utc_date
 from streamtable.jobs.ledger import process_once
 from streamtable.operators.events import is_type, with_event_time
 from streamtable.operators.records import stack
+from streamtable.operators.sizes import whole_file_bytes
 from streamtable.schemas import USER_EVENT
+from streamtable.session import staged
 from streamtable.sources.connectors import Store
 from streamtable.sources.namespaces import Namespace
 from streamtable.sources.tables import Added, Batch, Partition, TableSpec
@@ -45,6 +47,15 @@ class ActivityStore:
 
     def run(self, deliveries: DataFrame) -> None:
         """Take in deliveries of events, after finishing an interrupted run if there was one."""
+        if self._counted.partitions() and not whole_file_bytes(deliveries):
+            # Telling new events from counted ones takes several passes. Each would otherwise read
+            # everything that the deliveries were selected from.
+            with staged(deliveries, "deliveries") as copy:
+                self._take_in(copy)
+        else:
+            self._take_in(deliveries)
+
+    def _take_in(self, deliveries: DataFrame) -> None:
         self.events.append_new(deliveries)
         events = with_event_time(deliveries).withColumn("n_errors", is_type("error").cast("int"))
         process_once(self._counted, events.select(*_COUNTED.columns), self._count)
@@ -52,9 +63,16 @@ class ActivityStore:
     def _count(self, new: Added, batch: Batch) -> None:
         in_sessions = new.read().dropna(subset=["user_id", "event_time"])
         changed = self.sessions.add_events(in_sessions, batch)
-        starts = changed.read().select(utc_date("session_start").alias("event_date"))
-        days = new.partitions | self._counted.partitions_of(starts)
-        self.dashboard.upsert(self._totals(days), batch)
+        self.dashboard.upsert(self._totals(new.partitions | self._start_days(changed)), batch)
+
+    def _start_days(self, sessions: Added) -> set[Partition]:
+        """The days on which sessions start. Folder names tell them, except for long sessions."""
+        days = sessions.partitions - {(None,)}
+        if (None,) in sessions.partitions:
+            long = sessions.read().where(F.isnull("start_day"))
+            starts = long.select(utc_date("session_start").alias("event_date"))
+            days |= self._counted.partitions_of(starts)
+        return days
 
     def _totals(self, days: set[Partition]) -> DataFrame:
         sessions = self.sessions.table.read(days | {(None,)}).select(

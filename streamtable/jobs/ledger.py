@@ -17,7 +17,8 @@ def process_once(ledger: Table, rows: DataFrame, process: Callable[[Added, Batch
     writer, marks = ledger.path, Folder(ledger.spark, f"{ledger.path}/_finished")
 
     def finish(added: Added, number: int) -> None:
-        if added.partitions and not added.read().isEmpty():
+        # Only a table without partitions gets a folder from a write of no rows.
+        if added.partitions and (ledger.spec.partition_by or not added.read().isEmpty()):
             process(added, Batch(writer, number))
         marks.create_text(str(number), "")
 

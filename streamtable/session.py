@@ -106,3 +106,17 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``saved``, for jobs that run again and again: the copy goes when the block ends."""
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark))
+    name = folder.new_subfolder(f"{purpose}_")
+    try:
+        with preferring(spark, WRITE_SETTINGS):
+            rows.write.parquet(f"{folder.path}/{name}")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    finally:
+        folder.remove_if_own(name)

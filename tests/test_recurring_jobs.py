@@ -14,8 +14,10 @@ from streamtable.jobs.feeds import Outbox
 from streamtable.jobs.user_table import USERS, user_rows
 from streamtable.plans import ingest
 from streamtable.schemas import PROFILE, USER_EVENT
+from streamtable.session import shared_folder
 from streamtable.sources.connectors import FolderStore
 from streamtable.sources.datasets import load
+from streamtable.sources.files import Folder
 from streamtable.streaming.ingest import start_user_ingest
 from streamtable.streaming.runner import start_stream
 from tests.building import NOON, event, frame
@@ -91,3 +93,40 @@ def test_an_interrupted_activity_run_is_finished_by_the_next(spark, namespace):
     assert_rows(job.dashboard.read(), days)
     stored = job.events.read().select("event_id", "event_data.page")
     assert_rows(stored, [("a", "home"), ("b", None), ("untimed", None)])
+
+
+def test_a_later_activity_run_reads_its_deliveries_once_and_keeps_no_copy(spark, namespace):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    known, new = event("a", 1, "view", NOON), event("b", 1, "view", NOON + MINUTE, page="home")
+    odd = [event("anonymous", None, None, NOON), {"event_id": "untimed", "user_id": 2}]
+    job = ActivityStore(namespace, FolderStore(namespace.location("store")))
+    job.run(frame(spark, USER_EVENT, [known]))
+    deliveries = frame(spark, USER_EVENT, [known, new, new, *odd])
+    job.run(deliveries.mapInArrow(count, deliveries.schema))
+    job.run(frame(spark, USER_EVENT, []))
+    assert_rows(job.dashboard.read(), [(None, 1, 1, 0, 0), (NOON.date(), 3, 1, 1, 60_000)])
+    stored = job.events.read().select("event_id", "event_data.page")
+    assert_rows(stored, [("a", None), ("anonymous", None), ("b", "home"), ("untimed", None)])
+    assert rows_read.value == deliveries.count()
+    assert not Folder(spark, shared_folder(spark)).glob("deliveries_*")
+
+
+def test_an_event_corrects_the_day_on_which_its_session_started(spark, namespace):
+    midnight = NOON + 12 * HOUR
+    long = [event(f"long {n}", 1, "view", midnight - MINUTE - n * 30 * MINUTE) for n in range(60)]
+    short = event("short", 2, "view", midnight - MINUTE)
+    job = ActivityStore(namespace, FolderStore(namespace.location("store")))
+    job.run(frame(spark, USER_EVENT, [*long, short]))
+    job.run(frame(spark, USER_EVENT, [event(user, user, "view", midnight) for user in (1, 2)]))
+    days = [
+        ((NOON - DAY).date(), 12, 1, 1, (59 * 30 + 1) * 60_000),
+        (NOON.date(), 49, 2, 1, 60_000),
+        (midnight.date(), 2, 2, 0, 0),
+    ]
+    assert_rows(job.dashboard.read(), days)
