session_kpis: shuffle events once, by user and period

Symptom: Removing copies scattered each user's events over all tasks, so they were shuffled again almost in full, and event ids travelled on to the session window.
Evidence: 48 MB of events caused 158 MB of shuffle: 67 MB to remove copies, 68 MB to group by user and half hour, and 21 MB to order each user's half hours.
Fix: Remove copies and settle ties by id within one shuffle by user and period; a two-column pass first looks for a period too large for one task, and then keeps the shuffle by event.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 251 s, shuffle 1.57 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.47 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1088 -> 604 s, shuffle 10.09 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.83 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 312 -> 256 s, shuffle 1.46 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -1,12 +1,14 @@
 """From deliveries of user events to events. A repeated delivery is an exact copy."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtable.functions.numbers import parse_amount
 from streamtable.functions.times import from_epoch_ms, utc_date
+from streamtable.operators.skew import find_hot_keys
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -32,9 +34,21 @@ def in_periods(numbers: range, width: timedelta) -> Column:
     return F.col("event_ms").between(numbers.start * width_ms, numbers.stop * width_ms - 1)
 
 
-def once_each(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per event, with ``event_id`` and only the given columns in the shuffle."""
-    return deliveries.select("event_id", *columns).distinct()
+def once_each(
+    deliveries: DataFrame, *columns: Column | str, grouped_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per event, with ``event_id`` and only the given columns in the shuffle.
+
+    The columns ``grouped_by`` are kept too and the shuffle is by them, so aggregating by them
+    needs no second one. If a group is too large for one task, rows are shuffled by event after all.
+    """
+    rows = deliveries.select(*grouped_by, "event_id", *columns)
+    if not grouped_by or find_hot_keys(rows, grouped_by) is not None:
+        return rows.distinct()
+    # Copies share the rank of the first of them.
+    in_order = Window.partitionBy(*grouped_by).orderBy(*rows.drop(*grouped_by).columns)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
 def is_type(event_type: str) -> Column:

@@ -11,34 +11,54 @@ from streamtable.functions.times import micros, micros_between, period_no
 # Columns to aggregate, each with a function that may be applied to its own results.
 Measures = Mapping[str, Callable[[str], Column]]
 
+PERIOD = "_period"
+
 
 def as_spans(rows: DataFrame, time: str) -> DataFrame:
     """Turn each row into a session of its own that starts and ends at ``time``."""
     return rows.withColumns({"session_start": F.col(time), "session_end": F.col(time)})
 
 
+def with_period(rows: DataFrame, start: str, gap: timedelta) -> DataFrame:
+    """Add ``PERIOD``, the number of the ``gap``-wide period that holds ``start``."""
+    if gap <= timedelta(0):
+        raise ValueError("the gap must be positive")
+    return rows.withColumn(PERIOD, period_no(start, gap))
+
+
 def merge_spans(
-    spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures
+    spans: DataFrame,
+    keys: Sequence[str],
+    gap: timedelta,
+    measures: Measures,
+    within_period: Measures | None = None,
 ) -> DataFrame:
     """Join a key's spans that overlap or lie at most ``gap`` apart, and number the sessions.
 
     Spans run from ``session_start`` to ``session_end`` and may be single rows or earlier results.
     Those that start in the same ``gap``-wide period surely belong together and are aggregated
     first. The window then sees one row per period, 48 a day for half an hour, however busy a key.
+    Spans that are partitioned by key and by the column of ``with_period`` save the first shuffle.
+
+    ``within_period`` replaces measures in that first aggregation. Only there can spans start at the
+    same time, so columns that break such ties need not be carried any further.
     """
-    if gap <= timedelta(0):
-        raise ValueError("the gap must be positive")
-    merged = [
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        *[aggregate(name).alias(name) for name, aggregate in measures.items()],
-    ]
-    pieces = spans.groupBy(*keys, period_no("session_start", gap).alias("_period")).agg(*merged)
-    in_order = Window.partitionBy(*keys).orderBy("_period")
+
+    def merged(measures: Measures) -> list[Column]:
+        return [
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *[aggregate(name).alias(name) for name, aggregate in measures.items()],
+        ]
+
+    if PERIOD not in spans.columns:
+        spans = with_period(spans, "session_start", gap)
+    pieces = spans.groupBy(*keys, PERIOD).agg(*merged({**measures, **(within_period or {})}))
+    in_order = Window.partitionBy(*keys).orderBy(PERIOD)
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("_after_silence", micros_between(reached, "session_start") > micros(gap))
         .withColumn("session_no", F.count_if("_after_silence").over(in_order) + 1)
         .groupBy(*keys, "session_no")
-        .agg(*merged)
+        .agg(*merged(measures))
     )

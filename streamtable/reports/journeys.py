@@ -18,7 +18,7 @@ from streamtable.operators.joins import join_on, lookup, with_total
 from streamtable.operators.medians import exact_median
 from streamtable.operators.ordered import OrderedGroups, previous
 from streamtable.operators.records import stack
-from streamtable.operators.sessions import as_spans, merge_spans
+from streamtable.operators.sessions import PERIOD, as_spans, merge_spans, with_period
 from streamtable.session import materialize
 
 FUNNEL_STEPS = ("signup", "view", "cart", "purchase")
@@ -34,20 +34,23 @@ def sessions(deliveries: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def session_summary(deliveries: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Bounces, conversions and length of sessions, by the day and device of their first event."""
     events = once_each(
-        timed(deliveries, "user_id"),
-        "user_id",
+        with_period(timed(deliveries, "user_id"), "event_time", gap),
         "event_time",
         F.col("event_data")["device"].alias("device"),
         is_type("purchase").alias("converted"),
+        grouped_by=["user_id", PERIOD],
     )
-    spans = as_spans(events, "event_time").withColumns(
-        {"n_events": F.lit(1), "first": F.struct("event_time", "event_id", "device")}
-    )
-    measures = {"n_events": F.sum, "converted": F.max, "first": F.min}
+    spans = as_spans(events, "event_time").withColumn("n_events", F.lit(1))
+    measures = {
+        "n_events": F.sum,
+        "converted": F.max,
+        "device": lambda name: F.min_by(name, "session_start"),
+    }
+    ties_by_id = {"device": lambda name: F.min(F.struct("event_time", "event_id", name))[name]}
     visits = materialize(
-        merge_spans(spans, ["user_id"], gap, measures).select(
+        merge_spans(spans, ["user_id"], gap, measures, within_period=ties_by_id).select(
             utc_date("session_start").alias("session_date"),
-            "first.device",
+            "device",
             "n_events",
             "converted",
             (F.unix_millis("session_end") - F.unix_millis("session_start")).alias("length_ms"),
