match_similar_users: compare names at small addresses directly

Symptom: Every name at a shared address was shuffled 15 times under segment keys, even with a single neighbour, and whole addresses were shuffled just to be counted.
Evidence: 19 MB of writes caused 39 MB of shuffle, of which 11.4 MB (284,370 rows) fed the segment join and 4.3 MB counted names per address.
Fix: Size each address by its hash, and give the names of an address with at most 15 one common join key; larger addresses keep segments, remainders and tiles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 205 -> 166 s, shuffle 0.57 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 156 -> 104 MB; at 6 GB of input CPU 588 -> 336 s, shuffle 4.82 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 238 -> 166 s, shuffle 0.69 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 155 -> 105 MB.

@@ -1,4 +1,4 @@
-"""An exact self-join on edit distance that never compares all texts of a group.
+"""An exact self-join on edit distance that never compares all texts of a large group.
 
 Cut a text into three segments: two edits leave at least one of them intact and close to its
 place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So only texts that share a segment are
@@ -6,6 +6,7 @@ compared. Where a segment is so common that this would be quadratic, its texts a
 is left after deleting up to two characters (Bocek, Hunt and Stiller, "Fast Similarity Search in
 Large Dictionaries", 2007). That costs more per text, but brings only near neighbours together. A
 crowd of texts too long for that is compared after all, in tiles that spread over many tasks.
+A group of only a few texts needs none of this: its texts share one key and are all compared.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtable.operators.joins import lookup
+from streamtable.operators.records import stack
 from streamtable.session import materialize
 
 MAX_EDITS = 2
@@ -36,6 +38,10 @@ _PROBES = [
     if abs(shorter - shift) <= MAX_EDITS - segment
 ]
 
+# Matching by segments shuffles a text this many times. In a scope of no more texts than that, it is
+# cheaper to compare it with all the others.
+_FEW_TEXTS = len(_PROBES) + _SEGMENTS
+
 
 def similar_pairs(items: DataFrame, crowd: int = 128) -> DataFrame:
     """Every pair of items in one ``scope`` whose ``text`` is one or two edits apart.
@@ -44,15 +50,17 @@ def similar_pairs(items: DataFrame, crowd: int = 128) -> DataFrame:
     ``b``, with the lesser text first, and their ``distance``. ``crowd`` is the number of texts
     above which a segment counts as common; it changes the cost and never the result.
     """
-    shared = items.groupBy("scope").count().where(F.col("count") > 1).select("scope")
-    texts = materialize(lookup(items, materialize(shared), ["scope"], "left_semi"))
+    shared = _in_shared_scopes(items)
+    few = _scope_keys(shared.where("_is_few").select(*items.columns))
+    texts = shared.where(~F.col("_is_few")).select(*items.columns)
     probes = _segment_keys(texts)
     owners = probes.where("is_own").groupBy("key").agg(F.count("*").alias("n_owners"))
     popular = materialize(owners.where(F.col("n_owners") > crowd))
     if popular.isEmpty():
-        return _close_pairs(probes, probes.where("is_own"), texts.columns).distinct()
+        keyed = stack([probes, few])
+        return _close_pairs(keyed, keyed.where("is_own"), texts.columns).distinct()
     common = _common_keys(probes, popular, crowd)
-    rest = lookup(lookup(probes, common, ["key"], "left_anti"), popular, ["key"])
+    rest = stack([lookup(lookup(probes, common, ["key"], "left_anti"), popular, ["key"]), few])
     crowded = (
         lookup(probes, common, ["key"], "inner")
         .groupBy(*texts.columns)
@@ -64,6 +72,23 @@ def similar_pairs(items: DataFrame, crowd: int = 128) -> DataFrame:
     return by_segment.unionByName(_close_pairs(remainders, remainders, texts.columns)).distinct()
 
 
+def _in_shared_scopes(items: DataFrame) -> DataFrame:
+    """The items that are not alone in their scope, and whether that scope ``_is_few`` texts.
+
+    Scopes are counted by their hash, which is shorter to shuffle. A collision can only overstate a
+    count, so it loses no pair.
+    """
+    hashed = items.withColumn("_hash", F.xxhash64("scope"))
+    sizes = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    shared = materialize(sizes.select("_hash", (F.col("count") <= _FEW_TEXTS).alias("_is_few")))
+    return materialize(lookup(hashed, shared, ["_hash"], "inner").drop("_hash"))
+
+
+def _scope_keys(texts: DataFrame) -> DataFrame:
+    """One key for each text, which all texts of its scope own."""
+    return texts.withColumns({"key": F.xxhash64("scope"), "is_own": F.lit(True)})
+
+
 def _segment_keys(texts: DataFrame) -> DataFrame:
     """Keys of each text's own segments, and of the pieces that a partner's segment may equal."""
     probes = F.array(*[F.struct(*map(F.lit, probe)) for probe in _PROBES])

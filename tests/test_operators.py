@@ -201,6 +201,30 @@ def test_similar_pairs_are_all_found_by_either_method(spark, crowd):
     assert_rows(pairs.select("a.scope", "a.text", F.col("b.text").alias("b"), "distance"), expected)
 
 
+def test_a_text_of_a_small_scope_enters_the_join_once_per_side(spark):
+    rows = [("shared", "ada king"), ("shared", "ada kong"), ("shared", "bo"), ("lone", "ada kin")]
+    with mock.patch.object(similarity, "_close_pairs", wraps=similarity._close_pairs) as join:
+        pairs = similar_pairs(frame(spark, "scope string, text string", rows))
+    assert_rows(pairs.select("a.text", F.col("b.text").alias("b")), [("ada king", "ada kong")])
+    assert [side.count() for side in join.call_args.args[:2]] == [3, 3]
+
+
+@pytest.mark.parametrize("crowd", [3, 128])
+def test_similar_pairs_with_nulls_empty_texts_and_repeats_in_scopes_of_any_size(spark, crowd):
+    texts = ["", "a", "é😀", "abc", *[f"name {number * 37}" for number in range(16)]]
+    groups = {"x" * size: texts[: size + 1] for size in range(len(texts))}
+    rows = [(group, text) for group in groups for text in [*groups[group], "", None]]
+    items = frame(spark, "scope string, text string", [*rows, (None, "a"), (None, "b")])
+    expected = [
+        (group, one, other, distance)
+        for group in groups
+        for one, other in itertools.combinations(sorted(groups[group]), 2)
+        if (distance := edit_distance(one, other)) <= 2
+    ]
+    pairs = similar_pairs(items, crowd)
+    assert_rows(pairs.select("a.scope", "a.text", F.col("b.text").alias("b"), "distance"), expected)
+
+
 def test_a_crowd_of_long_names_is_compared_by_many_tasks(spark, configure):
     configure("spark.sql.shuffle.partitions", 32)
     name = F.concat(F.repeat(F.lit("x"), 200), F.repeat(F.md5(F.col("id").cast("string")), 9))
